@@ -1,0 +1,37 @@
+"""Placing values among a bounded list of cut points, without a join or a sort."""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def rank_among(value: Column, cuts: Sequence) -> Column:
+    """How many of the ascending ``cuts`` are at most ``value``, by binary search; 0 for null."""
+    if not cuts:
+        return F.lit(0)
+    points = F.lit(list(cuts))
+    strides = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
+    return F.aggregate(
+        strides,
+        F.lit(0),
+        lambda rank, stride: F.when(
+            F.get(points, rank + stride - 1) <= value, rank + stride
+        ).otherwise(rank),
+    )
+
+
+def interleave_bits(names: Sequence[str], bits: int) -> Column:
+    """The Z-order value of integer columns: their low ``bits`` interleaved, the first highest."""
+    width = len(names)
+    if width * bits > 63:
+        raise ValueError(f"{width} columns of {bits} bits do not fit a bigint")
+    lanes = [
+        " | ".join(
+            f"shiftleft(bigint(bit_get(`{name}`, {bit})), {bit * width + lane})"
+            for bit in range(bits)
+        )
+        for lane, name in enumerate(reversed(names))
+    ]
+    return reduce(lambda merged, lane: merged.bitwiseOR(lane), map(F.expr, lanes))
