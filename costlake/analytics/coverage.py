@@ -10,7 +10,7 @@ from costlake.analytics.charges import current_lines
 from costlake.functions.dates import days_between
 from costlake.functions.money import amounts_as_doubles, money, total
 from costlake.operators.merge import keep_last
-from costlake.operators.skew import quantile_slices, salted_join, with_previous, with_total_before
+from costlake.operators.skew import salted_join, with_previous, with_slices, with_total_before
 from costlake.schema import ARRIVAL
 from costlake.sources.reports import DAY_KEY, SOUND_STATUSES, Reports
 from costlake.storage import materialize
@@ -98,11 +98,11 @@ def daily_restatements(reports: Reports) -> DataFrame:
     readings = keep_last(
         reports.readings().withColumn("report", report), (*DAY_KEY, "report"), ARRIVAL
     ).select(*DAY_KEY, "report", arrival.run_id.alias("run_id"), "cost")
-    slices = quantile_slices(reports.entries, "run_id")
-    changes = with_previous(readings, DAY_KEY, "report", slices, ["run_id", "cost"]).where(
+    sliced = with_slices(readings, "run_id", like=reports.pages)
+    changes = with_previous(sliced, DAY_KEY, "report", ["run_id", "cost"]).where(
         "previous IS NOT NULL AND NOT (previous.cost <=> cost)"
     )
-    numbered = with_total_before(materialize(changes, "changes"), DAY_KEY, "report", slices, F.lit(1))
+    numbered = with_total_before(materialize(changes, "changes"), DAY_KEY, "report", F.lit(1))
     return numbered.select(
         *DAY_KEY,
         (F.col("total_before") + 1).cast("int").alias("change_no"),

@@ -7,7 +7,7 @@ from costlake.functions.dates import month_start, utc_day
 from costlake.functions.money import amounts_as_doubles, money, total
 from costlake.functions.tags import tag_map
 from costlake.operators.merge import group_by_key
-from costlake.operators.skew import quantile_slices, with_previous
+from costlake.operators.skew import with_previous, with_slices
 from costlake.schema import CHARGE_KEY, COST, ITEM, LINE_KEY
 
 # The documented values of the columns that classify a charge.
@@ -91,7 +91,7 @@ def delivery_lag_profile(lines: DataFrame) -> DataFrame:
     dated = lines.dropna(subset="usage_date").select(
         *LINE_KEY, "line_id", COST, F.datediff(utc_day("delivered_at"), "usage_date").alias("lag")
     )
-    chained = with_previous(dated, LINE_KEY, "line_id", quantile_slices(dated, "line_id"), [COST])
+    chained = with_previous(with_slices(dated, "line_id"), LINE_KEY, "line_id", [COST])
     previous, lag = F.col("previous"), F.col("lag")
     kind = (
         F.when(previous.isNull(), "first")

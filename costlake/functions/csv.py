@@ -8,6 +8,9 @@ The dialect is RFC 4180: doubled quotes, line breaks inside quotes, and no backs
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The same dialect for Spark's own reader and writer, which escape with a backslash by default.
+RFC_4180 = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 # Every repetition is possessive, which keeps matching linear and off the stack on long fields.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"

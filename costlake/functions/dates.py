@@ -5,8 +5,6 @@ from datetime import date, datetime, time, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from costlake.functions.text import parse_date
-
 # How far back the cost service keeps history.
 LIFETIME_MONTHS = 13
 
@@ -40,9 +38,9 @@ def date_to_number(day: Column | str) -> Column:
 
 def number_to_date(number: Column) -> Column:
     """The day that an eight-digit yyyyMMdd number names; null if there is no such day."""
-    digits = number.cast("string")
-    iso = F.concat_ws("-", digits.substr(1, 4), digits.substr(5, 2), digits.substr(7, 2))
-    return F.when(number.between(10_000_000, 99_999_999), parse_date(iso))
+    digits = F.when(number.between(10_000_000, 99_999_999), number).cast("int")
+    year, month, day = (digits / 10_000).cast("int"), (digits / 100).cast("int") % 100, digits % 100
+    return F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0)).cast("date")
 
 
 def only_day(start: Column, end: Column) -> Column:

@@ -23,10 +23,12 @@ def scope_name(scope_id: Column) -> Column:
     id, and management groups ``mg-`` plus their name. Any other path is named by its last segment
     or, if that is empty, by its first twenty characters.
     """
-    segments = F.split(scope_id, "/")
+    path = F.concat(F.lit("/"), scope_id)
 
-    def after(marker: str) -> Column:
-        return F.get(segments, F.nullif(F.array_position(segments, marker), F.lit(0)).cast("int"))
+    def after(segment: str) -> Column:
+        marker = f"/{segment}/"
+        found = F.instr(path, marker)
+        return F.when(found > 0, F.substring_index(F.substr(path, found + len(marker)), "/", 1))
 
     return F.coalesce(
         F.concat(F.lit("subscription-"), after("subscriptions").substr(1, 8)),

@@ -12,6 +12,11 @@ _INTEGER = r"\A[+-]?[0-9]++\z"
 _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _EDGE_SPACE = r"\A\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+}
 
 
 def evaluated_once(value: Column) -> Column:
@@ -67,11 +72,12 @@ def parse_as(text: Column, kind: DataType) -> Column:
 
 
 def parse_json(text: Column, kind: str) -> Column:
-    """Read one complete JSON value as the SQL type ``kind``; anything else is null.
+    """Read one complete, valid JSON value as the SQL type ``kind``; anything else is null.
 
-    Spark's parsers stop after the first value and overlook what follows it. Parsing the text as
-    the first of two list entries makes trailing content an error too.
+    Left to itself ``from_json`` keeps the readable part of a broken document and overlooks what
+    follows the first value. As the first of two list entries, the text has to end where it should.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",null]")))
-    entries = F.try_variant_get(listed, "$", f"array<{kind}>")
-    return F.get(F.get(F.filter(F.array(entries), lambda parsed: F.size(parsed) == 2), 0), 0)
+    listed = F.concat(F.lit('{"entries":['), text, F.lit(",null]}"))
+    parsed = F.from_json(listed, f"entries array<{kind}>, broken string", _STRICT_JSON)
+    intact = F.filter(F.array(parsed), lambda doc: doc.broken.isNull() & (F.size(doc.entries) == 2))
+    return F.get(F.get(intact, 0).entries, 0)

@@ -1,9 +1,11 @@
-"""A long load in batches that can be stopped at any moment and started again."""
+"""A long load in batches that can be stopped and started again."""
+
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costlake.functions.ranges import rank_among
+from costlake.operators.ranges import between_cuts, cut_points
 from costlake.schema import ARRIVAL, REPORT, REPORT_KEY, struct
 from costlake.sinks.table import CostTable
 from costlake.sources.reports import SOUND_STATUSES, Reports
@@ -41,15 +43,14 @@ def load_resumably(
         .where(F.col("status").isin(*SOUND_STATUSES))
         .withColumn("turn", _turn(F.col("run_id"), F.col("scope_id"), F.col("window_end")))
     )
-    shares = [step / batches for step in range(batches)]
-    starts = sorted(set(pending.approxQuantile("turn", shares, 0.001)))
+    cuts = cut_points(pending, F.col("turn"), batches)
 
     arrival = F.col(ARRIVAL)
     row_turn = _turn(arrival.run_id, F.col("_source_scope"), arrival.window_end)
+    parts = zip(between_cuts(row_turn, cuts), between_cuts(F.col("turn"), cuts))
     rows_written = 0
-    for batch in range(len(starts))[:stop_after]:
-        rows = reports.daily_costs().where(rank_among(row_turn, starts[1:]) == batch)
-        rows_written += table.upsert(rows, only_newer=True)
-        done = pending.where(rank_among(F.col("turn"), starts[1:]) == batch)
-        done.select(*REPORT_KEY, "rows_written").write.mode("append").parquet(ledger_path)
+    for of_rows, of_reports in islice(parts, stop_after):
+        rows_written += table.upsert(reports.daily_costs().where(of_rows), only_newer=True)
+        done = pending.where(of_reports).select(*REPORT_KEY, "rows_written")
+        done.write.mode("append").parquet(ledger_path)
     return rows_written

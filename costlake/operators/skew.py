@@ -9,48 +9,39 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from costlake.functions.ranges import rank_among
 from costlake.operators.merge import join_on
+from costlake.operators.ranges import cut_points, rank_among
 from costlake.session import shuffle_partitions
 
+SLICE = "_slice"
+
 _MIN_SLICES = 32
 _MAX_SLICES = 4096
 
 
-def quantile_slices(rows: DataFrame, number: Column | str, count: int | None = None) -> Column:
-    """A slice from 0 that grows with ``number`` and splits ``rows`` into about equal parts.
+def with_slices(rows: DataFrame, name: str, like: DataFrame | None = None) -> DataFrame:
+    """Add ``SLICE``, which grows with a numeric column and splits the rows into equal parts.
 
-    By default there are as many slices as shuffle partitions.
+    There are about as many slices as shuffle partitions. Their bounds are taken from ``like`` if
+    that is a cheaper frame with the same spread of values.
     """
-    count = count or min(max(shuffle_partitions(rows.sparkSession), _MIN_SLICES), _MAX_SLICES)
-    value = (F.col(number) if isinstance(number, str) else number).cast("double")
-    shares = [step / count for step in range(1, count)]
-    cuts = rows.select(value.alias("value")).approxQuantile("value", shares, 0.05 / count)
-    return rank_among(value, sorted(set(cuts)))
-
-
-def split_in_order(rows: DataFrame, number: Column | str, count: int) -> list[DataFrame]:
-    """Cut rows into up to ``count`` batches of about equal size, by a ``number`` that is never null."""
-    value = F.col(number) if isinstance(number, str) else number
-    shares = [step / count for step in range(1, count + 1)]
-    ends = sorted(set(rows.agg(F.percentile_approx(value, shares)).first()[0] or []))[:-1]
-    after = [F.lit(True), *(value > end for end in ends)]
-    up_to = [*(value <= end for end in ends), F.lit(True)]
-    return [rows.where(lower & upper) for lower, upper in zip(after, up_to)]
+    count = min(max(shuffle_partitions(rows.sparkSession), _MIN_SLICES), _MAX_SLICES)
+    cuts = cut_points(rows if like is None else like, F.col(name), count)
+    return rows.withColumn(SLICE, rank_among(F.col(name), cuts))
 
 
 def with_previous(
-    rows: DataFrame, key: Sequence[str], order: str, slices: Column, columns: Sequence[str]
+    rows: DataFrame, key: Sequence[str], order: str, columns: Sequence[str]
 ) -> DataFrame:
     """Add ``previous``: a struct of ``columns`` from the key's row just before, null for its first.
 
-    ``order`` must be unique within a key, and ``slices`` must never fall as it rises.
+    ``order`` must be unique within a key, and the ``SLICE`` column must never fall as it rises.
     """
     value = F.struct(*columns)
-    in_slice = Window.partitionBy("_key_hash", *key, "_slice").orderBy(order)
+    in_slice = Window.partitionBy("_key_hash", *key, SLICE).orderBy(order)
     whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sliced = (
-        rows.withColumns({"_key_hash": F.xxhash64(*key), "_slice": slices})
+        rows.withColumn("_key_hash", F.xxhash64(*key))
         .withColumns(
             {"_before": F.lag(value).over(in_slice), "_last": F.last(value).over(whole_slice)}
         )
@@ -58,33 +49,33 @@ def with_previous(
         # rows of a key's slices come together.
         .withColumn("_settled", F.when(F.col("_before").isNotNull(), F.col(order)))
     )
-    across = Window.partitionBy("_key_hash", *key, "_settled").orderBy("_slice")
+    across = Window.partitionBy("_key_hash", *key, "_settled").orderBy(SLICE)
     previous = F.coalesce("_before", F.lag("_last").over(across))
     return sliced.select(*rows.columns, previous.alias("previous"))
 
 
 def with_total_before(
-    rows: DataFrame, key: Sequence[str], order: str, slices: Column, amount: Column
+    rows: DataFrame, key: Sequence[str], order: str, amount: Column
 ) -> DataFrame:
     """Add ``total_before``: the sum of the whole-number ``amount`` over the key's earlier rows.
 
-    ``order`` must be unique within a key, and ``slices`` must never fall as it rises. The input is
-    read twice.
+    ``order`` must be unique within a key, and the ``SLICE`` column must never fall as it rises.
+    The input is read twice.
     """
-    sliced = rows.withColumns({"_slice": slices, "_amount": amount})
+    sliced = rows.withColumn("_amount", amount)
 
     def earlier(partition: Sequence[str], by: str) -> Column:
         frame = Window.partitionBy(*partition).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
         return F.sum("_amount").over(frame)
 
     carried = (
-        sliced.groupBy(*key, "_slice")
+        sliced.groupBy(*key, SLICE)
         .agg(F.sum("_amount").alias("_amount"))
-        .select(*key, "_slice", earlier(key, "_slice").alias("_carried"))
+        .select(*key, SLICE, earlier(key, SLICE).alias("_carried"))
         .where("_carried IS NOT NULL")
     )
-    within = sliced.withColumn("_within", earlier([*key, "_slice"], order))
-    return join_on(within, carried, [*key, "_slice"], "left").select(
+    within = sliced.withColumn("_within", earlier([*key, SLICE], order))
+    return join_on(within, carried, [*key, SLICE], "left").select(
         *rows.columns, (F.zeroifnull("_within") + F.zeroifnull("_carried")).alias("total_before")
     )
 

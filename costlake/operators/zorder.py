@@ -1,12 +1,12 @@
 """Z-order values over text columns, so that a filter on any one of them can skip files."""
 
 from collections import Counter
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costlake.functions.ranges import interleave_bits, rank_among
+from costlake.operators.ranges import rank_among
 
 # The columns that cost queries filter on most, and what their buckets are called.
 CLUSTER_COLUMNS = {
@@ -21,7 +21,17 @@ _SAMPLE_ROWS = 20_000
 _MAX_CUTS = 256
 
 
-def _bucket(value: Column, sample: list) -> Column:
+def interleave_bits(names: Sequence[str], bits: int) -> Column:
+    """The low ``bits`` of integer columns, interleaved with the first column's highest."""
+    terms = (
+        f"shiftleft(bigint(bit_get(`{name}`, {bit})), {bit * len(names) + lane})"
+        for lane, name in enumerate(reversed(names))
+        for bit in range(bits)
+    )
+    return F.expr(" | ".join(terms))
+
+
+def _bucket(value: Column, sample: list, bits: int) -> Column:
     """An order-preserving map from values to buckets that hold similar numbers of rows.
 
     A bucket is closed before it would overflow, so a frequent value ends up alone in one. Buckets
@@ -35,7 +45,7 @@ def _bucket(value: Column, sample: list) -> Column:
     for candidate, count in sorted(counts.items()):
         if not cuts or filled + count > capacity:
             cuts.append(candidate)
-            numbers.append(((below + 1) << _BUCKET_BITS) // (len(sample) + 1))
+            numbers.append(((below + 1) << bits) // (len(sample) + 1))
             filled = 0
         filled += count
         below += count
@@ -51,8 +61,10 @@ def z_ordering(
     column, which should differ from row to row. Placing a row then takes no join and no shuffle.
     """
     sample = rows.orderBy(F.xxhash64(spread_by)).limit(_SAMPLE_ROWS).select(*columns).toArrow()
+    bits = min(_BUCKET_BITS, 63 // len(columns))
     buckets = {
-        bucket: _bucket(F.col(name), sample[name].to_pylist()) for name, bucket in columns.items()
+        bucket: _bucket(F.col(name), sample[name].to_pylist(), bits)
+        for name, bucket in columns.items()
     }
-    z_value = interleave_bits(list(buckets), _BUCKET_BITS)
+    z_value = interleave_bits(list(buckets), bits)
     return lambda part: part.withColumns(buckets).withColumn(Z_VALUE, z_value)

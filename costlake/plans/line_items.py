@@ -11,7 +11,7 @@ from costlake.operators import stats
 from costlake.operators.lineage import as_line_items
 from costlake.operators.merge import join_on, preview_merge
 from costlake.operators.runs import listed_scopes
-from costlake.operators.skew import split_in_order
+from costlake.operators.ranges import split_in_order
 from costlake.operators.zorder import CLUSTER_COLUMNS, Z_VALUE
 from costlake.plans import PERIOD_START, TURN_OF_PERIOD, output_folder
 from costlake.schema import COST, COST_DATE, ITEM, LINE_KEY
@@ -34,7 +34,7 @@ def _table_of_all_lines(spark: SparkSession, data_dir: str, out: str | None) ->
 def _table_of_appends(spark: SparkSession, data_dir: str, out: str | None) -> CostTable:
     """All lines, appended in three deliveries, which leaves dates with late lines in several files."""
     table = _new_table(spark, out)
-    for delivery in split_in_order(Dataset(spark, data_dir).cost_lines(), "line_id", 3):
+    for delivery in split_in_order(Dataset(spark, data_dir).cost_lines(), F.col("line_id"), 3):
         table.append(as_line_items(delivery))
     return table
 

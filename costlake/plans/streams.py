@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from costlake.loads.exports import quarantine_table
 from costlake.loads.service import daily_table
-from costlake.operators.skew import split_in_order
+from costlake.operators.ranges import split_in_order
 from costlake.plans import output_folder
 from costlake.schema import ARRIVAL, COST, EXPORT_ITEMS, LINEAGE
 from costlake.sinks.table import CostTable

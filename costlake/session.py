@@ -8,12 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_WRITE_SETTINGS = {
+    # Adaptive execution is what splits an oversized folder, or a hot join key, over many tasks.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small batch costs per file rather than per byte, so it stays spread over all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
+    # The JVM only interprets longer methods, which wide rows lead to; that is six times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 # Results never depend on these; they only make jobs faster and their output easier to read.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -42,19 +54,9 @@ def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
-def parallel_writes(spark: SparkSession) -> AbstractContextManager[None]:
-    """Settings for a write that fans out into many folders.
-
-    Adaptive execution is what splits an oversized folder over several tasks. A small batch costs
-    per file rather than per byte, so it is kept spread over all cores instead of being coalesced.
-    """
-    return overriding(
-        spark,
-        {
-            "spark.sql.adaptive.enabled": "true",
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
-        },
-    )
+def write_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """The settings that the library's writes run under, whatever the session has."""
+    return overriding(spark, _WRITE_SETTINGS)
 
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:

@@ -8,6 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,12 +16,12 @@ from pyspark.sql.types import StructType
 from costlake.operators.merge import keep_last, repeated_keys
 from costlake.operators.zorder import CLUSTER_COLUMNS, Z_VALUE, z_ordering
 from costlake.schema import LINE_ITEMS, Grain
-from costlake.session import batched_listing, local_frame
+from costlake.session import batched_listing, local_frame, write_settings
 from costlake.sinks.table import CostTable, Day
 
-TARGET_FILE_BYTES = 256 * 1024 * 1024
-
-_LARGE_DATES_AT_ONCE = 16
+_SMALLEST_TARGET_BYTES = 16 * 1024 * 1024
+_LARGEST_TARGET_BYTES = 256 * 1024 * 1024
+_JOBS_AT_ONCE = 16
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -53,29 +54,40 @@ def _rewrite(
         ordered = arranged.sortWithinPartitions(grain.partition, *sort_by)
         table.replace_dates(ordered.select(*grain.columns), arranged=True)
 
-    small = [day for day, count in file_counts.items() if count == 1]
-    if small:
-        tasks = min(len(small), table.spark.sparkContext.defaultParallelism)
-        write(prepare(table.read(small)).repartition(tasks, grain.partition))
-
     # The hash splits a sort value that holds more rows than one file should.
     ranges = (*sort_by, F.xxhash64(grain.order))
-    large = [
+    jobs = [
         prepare(table.read([day])).repartitionByRange(count, *ranges)
         for day, count in file_counts.items()
         if count > 1
     ]
-    with ThreadPoolExecutor(_LARGE_DATES_AT_ONCE) as pool:
-        list(pool.map(write, large))
+    if small := [day for day, count in file_counts.items() if count == 1]:
+        tasks = min(len(small), table.spark.sparkContext.defaultParallelism)
+        in_turn = F.zeroifnull(F.unix_date(grain.partition))
+        jobs.append(prepare(table.read(small).repartitionById(tasks, in_turn)))
+    with write_settings(table.spark), ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
+        list(pool.map(inheritable_thread_target(table.spark)(write), jobs))
     return list(file_counts)
 
 
-def compact(table: CostTable, target_file_bytes: int = TARGET_FILE_BYTES) -> list[Day]:
-    """Merge the files of the dates whose files average under half the target size."""
+def _measure(table: CostTable, target_bytes: int | None) -> list[tuple[Day, int, float]]:
+    """Each date with its number of files and its size, measured in files of the target size.
+
+    The default target is 256 MB, or less for a table too small to give every core such a file.
+    """
+    dates = files_per_date(table).collect()
+    if target_bytes is None:
+        per_core = sum(row.bytes for row in dates) / table.spark.sparkContext.defaultParallelism
+        target_bytes = min(max(per_core, _SMALLEST_TARGET_BYTES), _LARGEST_TARGET_BYTES)
+    return [(day, files, size / target_bytes) for day, files, size in dates]
+
+
+def compact(table: CostTable, target_file_bytes: int | None = None) -> list[Day]:
+    """Merge the files of each date that would fit one, or whose files are on average half empty."""
     wanted = {
-        day: math.ceil(size / target_file_bytes)
-        for day, files, size in files_per_date(table).collect()
-        if files > 1 and size / files < target_file_bytes / 2
+        day: math.ceil(size)
+        for day, files, size in _measure(table, target_file_bytes)
+        if files > 1 and (size <= 1 or size < files / 2)
     }
     return _rewrite(table, wanted)
 
@@ -83,15 +95,15 @@ def compact(table: CostTable, target_file_bytes: int = TARGET_FILE_BYTES) -> lis
 def optimize(
     table: CostTable,
     columns: Sequence[str] = tuple(CLUSTER_COLUMNS),
-    target_file_bytes: int = TARGET_FILE_BYTES,
+    target_file_bytes: int | None = None,
 ) -> list[Day]:
     """Compact every date and cluster its rows in Z-order on ``columns``, in a single rewrite.
 
     Rows and schema stay as they are, and no date ends with more files than it had.
     """
     wanted = {
-        day: min(files, math.ceil(size / target_file_bytes))
-        for day, files, size in files_per_date(table).collect()
+        day: min(files, math.ceil(size))
+        for day, files, size in _measure(table, target_file_bytes)
     }
     if not wanted:
         return []
@@ -106,7 +118,8 @@ def create_clustered(rows: DataFrame, path: str, grain: Grain = LINE_ITEMS) -> C
     if table.exists():
         raise FileExistsError(f"there is already a cost table at {path}")
     arranged = placed.repartitionByRange(grain.partition, Z_VALUE, F.xxhash64(grain.order))
-    table.replace_dates(arranged.sortWithinPartitions(grain.partition, Z_VALUE), arranged=True)
+    with write_settings(table.spark):
+        table.replace_dates(arranged.sortWithinPartitions(grain.partition, Z_VALUE), arranged=True)
     return table
 
 

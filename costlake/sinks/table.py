@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from costlake.operators.merge import DuplicateKeys, keep_last, merge_rows, repeated_keys
 from costlake.schema import LINE_ITEMS, Grain, require_schema
-from costlake.session import batched_listing, local_frame, parallel_writes
+from costlake.session import batched_listing, local_frame, write_settings
 from costlake.storage import list_folder
 
 logger = logging.getLogger(__name__)
@@ -100,7 +100,7 @@ class CostTable:
         written = Observation()
         # Counting after the shuffle counts each row once, even if a map task had to be repeated.
         counted = self._by_date(rows).observe(written, F.count("*").alias("rows"))
-        with parallel_writes(rows.sparkSession):
+        with write_settings(rows.sparkSession):
             self._write(counted, "append")
         return written.get["rows"]
 
@@ -175,7 +175,7 @@ class CostTable:
         if arranged:
             self._write(rows, "overwrite")
         else:
-            with parallel_writes(rows.sparkSession):
+            with write_settings(rows.sparkSession):
                 self._write(self._by_date(rows), "overwrite")
 
     def count_by_date(self, rows: DataFrame) -> dict[Day, int]:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from costlake.functions.csv import RFC_4180
 from costlake.schema import STRING, struct
 from costlake.session import local_frame
 
@@ -17,7 +18,7 @@ def read_cost_csv(spark: SparkSession, path: str, schema: StructType | None = No
     Without a schema the types are inferred, which takes a second pass and turns an id such as
     ``007`` into a number. A file with another header is an error rather than read by position.
     """
-    reader = spark.read.options(header=True, multiLine=True, escape='"', enforceSchema=False)
+    reader = spark.read.options(**RFC_4180, multiLine=True, enforceSchema=False)
     return reader.csv(path, schema=schema, inferSchema=schema is None)
 
 

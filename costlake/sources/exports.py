@@ -54,36 +54,36 @@ def conform_records(files: DataFrame) -> DataFrame:
     )
     records = explode_records(files.where(is_csv(F.col("file_name"))), places=places)
 
-    values, flaws = {}, []
-    for index, (header, name, kind) in enumerate(ITEM_COLUMNS):
-        place = F.col("places")[index]
-        text = F.get("fields", place)
-        values[name] = text if kind == STRING else parse_as(text, kind)
-        if kind != STRING:
-            flaw = F.struct(place.alias("place"), F.lit(header).alias("name"), text.alias("text"))
-            flaws.append(F.when(text.isNotNull() & F.col(name).isNull(), flaw))
-
-    first_flaw = F.when(F.size("fields") == F.size("header"), F.least(*flaws))
+    place = {column.name: F.col("places")[index] for index, column in enumerate(ITEM_COLUMNS)}
+    text = {name: F.get("fields", position) for name, position in place.items()}
+    typed = [column for column in ITEM_COLUMNS if column.kind != STRING]
+    flawed_places = F.array(
+        *(F.when(text[name].isNotNull() & F.isnull(name), place[name]) for _, name, _ in typed)
+    )
+    is_full = F.size("fields") == F.size("header")
+    first_flaw = F.when(is_full, F.array_min("flaws"))
     cost_date = F.coalesce("usage_date", only_day(F.col("window_start"), F.col("window_end")))
     reason = (
-        F.when(F.size("fields") != F.size("header"), "field_count")
-        .when(F.col("invalid_values") > 0, "bad_value")
+        F.when(~is_full, "field_count")
+        .when(F.size("flaws") > 0, "bad_value")
         .when(cost_date.isNull(), "no_cost_date")
     )
+    plain = {name: text[name] for _, name, kind in ITEM_COLUMNS if kind == STRING}
     return (
-        records.withColumns(values)
-        .withColumn("invalid_values", sum(flaw.isNotNull().cast("int") for flaw in flaws))
+        records.withColumns({name: parse_as(text[name], kind) for _, name, kind in typed})
+        .withColumns({**plain, "flaws": F.array_compact(flawed_places)})
         .withColumns(
             {
+                "invalid_values": F.size("flaws"),
                 "cost_date": cost_date,
                 "reason": reason,
-                "column_name": first_flaw["name"],
-                "bad_text": first_flaw["text"],
+                "column_name": F.get("header", first_flaw),
+                "bad_text": F.get("fields", first_flaw),
                 "field_count": F.size("fields"),
+                "fields": F.when(reason.isNotNull(), F.col("fields")),
             }
         )
-        .withColumn("fields", F.when(F.col("reason").isNotNull(), F.col("fields")))
-        .drop("header", "places")
+        .drop("header", "places", "flaws")
     )
 
 

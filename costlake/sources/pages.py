@@ -10,14 +10,15 @@ known about a report is handed back to its pages through a join on the page numb
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from costlake.functions.dates import number_to_date, only_day
-from costlake.functions.text import evaluated_once, parse_as, parse_json
-from costlake.schema import DAILY, PAGE_KEY, REPORT_KEY, STRING
+from costlake.functions.text import evaluated_once, parse_json, parse_number, parse_whole_number
+from costlake.schema import DAILY, PAGE_KEY, REPORT_KEY
 
 _LINK_FIELDS = "nextLink:string,columns:array<struct<name:string>>"
-_ALL_FIELDS = f"{_LINK_FIELDS},rows:array<array<variant>>"
+_ALL_FIELDS = f"{_LINK_FIELDS},rows:array<array<string>>"
+_ROWS_WITH_TYPES = "properties struct<rows:array<array<variant>>>"
+_MAY_NOT_BE_A_STRING = r'\A(?:[-0-9"\[{]|true\z|false\z)'
 
 READABLE_OUTCOMES = ("more", "last")
 
@@ -81,30 +82,59 @@ def follow_chains(pages: DataFrame, work: DataFrame | None = None) -> DataFrame:
     return each_page(ends).join(pages.dropDuplicates(list(PAGE_KEY)), list(PAGE_KEY), "left")
 
 
-def _typed(value: Column, kind: DataType) -> Column:
-    """A JSON value as ``kind``. Numbers may come in quotes, but a number is not a string."""
-    text = value.cast("string")
-    if kind == STRING:
-        return F.when(F.schema_of_variant(value) == "STRING", text)
-    return parse_as(text, kind)
+def _value(entry: Column, name: str) -> Column:
+    return F.get(entry, F.col(f"{name}_at"))
 
 
-def decode_chains(pages: DataFrame) -> DataFrame:
-    """One typed row per entry on the pages of each chain, with its ``position`` on the page.
+def _rows_with_types(entries: Column) -> Column:
+    """A page's rows with their JSON types, or null if reading them as text left no doubt.
 
-    A page without entries, readable or not, appears once with a null position. ``cost_date`` is
-    the row's own day if it names a real one, else the day of a one-day window, else null.
+    The number 840 is no currency, but as text it looks like the string "840". Keeping types is much
+    slower, so only a page with such a value is parsed a second time.
     """
-    entries = F.when(F.col("outcome").isin(*READABLE_OUTCOMES), F.col("properties.rows"))
-    values = [
-        _typed(F.get("entry", F.col(f"{name}_at")), kind).alias(name) for name, kind in DAILY.items()
-    ]
-    cost_date = F.coalesce(
-        number_to_date(F.col("UsageDate")), only_day(F.col("window_start"), F.col("window_end"))
+    doubtful = F.exists(entries, lambda entry: _value(entry, "Currency").rlike(_MAY_NOT_BE_A_STRING))
+    return F.when(doubtful, F.from_json("body", _ROWS_WITH_TYPES).properties.rows)
+
+
+def _daily_row(entry: Column, position: Column) -> Column:
+    """An entry under the daily columns. Numbers may come in quotes; what doesn't fit is null."""
+    json_type = F.schema_of_variant(_value(F.get("json_rows", position), "Currency"))
+    currency = F.when(json_type != "STRING", None).otherwise(_value(entry, "Currency"))
+    return F.struct(
+        parse_number(_value(entry, "PreTaxCost")).alias("PreTaxCost"),
+        parse_whole_number(_value(entry, "UsageDate")).alias("UsageDate"),
+        currency.alias("Currency"),
     )
+
+
+def _cost_date(row: Column) -> Column:
+    window_day = only_day(F.col("window_start"), F.col("window_end"))
+    return F.coalesce(number_to_date(row["UsageDate"]), window_day)
+
+
+def decode_chains(pages: DataFrame) -> DataFrame:
+    """The pages of each chain with their typed ``rows``, and the facts that judge a report.
+
+    ``cost_dates`` has each row's own day if it names a real one, else the day of a one-day window,
+    else null. Rows stay nested in their page, so whatever depends only on the page or its report
+    is done once for all of them.
+    """
+    readable = F.col("outcome").isin(*READABLE_OUTCOMES)
+    entries = F.coalesce(F.when(readable, F.col("properties.rows")), F.array())
     return (
         with_outcome(follow_chains(pages), parse_rows=True)
-        .select("*", F.posexplode_outer(entries).alias("position", "entry"))
-        .select(*PAGE_KEY, "outcome", "fetched_at", "http_status", "position", *values)
-        .withColumn("cost_date", cost_date)
+        .withColumn("json_rows", evaluated_once(_rows_with_types(entries)))
+        .withColumn("rows", F.transform(entries, _daily_row))
+        .withColumn("cost_dates", F.transform("rows", _cost_date))
+        .select(
+            *PAGE_KEY,
+            "outcome",
+            "fetched_at",
+            "http_status",
+            "rows",
+            "cost_dates",
+            F.size("rows").alias("row_count"),
+            F.size(F.filter("cost_dates", F.isnull)).alias("undated_rows"),
+            F.array_max("cost_dates").alias("last_cost_date"),
+        )
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from costlake.operators.lineage import add_lineage
 from costlake.operators.merge import keep_last
-from costlake.operators.skew import with_total_before
+from costlake.operators.skew import SLICE, with_total_before
 from costlake.schema import ARRIVAL, DAILY, DAILY_COSTS, PAGE_KEY, REPORT_KEY
 from costlake.sources.pages import READABLE_OUTCOMES, decode_chains, each_page
 from costlake.storage import materialize
@@ -25,9 +25,9 @@ _PAGES_PER_SLICE = 4096
 
 @dataclass(frozen=True)
 class Reports:
-    """Views of decoded pages. ``entries`` is the result of ``decode_chains``, stored or cached."""
+    """Views of decoded pages. ``pages`` is the result of ``decode_chains``, stored or cached."""
 
-    entries: DataFrame
+    pages: DataFrame
 
     @classmethod
     def decode(cls, pages: DataFrame) -> "Reports":
@@ -41,16 +41,16 @@ class Reports:
         latest of their days. A failed report names its ``failed_page``, and is ``waiting`` if that
         page simply isn't there. ``message`` says in words why a report isn't sound.
         """
-        outcome, is_row = F.col("outcome"), F.col("position").isNotNull()
-        facts = self.entries.groupBy(*REPORT_KEY).agg(
+        outcome = F.col("outcome")
+        facts = self.pages.groupBy(*REPORT_KEY).agg(
             F.max("page_no").alias("last_page"),
             F.bool_or(~outcome.isin(*READABLE_OUTCOMES)).alias("failed"),
             F.bool_or(outcome == "missing").alias("waiting"),
             F.bool_or(outcome == "unreadable").alias("unreadable"),
             F.max(F.when(outcome == "error", F.col("http_status"))).alias("error_status"),
-            F.count_if(is_row).alias("row_count"),
-            F.count_if(is_row & F.col("cost_date").isNull()).alias("undated_rows"),
-            F.max(F.when(is_row, F.col("cost_date"))).alias("last_cost_date"),
+            F.sum("row_count").alias("row_count"),
+            F.sum("undated_rows").alias("undated_rows"),
+            F.max("last_cost_date").alias("last_cost_date"),
         )
         failed, undated = F.col("failed"), F.col("undated_rows") > 0
         status = (
@@ -75,33 +75,40 @@ class Reports:
             F.when(status == "ok", F.col("row_count")).otherwise(0).alias("rows_written"),
             F.when(status == "ok", F.col("last_cost_date")).alias("last_cost_date"),
             F.when(failed, F.col("last_page")).alias("failed_page"),
+            (F.col("row_count") > 0).alias("has_rows"),
             "waiting",
             message.alias("message"),
         )
 
-    def _rows_except(self, refused: Column) -> DataFrame:
-        refused_pages = each_page(self.verdicts().where(refused))
-        return self.entries.where("position IS NOT NULL").join(
-            refused_pages, list(PAGE_KEY), "left_anti"
-        )
+    def _pages_except(self, refused: Column) -> DataFrame:
+        refused_pages = each_page(self.verdicts().where(refused & F.col("has_rows")))
+        return self.pages.where("row_count > 0").join(refused_pages, list(PAGE_KEY), "left_anti")
 
     def numbered_rows(self) -> DataFrame:
         """The rows of complete reports, with ``row_no`` counting from 1 through each report."""
-        rows = self._rows_except(F.col("status") == "failed")
-        page_sizes = self.entries.groupBy(*PAGE_KEY).agg(F.count("position").alias("size"))
-        slices = F.floor(F.col("page_no") / _PAGES_PER_SLICE)
-        offsets = with_total_before(page_sizes, REPORT_KEY, "page_no", slices, F.col("size"))
+        paged = self.pages.where("page_no > 1 OR outcome = 'more'").select(
+            *PAGE_KEY, "row_count", F.floor(F.col("page_no") / _PAGES_PER_SLICE).alias(SLICE)
+        )
+        offsets = with_total_before(paged, REPORT_KEY, "page_no", F.col("row_count"))
         row_no = F.zeroifnull("total_before") + F.col("position") + 1
-        return rows.join(offsets.where("total_before > 0"), list(PAGE_KEY), "left").select(
-            *REPORT_KEY, row_no.alias("row_no"), "page_no", *DAILY
+        return (
+            self._pages_except(F.col("status") == "failed")
+            .join(offsets.select(*PAGE_KEY, "total_before"), list(PAGE_KEY), "left")
+            .select("*", F.posexplode("rows").alias("position", "row"))
+            .select(*REPORT_KEY, row_no.alias("row_no"), "page_no", "row.*")
         )
 
     def daily_costs(self) -> DataFrame:
         """The rows of sound reports, with lineage, in the shape of the daily cost table."""
-        rows = self._rows_except(~F.col("status").isin(*SOUND_STATUSES))
+        dated_rows = F.posexplode(F.arrays_zip("rows", "cost_dates")).alias("position", "dated")
+        rows = (
+            self._pages_except(~F.col("status").isin(*SOUND_STATUSES))
+            .select(*PAGE_KEY, "fetched_at", dated_rows)
+            .select("*", "dated.rows.*")
+        )
         arrival = F.struct("run_id", "window_start", "window_end", "page_no", "position")
         return (
-            add_lineage(rows, F.col("scope_id"), F.col("cost_date"), F.col("fetched_at"))
+            add_lineage(rows, F.col("scope_id"), F.col("dated.cost_dates"), F.col("fetched_at"))
             .withColumn(ARRIVAL, arrival)
             .select(*DAILY_COSTS.columns)
         )

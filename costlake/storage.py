@@ -10,7 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costlake.session import parallel_writes
+from costlake.session import write_settings
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -53,7 +53,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def land(rows: DataFrame, path: str) -> DataFrame:
     """Write rows to a new Parquet folder and read them back from there."""
-    with parallel_writes(rows.sparkSession):
+    with write_settings(rows.sparkSession):
         rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -54,6 +54,7 @@ def file_log(files: DataFrame, conformed: DataFrame) -> DataFrame:
 
 def store_files(files: DataFrame, table: CostTable, quarantine: CostTable, log: CostTable) -> None:
     """Append good records, bad records and log entries, skipping those that are already there."""
+    files = files.dropDuplicates(["file_id"])
     with cached(conform_records(files)) as conformed:
         table.append_missing(good_items(conformed), [ARRIVAL])
         set_aside(conformed, quarantine)

@@ -58,8 +58,8 @@ def store_pages(batch: DataFrame, table: CostTable, held: CostTable) -> None:
     """
     key = list(REPORT_KEY)
     earlier = held.read(held.count_by_date(batch)).join(batch.select(*key).distinct(), key, "semi")
-    with cached(decode_chains(earlier.unionByName(batch))) as entries:
-        reports = Reports(entries)
+    with cached(decode_chains(earlier.unionByName(batch))) as decoded:
+        reports = Reports(decoded)
         table.upsert(reports.daily_costs(), only_newer=True)
         held.append(batch.join(reports.verdicts().where("waiting"), key, "semi"))
 
