@@ -1,5 +1,6 @@
 """Load, keep and analyse cloud cost data with Apache Spark."""
 
+from costlake.loads.csv_reports import import_csv_reports
 from costlake.loads.service import (
     InvalidRun,
     LoadResult,
@@ -9,6 +10,7 @@ from costlake.loads.service import (
     load_days,
     load_lifetime,
     load_range,
+    load_windows,
     run_load,
 )
 from costlake.session import build_session
@@ -25,9 +27,11 @@ __all__ = [
     "build_session",
     "daily_csv_store",
     "daily_table",
+    "import_csv_reports",
     "load_backfill",
     "load_days",
     "load_lifetime",
     "load_range",
+    "load_windows",
     "run_load",
 ]

@@ -1,4 +1,4 @@
-"""Who pays: cost by tag, cost center and management group."""
+"""Who pays: cost by tag, cost center, scope and management group."""
 
 from functools import reduce
 from operator import and_
@@ -10,7 +10,7 @@ from costlake.analytics.charges import charges
 from costlake.functions.money import amounts_as_doubles, share, total
 from costlake.functions.tags import tag_pairs, tag_value
 from costlake.functions.text import ascii_lower, empty_as_null, evaluated_once
-from costlake.operators.hierarchy import group_ancestors
+from costlake.operators.hierarchy import enclosing_places, group_ancestors, locate_scopes
 from costlake.operators.merge import keep_last
 from costlake.storage import materialize
 
@@ -111,12 +111,66 @@ def management_group_costs(
     )
 
 
+def contained_daily_cost(
+    lines: DataFrame, scopes: DataFrame, subscriptions: DataFrame, groups: DataFrame
+) -> DataFrame:
+    """The daily cost of all charges inside each ``scope_id``, whichever scope delivered them.
+
+    This is what the cost service would answer for the scope, worked out from line items, so it
+    also covers a scope that was never loaded itself. Each charge counts once per scope it is in.
+    """
+    day = ("usage_date", "currency")
+    placed = lines.where("usage_date IS NOT NULL AND subscription_id IS NOT NULL")
+    owners = (
+        charges(placed, "resource_group")
+        .groupBy("subscription_id", "resource_group", *day)
+        .agg(total("cost").alias("cost"), F.count("*").alias("charges"))
+        .withColumn("group_id", F.lit(None).cast("string"))
+    )
+    return amounts_as_doubles(
+        enclosing_places(owners, subscriptions, groups)
+        .groupBy("place", *day)
+        .agg(total("cost").alias("total_cost"), F.sum("charges").alias("charge_count"))
+        .join(locate_scopes(scopes.select("scope_id").distinct()), "place")
+        .select("scope_id", *day, "total_cost", "charge_count")
+    )
+
+
+def amortized_reservation_cost(lines: DataFrame) -> DataFrame:
+    """Move each reservation's monthly fees from its buyer to the resource groups that used it.
+
+    ``billed_fees`` are purchases net of refunds, where they were billed. ``amortized_fees`` are the
+    same fees in proportion to positive ``usage_cost``. In a month without such usage the
+    reservation ``is_unused`` and its fees stay put, so both columns always have the same total.
+    """
+    pool = ("reservation_id", "usage_month", "currency")
+    kind, usage = F.col("charge_type"), F.col("usage_cost")
+    users = (
+        charges(lines, "reservation_id", "resource_group", "charge_type")
+        .where(F.col("reservation_id").isNotNull() & kind.isin("Usage", "Purchase", "Refund"))
+        .groupBy(*pool, "subscription_id", "resource_group")
+        .agg(
+            total("cost", kind == "Usage").alias("usage_cost"),
+            total("cost", kind != "Usage").alias("billed_fees"),
+        )
+    )
+    in_pool = Window.partitionBy(*pool)
+    weight = F.greatest(usage, F.lit(0))
+    used = F.sum(weight).over(in_pool)
+    spread = F.sum("billed_fees").over(in_pool) * share(weight, used)
+    return amounts_as_doubles(
+        users.withColumns(
+            {"amortized_fees": F.coalesce(spread, "billed_fees"), "is_unused": used == 0}
+        )
+    )
+
+
 def resource_tag_history(lines: DataFrame) -> DataFrame:
     """The periods in which each resource kept the same tag text and cost center, numbered from 1.
 
     A day's state is that of its latest line. Days without lines don't end a period.
     """
-    states = lines.dropna(subset=["usage_date", "resource_id"]).select(
+    states = lines.where("usage_date IS NOT NULL AND resource_id IS NOT NULL").select(
         ascii_lower("resource_id").alias("resource_key"),
         "usage_date",
         "line_id",

@@ -33,7 +33,7 @@ def _cells(lines: DataFrame, tag_key: str) -> DataFrame:
     stored = [name for name in DIMENSIONS if name != "tag_value"]
     as_current, cost = F.col("months_ahead") == 0, F.col("cost")
     return (
-        charges(lines.dropna(subset="usage_date"), "service_name", "resource_location", "tags")
+        charges(lines.where("usage_date IS NOT NULL"), "service_name", "resource_location", "tags")
         .groupBy(*_MONTH, *stored, "tags")
         .agg(total("cost").alias("cost"))
         .withColumn("tag_value", tag_value(tag_pairs(F.col("tags")), tag_key))

@@ -44,7 +44,7 @@ def _clues(resources: DataFrame) -> DataFrame:
 
 
 def _commonest(labelled: DataFrame, *group: str) -> DataFrame:
-    """Per group, the commonest ``center``, the lowest on a tie, with its ``hits`` among ``seen``."""
+    """Per group, the commonest ``center`` (the lowest on a tie) and its ``hits`` of ``seen``."""
     return (
         labelled.groupBy(*group, "known_center")
         .count()
@@ -78,7 +78,7 @@ def predict_cost_center(lines: DataFrame, new_since: date) -> DataFrame:
     All other resources are the training set. A resource is described by its latest line, and its
     own ``known_center`` is never a clue, so new resources that have one show the model's accuracy.
     """
-    keyed = lines.dropna(subset=["usage_date", "resource_id"]).withColumn(
+    keyed = lines.where("usage_date IS NOT NULL AND resource_id IS NOT NULL").withColumn(
         "resource_key", ascii_lower("resource_id")
     )
     latest = F.struct(empty_as_null("cost_center").alias("known_center"), *_DESCRIPTION)

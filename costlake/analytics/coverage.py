@@ -7,26 +7,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlake.analytics.charges import current_lines
-from costlake.functions.dates import days_between
+from costlake.functions.dates import days_between, lifetime_start, month_start, window_label
 from costlake.functions.money import amounts_as_doubles, money, total
 from costlake.operators.merge import keep_last
 from costlake.operators.skew import salted_join, with_previous, with_slices, with_total_before
 from costlake.schema import ARRIVAL
-from costlake.sources.reports import DAY_KEY, SOUND_STATUSES, Reports
+from costlake.sources.reports import DAY_KEY, Reports, is_sound
 from costlake.storage import materialize
 
 
-def _is_sound():
-    return F.col("status").isin(*SOUND_STATUSES)
-
-
 def missed_days(verdicts: DataFrame) -> DataFrame:
     """The stretches of days, within what was ever asked for a scope, that no sound report covers.
 
     Windows become +1 and -1 marks on the days where coverage starts and stops. The marks are summed
     per day first, so the sweep over a scope is bounded by the calendar.
     """
-    covers = _is_sound().cast("int")
+    covers = is_sound().cast("int")
     marks = F.inline(
         F.array(
             F.struct(F.col("window_start").alias("day"), covers.alias("step")),
@@ -56,9 +52,31 @@ def missed_days(verdicts: DataFrame) -> DataFrame:
     )
 
 
+def catch_up_windows(gaps: DataFrame, as_of: date) -> DataFrame:
+    """The fewest requests that close the gaps of ``missed_days`` without crossing a month's end.
+
+    A report fails as a whole, so a long gap is asked for month by month. Days that the service
+    doesn't have on ``as_of``, being too old or still to come, are left out.
+    """
+    first = F.greatest("gap_start", lifetime_start(F.lit(as_of)))
+    last = F.least("gap_end", F.lit(as_of))
+    months = F.sequence(month_start(first), last, F.make_ym_interval(months=F.lit(1)))
+    start, end = F.greatest(first, "month"), F.least(last, F.last_day("month"))
+    return (
+        gaps.where(first <= last)
+        .withColumn("month", F.explode(months))
+        .select(
+            "scope_id",
+            start.alias("window_start"),
+            end.alias("window_end"),
+            window_label(start, end).alias("window_label"),
+        )
+    )
+
+
 def scope_freshness(verdicts: DataFrame, expected_through: date) -> DataFrame:
-    """How far each scope's sound reports reach, and how many have failed since the last good run."""
-    sound = _is_sound()
+    """How far each scope's sound reports reach, and how many failed since its last good run."""
+    sound = is_sound()
     runs = materialize(
         verdicts.groupBy("scope_id", "run_id").agg(
             F.count("*").alias("reports"),
@@ -92,7 +110,7 @@ def scope_freshness(verdicts: DataFrame, expected_through: date) -> DataFrame:
 
 
 def daily_restatements(reports: Reports) -> DataFrame:
-    """Every change of a day's cost from one report to the next: the history that upserts overwrite."""
+    """Every change of a day's cost from one report to the next, which upserts overwrite."""
     arrival = F.col(ARRIVAL)
     report = F.struct(arrival.run_id, arrival.window_start, arrival.window_end)
     readings = keep_last(
@@ -123,12 +141,14 @@ def vanished_daily_rows(reports: Reports) -> DataFrame:
         *DAY_KEY, F.col("cost").alias("stored_cost"), F.col(ARRIVAL).run_id.alias("stored_run_id")
     )
     days = F.explode(days_between(F.col("window_start"), F.col("window_end")))
-    covered = reports.verdicts().where(_is_sound()).select("scope_id", "run_id", days.alias("cost_date"))
+    covered = reports.verdicts().where(is_sound()).withColumn("cost_date", days)
     return (
         covered.join(stored, ["scope_id", "cost_date"])
         .where("run_id > stored_run_id")
-        .groupBy(*stored.columns)
+        # Grouping by a struct doesn't lean on the join's partitioning, so a hot day can be split.
+        .groupBy(F.struct(*stored.columns).alias("stored"))
         .agg(F.count("*").alias("later_reports"), F.min("run_id").alias("first_absent_run_id"))
+        .select("stored.*", "later_reports", "first_absent_run_id")
     )
 
 
@@ -139,7 +159,7 @@ def reconcile_daily_to_lines(
 
     ``status`` is ``only_report``, ``only_lines``, ``match`` or ``differs``.
     """
-    delivered = current_lines(lines.dropna(subset="usage_date")).withColumnRenamed(
+    delivered = current_lines(lines.where("usage_date IS NOT NULL")).withColumnRenamed(
         "usage_date", "cost_date"
     )
     sides = days.select(*DAY_KEY, "cost", F.lit(True).alias("reported")).unionByName(

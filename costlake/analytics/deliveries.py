@@ -88,7 +88,7 @@ def delivery_lag_profile(lines: DataFrame) -> DataFrame:
 
     The bands match a daily load and backfills of 7 and 30 days.
     """
-    dated = lines.dropna(subset="usage_date").select(
+    dated = lines.where("usage_date IS NOT NULL").select(
         *LINE_KEY, "line_id", COST, F.datediff(utc_day("delivered_at"), "usage_date").alias("lag")
     )
     chained = with_previous(with_slices(dated, "line_id"), LINE_KEY, "line_id", [COST])
@@ -115,7 +115,7 @@ def month_close_adjustments(lines: DataFrame, closing_day: int = 2) -> DataFrame
     """
     in_time = utc_day("delivered_at") < F.date_add(F.last_day("usage_date"), closing_day)
     closing_line = F.when(in_time, F.col("line_id"))
-    keys = group_by_key(lines.dropna(subset="usage_date"), LINE_KEY).agg(
+    keys = group_by_key(lines.where("usage_date IS NOT NULL"), LINE_KEY).agg(
         F.max_by(COST, "line_id").alias("final"),
         F.max_by("billing_currency_code", "line_id").alias("currency"),
         F.max_by(COST, closing_line).alias("closing"),

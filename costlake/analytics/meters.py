@@ -58,8 +58,9 @@ def meter_price_trend(lines: DataFrame) -> DataFrame:
     def growth(name: str) -> Column:
         return F.try_divide(name, month_before(name, series))
 
+    metered = lines.where("usage_date IS NOT NULL AND meter_id IS NOT NULL")
     months = (
-        charges(lines.dropna(subset=["usage_date", "meter_id"]), "charge_type", "quantity")
+        charges(metered, "charge_type", "quantity")
         .where("charge_type = 'Usage' AND quantity > 0 AND cost IS NOT NULL")
         .groupBy(*series, "usage_month")
         .agg(F.sum("quantity").alias("total_quantity"), total("cost").alias("total_cost"))
@@ -67,5 +68,6 @@ def meter_price_trend(lines: DataFrame) -> DataFrame:
     return (
         amounts_as_doubles(months)
         .withColumn("unit_price", F.col("total_cost") / F.col("total_quantity"))
-        .withColumns({"volume_ratio": growth("total_quantity"), "price_ratio": growth("unit_price")})
+        .withColumn("volume_ratio", growth("total_quantity"))
+        .withColumn("price_ratio", growth("unit_price"))
     )

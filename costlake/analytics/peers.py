@@ -36,9 +36,9 @@ def cluster_subscriptions(lines: DataFrame, clusters: int = 5) -> DataFrame:
     close peers. There are fewer groups only if there are fewer distinct profiles.
     """
     usage = materialize(
-        charges(lines.dropna(subset="subscription_id"), "service_name", "charge_type")
+        charges(lines.where("subscription_id IS NOT NULL"), "service_name", "charge_type")
         .where("charge_type = 'Usage' AND cost > 0")
-        .dropna(subset=["currency", "service_name"])
+        .where("currency IS NOT NULL AND service_name IS NOT NULL")
         .groupBy(*_OWNER, "service_name")
         .agg(total("cost").alias("cost")),
         "service-mix",

@@ -26,7 +26,7 @@ def approx_active_resources(lines: DataFrame) -> DataFrame:
         return F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), _REGISTER_BITS)
 
     months = (
-        lines.dropna(subset="usage_date")
+        lines.where("usage_date IS NOT NULL")
         .groupBy("service_name", month_start("usage_date").alias("usage_month"))
         .agg(F.count("*").alias("lines"), *(sketch(name).alias(name) for name in counted.values()))
     )
@@ -44,7 +44,7 @@ def approx_cost_quantiles(lines: DataFrame) -> DataFrame:
     """The typical and the extreme daily cost of one resource, per service and currency."""
     estimates = F.percentile_approx("cost", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
-        charges(lines.dropna(subset=["usage_date", "resource_id"]), "service_name")
+        charges(lines.where("usage_date IS NOT NULL AND resource_id IS NOT NULL"), "service_name")
         .groupBy("service_name", "currency", "resource_id", "usage_date")
         .agg(total("cost").cast("double").alias("cost"))
         .groupBy("service_name", "currency")

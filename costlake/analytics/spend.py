@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from costlake.analytics.charges import charges, current_lines
 from costlake.functions.dates import date_to_number, month_start
-from costlake.functions.money import amounts_as_doubles, money, share, total
+from costlake.functions.money import amounts_as_doubles, share, total
 from costlake.functions.text import ascii_lower
-from costlake.schema import ARRIVAL, CHARGE_KEY, COST, COST_DATE
+from costlake.schema import ARRIVAL, COST, COST_DATE
 
 
 def daily_cost(lines: DataFrame, charge_types: list[str] | None = None) -> DataFrame:
@@ -15,7 +15,7 @@ def daily_cost(lines: DataFrame, charge_types: list[str] | None = None) -> DataF
 
     All charges count, refunds with their sign, unless ``charge_types`` picks some.
     """
-    dated = lines.dropna(subset="usage_date")
+    dated = lines.where("usage_date IS NOT NULL")
     if charge_types is None:
         current = current_lines(dated)
     else:
@@ -84,7 +84,7 @@ def top_resources(lines: DataFrame, count: int = 20) -> DataFrame:
     """
     month = ("usage_month", "currency")
     resources = (
-        charges(lines.dropna(subset=["usage_date", "resource_id"]))
+        charges(lines.where("usage_date IS NOT NULL AND resource_id IS NOT NULL"))
         .groupBy(*month, ascii_lower("resource_id").alias("resource_key"))
         .agg(total("cost").alias("total_cost"))
     )
@@ -104,7 +104,7 @@ def top_resources(lines: DataFrame, count: int = 20) -> DataFrame:
 
 
 def _split_by(column: str, parts: dict[str, str]) -> list[Column]:
-    """A total for each named value of ``column``, and ``other_cost`` for the rest, null included."""
+    """A total for each named value of ``column``, and ``other_cost`` for null and the rest."""
     kind = F.col(column)
     other = kind.isNull() | ~kind.isin(*parts.values())
     return [

@@ -26,7 +26,7 @@ def monthly_cost_trend(lines: DataFrame) -> DataFrame:
     """Each subscription's monthly cost per service, and its change from the month before."""
     series = ("subscription_id", "service_name", "currency")
     return amounts_as_doubles(
-        charges(lines.dropna(subset="usage_date"), "service_name")
+        charges(lines.where("usage_date IS NOT NULL"), "service_name")
         .groupBy(*series, "usage_month")
         .agg(total("cost").alias("total_cost"))
         .withColumn("previous_cost", month_before("total_cost", series))
@@ -76,10 +76,11 @@ def cost_spikes(
         .rangeBetween(-lookback_days, -1)
     )
     size = F.size("baseline")
-    twice_median = F.get("ranked", F.shiftright(size - 1, 1)) + F.get("ranked", F.shiftright(size, 1))
+    lower, upper = ((size - 1) / 2).cast("int"), (size / 2).cast("int")
+    twice_median = F.get("ranked", lower) + F.get("ranked", upper)
     median = twice_median.cast("double") / 2
     return amounts_as_doubles(
-        charges(lines.dropna(subset="usage_date"), "service_name", "charge_type")
+        charges(lines.where("usage_date IS NOT NULL"), "service_name", "charge_type")
         .where("charge_type = 'Usage'")
         .groupBy(*series, "usage_date")
         .agg(total("cost").alias("day_cost"))
@@ -108,7 +109,7 @@ def forecast_daily_cost(days: DataFrame, horizon: int = 30, min_history: int = 2
     series = ("scope_id", "currency")
     day_no = F.unix_date("cost_date")
     weekdays = (
-        days.dropna(subset="cost")
+        days.where("cost IS NOT NULL")
         .groupBy(*series, F.weekday("cost_date").alias("weekday"))
         .agg(
             F.count("*").alias("days"),

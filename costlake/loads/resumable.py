@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from costlake.operators.ranges import between_cuts, cut_points
 from costlake.schema import ARRIVAL, REPORT, REPORT_KEY, struct
 from costlake.sinks.table import CostTable
-from costlake.sources.reports import SOUND_STATUSES, Reports
+from costlake.sources.reports import Reports, is_sound
 from costlake.storage import exists
 
 
 def _turn(run_id: Column, scope_id: Column, window_end: Column) -> Column:
     """A report's place in line: by date, so a batch rewrites few partitions, then by a hash."""
-    return F.unix_date(window_end) + F.hash(run_id, scope_id) / 2**32
+    return F.unix_date(window_end) * 2**32 + F.hash(run_id, scope_id)
 
 
 def load_resumably(
@@ -40,7 +40,7 @@ def load_resumably(
     reports = Reports.decode(pages)
     pending = (
         reports.verdicts()
-        .where(F.col("status").isin(*SOUND_STATUSES))
+        .where(is_sound())
         .withColumn("turn", _turn(F.col("run_id"), F.col("scope_id"), F.col("window_end")))
     )
     cuts = cut_points(pending, F.col("turn"), batches)

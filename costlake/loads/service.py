@@ -16,15 +16,29 @@ from pyspark.sql import functions as F
 from costlake.functions.scopes import report_name
 from costlake.operators.merge import apply_in_order
 from costlake.operators.runs import PROBLEMS, load_log, resolve_runs, summarize_runs, work_list
-from costlake.schema import ARRIVAL, DAILY, DAILY_COSTS, LINEAGE, LOAD_RUNS, REPORT_KEY, struct
-from costlake.session import local_frame
+from costlake.schema import (
+    ARRIVAL,
+    DAILY,
+    DAILY_COSTS,
+    LINEAGE,
+    LOAD_RUNS,
+    LONG,
+    REPORT_KEY,
+    STRING,
+    TIMESTAMP,
+    struct,
+)
+from costlake.session import local_frame, write_settings
 from costlake.sinks.csv_store import REPORT_NAME, CsvStore
 from costlake.sinks.table import CostTable
 from costlake.sources.reports import Reports
 from costlake.sources.transport import Transport
+from costlake.storage import materialize
 
 Target = CostTable | CsvStore
 
+_RUN = struct(run_id=LONG, started_at=TIMESTAMP, problem=STRING)
+
 
 class InvalidRun(ValueError):
     """The settings of a load make no sense. Nothing was fetched or written."""
@@ -72,12 +86,21 @@ def _load(
     rows_written = store(reports.daily_costs())
     log = load_log(work, reports.verdicts())
     if log_path:
-        log.write.mode("append").parquet(log_path)
+        with write_settings(log.sparkSession):
+            log.write.mode("append").parquet(log_path)
     # A run that names several days is one request for each of them.
-    runs = requests.select("run_id", "started_at", "problem").distinct()
+    runs = requests.select(*_RUN.fieldNames()).distinct()
     return LoadResult(rows_written, log, summarize_runs(runs, log, pages))
 
 
+def _new_run(run_id: int | None) -> dict:
+    """A run that starts now. Its id defaults to the time in microseconds, so later runs win."""
+    return {
+        "run_id": time.time_ns() // 1000 if run_id is None else run_id,
+        "started_at": datetime.now(timezone.utc),
+    }
+
+
 def load_requests(
     requests: DataFrame,
     transport: Transport,
@@ -97,6 +120,26 @@ def load_requests(
     return _load(requests, work, pages, lambda rows: _store(rows, target, merge), log_path)
 
 
+def load_windows(
+    windows: DataFrame,
+    transport: Transport,
+    target: Target,
+    *,
+    log_path: str | None = None,
+    run_id: int | None = None,
+) -> LoadResult:
+    """Fetch and merge any list of ``scope_id``, ``window_start`` and ``window_end`` as one run.
+
+    Use it for a catch-up plan, or for the failed items of an earlier load's log.
+    """
+    run = _new_run(run_id)
+    request = local_frame(windows.sparkSession, [run], _RUN)
+    work = windows.withColumn("run_id", F.lit(run["run_id"]).cast(LONG))
+    work = materialize(work.select(*REPORT_KEY).distinct(), "work")
+    pages = transport.fetch(work)
+    return _load(request, work, pages, lambda rows: _store(rows, target, True), log_path)
+
+
 def load_landed_pages(
     requests: DataFrame,
     pages: DataFrame,
@@ -165,8 +208,7 @@ def run_load(
     if sink not in targets:
         raise InvalidRun(f"sink must be 'csv' or 'table', not {sink!r}")
     settings = {
-        "run_id": time.time_ns() // 1000 if run_id is None else run_id,
-        "started_at": datetime.now(timezone.utc),
+        **_new_run(run_id),
         "scopes": scopes if isinstance(scopes, str) else ",".join(scopes),
         "arg_lifetime": lifetime,
         "arg_start": start,
@@ -191,9 +233,8 @@ def load_days(
     **options,
 ) -> LoadResult:
     """The standard load: yesterday, or the given days, into the daily cost table."""
-    return run_load(
-        spark, transport, scopes, table_path, days=days, as_of=as_of, sink="table", **options
-    )
+    options |= {"days": days, "as_of": as_of}
+    return run_load(spark, transport, scopes, table_path, sink="table", **options)
 
 
 def load_backfill(
@@ -205,10 +246,9 @@ def load_backfill(
     as_of: date | None = None,
     **options,
 ) -> LoadResult:
-    """Read each of the last ``days`` days again, filling missed ones and replacing restated ones."""
-    return run_load(
-        spark, transport, scopes, table_path, backfill_days=days, as_of=as_of, sink="table", **options
-    )
+    """Read the last ``days`` days again, filling missed ones and replacing restated ones."""
+    options |= {"backfill_days": days, "as_of": as_of}
+    return run_load(spark, transport, scopes, table_path, sink="table", **options)
 
 
 def load_range(
@@ -223,9 +263,8 @@ def load_range(
     """Load ``start`` through ``end`` with one report per scope; rows go to their own days."""
     if start is None and end is None:
         raise InvalidRun(PROBLEMS["half_range"])
-    return run_load(
-        spark, transport, scopes, table_path, start=start, end=end, sink="table", **options
-    )
+    options |= {"start": start, "end": end}
+    return run_load(spark, transport, scopes, table_path, sink="table", **options)
 
 
 def load_lifetime(
@@ -237,6 +276,5 @@ def load_lifetime(
     **options,
 ) -> LoadResult:
     """The first fill: all 13 months that the service keeps, through today."""
-    return run_load(
-        spark, transport, scopes, table_path, lifetime=True, as_of=as_of, sink="table", **options
-    )
+    options |= {"lifetime": True, "as_of": as_of}
+    return run_load(spark, transport, scopes, table_path, sink="table", **options)

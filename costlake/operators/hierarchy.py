@@ -1,8 +1,10 @@
 """The hierarchy above charges: resource groups, subscriptions and nested management groups."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from costlake.functions.text import empty_as_null
+from costlake.operators.skew import as_lookup
 from costlake.storage import materialize
 
 # The three forms of scope that have a place in the hierarchy, slashes at the ends aside.
@@ -36,6 +38,71 @@ def group_ancestors(groups: DataFrame) -> DataFrame:
     return paths
 
 
+def _group_place(group_id: Column | str) -> Column:
+    return F.concat(F.lit("group/"), group_id)
+
+
+def _subscription_place() -> Column:
+    return F.concat(F.lit("subscription/"), "subscription_id")
+
+
+def _resource_group_place() -> Column:
+    return F.concat(F.lit("resource-group/"), "subscription_id", F.lit("/"), "resource_group")
+
+
+def locate_scopes(scopes: DataFrame) -> DataFrame:
+    """The rows whose ``scope_id`` is in the hierarchy, with its parts and its ``place``.
+
+    A place is the same text for all spellings of one scope.
+    """
+
+    def segment(pattern: str, index: int) -> Column:
+        return empty_as_null(F.regexp_extract("scope_id", pattern, index))
+
+    parts = {
+        "group_id": segment(_GROUP_SCOPE, 1),
+        "subscription_id": segment(_SUBSCRIPTION_SCOPE, 1),
+        "resource_group": segment(_SUBSCRIPTION_SCOPE, 2),
+    }
+    place = F.coalesce(_resource_group_place(), _subscription_place(), _group_place("group_id"))
+    return scopes.withColumns(parts).withColumn("place", place).where("place IS NOT NULL")
+
+
+def enclosing_places(rows: DataFrame, subscriptions: DataFrame, groups: DataFrame) -> DataFrame:
+    """Repeat each row for its own ``place`` and each one above it, ``hops`` levels up.
+
+    A row names either a ``group_id``, or a ``subscription_id`` and perhaps a ``resource_group``.
+    """
+
+    def step(place: Column, hops: Column) -> Column:
+        return F.struct(place.alias("place"), hops.alias("hops"))
+
+    homes = subscriptions.select("subscription_id", F.col("group_id").alias("home_id"))
+    # A group has only as many ancestors as the hierarchy is deep.
+    ancestors = F.collect_list(F.struct("ancestor_id", "hops")).alias("ancestors")
+    lineages = group_ancestors(groups).groupBy("group_id").agg(ancestors)
+
+    to_subscription = F.col("resource_group").isNotNull().cast("int")
+    to_group = to_subscription + F.col("subscription_id").isNotNull().cast("int")
+    near = F.array(
+        step(_resource_group_place(), F.lit(0)),
+        step(_subscription_place(), to_subscription),
+        step(_group_place("group_id"), to_group),
+    )
+    far = F.transform(
+        F.coalesce("ancestors", F.array()),
+        lambda above: step(_group_place(above.ancestor_id), to_group + above.hops),
+    )
+    kept = rows.drop("group_id", "subscription_id", "resource_group", "place").columns
+    return (
+        rows.join(homes, "subscription_id", "left")
+        .withColumn("group_id", F.coalesce("group_id", "home_id"))
+        .join(as_lookup(lineages), "group_id", "left")
+        .select(*kept, F.inline(F.concat(near, far)))
+        .where("place IS NOT NULL")
+    )
+
+
 def overlapping_scopes(
     requests: DataFrame, subscriptions: DataFrame, groups: DataFrame
 ) -> DataFrame:
@@ -44,59 +111,15 @@ def overlapping_scopes(
     Such a run stores the same charge once per scope. ``hop_count`` is the number of levels between
     the two, and 0 for two spellings of one scope, which are listed once, in code point order.
 
-    Each scope is expanded into the short list of places above it and joined to the run's scopes on
-    that place, so scopes that have nothing to do with each other are never paired.
+    Each scope is expanded into the few places above it and joined to the run's scopes on that
+    place, so scopes that have nothing to do with each other are never paired.
     """
-
-    def segment(pattern: str, index: int):
-        return F.nullif(F.regexp_extract("scope_id", pattern, index), F.lit(""))
-
-    def place(group_id=None, subscription_id=None, resource_group=None):
-        parts = (group_id, subscription_id, resource_group)
-        return F.concat_ws("/", *(F.coalesce(F.lit(part), F.lit("")) for part in parts))
-
-    group_id, subscription_id, resource_group = map(F.col, ("group", "subscription_id", "rg"))
-    scopes = (
-        requests.select("run_id", F.explode("scope_ids").alias("scope_id"))
-        .withColumns(
-            {
-                "group": segment(_GROUP_SCOPE, 1),
-                "subscription_id": segment(_SUBSCRIPTION_SCOPE, 1),
-                "rg": segment(_SUBSCRIPTION_SCOPE, 2),
-            }
-        )
-        .where(group_id.isNotNull() | subscription_id.isNotNull())
-        .withColumn("place", place(group_id, subscription_id, resource_group))
-    )
-    in_group = scopes.join(subscriptions, "subscription_id", "left").select(
-        "run_id",
-        "scope_id",
-        F.coalesce("group", "group_id").alias("group_id"),
-        (subscription_id.isNotNull().cast("int") + resource_group.isNotNull().cast("int")).alias(
-            "depth"
-        ),
-    )
-
-    def above(rows: DataFrame, target, hops) -> DataFrame:
-        return rows.select(
-            "run_id",
-            F.col("scope_id").alias("inner_scope"),
-            target.alias("place"),
-            hops.alias("hop_count"),
-        )
-
-    depth = F.col("depth")
-    own_group = in_group.where((depth > 0) & F.col("group_id").isNotNull())
-    higher_groups = in_group.join(group_ancestors(groups), "group_id")
-    reachable = (
-        above(scopes, F.col("place"), F.lit(0))
-        .union(above(scopes.where("rg IS NOT NULL"), place(None, subscription_id), F.lit(1)))
-        .union(above(own_group, place(F.col("group_id")), depth))
-        .union(above(higher_groups, place(F.col("ancestor_id")), depth + F.col("hops")))
-    )
+    scopes = locate_scopes(requests.select("run_id", F.explode("scope_ids").alias("scope_id")))
     outer = scopes.select("run_id", "place", F.col("scope_id").alias("outer_scope"))
     return (
-        reachable.join(outer, ["run_id", "place"])
+        enclosing_places(scopes, subscriptions, groups)
+        .withColumnsRenamed({"scope_id": "inner_scope", "hops": "hop_count"})
+        .join(outer, ["run_id", "place"])
         .where("hop_count > 0 OR outer_scope < inner_scope")
         .select("run_id", "outer_scope", "inner_scope", "hop_count")
     )

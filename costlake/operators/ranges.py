@@ -19,14 +19,11 @@ def rank_among(value: Column, cuts: Sequence) -> Column:
     return F.aggregate(strides, F.lit(0), step)
 
 
-def cut_points(rows: DataFrame, number: Column, parts: int) -> list:
-    """Ascending values of ``number`` at which to start new parts, so that all are about equal.
-
-    There are at most ``parts - 1``, and no part is empty.
-    """
+def cut_points(rows: DataFrame, number: Column, parts: int) -> list[int]:
+    """Up to ``parts - 1`` ascending values of a whole ``number`` that cut rows into equal parts."""
     shares = [step / parts for step in range(parts)]
-    starts = rows.agg(F.percentile_approx(number, shares, max(1000, 10 * parts))).first()[0]
-    return sorted(set(starts or []))[1:]
+    starts = rows.select(number.alias("number")).approxQuantile("number", shares, 0.1 / parts)
+    return sorted({int(start) for start in starts})[1:]
 
 
 def between_cuts(number: Column, cuts: Sequence) -> list[Column]:

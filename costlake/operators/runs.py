@@ -9,6 +9,7 @@ from costlake.functions.dates import days_between, lifetime_start, utc_day, wind
 from costlake.functions.scopes import scope_list, scope_name
 from costlake.functions.text import ascii_lower
 from costlake.schema import REPORT_KEY
+from costlake.sources.reports import is_sound
 
 # The storage_mode setting that selects the table sink; every other value selects CSV.
 TABLE_STORAGE_MODE = "delta"
@@ -123,12 +124,12 @@ def load_log(work: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def summarize_runs(requests: DataFrame, log: DataFrame, pages: DataFrame) -> DataFrame:
-    """One row per resolved run: what it processed, how long fetching took and whether all went well.
+    """One row per resolved run: what it processed, how long fetching took and if all went well.
 
     Empty reports count as processed. Every other work item that stored nothing is an error, and so
     is an invalid run.
     """
-    processed = F.col("status").isin("ok", "empty")
+    processed = is_sound()
     # Both sets are bounded by the run's own settings: its list of scopes and its span of days.
     windows = F.collect_set(F.when(processed, F.col("window_start")))
     names = F.collect_set(F.when(processed, F.col("scope_name")))

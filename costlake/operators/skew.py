@@ -65,8 +65,8 @@ def with_total_before(
     sliced = rows.withColumn("_amount", amount)
 
     def earlier(partition: Sequence[str], by: str) -> Column:
-        frame = Window.partitionBy(*partition).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
-        return F.sum("_amount").over(frame)
+        ordered = Window.partitionBy(*partition).orderBy(by)
+        return F.sum("_amount").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
 
     carried = (
         sliced.groupBy(*key, SLICE)
@@ -80,6 +80,15 @@ def with_total_before(
     )
 
 
+def as_lookup(aggregate: DataFrame) -> DataFrame:
+    """Prepare an aggregate to be joined, on its own key, to rows that are skewed in that key.
+
+    Spark splits a hot join partition only if both sides come straight from a shuffle, which an
+    aggregate on the join key doesn't. A small lookup is still broadcast, by its measured size.
+    """
+    return aggregate.hint("rebalance")
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str, salts: int = 32
 ) -> DataFrame:

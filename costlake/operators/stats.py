@@ -7,24 +7,6 @@ from costlake.functions.csv import count_records
 from costlake.functions.money import amounts_as_doubles, total
 from costlake.schema import COST, COST_DATE
 from costlake.session import local_frame
-from costlake.sinks.table import CostTable
-
-
-def table_stats(table: CostTable) -> DataFrame:
-    """One row on a table, from a single scan. For a missing one, only ``table_exists`` is set."""
-    groups = table.read().groupBy(COST_DATE, "_source_scope_name").count()
-    stats = groups.agg(
-        F.lit(True).alias("table_exists"),
-        F.sum("count").alias("total_rows"),
-        # The struct makes the partition of rows without a date count as one.
-        F.count_distinct(F.struct(COST_DATE)).alias("partition_count"),
-        F.count_distinct("_source_scope_name").alias("scope_count"),
-        F.min(COST_DATE).alias("min_date"),
-        F.max(COST_DATE).alias("max_date"),
-    )
-    if table.exists():
-        return stats
-    return local_frame(table.spark, [{"table_exists": False}], stats.schema.toNullable())
 
 
 def scope_inventory(rows: DataFrame) -> DataFrame:
@@ -42,9 +24,8 @@ def control_totals(rows: DataFrame) -> DataFrame:
 
     The cost is a checksum over all scopes and currencies, not an amount to report.
     """
-    return amounts_as_doubles(
-        rows.groupBy(COST_DATE).agg(F.count("*").alias("row_count"), total(COST).alias("total_cost"))
-    )
+    figures = F.count("*").alias("row_count"), total(COST).alias("total_cost")
+    return amounts_as_doubles(rows.groupBy(COST_DATE).agg(*figures))
 
 
 def file_stats(files: DataFrame) -> DataFrame:

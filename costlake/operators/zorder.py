@@ -53,14 +53,15 @@ def _bucket(value: Column, sample: list, bits: int) -> Column:
 
 
 def z_ordering(
-    rows: DataFrame, spread_by: str, columns: Mapping[str, str] = CLUSTER_COLUMNS
+    rows: DataFrame, columns: Mapping[str, str] = CLUSTER_COLUMNS
 ) -> Callable[[DataFrame], DataFrame]:
     """A transformation that adds a bucket per column and ``z_value``, their interleaved bits.
 
-    Bucket bounds come from a fixed-size sample of ``rows``, drawn by a hash of the ``spread_by``
-    column, which should differ from row to row. Placing a row then takes no join and no shuffle.
+    Only the bucket bounds come from a sample of ``rows``, whose size doesn't grow with them. Every
+    row is then placed without a join or a shuffle.
     """
-    sample = rows.orderBy(F.xxhash64(spread_by)).limit(_SAMPLE_ROWS).select(*columns).toArrow()
+    fraction = _SAMPLE_ROWS / max(rows.count(), _SAMPLE_ROWS)
+    sample = rows.select(*columns).sample(fraction, seed=1).toArrow()
     bits = min(_BUCKET_BITS, 63 // len(columns))
     buckets = {
         bucket: _bucket(F.col(name), sample[name].to_pylist(), bits)

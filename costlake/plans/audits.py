@@ -37,6 +37,11 @@ def missed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.missed_days(Dataset(spark, data_dir).reports().verdicts())
 
 
+def plan_catch_up(spark: SparkSession, data_dir: str, as_of: date = PERIOD_END) -> DataFrame:
+    """The scopes and windows to fetch so that no day the service still has stays missed."""
+    return coverage.catch_up_windows(missed_days(spark, data_dir), as_of)
+
+
 def scope_freshness(
     spark: SparkSession, data_dir: str, expected_through: date = PERIOD_END
 ) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from costlake.loads import service
 from costlake.loads.resumable import load_resumably
-from costlake.operators.runs import resolve_runs
 from costlake.operators.ranges import split_in_order
+from costlake.operators.runs import resolve_runs
 from costlake.plans import output_folder
 from costlake.schema import ARRIVAL
 from costlake.sources.dataset import Dataset
@@ -42,7 +42,9 @@ def load_lifetime(spark: SparkSession, data_dir: str, out: str | None = None) ->
     return _upsert_runs(spark, data_dir, out, "lifetime")
 
 
-def _load_in_two(data: Dataset, requests: DataFrame, target, out: str, merge: bool) -> None:
+def _load_in_two(
+    data: Dataset, requests: DataFrame, target: service.Target, out: str, merge: bool
+) -> None:
     """Load what the earlier half of the runs landed, then the later half on top of it."""
     for batch in split_in_order(requests, F.col("run_id"), 2):
         service.load_landed_pages(

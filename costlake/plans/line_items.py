@@ -10,8 +10,8 @@ from costlake.functions.money import amounts_as_doubles, total
 from costlake.operators import stats
 from costlake.operators.lineage import as_line_items
 from costlake.operators.merge import join_on, preview_merge
-from costlake.operators.runs import listed_scopes
 from costlake.operators.ranges import split_in_order
+from costlake.operators.runs import listed_scopes
 from costlake.operators.zorder import CLUSTER_COLUMNS, Z_VALUE
 from costlake.plans import PERIOD_START, TURN_OF_PERIOD, output_folder
 from costlake.schema import COST, COST_DATE, ITEM, LINE_KEY
@@ -32,7 +32,7 @@ def _table_of_all_lines(spark: SparkSession, data_dir: str, out: str | None) ->
 
 
 def _table_of_appends(spark: SparkSession, data_dir: str, out: str | None) -> CostTable:
-    """All lines, appended in three deliveries, which leaves dates with late lines in several files."""
+    """All lines, appended in three deliveries, so dates with late lines have several files."""
     table = _new_table(spark, out)
     for delivery in split_in_order(Dataset(spark, data_dir).cost_lines(), F.col("line_id"), 3):
         table.append(as_line_items(delivery))
@@ -94,7 +94,7 @@ def read_cost_window(
     out: str | None = None,
     window: tuple[date, date] = TURN_OF_PERIOD,
 ) -> DataFrame:
-    """Store all lines, then read only the dates of ``window``, for the scopes that any run lists."""
+    """Store all lines, then read only the dates of ``window`` for the configured scopes."""
     scopes = listed_scopes(Dataset(spark, data_dir).load_runs())
     rows = _table_of_all_lines(spark, data_dir, out).read_window(*window, scopes)
     return rows.select(
@@ -115,7 +115,7 @@ def table_stats(spark: SparkSession, data_dir: str, out: str | None = None) -> D
     out = output_folder(spark, out)
 
     def described(target: str, table: CostTable) -> DataFrame:
-        return stats.table_stats(table).select(F.lit(target).alias("target"), "*")
+        return table.stats().select(F.lit(target).alias("target"), "*")
 
     before = described("missing", _new_table(spark, out))
     return described("stored", _table_of_all_lines(spark, data_dir, out)).unionByName(before)
@@ -159,7 +159,8 @@ def repair_appended_table(spark: SparkSession, data_dir: str, out: str | None =
     table = _table_of_all_lines(spark, data_dir, out)
 
     def totals(moment: str) -> DataFrame:
-        return stats.control_totals(table.read()).toDF(COST_DATE, f"rows_{moment}", f"cost_{moment}")
+        names = COST_DATE, f"rows_{moment}", f"cost_{moment}"
+        return stats.control_totals(table.read()).toDF(*names)
 
     before = materialize(totals("before"), "control-totals")
     maintenance.remove_duplicates(table)

@@ -14,6 +14,7 @@ from costlake.analytics import (
     spend,
     trends,
 )
+from costlake.operators.runs import listed_scopes
 from costlake.plans import PERIOD_START
 from costlake.sources.dataset import Dataset
 
@@ -71,6 +72,20 @@ def management_group_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def configured_scope_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily cost of everything inside each scope that any run lists, from line items."""
+    data = Dataset(spark, data_dir)
+    scopes = listed_scopes(data.load_runs())
+    return allocation.contained_daily_cost(
+        data.cost_lines(), scopes, data.subscriptions(), data.management_groups()
+    )
+
+
+def amortized_reservation_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reservation fees charged to those who used them, and the months in which nobody did."""
+    return allocation.amortized_reservation_cost(Dataset(spark, data_dir).cost_lines())
+
+
 def resource_tag_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tags and cost center each resource had, and when."""
     return allocation.resource_tag_history(Dataset(spark, data_dir).cost_lines())

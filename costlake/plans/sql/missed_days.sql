@@ -1,14 +1,2 @@
-WITH windows AS (
-    SELECT * FROM report_verdicts WHERE window_start <= window_end
-), missed AS (
-    SELECT scope_id,
-           unnest(generate_series(min(window_start), max(window_end), INTERVAL 1 DAY))::DATE AS day
-    FROM windows GROUP BY scope_id
-    EXCEPT
-    SELECT scope_id, unnest(generate_series(window_start, window_end, INTERVAL 1 DAY))::DATE
-    FROM windows WHERE sound
-)
 SELECT scope_id, min(day) AS gap_start, max(day) AS gap_end, count(*)::INT AS day_count
-FROM (SELECT *, day - row_number() OVER (PARTITION BY scope_id ORDER BY day)::INT AS stretch
-      FROM missed)
-GROUP BY scope_id, stretch
+FROM uncovered_days GROUP BY scope_id, gap

@@ -1,25 +1,10 @@
-WITH RECURSIVE placed AS (
-    SELECT DISTINCT run_id, scope_id,
-           CASE WHEN len(p) = 2 AND p[1] = 'subscriptions' THEN ['s', p[2]]
-                WHEN len(p) = 4 AND p[1] = 'subscriptions' AND p[3] = 'resourceGroups'
-                    THEN ['r', p[2], p[4]]
-                WHEN len(p) = 4 AND p[1] = 'providers' AND p[3] = 'managementGroups'
-                    THEN ['g', p[4]] END AS node
-    FROM (SELECT *, string_split(trim(scope_id, '/'), '/') AS p FROM listed_scopes)
-    WHERE NOT list_contains(p, '')
-), parents AS (
-    SELECT node, ['s', node[2]] AS parent FROM placed WHERE node[1] = 'r'
-    UNION SELECT ['s', subscription_id], ['g', group_id] FROM cloud_subscriptions
-          WHERE group_id IS NOT NULL
-    UNION SELECT ['g', group_id], ['g', parent_group_id] FROM management_groups
-          WHERE parent_group_id IS NOT NULL
-), climb AS (
-    SELECT run_id, scope_id, node, [node] AS seen FROM placed WHERE node IS NOT NULL
+WITH RECURSIVE climb AS (
+    SELECT run_id, scope_id, node, [node] AS seen FROM placed_scopes
     UNION ALL
     SELECT run_id, scope_id, parent, list_append(seen, parent)
-    FROM climb JOIN parents USING (node) WHERE NOT list_contains(seen, parent)
+    FROM climb JOIN node_parents USING (node) WHERE NOT list_contains(seen, parent)
 )
 SELECT run_id, placed.scope_id AS outer_scope, climb.scope_id AS inner_scope,
        (len(seen) - 1)::INT AS hop_count
-FROM climb JOIN placed USING (run_id, node)
+FROM climb JOIN placed_scopes placed USING (run_id, node)
 WHERE len(seen) > 1 OR placed.scope_id < climb.scope_id

@@ -25,7 +25,8 @@ SELECT run_id, scope_id, window_start, window_end, page_no, position, fetched_at
        CASE WHEN day = floor(day) THEN try_cast(day AS BIGINT) END AS UsageDate,
        CASE WHEN json_type(code) = 'VARCHAR' THEN code ->> '$' END AS Currency,
        coalesce(CASE WHEN UsageDate BETWEEN 10000000 AND 99999999
-                     THEN try(make_date(UsageDate // 10000, UsageDate // 100 % 100, UsageDate % 100))
+                     THEN try(make_date(UsageDate // 10000, UsageDate // 100 % 100,
+                                        UsageDate % 100))
                 END,
                 CASE WHEN window_start = window_end THEN window_start END) AS cost_date
 FROM picked

@@ -5,6 +5,7 @@ what is new and stops again.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +38,8 @@ def stream_load_reports(spark: SparkSession, data_dir: str, out: str | None = No
     out = output_folder(spark, out)
     table = daily_table(spark, f"{out}/table")
     held = CostTable(spark, f"{out}/held", pages.HELD_PAGES)
-    landed = Dataset(spark, data_dir).response_pages()
-    _replay(landed, "fetched_at", out, lambda source: pages.start_report_loads(source, table, held))
+    start = partial(pages.start_report_loads, table=table, held=held)
+    _replay(Dataset(spark, data_dir).response_pages(), "fetched_at", out, start)
     return table.read().drop(ARRIVAL)
 
 
@@ -46,8 +47,8 @@ def stream_fetch_health(spark: SparkSession, data_dir: str, out: str | None = No
     """Throttled, denied, failed and unreadable answers of the service per hour."""
     out = output_folder(spark, out)
     table = CostTable(spark, f"{out}/table", pages.HOURLY_HEALTH)
-    landed = Dataset(spark, data_dir).response_pages()
-    _replay(landed, "fetched_at", out, lambda source: pages.start_fetch_health(source, table))
+    start = partial(pages.start_fetch_health, table=table)
+    _replay(Dataset(spark, data_dir).response_pages(), "fetched_at", out, start)
     return table.read().drop("fetch_date")
 
 
@@ -55,8 +56,8 @@ def stream_upsert_lines(spark: SparkSession, data_dir: str, out: str | None = No
     """The main columns of the line-item table, kept current however late a correction comes."""
     out = output_folder(spark, out)
     table = CostTable(spark, f"{out}/table")
-    landed = Dataset(spark, data_dir).cost_lines()
-    _replay(landed, "delivered_at", out, lambda source: lines.start_line_upserts(source, table))
+    start = partial(lines.start_line_upserts, table=table)
+    _replay(Dataset(spark, data_dir).cost_lines(), "delivered_at", out, start)
     charge = ("subscription_id", "resource_id", "meter_id")
     amount = ("quantity", COST, "billing_currency_code")
     return table.read().select("line_id", *charge, *amount, "tags", *LINEAGE)
@@ -67,10 +68,8 @@ def stream_daily_cost(spark: SparkSession, data_dir: str, out: str | None = None
     out = output_folder(spark, out)
     amounts = CostTable(spark, f"{out}/amounts", lines.LINE_AMOUNTS)
     totals = CostTable(spark, f"{out}/table", lines.DAILY_TOTALS)
-    landed = Dataset(spark, data_dir).cost_lines()
-    _replay(
-        landed, "delivered_at", out, lambda source: lines.start_daily_totals(source, amounts, totals)
-    )
+    start = partial(lines.start_daily_totals, amounts=amounts, totals=totals)
+    _replay(Dataset(spark, data_dir).cost_lines(), "delivered_at", out, start)
     return totals.read()
 
 
@@ -80,10 +79,6 @@ def stream_export_files(spark: SparkSession, data_dir: str, out: str | None = No
     table = CostTable(spark, f"{out}/table", EXPORT_ITEMS)
     quarantine = quarantine_table(spark, f"{out}/quarantine")
     log = CostTable(spark, f"{out}/log", exports.FILE_LOG)
-    _replay(
-        Dataset(spark, data_dir).export_files(),
-        "landed_at",
-        out,
-        lambda source: exports.start_export_loads(source, table, quarantine, log),
-    )
+    start = partial(exports.start_export_loads, table=table, quarantine=quarantine, log=log)
+    _replay(Dataset(spark, data_dir).export_files(), "landed_at", out, start)
     return log.read().drop("landed_date")

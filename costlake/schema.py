@@ -142,16 +142,16 @@ class Grain:
 
     ``key`` identifies a row and includes the date column ``partition``, so a merge never moves a
     row between folders. ``order`` names the column that is higher for the later of two rows with
-    one key.
+    one key; a table that is never upserted needs none.
     """
 
     schema: T.StructType
     key: tuple[str, ...]
-    order: str
+    order: str | None = None
     partition: str = COST_DATE
 
     def __post_init__(self):
-        unknown = {*self.key, self.order} - set(self.columns)
+        unknown = {*self.key, self.order} - {*self.columns, None}
         if unknown:
             raise ValueError(f"key or order columns are not in the schema: {sorted(unknown)}")
         if self.partition not in self.key:

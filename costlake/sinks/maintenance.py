@@ -11,29 +11,23 @@ from dataclasses import replace
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from costlake.operators.merge import keep_last, repeated_keys
 from costlake.operators.zorder import CLUSTER_COLUMNS, Z_VALUE, z_ordering
-from costlake.schema import LINE_ITEMS, Grain
-from costlake.session import batched_listing, local_frame, write_settings
+from costlake.schema import DATE, LINE_ITEMS, Grain
+from costlake.session import write_settings
 from costlake.sinks.table import CostTable, Day
+from costlake.storage import list_files
 
 _SMALLEST_TARGET_BYTES = 16 * 1024 * 1024
 _LARGEST_TARGET_BYTES = 256 * 1024 * 1024
 _JOBS_AT_ONCE = 16
-_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def files_per_date(table: CostTable) -> DataFrame:
     """The number of data ``files`` of each date and their ``bytes``, without opening any."""
     partition = table.grain.partition
-    listing = StructType.fromDDL(f"{_FILE_COLUMNS}, {partition} date")
-    if table.exists():
-        with batched_listing(table.spark):
-            files = table.spark.read.format("binaryFile").schema(listing).load(table.path)
-    else:
-        files = local_frame(table.spark, [], listing)
+    files = list_files(table.spark, table.path, partition, DATE)
     return files.groupBy(partition).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 
@@ -93,14 +87,17 @@ def compact(table: CostTable, target_file_bytes: int | None = None) -> list[Day]
 
 
 def optimize(
-    table: CostTable,
-    columns: Sequence[str] = tuple(CLUSTER_COLUMNS),
-    target_file_bytes: int | None = None,
+    table: CostTable, columns: Sequence[str] | None = None, target_file_bytes: int | None = None
 ) -> list[Day]:
     """Compact every date and cluster its rows in Z-order on ``columns``, in a single rewrite.
 
-    Rows and schema stay as they are, and no date ends with more files than it had.
+    By default line items are clustered on subscription, resource group and service, and other rows
+    on their key. Rows and schema stay as they are, and no date ends with more files than it had.
     """
+    grain = table.grain
+    if columns is None:
+        has_items = CLUSTER_COLUMNS.keys() <= set(grain.columns)
+        columns = CLUSTER_COLUMNS if has_items else [c for c in grain.key if c != grain.partition]
     wanted = {
         day: min(files, math.ceil(size))
         for day, files, size in _measure(table, target_file_bytes)
@@ -108,12 +105,12 @@ def optimize(
     if not wanted:
         return []
     buckets = {name: f"_{name}_bucket" for name in columns}
-    return _rewrite(table, wanted, z_ordering(table.read(), table.grain.order, buckets), [Z_VALUE])
+    return _rewrite(table, wanted, z_ordering(table.read(), buckets), [Z_VALUE])
 
 
 def create_clustered(rows: DataFrame, path: str, grain: Grain = LINE_ITEMS) -> CostTable:
     """Write rows as a new table in Z-order, keeping the buckets and ``z_value`` as columns."""
-    placed = z_ordering(rows, grain.order)(rows)
+    placed = z_ordering(rows)(rows)
     table = CostTable(rows.sparkSession, path, replace(grain, schema=placed.schema))
     if table.exists():
         raise FileExistsError(f"there is already a cost table at {path}")

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from costlake.operators.merge import DuplicateKeys, keep_last, merge_rows, repeated_keys
+from costlake.operators.skew import as_lookup
 from costlake.schema import LINE_ITEMS, Grain, require_schema
 from costlake.session import batched_listing, local_frame, write_settings
 from costlake.storage import list_folder
@@ -80,9 +81,26 @@ class CostTable:
         rows = self.read(day for day in stored if day and start <= day <= end)
         if scopes is None:
             return rows
-        wanted = scopes.select(F.col("scope_id").alias("_source_scope"))
+        wanted = as_lookup(scopes.select(F.col("scope_id").alias("_source_scope")).distinct())
         return rows.join(wanted, "_source_scope", "left_semi").select(*self.grain.columns)
 
+    def stats(self) -> DataFrame:
+        """One row of figures from a single scan; a missing table has only ``table_exists``."""
+        day = self.grain.partition
+        groups = self.read().groupBy(day, "_source_scope_name").count()
+        stats = groups.agg(
+            F.lit(True).alias("table_exists"),
+            F.sum("count").alias("total_rows"),
+            # The struct makes the partition of rows without a date count as one.
+            F.count_distinct(F.struct(day)).alias("partition_count"),
+            F.count_distinct("_source_scope_name").alias("scope_count"),
+            F.min(day).alias("min_date"),
+            F.max(day).alias("max_date"),
+        )
+        if self.exists():
+            return stats
+        return local_frame(self.spark, [{"table_exists": False}], stats.schema.toNullable())
+
     def create(self, rows: DataFrame) -> int:
         """Write a new table and return the number of rows. An existing table is refused."""
         if self.exists():
@@ -137,6 +155,8 @@ class CostTable:
             raise ValueError(f"on_duplicate must be 'last' or 'error', not {on_duplicate!r}")
         rows = self._checked(rows)
         key, order = self.grain.key, self.grain.order
+        if order is None:
+            raise ValueError("an upsert needs a grain that says which of two rows is the later")
         if on_duplicate == "error" and (example := repeated_keys(rows, key).first()):
             raise DuplicateKeys(f"the batch repeats keys, for example {example.asDict()}")
 

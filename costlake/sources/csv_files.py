@@ -1,13 +1,14 @@
-"""CSV files that lie in a folder."""
+"""CSV files: reading them from a folder, and splitting each under its own header."""
 
 import posixpath
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from costlake.functions.csv import RFC_4180
+from costlake.functions.csv import RFC_4180, header_names, split_fields, split_records
+from costlake.functions.text import evaluated_once
 from costlake.schema import STRING, struct
 from costlake.session import local_frame
 
@@ -37,3 +38,25 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     listing = local_frame(spark, names, struct(file_name=STRING))
     empty = listing.join(contents.select("file_name"), "file_name", "left_anti")
     return contents.unionByName(empty.withColumn("content", F.lit("")))
+
+
+def explode_records(files: DataFrame, **per_file: Column) -> DataFrame:
+    """Replace each row's ``content`` by its records: ``header``, ``record_no`` and ``fields``.
+
+    Records count from 1 after the header. ``per_file`` adds columns that depend on the ``header``
+    alone, computed once for a file rather than for each of its records.
+    """
+    return (
+        files.withColumn("header", header_names(F.col("content")))
+        .withColumns(per_file)
+        .select("*", F.posexplode(split_records(F.col("content"))).alias("record_no", "record"))
+        .where("record_no > 0")
+        .withColumn("record_no", F.col("record_no").cast("bigint"))
+        .withColumn("fields", evaluated_once(split_fields(F.col("record"))))
+        .drop("content", "record")
+    )
+
+
+def field_named(name: Column | str) -> Column:
+    """The entry of ``fields`` that ``header`` calls ``name``; null if there is no such column."""
+    return F.get("fields", F.array_position("header", name).cast("int") - 1)

@@ -40,7 +40,9 @@ class Dataset:
         files = self._read("export_files", schema.EXPORT_FILES)
         # CSV text compresses so well that a few splits can hold minutes of parsing.
         cores = self.spark.sparkContext.defaultParallelism
-        return files.repartition(cores, "file_id") if files.rdd.getNumPartitions() < cores else files
+        if files.rdd.getNumPartitions() < cores:
+            return files.repartition(cores, "file_id")
+        return files
 
     def subscriptions(self) -> DataFrame:
         return self._read("cloud_subscriptions", schema.SUBSCRIPTIONS)

@@ -6,34 +6,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costlake.functions.csv import header_names, split_fields, split_records
 from costlake.functions.dates import only_day
-from costlake.functions.text import evaluated_once, is_integer, parse_as, parse_date, parse_number
+from costlake.functions.text import is_integer, parse_as, parse_date, parse_number
 from costlake.operators.lineage import add_lineage
 from costlake.schema import ARRIVAL, EXPORT_ITEMS, ITEM_COLUMNS, STRING
+from costlake.sources.csv_files import explode_records
 
 
 def is_csv(file_name: Column) -> Column:
     return file_name.endswith(".csv")
 
 
-def explode_records(files: DataFrame, **per_file: Column) -> DataFrame:
-    """Replace each row's ``content`` by its records: ``header``, ``record_no`` and ``fields``.
-
-    Records count from 1 after the header. ``per_file`` adds columns that depend on the ``header``
-    alone, computed once for a file rather than for each of its records.
-    """
-    return (
-        files.withColumn("header", header_names(F.col("content")))
-        .withColumns(per_file)
-        .select("*", F.posexplode(split_records(F.col("content"))).alias("record_no", "record"))
-        .where("record_no > 0")
-        .withColumn("record_no", F.col("record_no").cast("bigint"))
-        .withColumn("fields", evaluated_once(split_fields(F.col("record"))))
-        .drop("content", "record")
-    )
-
-
 def full_records(files: DataFrame) -> DataFrame:
     """The records of the CSV files that have as many fields as their header, still as text."""
     records = explode_records(files.where(is_csv(F.col("file_name"))))

@@ -78,7 +78,8 @@ def follow_chains(pages: DataFrame, work: DataFrame | None = None) -> DataFrame:
     """
     ends = _chain_ends(pages)
     if work is not None:
-        ends = work.select(*REPORT_KEY).join(ends, list(REPORT_KEY), "left").fillna({"last_page": 1})
+        asked = work.select(*REPORT_KEY).join(ends, list(REPORT_KEY), "left")
+        ends = asked.fillna({"last_page": 1})
     return each_page(ends).join(pages.dropDuplicates(list(PAGE_KEY)), list(PAGE_KEY), "left")
 
 
@@ -92,7 +93,7 @@ def _rows_with_types(entries: Column) -> Column:
     The number 840 is no currency, but as text it looks like the string "840". Keeping types is much
     slower, so only a page with such a value is parsed a second time.
     """
-    doubtful = F.exists(entries, lambda entry: _value(entry, "Currency").rlike(_MAY_NOT_BE_A_STRING))
+    doubtful = F.exists(entries, lambda row: _value(row, "Currency").rlike(_MAY_NOT_BE_A_STRING))
     return F.when(doubtful, F.from_json("body", _ROWS_WITH_TYPES).properties.rows)
 
 

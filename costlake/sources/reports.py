@@ -13,16 +13,20 @@ from pyspark.sql import functions as F
 from costlake.operators.lineage import add_lineage
 from costlake.operators.merge import keep_last
 from costlake.operators.skew import SLICE, with_total_before
-from costlake.schema import ARRIVAL, DAILY, DAILY_COSTS, PAGE_KEY, REPORT_KEY
+from costlake.schema import ARRIVAL, DAILY_COSTS, PAGE_KEY, REPORT_KEY
 from costlake.sources.pages import READABLE_OUTCOMES, decode_chains, each_page
 from costlake.storage import materialize
 
-SOUND_STATUSES = ("ok", "empty")
 DAY_KEY = ("scope_id", "cost_date", "currency")
 
 _PAGES_PER_SLICE = 4096
 
 
+def is_sound() -> Column:
+    """Whether the ``status`` of a verdict or log entry lets the report be loaded."""
+    return F.col("status").isin("ok", "empty")
+
+
 @dataclass(frozen=True)
 class Reports:
     """Views of decoded pages. ``pages`` is the result of ``decode_chains``, stored or cached."""
@@ -102,7 +106,7 @@ class Reports:
         """The rows of sound reports, with lineage, in the shape of the daily cost table."""
         dated_rows = F.posexplode(F.arrays_zip("rows", "cost_dates")).alias("position", "dated")
         rows = (
-            self._pages_except(~F.col("status").isin(*SOUND_STATUSES))
+            self._pages_except(~is_sound())
             .select(*PAGE_KEY, "fetched_at", dated_rows)
             .select("*", "dated.rows.*")
         )
@@ -114,7 +118,7 @@ class Reports:
         )
 
     def readings(self) -> DataFrame:
-        """Every ``cost`` that a sound report gave for a scope, day and currency, with its arrival."""
+        """Every ``cost`` that a sound report gave for a scope, day and currency."""
         return self.daily_costs().select(
             F.col("_source_scope").alias("scope_id"),
             F.col("_cost_date").alias("cost_date"),

@@ -9,8 +9,11 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, StructType
 
-from costlake.session import write_settings
+from costlake.session import batched_listing, local_frame, write_settings
+
+_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -31,6 +34,15 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def list_files(spark: SparkSession, path: str, partition: str, kind: DataType) -> DataFrame:
+    """The ``length`` and partition value of each data file in a folder, without opening any."""
+    listing = StructType.fromDDL(_FILE_COLUMNS).add(partition, kind)
+    if not exists(spark, path):
+        return local_frame(spark, [], listing).select(partition, "length")
+    with batched_listing(spark):
+        return spark.read.load(path, "binaryFile", listing).select(partition, "length")
+
+
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -23,7 +23,6 @@ FILE_LOG = Grain(
         landed_date=DATE,
     ),
     key=("landed_date", "file_id"),
-    order="file_id",
     partition="landed_date",
 )
 

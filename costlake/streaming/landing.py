@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from costlake.session import write_settings
+
 # By default Spark ignores a file that is a week older than the newest it has seen.
 _NO_FILE_IS_TOO_OLD = "36500d"
 
@@ -35,11 +37,16 @@ class Landing:
         self, stream: DataFrame, store: Callable[[DataFrame], object], output_mode: str = "append"
     ) -> StreamingQuery:
         """Start handing each batch of ``stream`` to ``store``."""
+
+        def store_batch(batch: DataFrame, _batch_id: int) -> None:
+            with write_settings(batch.sparkSession):
+                store(batch)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
-            .foreachBatch(lambda batch, _: store(batch))
+            .foreachBatch(store_batch)
             .start()
         )

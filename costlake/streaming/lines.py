@@ -26,7 +26,6 @@ LINE_AMOUNTS = Grain(
 DAILY_TOTALS = Grain(
     struct(scope_id=STRING, usage_date=DATE, currency=STRING, total_cost=DOUBLE, line_count=LONG),
     key=("scope_id", "usage_date", "currency"),
-    order="line_count",
     partition="usage_date",
 )
 
@@ -56,5 +55,5 @@ def start_daily_totals(landing: Landing, amounts: CostTable, totals: CostTable)
         )
         totals.replace_dates(amounts_as_doubles(fresh))
 
-    lines = landing.read(COST_LINES).dropna(subset="usage_date")
+    lines = landing.read(COST_LINES).where("usage_date IS NOT NULL")
     return landing.start(lines.select(*LINE_AMOUNTS.columns), store)

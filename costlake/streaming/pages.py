@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from costlake.functions.dates import utc_day, utc_hour
+from costlake.operators.skew import as_lookup
 from costlake.schema import (
     DATE,
     DOUBLE,
@@ -23,7 +24,7 @@ from costlake.sources.reports import Reports
 from costlake.storage import cached
 from costlake.streaming.landing import Landing
 
-HELD_PAGES = Grain(RESPONSE_PAGES, key=PAGE_KEY, order="fetched_at", partition="window_end")
+HELD_PAGES = Grain(RESPONSE_PAGES, key=PAGE_KEY, partition="window_end")
 
 HOURLY_HEALTH = Grain(
     struct(
@@ -57,11 +58,12 @@ def store_pages(batch: DataFrame, table: CostTable, held: CostTable) -> None:
     holding one twice after a restart does no harm.
     """
     key = list(REPORT_KEY)
-    earlier = held.read(held.count_by_date(batch)).join(batch.select(*key).distinct(), key, "semi")
+    touched = as_lookup(batch.select(*key).distinct())
+    earlier = held.read(held.count_by_date(batch)).join(touched, key, "left_semi")
     with cached(decode_chains(earlier.unionByName(batch))) as decoded:
         reports = Reports(decoded)
         table.upsert(reports.daily_costs(), only_newer=True)
-        held.append(batch.join(reports.verdicts().where("waiting"), key, "semi"))
+        held.append(batch.join(as_lookup(reports.verdicts().where("waiting")), key, "left_semi"))
 
 
 def start_report_loads(landing: Landing, table: CostTable, held: CostTable) -> StreamingQuery:
@@ -70,7 +72,8 @@ def start_report_loads(landing: Landing, table: CostTable, held: CostTable) -> S
     ``held`` is a table of ``HELD_PAGES``. Which row wins is decided by the data, so an older run
     that lands late never replaces a newer one.
     """
-    return landing.start(landing.read(RESPONSE_PAGES), lambda batch: store_pages(batch, table, held))
+    pages = landing.read(RESPONSE_PAGES)
+    return landing.start(pages, lambda batch: store_pages(batch, table, held))
 
 
 def hourly_health(pages: DataFrame) -> DataFrame:

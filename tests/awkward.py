@@ -29,7 +29,7 @@ SCOPES = [
     "providers/P/managementGroups/a\\b 100%+é:*",
     "providers/P/billingAccounts/😀😀😀/",
 ]
-TEXTS = [None, "", " ", "007", "NULL", "a,b", 'say "hi"', '""', "x\ny", "x\r\ny", "\\", " pad ", "é😀"]
+TEXTS = [None, "", " ", "007", "NULL", "a,b", 'say "hi"', '""', "x\ny", "x\r\ny", "\\", " é😀 "]
 TAGS = [
     None,
     "",
@@ -77,7 +77,7 @@ def _instant(random):
 
 def _lines(random):
     choices = {
-        "resource_id": [None, "", "/r/a", "/R/A", "/r/É", "/r/é", "/r/￿", "/r/😀"],
+        "resource_id": [None, "", "/r/a", "/R/A", "/r/É", "/r/é", "/r/\uffff", "/r/😀"],
         "meter_id": [None, "m1", "m2", "unlisted"],
         "subscription_id": [None, "s1", "s2", "s3", "unlisted"],
         "resource_group": [None, "rg", "RG"],
@@ -218,7 +218,7 @@ def write_awkward_dataset(folder, seed=1):
     random = Random(seed)
     runs = [_run(random, run_id) for run_id in random.sample(range(1000), 120)]
     pages = [
-        {"run_id": run["run_id"], "scope_id": scope, "window_start": start, "window_end": end} | page
+        dict(page, run_id=run["run_id"], scope_id=scope, window_start=start, window_end=end)
         for run, scopes in runs
         for scope in sorted(scopes)
         for start, end in _likely_windows(run)

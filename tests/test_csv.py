@@ -10,7 +10,7 @@ from costlake.loads.exports import load_exports, merge_exports_into_reports, qua
 from costlake.operators.stats import file_stats
 from costlake.schema import EXPORT_ITEMS, LINEAGE, LONG, STRING, struct
 from costlake.session import local_frame
-from costlake.sinks.csv_store import CsvStore, WideningCsvStore
+from costlake.sinks.csv_store import CsvStore, WideningCsvStore, report_stats
 from costlake.sinks.table import CostTable
 from costlake.sources.csv_files import read_cost_csv, read_csv_folder
 from tests.helpers import data_files, export, frame, march, values
@@ -64,9 +64,15 @@ def test_a_rerun_is_merged_into_its_report_only(spark, store, monkeypatch, max_r
 
 
 def test_no_rows_make_no_report(spark, store):
-    assert store.upsert(rows_of(spark), "seq") == 0
+    assert store.upsert(rows_of(spark), "seq") == store.replace(rows_of(spark)) == 0
     assert not Path(store.path).exists()
-    assert store.read().count() == 0
+    assert store.read().count() == report_stats(store).count() == 0
+
+
+def test_report_statistics(spark, store):
+    store.replace(rows_of(spark, ("a é", 1, "x\ny"), ("a é", 2, None), ("b", 3, "z")))
+    sizes = [Path(store.path, name).stat().st_size / 1024 for name in data_files(store.path)]
+    assert values(report_stats(store), "*") == [("a é", 1, 2, sizes[0]), ("b", 1, 1, sizes[1])]
 
 
 def test_a_report_widens_to_its_own_columns_only(spark, tmp_path):

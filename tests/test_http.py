@@ -98,7 +98,8 @@ def test_a_load_follows_links_and_asks_for_each_page_once(spark, tmp_path):
 def test_throttling_is_waited_out_and_passing_failures_are_retried(spark, tmp_path):
     answers = [(429, "", ("Retry-After", "1")), (503, ""), TimeoutError, (200, body())]
     service = ScriptedService(tmp_path, {FIRST: answers})
-    assert values(fetch(spark, service), "page_no", "http_status", "fetch_error") == [(1, 200, None)]
+    pages = fetch(spark, service)
+    assert values(pages, "page_no", "http_status", "fetch_error") == [(1, 200, None)]
     throttled, retried, _, _ = service.requests()
     assert retried["at"] - throttled["at"] >= 1
 
@@ -113,7 +114,12 @@ def test_a_refused_token_is_renewed(spark, tmp_path):
 
 
 def test_lasting_failures_become_rows_and_stop_no_other_item(spark, tmp_path):
-    lasting = {"busy": (500, ""), "denied": (403, ""), "proxy": (200, "<html>"), "slow": TimeoutError}
+    lasting = {
+        "busy": (500, ""),
+        "denied": (403, ""),
+        "proxy": (200, "<html>"),
+        "slow": TimeoutError,
+    }
     script = {f"/{scope}/query?v=1": [answer] for scope, answer in lasting.items()}
     service = ScriptedService(tmp_path, script | {FIRST: [(200, body())]})
     work = frame(spark, "response_pages", [page(None, scope_id=s) for s in [*lasting, SCOPE]])

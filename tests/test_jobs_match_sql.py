@@ -43,6 +43,7 @@ STATEMENTS = {
     audits.delivery_lag_profile: "delivery_lag_profile",
     audits.month_close_adjustments: "month_close_adjustments",
     audits.missed_days: "missed_days",
+    audits.plan_catch_up: "plan_catch_up",
     audits.scope_freshness: "scope_freshness",
     audits.daily_restatements: "daily_restatements",
     audits.vanished_daily_rows: "vanished_daily_rows",
@@ -57,6 +58,8 @@ STATEMENTS = {
     reports.untagged_spend: "untagged_spend",
     reports.cost_center_chargeback: "cost_center_chargeback",
     reports.management_group_costs: "management_group_costs",
+    reports.configured_scope_costs: "configured_scope_costs",
+    reports.amortized_reservation_cost: "amortized_reservation_cost",
     reports.resource_tag_history: "resource_tag_history",
     reports.token_usage_by_model: "token_usage_by_model",
     reports.meter_price_trend: "meter_price_trend",

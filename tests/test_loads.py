@@ -5,9 +5,12 @@ from datetime import date
 import pytest
 
 import costlake
+from costlake.loads.csv_reports import import_csv_reports
 from costlake.loads.resumable import load_resumably
+from costlake.loads.service import load_windows, replay_runs
+from costlake.operators.runs import resolve_runs
 from costlake.sinks.table import CostTable
-from tests.helpers import SCOPE, body, data_files, frame, march, page, values
+from tests.helpers import NOON, SCOPE, body, data_files, frame, march, page, values
 
 
 @pytest.fixture
@@ -97,9 +100,8 @@ def test_a_range_is_spread_over_its_days_whatever_the_page_size(spark, recorded,
 
 def test_lifetime_outranks_other_arguments(spark, recorded, path):
     transport = recorded(page(body([cost(1, 1.0)]), start=date(2024, 2, 29), end=march(31)))
-    result = costlake.load_lifetime(
-        spark, transport, SCOPE, path, march(31), run_id=1, backfill_days=0, days=[march(1), march(2)]
-    )
+    others = {"backfill_days": 0, "days": [march(1), march(2)]}
+    result = costlake.load_lifetime(spark, transport, SCOPE, path, march(31), run_id=1, **others)
     assert values(result.log, "status") == [("ok",)]
     assert stored(spark, path) == [(march(1), 1.0)]
 
@@ -127,6 +129,44 @@ def test_an_invalid_run_is_refused_before_anything_is_fetched(spark, path, scope
         costlake.run_load(spark, None, scopes, path, **arguments)
 
 
+def test_the_failures_in_a_log_can_be_fetched_again(spark, recorded, path):
+    transport = recorded(day_page(1, 1.0), day_page(1, 9.0, run_id=2), day_page(2, 2.0, run_id=2))
+    first = costlake.load_backfill(spark, transport, SCOPE, path, 2, as_of=march(3), run_id=1)
+    failures = first.log.where("message IS NOT NULL")
+    assert load_windows(failures, transport, costlake.daily_table(spark, path), run_id=2).success
+    assert stored(spark, path) == [(march(1), 1.0), (march(2), 2.0)]
+
+
+def test_a_history_can_be_replayed_onto_an_existing_table(spark, recorded, path):
+    transport = recorded(*(day_page(1, float(run_id), run_id=run_id) for run_id in range(1, 5)))
+    settings = {"started_at": NOON, "scopes": SCOPE, "storage_mode": "delta", "arg_date": march(1)}
+    for appends in ({1: False}, {2: True, 3: False, 4: True}):
+        runs = [dict(settings, run_id=run_id, no_merge=flag) for run_id, flag in appends.items()]
+        requests = resolve_runs(frame(spark, "load_runs", runs))
+        replay_runs(requests, transport, costlake.daily_table(spark, path))
+    assert stored(spark, path) == [(march(1), 3.0), (march(1), 3.0), (march(1), 4.0)]
+
+
+def test_loose_csv_reports_are_imported_with_the_latest_read_winning(spark, path, tmp_path):
+    folder, table = tmp_path / "reports", costlake.daily_table(spark, path)
+    folder.mkdir()
+    (folder / "range.csv").write_text(
+        "PreTaxCost,UsageDate,Currency,_source_scope,_ingestion_timestamp,_cost_date\n"
+        "1.0,20250301,USD,s,2025-03-05T06:00:00.123456,2025-03-01_to_2025-03-02\n"
+        "2.0,20250302.0,USD,s,2025-03-05T06:00:00.123456,2025-03-01_to_2025-03-02\n"
+    )
+    (folder / "day.csv").write_text(
+        "_cost_date,_ingestion_timestamp,_source_scope,Currency,PreTaxCost\n"
+        "2025-03-02,2025-03-05T08:00:00+01:00,s,USD,2.5\n"
+    )
+    assert import_csv_reports(str(folder), table) == 3
+    assert stored(spark, path) == [(march(1), 1.0), (march(2), 2.5)]
+
+    (folder / "other.csv").write_text("PreTaxCost\n7\n")
+    with pytest.raises(ValueError, match="record 1 of other.csv"):
+        import_csv_reports(str(folder), table)
+
+
 def test_a_restart_skips_finished_reports_and_repeats_an_unrecorded_batch(
     spark, path, tmp_path, monkeypatch
 ):

@@ -1,7 +1,7 @@
 """Compaction, clustering and repair change a table's files and, at most, its duplicates."""
 
 from collections import Counter, defaultdict
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 from random import Random
 
@@ -121,5 +121,5 @@ def test_z_order_buckets_keep_order_and_files_cover_disjoint_ranges(spark, data_
     for file in tmp_path.rglob("part-*"):
         by_date[file.parent].append(pq.ParquetFile(file).read(["z_value"])[0].to_pylist())
     for files in by_date.values():
-        in_a_row = [z_value for file in sorted(files, key=lambda f: (f[0], f[-1])) for z_value in file]
+        in_a_row = list(chain(*sorted(files, key=lambda file: (file[0], file[-1]))))
         assert in_a_row == sorted(in_a_row)

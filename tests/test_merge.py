@@ -23,7 +23,8 @@ def rows_of(spark, *rows, schema=ROW):
 
 def test_the_last_row_wins_whole_and_null_keys_are_equal(spark):
     rows = rows_of(spark, ("a", 2, None), ("a", 1, 5), (None, 3, 6), (None, 4, 7), ("A", 0, 8))
-    assert values(keep_last(rows, ["key"], "seq"), "*") == [(None, 4, 7), ("A", 0, 8), ("a", 2, None)]
+    kept = keep_last(rows, ["key"], "seq")
+    assert values(kept, "*") == [(None, 4, 7), ("A", 0, 8), ("a", 2, None)]
 
 
 def test_a_key_can_shrink_to_the_columns_present(spark):
@@ -118,4 +119,5 @@ def test_ancestors_to_any_depth_and_around_cycles(spark):
             path.append(parents[path[-1]])
             expected.add((group, path[-1], len(path) - 1))
     links = [{"group_id": group, "parent_group_id": parent} for group, parent in parents.items()]
-    assert values(group_ancestors(frame(spark, "management_groups", links)), "*") == sorted(expected)
+    found = group_ancestors(frame(spark, "management_groups", links))
+    assert values(found, "*") == sorted(expected)

@@ -163,7 +163,8 @@ def test_the_centers_of_new_resources_are_never_learned(spark):
         line(12, day=FEBRUARY, resource_id="unassigned", cost_center=""),
     ]
     found = predict_cost_center(frame(spark, "cost_lines", new + old), march(1))
-    assert values(found, "known_center", "predicted_center") == [(None, "007")] + [("leak", "007")] * 3
+    expected = [(None, "007"), *[("leak", "007")] * 3]
+    assert values(found, "known_center", "predicted_center") == expected
 
 
 def test_planted_jumps_are_found_in_order_of_size(spark):
@@ -200,7 +201,10 @@ def test_segments_and_the_rest_add_up_to_each_months_change(spark, data_dir):
 
     assert set(explained) == {key for key in cells if (before(key[0]), key[1]) in cells} != set()
     for (month, currency), rows in explained.items():
-        left = {"previous_cost": cells[before(month), currency], "current_cost": cells[month, currency]}
+        left = {
+            "previous_cost": cells[before(month), currency],
+            "current_cost": cells[month, currency],
+        }
         for row in sorted(rows, key=lambda row: row.segment_no or len(rows)):
             for side, remaining in left.items():
                 inside = [

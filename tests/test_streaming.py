@@ -112,7 +112,8 @@ def test_a_report_is_held_back_until_its_last_gap_is_filled(spark, tmp_path, lan
     for page_no in (3, 1, 2):
         assert not table.exists()
         text = body([[1.0, 20250300 + page_no, "USD"]], "next" * (page_no < 3))
-        write_parquet(f"{landing.folder}/{page_no}.parquet", "response_pages", [page(text, page_no)])
+        file = f"{landing.folder}/{page_no}.parquet"
+        write_parquet(file, "response_pages", [page(text, page_no)])
         pages.start_report_loads(landing, table, held).awaitTermination()
     assert table.dates() == [march(1), march(2), march(3)]
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from costlake.operators.lineage import as_line_items
 from costlake.operators.merge import DuplicateKeys
-from costlake.operators.stats import table_stats
 from costlake.schema import COST, COST_DATE, DAILY_COSTS, STRING, SchemaMismatch, struct
 from costlake.session import local_frame
 from costlake.sinks.table import CostTable
@@ -129,10 +128,10 @@ def test_a_window_reads_only_its_own_dates_and_scopes(spark, table, items):
 def test_a_missing_table_is_reported_and_not_created(table, caplog):
     assert table.read_window(march(1), march(2)).count() == 0
     assert table.path in caplog.text
-    assert values(table_stats(table), "*") == [(False, None, None, None, None, None)]
+    assert values(table.stats(), "*") == [(False, None, None, None, None, None)]
     assert not Path(table.path).exists()
 
 
 def test_a_table_of_undated_rows_has_one_partition_and_no_range(table, items):
     table.create(items(line(1, day=None)))
-    assert values(table_stats(table), "*") == [(True, 1, 1, 1, None, None)]
+    assert values(table.stats(), "*") == [(True, 1, 1, 1, None, None)]
