@@ -14,15 +14,14 @@ from costlake.storage import materialize
 MAX_SERVICES = 20_000
 
 _OWNER = ("subscription_id", "currency")
-_SEEDS = range(1, 11)
+_ATTEMPTS = 10
 
 
 def _fit(points: DataFrame, clusters: int) -> KMeansModel:
     """Weighted k-means without an empty cluster, which an unlucky start can leave."""
-    for seed in _SEEDS:
-        model = KMeans(
-            k=clusters, weightCol="weight", predictionCol="cluster_id", maxIter=200, seed=seed
-        ).fit(points)
+    search = KMeans(k=clusters, weightCol="weight", predictionCol="cluster_id", maxIter=200)
+    for attempt in range(1, _ATTEMPTS + 1):
+        model = search.setSeed(attempt).setInitSteps(1 + attempt).fit(points)
         if all(model.summary.clusterSizes):
             return model
     raise RuntimeError(f"k-means left one of {clusters} clusters empty from every start")

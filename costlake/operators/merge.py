@@ -73,6 +73,16 @@ def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "i
     return joined.select("l.*", *(f"r.{name}" for name in right.columns if name not in key))
 
 
+def _overwrite(
+    stored: DataFrame, packed: DataFrame, matches: Column, newer_by: str | None
+) -> DataFrame:
+    """Replace each stored row (``old``) by the ``_row`` of its match (``new``), if it has one."""
+    if newer_by:
+        matches &= F.col(f"new._row.{newer_by}") >= F.col(f"old.{newer_by}")
+    joined = stored.alias("old").join(packed.alias("new"), matches, "left")
+    return joined.select(F.coalesce("new._row", F.struct("old.*")).alias("_row")).select("_row.*")
+
+
 def merge_rows(
     stored: DataFrame,
     incoming: DataFrame,
@@ -90,18 +100,11 @@ def merge_rows(
     This is a left join plus an anti join, not one full outer join, because Spark can neither
     broadcast a small batch into a full outer join nor split a skewed side of it.
     """
-    old = stored.alias("old")
-    new = incoming.select(*key, F.struct(*stored.columns).alias("_row")).alias("new")
-    matches = same_key("old", "new", key, null_safe)
-    replaces = matches
-    if newer_by:
-        replaces &= F.col(f"new._row.{newer_by}") >= F.col(f"old.{newer_by}")
-    updated = old.join(new, replaces, "left").select(
-        F.coalesce("new._row", F.struct("old.*")).alias("_row")
-    )
+    packed = incoming.select(*key, F.struct(*stored.columns).alias("_row"))
     stored_keys = stored.select(*key).distinct().alias("old")
-    inserted = new.join(stored_keys, matches, "left_anti").select("_row")
-    return updated.unionByName(inserted).select("_row.*")
+    matches = same_key("old", "new", key, null_safe)
+    inserted = packed.alias("new").join(stored_keys, matches, "left_anti").select("_row.*")
+    return _overwrite(stored, packed, matches, newer_by).unionByName(inserted)
 
 
 def apply_in_order(
@@ -110,17 +113,26 @@ def apply_in_order(
     """The stored rows after a whole history of appends and upserts, computed in one plan.
 
     ``rows`` take effect by ``order``; those whose ``append_flag`` column is true are appended and
-    the others merged. A merge can only insert a key if it is the first thing to happen to it, and
-    only a key's last merge decides what the earlier rows end up holding. So any number of
-    batches reduces to three steps: the opening merges, all appends, and the last merges.
+    the others merged. However many batches there are, only two facts about a key matter: its last
+    merge, which overwrites all rows before it, and whether a merge was the first thing to happen
+    to it, which is the only way for a merge to add a row.
     """
     appended = F.col(append_flag)
-    opening = keep_first(rows, key, order).where(~appended)
-    closing = keep_last(rows.where(~appended), key, order)
-    grown = merge_rows(stored, opening, key, newer_by=order).unionByName(
-        rows.where(appended).drop(append_flag)
+    events = rows.withColumn("_stored", F.lit(False)).unionByName(
+        stored.withColumns({"_stored": F.lit(True), append_flag: F.lit(True)})
+    )
+    merged_row = F.when(~appended, F.struct(*stored.columns))
+    merges = (
+        group_by_key(events, key)
+        .agg(
+            F.max_by(merged_row, F.when(~appended, F.col(order))).alias("_row"),
+            (~F.bool_or("_stored") & ~F.min_by(appended, order)).alias("_inserts"),
+        )
+        .where("_row IS NOT NULL")
     )
-    return merge_rows(grown, closing, key, newer_by=order)
+    kept = events.where(appended).select(*stored.columns)
+    overwritten = _overwrite(kept, merges, same_key("old", "new", key), order)
+    return overwritten.unionByName(merges.where("_inserts").select("_row.*"))
 
 
 def preview_merge(

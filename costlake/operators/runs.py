@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from costlake.functions.dates import days_between, lifetime_start, utc_day, window_label
 from costlake.functions.scopes import scope_list, scope_name
-from costlake.functions.text import ascii_lower
+from costlake.functions.text import ascii_lower, evaluated_once
 from costlake.schema import REPORT_KEY
 from costlake.sources.reports import is_sound
 
@@ -59,7 +59,8 @@ def resolve_runs(runs: DataFrame, as_of: date | None = None) -> DataFrame:
     scope_ids = F.array_distinct(scope_list(F.col("scopes")))
     problem = F.when(F.size("scope_ids") == 0, "no_scopes").otherwise(F.col("asked.problem"))
     to_table = ascii_lower("storage_mode") == TABLE_STORAGE_MODE
-    return runs.withColumns({"asked": asked, "scope_ids": scope_ids}).select(
+    listed = runs.withColumn("asked", asked).withColumn("scope_ids", evaluated_once(scope_ids))
+    return listed.select(
         "run_id",
         "started_at",
         "scope_ids",
@@ -131,7 +132,7 @@ def summarize_runs(requests: DataFrame, log: DataFrame, pages: DataFrame) -> Dat
     """
     processed = is_sound()
     # Both sets are bounded by the run's own settings: its list of scopes and its span of days.
-    windows = F.collect_set(F.when(processed, F.col("window_start")))
+    windows = F.collect_set(F.when(processed, F.struct("window_start", "window_end")))
     names = F.collect_set(F.when(processed, F.col("scope_name")))
     items = log.groupBy("run_id").agg(
         F.size(windows).cast("bigint").alias("windows"),

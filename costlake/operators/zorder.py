@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costlake.operators.ranges import rank_among
+from costlake.schema import STRING
 
 # The columns that cost queries filter on most, and what their buckets are called.
 CLUSTER_COLUMNS = {
@@ -18,7 +19,8 @@ Z_VALUE = "z_value"
 
 _BUCKET_BITS = 16
 _SAMPLE_ROWS = 20_000
-_MAX_CUTS = 256
+_BUCKETS = 256
+_MAX_COLUMNS = 6
 
 
 def interleave_bits(names: Sequence[str], bits: int) -> Column:
@@ -31,25 +33,31 @@ def interleave_bits(names: Sequence[str], bits: int) -> Column:
     return F.expr(" | ".join(terms))
 
 
-def _bucket(value: Column, sample: list, bits: int) -> Column:
-    """An order-preserving map from values to buckets that hold similar numbers of rows.
+def _bucket(value: Column, sample: list[str | None], bits: int) -> Column:
+    """An order-preserving map from text to buckets that hold similar numbers of rows.
 
-    A bucket is closed before it would overflow, so a frequent value ends up alone in one. Buckets
-    are numbered by the share of rows below them, which gives a column of eight values as much say
-    in the high bits as a column of millions.
+    Null and every frequent value have a bucket to themselves. Buckets are numbered by the share of
+    rows below them, which gives a column of eight values as much say in the high bits as a column
+    of millions.
     """
     counts = Counter(sample)
-    capacity = len(sample) / _MAX_CUTS
-    below = filled = counts.pop(None, 0)
-    cuts, numbers = [], [0]
-    for candidate, count in sorted(counts.items()):
-        if not cuts or filled + count > capacity:
-            cuts.append(candidate)
-            numbers.append(((below + 1) << bits) // (len(sample) + 1))
-            filled = 0
-        filled += count
+    capacity = len(sample) / _BUCKETS
+    below = counts.pop(None, 0)
+    # The text at which each bucket starts, with the number of sampled rows before it.
+    starts, opened_at = {"": below}, below
+    for text, count in sorted(counts.items()):
+        if below + count - opened_at > capacity:
+            starts[text] = opened_at = below
         below += count
-    return F.get(F.lit(numbers), rank_among(value, cuts))
+        if count > capacity:
+            # The very next text there can be, so that even values the sample missed stay out.
+            starts[text + "\0"] = opened_at = below
+    room = (1 << bits) - 1 - len(starts)
+    numbers = [
+        index + room * before // max(len(sample), 1)
+        for index, before in enumerate([0, *starts.values()])
+    ]
+    return F.get(F.lit(numbers), rank_among(value, list(starts)))
 
 
 def z_ordering(
@@ -60,6 +68,9 @@ def z_ordering(
     Only the bucket bounds come from a sample of ``rows``, whose size doesn't grow with them. Every
     row is then placed without a join or a shuffle.
     """
+    kinds = [rows.schema[name].dataType for name in columns]
+    if not 0 < len(kinds) <= _MAX_COLUMNS or set(kinds) != {STRING}:
+        raise ValueError(f"Z-order takes 1 to {_MAX_COLUMNS} text columns, not {list(columns)}")
     fraction = _SAMPLE_ROWS / max(rows.count(), _SAMPLE_ROWS)
     sample = rows.select(*columns).sample(fraction, seed=1).toArrow()
     bits = min(_BUCKET_BITS, 63 // len(columns))

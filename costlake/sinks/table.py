@@ -120,6 +120,7 @@ class CostTable:
         counted = self._by_date(rows).observe(written, F.count("*").alias("rows"))
         with write_settings(rows.sparkSession):
             self._write(counted, "append")
+        logger.info("Appended %d rows to %s", written.get["rows"], self.path)
         return written.get["rows"]
 
     def append_missing(self, rows: DataFrame, identity: Sequence[str]) -> int:
@@ -185,7 +186,9 @@ class CostTable:
         changed = F.raise_error("the batch changed while it was being merged")
         checked = F.when(_is_among(name, incoming), F.col(name)).otherwise(changed)
         self.replace_dates(combine(self.read(incoming), rows).withColumn(name, checked))
-        return sum(incoming.values())
+        count = sum(incoming.values())
+        logger.info("Merged %d rows into %d dates of %s", count, len(incoming), self.path)
+        return count
 
     def replace_dates(self, rows: DataFrame, *, arranged: bool = False) -> None:
         """Make ``rows`` the whole content of the dates they hold and leave other dates unwritten.

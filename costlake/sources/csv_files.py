@@ -1,6 +1,7 @@
 """CSV files: reading them from a folder, and splitting each under its own header."""
 
 import posixpath
+from collections.abc import Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,8 @@ from costlake.functions.text import evaluated_once
 from costlake.schema import STRING, struct
 from costlake.session import local_frame
 
+_LARGE_FILE_BYTES = 4 * 1024 * 1024
+
 
 def read_cost_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read UTF-8 CSV files of any size that share one header, with line breaks inside quotes.
@@ -40,20 +43,39 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     return contents.unionByName(empty.withColumn("content", F.lit("")))
 
 
-def explode_records(files: DataFrame, **per_file: Column) -> DataFrame:
+def explode_records(
+    files: DataFrame, *, per_file: Mapping[str, Column] | None = None, spread_large: bool = True
+) -> DataFrame:
     """Replace each row's ``content`` by its records: ``header``, ``record_no`` and ``fields``.
 
     Records count from 1 after the header. ``per_file`` adds columns that depend on the ``header``
     alone, computed once for a file rather than for each of its records.
+
+    Only finding where records end has to go through a file in one piece. The records of a large
+    file are then spread over many tasks for all further work, while small files need no shuffle.
+    Telling the two apart reads the files twice; turn ``spread_large`` off if none can be large.
     """
+
+    def split(some: DataFrame) -> DataFrame:
+        numbered = F.posexplode(split_records(F.col("content"))).alias("record_no", "record")
+        return (
+            some.withColumn("header", header_names(F.col("content")))
+            .withColumns(per_file or {})
+            .select("*", numbered)
+            .where("record_no > 0")
+            .drop("content")
+        )
+
+    if spread_large:
+        is_large = F.octet_length("content") > _LARGE_FILE_BYTES
+        spread = split(files.where(is_large)).repartition("record_no")
+        records = split(files.where(~is_large)).unionByName(spread)
+    else:
+        records = split(files)
     return (
-        files.withColumn("header", header_names(F.col("content")))
-        .withColumns(per_file)
-        .select("*", F.posexplode(split_records(F.col("content"))).alias("record_no", "record"))
-        .where("record_no > 0")
-        .withColumn("record_no", F.col("record_no").cast("bigint"))
+        records.withColumn("record_no", F.col("record_no").cast("bigint"))
         .withColumn("fields", evaluated_once(split_fields(F.col("record"))))
-        .drop("content", "record")
+        .drop("record")
     )
 
 

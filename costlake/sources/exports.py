@@ -35,7 +35,7 @@ def conform_records(files: DataFrame) -> DataFrame:
         F.lit([column.header for column in ITEM_COLUMNS]),
         lambda name: F.array_position("header", name).cast("int") - 1,
     )
-    records = explode_records(files.where(is_csv(F.col("file_name"))), places=places)
+    records = explode_records(files.where(is_csv(F.col("file_name"))), per_file={"places": places})
 
     place = {column.name: F.col("places")[index] for index, column in enumerate(ITEM_COLUMNS)}
     text = {name: F.get("fields", position) for name, position in place.items()}

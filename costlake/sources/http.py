@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from costlake.schema import REPORT_KEY, RESPONSE_PAGES
-from costlake.storage import land, materialize
+from costlake.storage import materialize
 
 _BATCH_BYTES = 8 * 1024 * 1024
 _BYTES_PER_ROW = 256
@@ -39,7 +39,8 @@ class HttpTransport:
         url_template: The query address, with ``{scope_id}`` where the scope's path belongs.
         get_token: Returns a bearer token. It runs in each task, and again when the service refuses
             the token, so no token appears in a plan or a log.
-        landing_path: A new folder that keeps the raw pages; scratch space by default.
+        archive_path: A folder that the raw pages of every fetch are added to, for replays,
+            streams and audits to read. Without it they last as long as the application.
         max_connections: How many requests are in flight at most, across the whole cluster.
         attempts: How often a request is tried when throttled, timed out or met by a server error.
             Waits double up to ``max_backoff_seconds``, unless the service says how long to wait.
@@ -48,7 +49,7 @@ class HttpTransport:
 
     url_template: str
     get_token: Callable[[], str] = field(repr=False)
-    landing_path: str | None = None
+    archive_path: str | None = None
     max_connections: int = 8
     attempts: int = 5
     backoff_seconds: float = 2
@@ -60,8 +61,10 @@ class HttpTransport:
     def fetch(self, work: DataFrame) -> DataFrame:
         """Only a task's successful attempt is committed, so a retried task lands no page twice."""
         items = work.select(*REPORT_KEY).repartition(self.max_connections, *REPORT_KEY).distinct()
-        pages = items.mapInArrow(self._fetch_items, RESPONSE_PAGES)
-        return land(pages, self.landing_path) if self.landing_path else materialize(pages, "pages")
+        pages = materialize(items.mapInArrow(self._fetch_items, RESPONSE_PAGES), "pages")
+        if self.archive_path:
+            pages.write.mode("append").parquet(self.archive_path)
+        return pages
 
     def _fetch_items(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         client, schema = _Client(self), to_arrow_schema(RESPONSE_PAGES)

@@ -60,7 +60,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
-    return path
+    return file_system.makeQualified(location).toString()
 
 
 def land(rows: DataFrame, path: str) -> DataFrame:

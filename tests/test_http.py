@@ -52,13 +52,14 @@ class ScriptedService:
         manager.pool_classes_by_scheme = {"http": Pool}
         return manager
 
-    def transport(self):
+    def transport(self, **options):
         self.issued = 0
         return costlake.HttpTransport(
             "http://costs.invalid/{scope_id}/query?v=1",
             self.next_token,
             backoff_seconds=0,
             open_pool=self.open_pool,
+            **options,
         )
 
     def next_token(self):
@@ -66,9 +67,8 @@ class ScriptedService:
         return f"made-up-{self.issued}"
 
 
-def fetch(spark, service, *scopes):
-    work = frame(spark, "response_pages", [page(None, scope_id=s) for s in scopes or [SCOPE]])
-    return service.transport().fetch(work)
+def fetch(spark, service, **options):
+    return service.transport(**options).fetch(frame(spark, "response_pages", [page(None)]))
 
 
 def test_a_load_follows_links_and_asks_for_each_page_once(spark, tmp_path):
@@ -95,6 +95,13 @@ def test_a_load_follows_links_and_asks_for_each_page_once(spark, tmp_path):
     assert "made-up" not in physical_plan(result.summary)
 
 
+def test_the_pages_of_every_fetch_are_archived(spark, tmp_path):
+    service, archive = ScriptedService(tmp_path, {FIRST: [(200, body())]}), str(tmp_path / "pages")
+    for _ in range(2):
+        assert fetch(spark, service, archive_path=archive).count() == 1
+    assert spark.read.parquet(archive).count() == len(service.requests()) == 2
+
+
 def test_throttling_is_waited_out_and_passing_failures_are_retried(spark, tmp_path):
     answers = [(429, "", ("Retry-After", "1")), (503, ""), TimeoutError, (200, body())]
     service = ScriptedService(tmp_path, {FIRST: answers})

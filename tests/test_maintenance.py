@@ -7,9 +7,10 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from costlake.operators.lineage import as_line_items
-from costlake.operators.zorder import CLUSTER_COLUMNS
+from costlake.operators.zorder import CLUSTER_COLUMNS, z_ordering
 from costlake.plans import line_items
 from costlake.plans.sql import statement
 from costlake.sinks import maintenance
@@ -101,6 +102,23 @@ def test_compaction_report(spark, data_dir):
     assert max(report["files_before"].to_pylist()) > 1
 
 
+def test_a_frequent_value_shares_its_bucket_with_no_neighbour_however_rare(spark):
+    number = F.col("id")
+    value = (
+        F.when(number == 0, "")
+        .when(number == 1, "5 and a bit")
+        .when(number % 3 == 0, None)
+        .when(number % 3 == 1, "5")
+        .otherwise(number.cast("string"))
+    )
+    rows = spark.range(600_000).select(value.alias("value"))
+    placed = z_ordering(rows, {"value": "bucket"})(rows)
+    buckets = placed.groupBy("bucket").agg(
+        F.count("*").alias("rows"), F.count_distinct(F.struct("value")).alias("values")
+    )
+    assert values(buckets.where("rows > 6000"), "values") == [(1,), (1,)]
+
+
 def test_z_order_buckets_keep_order_and_files_cover_disjoint_ranges(spark, data_dir, tmp_path):
     placed = line_items.zorder_table(spark, data_dir, str(tmp_path)).toArrow()
     unchanged = f"SELECT line_id, usage_date AS _cost_date, {', '.join(CLUSTER_COLUMNS)}"

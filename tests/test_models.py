@@ -124,8 +124,15 @@ def test_every_subscription_is_in_the_cluster_with_the_nearest_mean(spark, data_
     assert (own <= distances.min(axis=1) + 0.001).all()
 
 
-@pytest.mark.parametrize(("mixes", "clusters"), [([(1, 2)], 1), ([(1, 2), (0.1, 0.2), (3, 0)], 2)])
-def test_equal_profiles_share_one_of_fewer_clusters(spark, mixes, clusters):
+@pytest.mark.parametrize(
+    ("mixes", "clusters"),
+    [
+        ([(1, 2)], 1),
+        ([(1, 2), (0.1, 0.2), (3, 0)], 2),
+        ([(1, 0), (1, 1e-9), (1, 1e-6), (1, 1e-3), (1, 1)], 5),
+    ],
+)
+def test_up_to_five_distinct_profiles_get_a_cluster_each(spark, mixes, clusters):
     lines = [
         line(owner * 2 + index, cost, subscription_id=str(owner), meter_id=name, service_name=name)
         for owner, mix in enumerate(mixes)

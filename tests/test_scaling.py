@@ -11,9 +11,10 @@ from costlake.plans import audits, reports
 from costlake.schema import DATE, LONG, Grain, struct
 from costlake.session import overriding
 from costlake.sinks.table import CostTable
+from costlake.sources.exports import conform_records
 from costlake.sources.pages import decode_chains
 from costlake.sources.reports import Reports
-from tests.helpers import body, data_files, frame, march, page, physical_plan, write_dataset
+from tests.helpers import body, data_files, export, frame, march, page, physical_plan, write_dataset
 
 # Thresholds scaled down, so that a few thousand rows are planned like billions.
 AS_IF_LARGE = {
@@ -88,6 +89,17 @@ def test_a_hot_date_is_written_by_several_tasks(spark, skewed, tmp_path, as_if_l
     assert len(data_files(table.folder(march(1)))) >= 8
 
 
+def test_the_records_of_one_large_file_are_parsed_by_many_tasks(spark, as_if_large):
+    count = 50_000
+    content = "Quantity,Tags\n" + "".join(f'{n},"{n:100}\n"\n' for n in range(1, count + 1))
+    files = frame(spark, "export_files", [export(1, content), export(2, "Quantity\n1")])
+    numbered = conform_records(files).where("quantity = record_no")
+    per_task = numbered.groupBy(F.spark_partition_id()).count()
+    in_all, largest = per_task.agg(F.sum("count"), F.max("count")).first()
+    assert in_all == count + 1
+    assert largest < count / 8
+
+
 def test_one_long_report_is_decoded_in_parallel_and_numbered_through(spark, as_if_large):
     count = 9000
     chain = [page(body([[n]] * (n % 3), "next" * (n < count)), n) for n in range(1, count + 1)]
