@@ -46,8 +46,10 @@ def _split_at(lines: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
 
 
 def create_cost_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Store every delivered line with its lineage in a new table, and read that back."""
-    return _table_of_all_lines(spark, data_dir, out).read()
+    """Check the delivered lines' schema, store them with lineage, and read the new table back."""
+    table = _new_table(spark, out)
+    table.create(as_line_items(Dataset(spark, data_dir).as_landed("cost_lines")))
+    return table.read()
 
 
 def append_cost_lines(

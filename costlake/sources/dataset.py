@@ -17,7 +17,14 @@ class Dataset:
     folder: str
 
     def _read(self, table: str, declared: StructType) -> DataFrame:
-        return self.spark.read.schema(declared).parquet(f"{self.folder}/{table}.parquet")
+        return self.spark.read.schema(declared).parquet(self._path(table))
+
+    def _path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"
+
+    def as_landed(self, table: str) -> DataFrame:
+        """A table with the columns and types that its files really have, so they can be checked."""
+        return self.spark.read.parquet(self._path(table))
 
     def cost_lines(self) -> DataFrame:
         """Billing line items as delivered, repeats and restatements included."""

@@ -131,7 +131,7 @@ def decode_chains(pages: DataFrame) -> DataFrame:
             *PAGE_KEY,
             "outcome",
             "fetched_at",
-            "http_status",
+            "fetch_error",
             "rows",
             "cost_dates",
             F.size("rows").alias("row_count"),

@@ -50,8 +50,7 @@ class Reports:
             F.max("page_no").alias("last_page"),
             F.bool_or(~outcome.isin(*READABLE_OUTCOMES)).alias("failed"),
             F.bool_or(outcome == "missing").alias("waiting"),
-            F.bool_or(outcome == "unreadable").alias("unreadable"),
-            F.max(F.when(outcome == "error", F.col("http_status"))).alias("error_status"),
+            F.max("fetch_error").alias("fetch_error"),
             F.sum("row_count").alias("row_count"),
             F.sum("undated_rows").alias("undated_rows"),
             F.max("last_cost_date").alias("last_cost_date"),
@@ -65,9 +64,8 @@ class Reports:
         )
         cause = (
             F.when(F.col("waiting"), "is missing")
-            .when(F.col("unreadable"), "is not a readable answer")
-            .when(F.col("error_status").isNull(), "got no answer")
-            .otherwise(F.format_string("failed with HTTP status %s", "error_status"))
+            .when(F.col("fetch_error").isNull(), "is not a readable answer")
+            .otherwise(F.format_string("could not be fetched: %s", "fetch_error"))
         )
         message = F.when(failed, F.format_string("page %s %s", "last_page", cause)).when(
             undated, F.format_string("%s of %s rows have no date", "undated_rows", "row_count")

@@ -8,7 +8,7 @@ from tests.awkward import write_awkward_dataset
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     root = str(Path(costlake.__file__).parents[1])
     os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [root, os.environ.get("PYTHONPATH")]))
     session = costlake.build_session(
@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # Far from UTC and not a whole hour off, to show that no result depends on the zone.
             "spark.sql.session.timeZone": "Pacific/Marquesas",
         },

@@ -9,7 +9,7 @@ import pytest
 from costlake.loads.exports import load_exports, merge_exports_into_reports, quarantine_table
 from costlake.operators.stats import file_stats
 from costlake.schema import EXPORT_ITEMS, LINEAGE, LONG, STRING, struct
-from costlake.session import local_frame
+from costlake.session import local_frame, overriding
 from costlake.sinks.csv_store import CsvStore, WideningCsvStore, report_stats
 from costlake.sinks.table import CostTable
 from costlake.sources.csv_files import read_cost_csv, read_csv_folder
@@ -97,7 +97,8 @@ def test_a_large_report_is_split_into_files_that_each_have_one_header(spark, tmp
     store = WideningCsvStore(spark, str(tmp_path / "store"), file_bytes=100)
     ids = [f"r{number}" for number in range(500)]
     files = frame(spark, "export_files", [export(1, "\n".join(["ResourceId", *ids]))])
-    merge_exports_into_reports(files, store)
+    with overriding(spark, {"spark.sql.files.maxRecordsPerFile": "5"}):
+        merge_exports_into_reports(files, store)
     written = read_with_python(store.path)
     assert len(written) > 8
     assert {header[0] for header, *_ in written} == {"ResourceId"}

@@ -57,7 +57,7 @@ def test_a_failed_scope_gives_no_rows_and_stops_no_other(spark, recorded, path,
     )
     assert stored(spark, path) == [(march(1), 1.0)]
     assert values(spark.read.parquet(log_path), "scope_id", "status", "message") == [
-        ("broken", "failed", "page 2 failed with HTTP status 503"),
+        ("broken", "failed", "page 2 could not be fetched: busy"),
         ("idle", "empty", None),
         (SCOPE, "ok", None),
         ("unknown", "not_fetched", "no page was fetched"),

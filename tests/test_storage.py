@@ -8,18 +8,31 @@ from costlake.session import overriding
 from costlake.storage import materialize, scratch_folder
 
 
-def test_intermediate_results_lie_under_the_checkpoint_folder(spark):
-    root = spark.conf.get("spark.checkpoint.dir")
-    files = materialize(spark.range(3), "numbers").inputFiles()
-    assert files and all(root in file for file in files)
+def session_like(spark, master, settings):
+    """The real session's file systems behind another master and other settings."""
+    folders = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    return SimpleNamespace(conf=settings, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
 
 
-def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one():
-    cluster = SimpleNamespace(
-        conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    )
+def test_an_intermediate_result_is_read_from_files(spark):
+    numbers = materialize(spark.range(3), "numbers")
+    assert numbers.inputFiles() and numbers.count() == 3
+
+
+def test_scratch_space_lies_under_the_checkpoint_folder(spark, tmp_path):
+    cluster = session_like(spark, "yarn", {"spark.checkpoint.dir": str(tmp_path)})
+    first, second = (scratch_folder(cluster, "numbers") for _ in range(2))
+    assert first != second and first.startswith(f"file:{tmp_path}/numbers-")
+
+
+def test_only_a_local_session_falls_back_to_a_temporary_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    assert str(tmp_path) in scratch_folder(session_like(spark, "local[2]", {}), "numbers")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(cluster, "numbers")
+        scratch_folder(session_like(spark, "yarn", {}), "numbers")
 
 
 def test_settings_are_put_back_even_after_a_failure(spark):

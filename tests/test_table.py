@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from costlake.operators.lineage import as_line_items
 from costlake.operators.merge import DuplicateKeys
+from costlake.plans.line_items import create_cost_table
 from costlake.schema import COST, COST_DATE, DAILY_COSTS, STRING, SchemaMismatch, struct
 from costlake.session import local_frame
 from costlake.sinks.table import CostTable
@@ -67,6 +68,13 @@ def test_a_batch_that_does_not_fit_is_refused(spark, table, items, spoil):
     assert not table.exists()
 
 
+def test_landed_files_without_the_declared_columns_make_no_table(spark, tmp_path):
+    lines = frame(spark, "cost_lines", [line(1)])
+    lines.drop("tags").write.parquet(str(tmp_path / "cost_lines.parquet"))
+    with pytest.raises(SchemaMismatch, match="tags is absent but should be string"):
+        create_cost_table(spark, str(tmp_path))
+
+
 def test_rows_of_another_grain_do_not_get_into_a_table(spark, table, items):
     table.create(items(line(1)))
     daily = local_frame(spark, [{COST_DATE: march(2)}], DAILY_COSTS.schema)
