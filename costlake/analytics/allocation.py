@@ -11,7 +11,7 @@ from costlake.functions.money import amounts_as_doubles, share, total
 from costlake.functions.tags import tag_pairs, tag_value
 from costlake.functions.text import ascii_lower, empty_as_null, evaluated_once
 from costlake.operators.hierarchy import enclosing_places, group_ancestors, locate_scopes
-from costlake.operators.merge import keep_last
+from costlake.operators.keys import keep_last
 from costlake.storage import materialize
 
 REQUIRED_TAGS = ("project", "environment", "team")

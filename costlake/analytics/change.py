@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from costlake.analytics.charges import charges
 from costlake.functions.money import amounts_as_doubles, total
 from costlake.functions.tags import tag_pairs, tag_value
-from costlake.operators.merge import join_on, keep_last
+from costlake.operators.keys import join_on, keep_last
 from costlake.storage import materialize
 
 DIMENSIONS = ("subscription_id", "service_name", "resource_location", "meter_id", "tag_value")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costlake.functions.dates import month_start
-from costlake.operators.merge import keep_last
+from costlake.operators.keys import keep_last
 from costlake.schema import CHARGE_KEY, COST, LINE_KEY
 
 

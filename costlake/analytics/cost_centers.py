@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from costlake.functions.tags import tag_pairs
 from costlake.functions.text import ascii_lower, empty_as_null
-from costlake.operators.merge import group_by_key
+from costlake.operators.keys import group_by_key
 from costlake.operators.skew import salted_join
 from costlake.storage import materialize
 

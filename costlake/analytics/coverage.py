@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from costlake.analytics.charges import current_lines
 from costlake.functions.dates import days_between, lifetime_start, month_start, window_label
 from costlake.functions.money import amounts_as_doubles, money, total
-from costlake.operators.merge import keep_last
+from costlake.operators.keys import keep_last
 from costlake.operators.skew import salted_join, with_previous, with_slices, with_total_before
 from costlake.schema import ARRIVAL
 from costlake.sources.reports import DAY_KEY, Reports, is_sound

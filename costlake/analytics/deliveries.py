@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from costlake.functions.dates import month_start, utc_day
 from costlake.functions.money import amounts_as_doubles, money, total
 from costlake.functions.tags import tag_map
-from costlake.operators.merge import group_by_key
+from costlake.operators.keys import group_by_key
 from costlake.operators.skew import with_previous, with_slices
 from costlake.schema import CHARGE_KEY, COST, ITEM, LINE_KEY
 

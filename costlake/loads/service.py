@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlake.functions.scopes import report_name
-from costlake.operators.merge import apply_in_order
 from costlake.operators.runs import PROBLEMS, load_log, resolve_runs, summarize_runs, work_list
 from costlake.schema import (
     ARRIVAL,
@@ -163,13 +162,12 @@ def replay_runs(
     """
     appends = requests.select("run_id", (F.col("write_mode") == "append").alias("_append"))
 
-    def in_order(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    def store(rows: DataFrame) -> int:
         flagged = rows.join(appends, F.col(ARRIVAL).run_id == appends.run_id).drop("run_id")
-        return apply_in_order(stored, flagged, table.grain.key, ARRIVAL, "_append")
+        return table.apply_history(flagged, "_append")
 
     work = work_list(requests)
-    pages = transport.fetch(work)
-    return _load(requests, work, pages, lambda rows: table.update(rows, in_order), log_path)
+    return _load(requests, work, transport.fetch(work), store, log_path)
 
 
 def run_load(

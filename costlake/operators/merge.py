@@ -1,138 +1,186 @@
-"""Keyed deduplication and merging. Nulls in a key are equal unless stated otherwise."""
+"""Merging a batch into stored rows by key.
 
-from collections.abc import Sequence
-from functools import reduce
-from operator import add, and_
+The batch's last row of a key overwrites every stored row with that key, or is inserted if there is
+none. Nothing is deleted, so duplicates left by appends stay as many as they were.
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.group import GroupedData
+Rows are wide, so the aim is to move them once. A pass over the key columns measures each date.
+Rows then go to the task that will write their date, and since the date is part of the key, they
+can be merged right there. That would put a hot key in one task, so a date that has one takes a
+longer way, which pre-aggregates the batch and joins it to the stored rows.
+"""
 
+import math
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from datetime import date
+from typing import NamedTuple
 
-class DuplicateKeys(ValueError):
-    """A batch holds several rows with one key, and the caller asked not to pick among them."""
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
+from costlake.operators.keys import group_by_key, join_on
+from costlake.schema import Grain
 
-def group_by_key(rows: DataFrame, key: Sequence[str]) -> GroupedData:
-    """``groupBy`` for aggregates that carry text or whole rows, and therefore sort their input.
+_MIN_ROWS_PER_TASK = 10_000
+_MAX_ROWS_PER_TASK = 1_000_000
+# Starting a file takes about as long as writing this many rows.
+_ROWS_PER_FILE_OPENED = 1_000
+_HASH_CELLS = 128
 
-    Keys are paths with long common prefixes. A leading ``_key_hash`` lets the sort decide nearly
-    every comparison on eight bytes; the key itself still decides what is equal.
-    """
-    return rows.withColumn("_key_hash", F.xxhash64(*key)).groupBy("_key_hash", *key)
+_NO_DAY_NUMBER = -(2**31)
+_EPOCH = date(1970, 1, 1)
 
 
-def _keep_one(rows: DataFrame, key: Sequence[str], order: Column | str, pick) -> DataFrame:
-    others = [name for name in rows.columns if name not in key]
-    if not others:
-        return rows.distinct()
-    kept = group_by_key(rows, key).agg(pick(F.struct(*others), order).alias("_kept"))
-    return kept.select(*key, "_kept.*").select(*rows.columns)
+class DateSizes(NamedTuple):
+    """Per date, the number of ``rows`` and an estimate of the rows in its ``largest_key``."""
 
+    rows: Counter
+    largest_key: Counter
 
-def keep_last(
-    rows: DataFrame, key: Sequence[str], order: Column | str, *, present_keys_only: bool = False
-) -> DataFrame:
-    """Keep, whole, the row with the highest ``order`` of each key.
 
-    Every task reduces its own rows before the shuffle, so a key that is repeated millions of
-    times costs its reducer one row per task. All columns travel with the winner: select the ones
-    you need first.
+def measure_dates(rows: DataFrame, grain: Grain) -> DateSizes:
+    """Count rows in a fixed number of hash cells per date, so no key is shuffled.
 
-    With ``present_keys_only`` the key shrinks to the columns that ``rows`` has, and nothing is
-    dropped if it has none of them.
+    Ordinary keys fill the cells evenly; what the fullest cell has above the mean is a hot key. The
+    calendar bounds the result.
     """
-    if present_keys_only:
-        key = [name for name in key if name in rows.columns]
-        if not key:
-            return rows
-    return _keep_one(rows, key, order, F.max_by)
-
-
-def keep_first(rows: DataFrame, key: Sequence[str], order: Column | str) -> DataFrame:
-    """Keep, whole, the row with the lowest ``order`` of each key."""
-    return _keep_one(rows, key, order, F.min_by)
-
+    cell = F.pmod(F.xxhash64(*grain.key), F.lit(_HASH_CELLS))
+    cells = rows.groupBy(grain.partition, cell).count()
+    dates = cells.groupBy(grain.partition).agg(F.sum("count"), F.max("count")).collect()
+    return DateSizes(
+        Counter({day: count for day, count, _ in dates}),
+        Counter({day: fullest - count // _HASH_CELLS for day, count, fullest in dates}),
+    )
 
-def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys that occur more than once, with their ``count``."""
-    return rows.groupBy(*key).count().where("count > 1")
 
+class Merge:
+    """A batch of rows of one grain, measured and ready to be merged ``onto`` stored rows.
 
-def same_key(left: str, right: str, key: Sequence[str], null_safe: bool = True) -> Column:
-    """The condition that joins the frames aliased ``left`` and ``right`` on ``key``."""
-    equals = "<=>" if null_safe else "="
-    return reduce(and_, (F.expr(f"{left}.`{name}` {equals} {right}.`{name}`") for name in key))
+    Args:
+        only_newer: Keep a stored row that is later by the grain's order than the incoming one.
+        null_safe: With False, a key that holds a null matches no stored row.
+        append_if: Rows that meet this condition are appended instead. With ``only_newer`` the batch
+            can then be a whole history of appends and merges, which take effect in their order.
+    """
 
+    def __init__(
+        self,
+        batch: DataFrame,
+        grain: Grain,
+        *,
+        only_newer: bool = False,
+        null_safe: bool = True,
+        append_if: Column | None = None,
+    ):
+        if grain.order is None:
+            raise ValueError("a merge needs a grain that says which of two rows is the later")
+        self._batch, self._grain = batch, grain
+        self._only_newer, self._null_safe = only_newer, null_safe
+        self._append_if = F.lit(False) if append_if is None else append_if
+        self._key = (*grain.key, "_apart")
+        self.sizes = measure_dates(batch, grain)
+
+    def onto(self, stored: DataFrame) -> DataFrame:
+        """The rows after the merge, already arranged for a write partitioned by date."""
+        stored_sizes = measure_dates(stored, self._grain)
+        rows = self.sizes.rows + stored_sizes.rows
+        work = {day: count + _ROWS_PER_FILE_OPENED for day, count in rows.items()}
+        per_core = sum(work.values()) / stored.sparkSession.sparkContext.defaultParallelism
+        per_task = min(max(per_core, _MIN_ROWS_PER_TASK), _MAX_ROWS_PER_TASK)
+        largest_keys = self.sizes.largest_key + stored_sizes.largest_key
+        hot = {day for day, count in largest_keys.items() if count > per_task / 2}
+
+        events = self._events(stored, is_stored=True).union(self._events(self._batch))
+        calm = {day: size for day, size in work.items() if day not in hot}
+        is_hot = self._day_number().isin([_day_number(day) for day in hot])
+        merged = self._in_place(self._to_writers(events.where(~is_hot), calm, per_task))
+        if hot:
+            joined = self._by_join(events.where(is_hot))
+            merged = merged.union(joined.hint("rebalance", self._grain.partition))
+        return merged
+
+    def _events(self, rows: DataFrame, is_stored: bool = False) -> DataFrame:
+        """Both sides in one shape. A stored or appended row ``_stays``; its values may not."""
+        grain = self._grain
+        values = F.struct(*(name for name in grain.columns if name not in grain.key))
+        has_null = F.array_contains(F.array(*map(F.isnull, grain.key)), True)
+        return rows.select(
+            *grain.key,
+            (has_null & F.lit(is_stored and not self._null_safe)).alias("_apart"),
+            F.lit(is_stored).alias("_stored"),
+            (F.lit(True) if is_stored else self._append_if).alias("_stays"),
+            F.col(grain.order).alias("_order"),
+            values.alias("_values"),
+        )
 
-def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join in which null keys match; the key comes out once."""
-    joined = left.alias("l").join(right.alias("r"), same_key("l", "r", key), how)
-    if how in ("left_semi", "left_anti"):
-        return joined
-    return joined.select("l.*", *(f"r.{name}" for name in right.columns if name not in key))
+    def _day_number(self) -> Column:
+        return F.coalesce(F.unix_date(self._grain.partition), F.lit(_NO_DAY_NUMBER))
+
+    def _to_writers(self, events: DataFrame, work: Mapping, per_task: float) -> DataFrame:
+        """Shuffle so that small dates share a task and a large one is split over several by key."""
+        spans, done = [], 0
+        for day, size in work.items():
+            tasks = math.ceil(size / per_task)
+            first = int((done + min(size, per_task) / 2) // per_task)
+            spans.append((_day_number(day), first, tasks))
+            done += size if tasks == 1 else tasks * per_task
+        listed = ", ".join(f"{day}, array({first}, {tasks})" for day, first, tasks in spans)
+        table = F.expr(f"map({listed})").cast("map<int,array<int>>")
+        # A date that appeared only now would be written without its stored rows.
+        changed = F.raise_error("the batch changed while it was being merged")
+        span = F.coalesce(F.try_element_at(table, self._day_number()), changed)
+        task = F.col("_span")[0] + F.pmod("_key_hash", F.col("_span")[1]).cast("int")
+        return (
+            events.withColumns({"_span": span, "_key_hash": F.xxhash64(*self._grain.key)})
+            .withColumn("_task", task)
+            .repartitionById(max((first + n for _, first, n in spans), default=1), "_task")
+        )
 
+    def _in_place(self, events: DataFrame) -> DataFrame:
+        # Sorting by date first is also the order that the writer needs.
+        group = dict.fromkeys((self._grain.partition, "_task", "_key_hash", *self._key))
+        last_merge_first = Window.partitionBy(*group).orderBy("_stays", F.desc("_order"))
+        whole = last_merge_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        head = {name: F.nth_value(name, 1).over(whole) for name in ("_stays", "_values")}
+        marked = events.withColumns(
+            {
+                "_winner": F.when(~head["_stays"], head["_values"]),
+                "_inserts": _opens_with_merge(whole) & (F.row_number().over(last_merge_first) == 1),
+            }
+        )
+        return self._overwritten(marked.where("_stays OR _inserts"))
 
-def _overwrite(
-    stored: DataFrame, packed: DataFrame, matches: Column, newer_by: str | None
-) -> DataFrame:
-    """Replace each stored row (``old``) by the ``_row`` of its match (``new``), if it has one."""
-    if newer_by:
-        matches &= F.col(f"new._row.{newer_by}") >= F.col(f"old.{newer_by}")
-    joined = stored.alias("old").join(packed.alias("new"), matches, "left")
-    return joined.select(F.coalesce("new._row", F.struct("old.*")).alias("_row")).select("_row.*")
+    def _by_join(self, events: DataFrame) -> DataFrame:
+        winners = group_by_key(events, self._key).agg(
+            F.max_by(_if_merged("_values"), _if_merged("_order")).alias("_winner"),
+            _opens_with_merge().alias("_inserts"),
+        )
+        inserted = winners.where("_inserts").select(*self._grain.key, "_winner.*")
+        staying = join_on(
+            events.where("_stays"), winners.where("_winner IS NOT NULL"), self._key, "left"
+        )
+        return self._overwritten(staying).unionByName(inserted)
 
+    def _overwritten(self, events: DataFrame) -> DataFrame:
+        grain, winner = self._grain, F.col("_winner")
+        wins = winner[grain.order] >= F.col("_order") if self._only_newer else winner.isNotNull()
+        values = F.when(wins, winner).otherwise(F.col("_values"))
+        unpacked = events.withColumn("_values", values).select(*grain.key, "_values.*")
+        return unpacked.select(*grain.columns)
 
-def merge_rows(
-    stored: DataFrame,
-    incoming: DataFrame,
-    key: Sequence[str],
-    *,
-    newer_by: str | None = None,
-    null_safe: bool = True,
-) -> DataFrame:
-    """The stored rows after an upsert of ``incoming``, which must have one row per key.
 
-    An incoming row replaces every stored row with its key, or is inserted if there is none.
-    Nothing is deleted, so duplicates left by appends stay as many as they were. With ``newer_by``
-    a stored row that is higher in that column is kept, which lets batches come in any order.
+def _day_number(day: date | None) -> int:
+    return _NO_DAY_NUMBER if day is None else (day - _EPOCH).days
 
-    This is a left join plus an anti join, not one full outer join, because Spark can neither
-    broadcast a small batch into a full outer join nor split a skewed side of it.
-    """
-    packed = incoming.select(*key, F.struct(*stored.columns).alias("_row"))
-    stored_keys = stored.select(*key).distinct().alias("old")
-    matches = same_key("old", "new", key, null_safe)
-    inserted = packed.alias("new").join(stored_keys, matches, "left_anti").select("_row.*")
-    return _overwrite(stored, packed, matches, newer_by).unionByName(inserted)
 
+def _if_merged(name: str) -> Column:
+    return F.when(~F.col("_stays"), F.col(name))
 
-def apply_in_order(
-    stored: DataFrame, rows: DataFrame, key: Sequence[str], order: str, append_flag: str
-) -> DataFrame:
-    """The stored rows after a whole history of appends and upserts, computed in one plan.
 
-    ``rows`` take effect by ``order``; those whose ``append_flag`` column is true are appended and
-    the others merged. However many batches there are, only two facts about a key matter: its last
-    merge, which overwrites all rows before it, and whether a merge was the first thing to happen
-    to it, which is the only way for a merge to add a row.
-    """
-    appended = F.col(append_flag)
-    events = rows.withColumn("_stored", F.lit(False)).unionByName(
-        stored.withColumns({"_stored": F.lit(True), append_flag: F.lit(True)})
-    )
-    merged_row = F.when(~appended, F.struct(*stored.columns))
-    merges = (
-        group_by_key(events, key)
-        .agg(
-            F.max_by(merged_row, F.when(~appended, F.col(order))).alias("_row"),
-            (~F.bool_or("_stored") & ~F.min_by(appended, order)).alias("_inserts"),
-        )
-        .where("_row IS NOT NULL")
-    )
-    kept = events.where(appended).select(*stored.columns)
-    overwritten = _overwrite(kept, merges, same_key("old", "new", key), order)
-    return overwritten.unionByName(merges.where("_inserts").select("_row.*"))
+def _opens_with_merge(window: WindowSpec | None = None) -> Column:
+    """Whether a merge is the first thing to happen to a key: the only way for it to add a row."""
+    first_stays = F.min_by("_stays", F.struct(~F.col("_stored"), "_order"))
+    return ~(first_stays if window is None else first_stays.over(window))
 
 
 def preview_merge(
@@ -166,5 +214,5 @@ def preview_merge(
         action.alias("merge_action"),
         old[order].alias(f"stored_{order}"),
         new[order].alias(f"incoming_{order}"),
-        F.when(action == "update", reduce(add, changes, F.lit(0))).alias("changed_columns"),
+        F.when(action == "update", sum(changes)).alias("changed_columns"),
     )

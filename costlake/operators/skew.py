@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from costlake.operators.merge import join_on
+from costlake.operators.keys import join_on
 from costlake.operators.ranges import cut_points, rank_among
 from costlake.session import shuffle_partitions
 

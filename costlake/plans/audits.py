@@ -34,7 +34,7 @@ def month_close_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of days that each scope still needs a catch-up load for."""
-    return coverage.missed_days(Dataset(spark, data_dir).reports().verdicts())
+    return coverage.missed_days(Dataset(spark, data_dir).verdicts())
 
 
 def plan_catch_up(spark: SparkSession, data_dir: str, as_of: date = PERIOD_END) -> DataFrame:
@@ -46,7 +46,7 @@ def scope_freshness(
     spark: SparkSession, data_dir: str, expected_through: date = PERIOD_END
 ) -> DataFrame:
     """How far behind each scope is, and which scopes keep failing."""
-    return coverage.scope_freshness(Dataset(spark, data_dir).reports().verdicts(), expected_through)
+    return coverage.scope_freshness(Dataset(spark, data_dir).verdicts(), expected_through)
 
 
 def daily_restatements(spark: SparkSession, data_dir: str) -> DataFrame:

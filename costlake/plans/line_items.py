@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from costlake.functions.dates import utc_midnight
 from costlake.functions.money import amounts_as_doubles, total
 from costlake.operators import stats
+from costlake.operators.keys import join_on
 from costlake.operators.lineage import as_line_items
-from costlake.operators.merge import join_on, preview_merge
+from costlake.operators.merge import preview_merge
 from costlake.operators.ranges import split_in_order
 from costlake.operators.runs import listed_scopes
 from costlake.operators.zorder import CLUSTER_COLUMNS, Z_VALUE

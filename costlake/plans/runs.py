@@ -47,8 +47,7 @@ def decode_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each work item loaded, was empty or failed, so failures can be fetched again."""
-    reports = Dataset(spark, data_dir).reports()
-    return runs.load_log(plan_work_list(spark, data_dir), reports.verdicts())
+    return runs.load_log(plan_work_list(spark, data_dir), Dataset(spark, data_dir).verdicts())
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costlake.operators.merge import keep_last, repeated_keys
+from costlake.operators.keys import repeated_keys
+from costlake.operators.merge import Merge
 from costlake.operators.zorder import CLUSTER_COLUMNS, Z_VALUE, z_ordering
 from costlake.schema import DATE, LINE_ITEMS, Grain
 from costlake.session import write_settings
@@ -59,6 +60,7 @@ def _rewrite(
         tasks = min(len(small), table.spark.sparkContext.defaultParallelism)
         in_turn = F.zeroifnull(F.unix_date(grain.partition))
         jobs.append(prepare(table.read(small).repartitionById(tasks, in_turn)))
+    # Held around all the jobs, so that one that ends doesn't take the settings from the others.
     with write_settings(table.spark), ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
         list(pool.map(inheritable_thread_target(table.spark)(write), jobs))
     return list(file_counts)
@@ -115,8 +117,7 @@ def create_clustered(rows: DataFrame, path: str, grain: Grain = LINE_ITEMS) -> C
     if table.exists():
         raise FileExistsError(f"there is already a cost table at {path}")
     arranged = placed.repartitionByRange(grain.partition, Z_VALUE, F.xxhash64(grain.order))
-    with write_settings(table.spark):
-        table.replace_dates(arranged.sortWithinPartitions(grain.partition, Z_VALUE), arranged=True)
+    table.replace_dates(arranged.sortWithinPartitions(grain.partition, Z_VALUE), arranged=True)
     return table
 
 
@@ -125,5 +126,6 @@ def remove_duplicates(table: CostTable) -> list[Day]:
     grain = table.grain
     dates = list(table.count_by_date(repeated_keys(table.read(), grain.key)))
     if dates:
-        table.replace_dates(keep_last(table.read(dates), grain.key, grain.order))
+        rows = table.read(dates)
+        table.replace_dates(Merge(rows, grain).onto(rows.limit(0)), arranged=True)
     return dates

@@ -7,15 +7,16 @@ dates: use one writer per table at a time, and read the table again after each w
 """
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from costlake.operators.merge import DuplicateKeys, keep_last, merge_rows, repeated_keys
+from costlake.operators.keys import repeated_keys
+from costlake.operators.merge import Merge
 from costlake.operators.skew import as_lookup
 from costlake.schema import LINE_ITEMS, Grain, require_schema
 from costlake.session import batched_listing, local_frame, write_settings
@@ -29,9 +30,8 @@ Day = date | None
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _is_among(column: str, days: Iterable[Day]) -> Column:
-    listed = ", ".join(f"'{day or _NO_DATE}'" for day in days)
-    return F.expr(f"coalesce(string({column}), '{_NO_DATE}') IN ({listed})")
+class DuplicateKeys(ValueError):
+    """A batch holds several rows with one key, and the caller asked not to pick among them."""
 
 
 @dataclass(frozen=True)
@@ -118,8 +118,7 @@ class CostTable:
         written = Observation()
         # Counting after the shuffle counts each row once, even if a map task had to be repeated.
         counted = self._by_date(rows).observe(written, F.count("*").alias("rows"))
-        with write_settings(rows.sparkSession):
-            self._write(counted, "append")
+        self._write(counted, "append")
         logger.info("Appended %d rows to %s", written.get["rows"], self.path)
         return written.get["rows"]
 
@@ -143,7 +142,8 @@ class CostTable:
         """Merge rows by key and return how many came in, counted before merging.
 
         The batch's last row of a key replaces the stored one whole, or is inserted; nothing is
-        deleted, and repeating a batch changes nothing.
+        deleted, and repeating a batch changes nothing. The batch is read twice, the first time only
+        its key, so a costly or changing source should be cached or landed first.
 
         Args:
             only_newer: Keep a stored row that arrived later than the incoming one, so that batches
@@ -155,56 +155,36 @@ class CostTable:
         if on_duplicate not in ("last", "error"):
             raise ValueError(f"on_duplicate must be 'last' or 'error', not {on_duplicate!r}")
         rows = self._checked(rows)
-        key, order = self.grain.key, self.grain.order
-        if order is None:
-            raise ValueError("an upsert needs a grain that says which of two rows is the later")
-        if on_duplicate == "error" and (example := repeated_keys(rows, key).first()):
+        if on_duplicate == "error" and (example := repeated_keys(rows, self.grain.key).first()):
             raise DuplicateKeys(f"the batch repeats keys, for example {example.asDict()}")
+        return self._merge(Merge(rows, self.grain, only_newer=only_newer, null_safe=null_safe))
 
-        def merged(stored: DataFrame, batch: DataFrame) -> DataFrame:
-            return merge_rows(
-                stored,
-                keep_last(batch, key, order),
-                key,
-                newer_by=order if only_newer else None,
-                null_safe=null_safe,
-            )
-
-        return self.update(rows, merged)
-
-    def update(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
-        """Replace the dates that ``rows`` touch by ``combine(stored rows of those dates, rows)``.
+    def apply_history(self, rows: DataFrame, append_flag: str) -> int:
+        """Apply many appends and upserts in the grain's order with one write; return the rows read.
 
-        Returns the number of incoming rows. They are read more than once, so an expensive or
-        changing source should be cached or landed first.
+        Rows whose ``append_flag`` column is true are appended and the others merged.
         """
-        incoming = self.count_by_date(rows)
-        if not incoming:
-            return 0
-        # A date that appeared only now would be overwritten without its stored rows.
-        name = self.grain.partition
-        changed = F.raise_error("the batch changed while it was being merged")
-        checked = F.when(_is_among(name, incoming), F.col(name)).otherwise(changed)
-        self.replace_dates(combine(self.read(incoming), rows).withColumn(name, checked))
-        count = sum(incoming.values())
-        logger.info("Merged %d rows into %d dates of %s", count, len(incoming), self.path)
-        return count
+        self._checked(rows.drop(append_flag))
+        return self._merge(Merge(rows, self.grain, only_newer=True, append_if=F.col(append_flag)))
 
     def replace_dates(self, rows: DataFrame, *, arranged: bool = False) -> None:
         """Make ``rows`` the whole content of the dates they hold and leave other dates unwritten.
 
         With ``arranged``, the rows keep the partitioning and order that the caller gave them.
         """
-        if arranged:
-            self._write(rows, "overwrite")
-        else:
-            with write_settings(rows.sparkSession):
-                self._write(self._by_date(rows), "overwrite")
+        self._write(rows if arranged else self._by_date(rows), "overwrite")
 
     def count_by_date(self, rows: DataFrame) -> dict[Day, int]:
         """The dates that rows belong to. The calendar bounds the result, whatever their number."""
         return dict(rows.groupBy(self.grain.partition).count().collect())
 
+    def _merge(self, merge: Merge) -> int:
+        incoming = merge.sizes.rows
+        if incoming:
+            self.replace_dates(merge.onto(self.read(incoming)), arranged=True)
+        logger.info("Merged %d rows on %d dates of %s", incoming.total(), len(incoming), self.path)
+        return incoming.total()
+
     def _checked(self, rows: DataFrame) -> DataFrame:
         require_schema(rows.schema, self.grain.schema, "the batch")
         for day in self.dates()[:1]:
@@ -219,4 +199,5 @@ class CostTable:
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.mode(mode).partitionBy(self.grain.partition)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        with write_settings(rows.sparkSession):
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)

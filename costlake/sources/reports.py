@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from costlake.operators.keys import keep_last
 from costlake.operators.lineage import add_lineage
-from costlake.operators.merge import keep_last
 from costlake.operators.skew import SLICE, with_total_before
 from costlake.schema import ARRIVAL, DAILY_COSTS, PAGE_KEY, REPORT_KEY
 from costlake.sources.pages import READABLE_OUTCOMES, decode_chains, each_page
@@ -29,7 +29,7 @@ def is_sound() -> Column:
 
 @dataclass(frozen=True)
 class Reports:
-    """Views of decoded pages. ``pages`` is the result of ``decode_chains``, stored or cached."""
+    """Views of the result of ``decode_chains``. All but ``verdicts`` read it more than once."""
 
     pages: DataFrame
 

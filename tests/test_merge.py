@@ -6,15 +6,18 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from costlake.operators import merge
 from costlake.operators.hierarchy import group_ancestors
-from costlake.operators.merge import apply_in_order, keep_last, merge_rows
+from costlake.operators.keys import keep_last
 from costlake.operators.ranges import split_in_order
 from costlake.operators.skew import SLICE, with_previous, with_slices, with_total_before
-from costlake.schema import BOOLEAN, LONG, STRING, struct
+from costlake.schema import BOOLEAN, DATE, LONG, STRING, Grain, struct
 from costlake.session import local_frame
-from tests.helpers import frame, values
+from tests.helpers import frame, march, values
 
 ROW = struct(key=STRING, seq=LONG, value=LONG)
+EVENT = struct(key=STRING, seq=LONG, value=LONG, appended=BOOLEAN)
+GRAIN = Grain(struct(day=DATE, key=STRING, seq=LONG, value=LONG), ("day", "key"), "seq", "day")
 
 
 def rows_of(spark, *rows, schema=ROW):
@@ -33,20 +36,46 @@ def test_a_key_can_shrink_to_the_columns_present(spark):
     assert keep_last(rows, ["other"], "seq", present_keys_only=True).count() == 2
 
 
-def test_a_merge_overwrites_every_stored_copy_and_deletes_nothing(spark):
-    stored = rows_of(spark, ("a", 1, 1), ("a", 2, 2), ("b", 3, 3), ("b", 4, 4))
-    incoming = rows_of(spark, ("b", 5, None), ("c", 6, 6))
-    assert values(merge_rows(stored, incoming, ["key"]), "key", "value") == [
-        ("a", 1),
-        ("a", 2),
-        ("b", None),
-        ("b", None),
-        ("c", 6),
-    ]
+@pytest.fixture(params=["no", "one", "every"], ids="{} date is hot".format)
+def merged(spark, monkeypatch, request):
+    """Merge rows of (key, seq, value, appended), with hot keys pretended on some of the dates."""
+    measure = merge.measure_dates
+    hot = {"no": [], "one": [None], "every": [None, march(1), march(2)]}[request.param]
+
+    def pretend(rows, grain):
+        return measure(rows, grain)._replace(largest_key=Counter(dict.fromkeys(hot, 10**9)))
+
+    monkeypatch.setattr(merge, "measure_dates", pretend)
+    monkeypatch.setattr(merge, "_MAX_ROWS_PER_TASK", 400)
+
+    def dated(rows):
+        day = F.when(F.col("key") < "f", march(1)).when(F.col("key") < "m", march(2))
+        return rows_of(spark, *rows, schema=EVENT).withColumn("day", day)
+
+    def run(stored, batch, **options):
+        result = merge.Merge(dated(batch), GRAIN, **options).onto(dated(stored))
+        return Counter(values(result, *ROW.fieldNames()))
+
+    return run
+
+
+def test_a_merge_overwrites_every_stored_copy_and_deletes_nothing(merged):
+    stored = [("a", 1, 1), ("a", 2, 2), ("x", 3, 3), ("x", 9, 9), (None, 4, 4)]
+    batch = [("x", 5, 5), ("x", 6, None), ("g", 7, 7), (None, 8, 8)]
+    untouched_or_new = [("a", 1, 1), ("a", 2, 2), ("g", 7, 7), (None, 8, 8)]
+    assert merged(stored, batch) == Counter([*untouched_or_new, *[("x", 6, None)] * 2])
+    assert merged(stored, batch, only_newer=True) == Counter(
+        [*untouched_or_new, ("x", 6, None), ("x", 9, 9)]
+    )
+
+
+def test_keys_with_a_null_can_be_kept_from_matching(merged):
+    result = merged([("a", 1, 1), (None, 2, 2)], [("a", 3, 3), (None, 4, 4)], null_safe=False)
+    assert result == Counter([("a", 3, 3), (None, 2, 2), (None, 4, 4)])
 
 
 @pytest.mark.parametrize("seed", range(3))
-def test_one_plan_equals_applying_batches_one_by_one(spark, seed):
+def test_one_plan_equals_applying_batches_one_by_one(merged, seed):
     random = Random(seed)
     keys = [None, *"abcdefghijklmnopqrst"]
     stored = [(random.choice(keys), seq, seq) for seq in range(8)]
@@ -62,10 +91,7 @@ def test_one_plan_equals_applying_batches_one_by_one(spark, seed):
             known = {row[0] for row in table}
             table = [last.get(row[0], row) for row in table]
             table += [row for key, row in last.items() if key not in known]
-
-    flagged = rows_of(spark, *events, schema=struct(key=STRING, seq=LONG, value=LONG, adds=BOOLEAN))
-    result = apply_in_order(rows_of(spark, *stored), flagged, ["key"], "seq", "adds")
-    assert Counter(values(result, "*")) == Counter(table)
+    assert merged(stored, events, only_newer=True, append_if=F.col("appended")) == Counter(table)
 
 
 @pytest.fixture

@@ -1,11 +1,13 @@
 """Properties of the plans that decide whether a job survives large and skewed data."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from costlake.operators.merge import keep_last, merge_rows
+from costlake.operators.keys import keep_last
+from costlake.operators.merge import Merge
 from costlake.operators.skew import as_lookup
 from costlake.plans import audits, reports
 from costlake.schema import DATE, LONG, Grain, struct
@@ -16,6 +18,8 @@ from costlake.sources.pages import decode_chains
 from costlake.sources.reports import Reports
 from tests.helpers import body, data_files, export, frame, march, page, physical_plan, write_dataset
 
+GRAIN = Grain(struct(id=LONG, key=LONG, day=DATE), ("day", "key"), "id", "day")
+
 # Thresholds scaled down, so that a few thousand rows are planned like billions.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -34,10 +38,18 @@ def as_if_large(spark):
 
 
 @pytest.fixture
-def skewed(spark):
-    """Sixty thousand rows, a third of them with key 0."""
+def skewed(spark, monkeypatch):
+    """Sixty thousand rows, a third of them with one key on one date."""
+    monkeypatch.setattr("costlake.operators.merge._MAX_ROWS_PER_TASK", 15_000)
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    return spark.range(60_000, numPartitions=8).withColumn("key", key)
+    day = F.date_add(F.lit(march(1)), (key % 20).cast("int"))
+    return spark.range(60_000, numPartitions=8).withColumns({"key": key, "day": day})
+
+
+def largest_share(rows):
+    """The part of all rows that the busiest task has, with no column pruned away."""
+    per_task = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())
+    return max(per_task.values()) / per_task.total()
 
 
 def final_plan(rows):
@@ -64,9 +76,19 @@ def test_a_hot_key_is_reduced_before_it_is_shuffled(skewed):
     assert "partial_max_by" in before_shuffle
 
 
-def test_a_merge_splits_a_key_with_very_many_stored_copies(spark, skewed, as_if_large):
-    incoming = keep_last(skewed, ["key"], "id")
-    assert "skew=true" in final_plan(merge_rows(skewed, incoming, ["key"]))
+def test_a_merge_moves_and_sorts_rows_once_and_splits_a_large_date(skewed):
+    rows = skewed.select("id", F.col("id").alias("key"), "day")
+    merged = Merge(rows, GRAIN).onto(rows)
+    plan = final_plan(merged)
+    assert (plan.count("Exchange"), plan.count("Sort ")) == (1, 1)
+    assert largest_share(merged) < 0.3
+
+
+def test_a_merge_splits_a_key_with_very_many_stored_copies(skewed, as_if_large):
+    merged = Merge(skewed, GRAIN).onto(skewed)
+    assert "skew=true" in final_plan(merged)
+    assert merged.count() == 60_000
+    assert largest_share(merged) < 0.3
 
 
 def test_a_join_to_an_aggregate_can_be_split(skewed, as_if_large):
@@ -82,10 +104,8 @@ def test_a_day_that_very_many_reports_cover_is_split(spark, tmp_path, as_if_larg
 
 
 def test_a_hot_date_is_written_by_several_tasks(spark, skewed, tmp_path, as_if_large):
-    grain = Grain(struct(id=LONG, day=DATE), ("day", "id"), partition="day")
-    table = CostTable(spark, str(tmp_path / "table"), grain)
-    day = F.date_add(F.lit(march(1)), (F.col("key") % 20).cast("int"))
-    assert table.append(skewed.select("id", day.alias("day"))) == 60_000
+    table = CostTable(spark, str(tmp_path / "table"), GRAIN)
+    assert table.append(skewed) == 60_000
     assert len(data_files(table.folder(march(1)))) >= 8
 
 
@@ -94,18 +114,15 @@ def test_the_records_of_one_large_file_are_parsed_by_many_tasks(spark, as_if_lar
     content = "Quantity,Tags\n" + "".join(f'{n},"{n:100}\n"\n' for n in range(1, count + 1))
     files = frame(spark, "export_files", [export(1, content), export(2, "Quantity\n1")])
     numbered = conform_records(files).where("quantity = record_no")
-    per_task = numbered.groupBy(F.spark_partition_id()).count()
-    in_all, largest = per_task.agg(F.sum("count"), F.max("count")).first()
-    assert in_all == count + 1
-    assert largest < count / 8
+    assert numbered.count() == count + 1
+    assert largest_share(numbered) < 1 / 8
 
 
 def test_one_long_report_is_decoded_in_parallel_and_numbered_through(spark, as_if_large):
     count = 9000
     chain = [page(body([[n]] * (n % 3), "next" * (n < count)), n) for n in range(1, count + 1)]
     pages = frame(spark, "response_pages", chain)
-    per_task = decode_chains(pages).groupBy(F.spark_partition_id()).count()
-    assert per_task.agg(F.max("count")).first()[0] < count / 8
+    assert largest_share(decode_chains(pages)) < 1 / 8
 
     rows = Reports.decode(pages).numbered_rows().select("row_no", "PreTaxCost").collect()
     expected = [n for n in range(1, count + 1) for _ in range(n % 3)]

@@ -7,11 +7,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from costlake.operators.lineage import as_line_items
-from costlake.operators.merge import DuplicateKeys
+from costlake.operators.merge import Merge
 from costlake.plans.line_items import create_cost_table
 from costlake.schema import COST, COST_DATE, DAILY_COSTS, STRING, SchemaMismatch, struct
-from costlake.session import local_frame
-from costlake.sinks.table import CostTable
+from costlake.session import local_frame, overriding
+from costlake.sinks.table import CostTable, DuplicateKeys
 from tests.helpers import SCOPE, data_files, frame, line, march, values
 
 
@@ -116,11 +116,17 @@ def test_repeated_keys_can_be_refused(table, items):
     assert not table.exists()
 
 
-def test_a_date_that_was_not_read_is_never_overwritten(table, items):
+def test_a_date_that_was_not_read_is_never_overwritten(spark, table, items):
     table.create(items(line(1), line(2, day=march(2))))
-    late_arrival = items(line(4, day=march(2)))
-    with pytest.raises(PySparkException, match="the batch changed"):
-        table.update(items(line(3)), lambda stored, batch: stored.union(late_arrival))
+    # This batch lies on the 1st while it is measured, and on the 2nd by the time it is written.
+    drifting = items(line(3)).withColumn(
+        COST_DATE, F.date_add(COST_DATE, (F.current_timezone() == "UTC").cast("int"))
+    )
+    with overriding(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        merge = Merge(drifting, table.grain)
+    with overriding(spark, {"spark.sql.session.timeZone": "UTC"}):
+        with pytest.raises(PySparkException, match="the batch changed"):
+            table.replace_dates(merge.onto(table.read(merge.sizes.rows)), arranged=True)
     assert values(table.read(), "line_id") == [(1,), (2,)]
 
 
