@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from costlake import schema
-from costlake.sources.pages import decode_chains
 from costlake.sources.reports import Reports
 
 
@@ -43,10 +42,6 @@ class Dataset:
         """The recorded pages, followed and decoded."""
         return Reports.decode(self.response_pages())
 
-    def verdicts(self) -> DataFrame:
-        """The status of each recorded report, in one pass that stores none of its rows."""
-        return Reports(decode_chains(self.response_pages())).verdicts()
-
     def export_files(self) -> DataFrame:
         """Line-item exports, one row per file with its whole text."""
         files = self._read("export_files", schema.EXPORT_FILES)
