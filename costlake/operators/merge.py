@@ -9,49 +9,15 @@ can be merged right there. That would put a hot key in one task, so a date that
 longer way, which pre-aggregates the batch and joins it to the stored rows.
 """
 
-import math
-from collections import Counter
-from collections.abc import Mapping, Sequence
-from datetime import date
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from costlake.operators.keys import group_by_key, join_on
+from costlake.operators.placement import KEY_HASH, TASK, Placement, measure_dates
 from costlake.schema import Grain
 
-_MIN_ROWS_PER_TASK = 10_000
-_MAX_ROWS_PER_TASK = 1_000_000
-# Starting a file takes about as long as writing this many rows.
-_ROWS_PER_FILE_OPENED = 1_000
-_HASH_CELLS = 128
-
-_NO_DAY_NUMBER = -(2**31)
-_EPOCH = date(1970, 1, 1)
-
-
-class DateSizes(NamedTuple):
-    """Per date, the number of ``rows`` and an estimate of the rows in its ``largest_key``."""
-
-    rows: Counter
-    largest_key: Counter
-
-
-def measure_dates(rows: DataFrame, grain: Grain) -> DateSizes:
-    """Count rows in a fixed number of hash cells per date, so no key is shuffled.
-
-    Ordinary keys fill the cells evenly; what the fullest cell has above the mean is a hot key. The
-    calendar bounds the result.
-    """
-    cell = F.pmod(F.xxhash64(*grain.key), F.lit(_HASH_CELLS))
-    cells = rows.groupBy(grain.partition, cell).count()
-    dates = cells.groupBy(grain.partition).agg(F.sum("count"), F.max("count")).collect()
-    return DateSizes(
-        Counter({day: count for day, count, _ in dates}),
-        Counter({day: fullest - count // _HASH_CELLS for day, count, fullest in dates}),
-    )
-
 
 class Merge:
     """A batch of rows of one grain, measured and ready to be merged ``onto`` stored rows.
@@ -82,20 +48,13 @@ class Merge:
 
     def onto(self, stored: DataFrame) -> DataFrame:
         """The rows after the merge, already arranged for a write partitioned by date."""
-        stored_sizes = measure_dates(stored, self._grain)
-        rows = self.sizes.rows + stored_sizes.rows
-        work = {day: count + _ROWS_PER_FILE_OPENED for day, count in rows.items()}
-        per_core = sum(work.values()) / stored.sparkSession.sparkContext.defaultParallelism
-        per_task = min(max(per_core, _MIN_ROWS_PER_TASK), _MAX_ROWS_PER_TASK)
-        largest_keys = self.sizes.largest_key + stored_sizes.largest_key
-        hot = {day for day, count in largest_keys.items() if count > per_task / 2}
-
+        sizes = self.sizes + measure_dates(stored, self._grain)
+        cores = stored.sparkSession.sparkContext.defaultParallelism
+        placement = Placement(sizes, self._grain, cores)
         events = self._events(stored, is_stored=True).union(self._events(self._batch))
-        calm = {day: size for day, size in work.items() if day not in hot}
-        is_hot = self._day_number().isin([_day_number(day) for day in hot])
-        merged = self._in_place(self._to_writers(events.where(~is_hot), calm, per_task))
-        if hot:
-            joined = self._by_join(events.where(is_hot))
+        merged = self._in_place(placement.shuffle(events))
+        if placement.hot_dates:
+            joined = self._by_join(events.where(placement.is_hot()))
             merged = merged.union(joined.hint("rebalance", self._grain.partition))
         return merged
 
@@ -113,32 +72,9 @@ class Merge:
             values.alias("_values"),
         )
 
-    def _day_number(self) -> Column:
-        return F.coalesce(F.unix_date(self._grain.partition), F.lit(_NO_DAY_NUMBER))
-
-    def _to_writers(self, events: DataFrame, work: Mapping, per_task: float) -> DataFrame:
-        """Shuffle so that small dates share a task and a large one is split over several by key."""
-        spans, done = [], 0
-        for day, size in work.items():
-            tasks = math.ceil(size / per_task)
-            first = int((done + min(size, per_task) / 2) // per_task)
-            spans.append((_day_number(day), first, tasks))
-            done += size if tasks == 1 else tasks * per_task
-        listed = ", ".join(f"{day}, array({first}, {tasks})" for day, first, tasks in spans)
-        table = F.expr(f"map({listed})").cast("map<int,array<int>>")
-        # A date that appeared only now would be written without its stored rows.
-        changed = F.raise_error("the batch changed while it was being merged")
-        span = F.coalesce(F.try_element_at(table, self._day_number()), changed)
-        task = F.col("_span")[0] + F.pmod("_key_hash", F.col("_span")[1]).cast("int")
-        return (
-            events.withColumns({"_span": span, "_key_hash": F.xxhash64(*self._grain.key)})
-            .withColumn("_task", task)
-            .repartitionById(max((first + n for _, first, n in spans), default=1), "_task")
-        )
-
     def _in_place(self, events: DataFrame) -> DataFrame:
-        # Sorting by date first is also the order that the writer needs.
-        group = dict.fromkeys((self._grain.partition, "_task", "_key_hash", *self._key))
+        """Merge placed rows with one sort, by date first, which is the order the writer needs."""
+        group = dict.fromkeys((self._grain.partition, TASK, KEY_HASH, *self._key))
         last_merge_first = Window.partitionBy(*group).orderBy("_stays", F.desc("_order"))
         whole = last_merge_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         head = {name: F.nth_value(name, 1).over(whole) for name in ("_stays", "_values")}
@@ -151,6 +87,7 @@ class Merge:
         return self._overwritten(marked.where("_stays OR _inserts"))
 
     def _by_join(self, events: DataFrame) -> DataFrame:
+        """Merge with a partial aggregate and a left join, neither of which gathers a key."""
         winners = group_by_key(events, self._key).agg(
             F.max_by(_if_merged("_values"), _if_merged("_order")).alias("_winner"),
             _opens_with_merge().alias("_inserts"),
@@ -169,10 +106,6 @@ class Merge:
         return unpacked.select(*grain.columns)
 
 
-def _day_number(day: date | None) -> int:
-    return _NO_DAY_NUMBER if day is None else (day - _EPOCH).days
-
-
 def _if_merged(name: str) -> Column:
     return F.when(~F.col("_stays"), F.col(name))
 

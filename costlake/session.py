@@ -12,6 +12,7 @@ _WRITE_SETTINGS = {
     # Adaptive execution is what splits an oversized folder, or a hot join key, over many tasks.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A small batch costs per file rather than per byte, so it stays spread over all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
     # The JVM only interprets longer methods, which wide rows lead to; that is six times slower.
@@ -40,7 +41,10 @@ def build_session(
 
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block and then put the session back as it was."""
+    """Apply SQL settings for the length of a block and then put the session back as it was.
+
+    Other threads on the session see them too, so they must not be settings that change a result.
+    """
     before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)

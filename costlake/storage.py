@@ -82,8 +82,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for a block that uses them several times; lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    with write_settings(rows.sparkSession):
+        rows.persist()
+        try:
+            yield rows
+        finally:
+            rows.unpersist()

@@ -98,13 +98,21 @@ def hourly_health(pages: DataFrame) -> DataFrame:
     )
 
 
-def start_fetch_health(landing: Landing, table: CostTable) -> StreamingQuery:
-    """Keep a table of ``HOURLY_HEALTH`` current; each batch upserts the hours that it changed."""
+def start_fetch_health(
+    landing: Landing, table: CostTable, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Keep a table of ``HOURLY_HEALTH`` current; each batch upserts the hours that it changed.
+
+    The first start fixes ``state_partitions`` for the life of the checkpoint. The default is one
+    per core.
+    """
+    partitions = state_partitions or landing.spark.sparkContext.defaultParallelism
+    settings = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(partitions)}
     hours = hourly_health(landing.read(RESPONSE_PAGES))
 
     def store(changed: DataFrame) -> None:
         with cached(changed.withColumn("fetch_date", utc_day("hour_start"))) as rows:
             table.upsert(rows)
 
-    with overriding(landing.spark, _STATE_ON_DISK):
+    with overriding(landing.spark, settings):
         return landing.start(hours, store, output_mode="update")

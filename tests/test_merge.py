@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from costlake.operators import merge
 from costlake.operators.hierarchy import group_ancestors
 from costlake.operators.keys import keep_last
+from costlake.operators.placement import DateSizes
 from costlake.operators.ranges import split_in_order
 from costlake.operators.skew import SLICE, with_previous, with_slices, with_total_before
 from costlake.schema import BOOLEAN, DATE, LONG, STRING, Grain, struct
@@ -43,10 +44,10 @@ def merged(spark, monkeypatch, request):
     hot = {"no": [], "one": [None], "every": [None, march(1), march(2)]}[request.param]
 
     def pretend(rows, grain):
-        return measure(rows, grain)._replace(largest_key=Counter(dict.fromkeys(hot, 10**9)))
+        return measure(rows, grain) + DateSizes(Counter(), Counter(dict.fromkeys(hot, 10**9)))
 
     monkeypatch.setattr(merge, "measure_dates", pretend)
-    monkeypatch.setattr(merge, "_MAX_ROWS_PER_TASK", 400)
+    monkeypatch.setattr("costlake.operators.placement._MAX_ROWS_PER_TASK", 400)
 
     def dated(rows):
         day = F.when(F.col("key") < "f", march(1)).when(F.col("key") < "m", march(2))

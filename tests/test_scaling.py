@@ -40,7 +40,7 @@ def as_if_large(spark):
 @pytest.fixture
 def skewed(spark, monkeypatch):
     """Sixty thousand rows, a third of them with one key on one date."""
-    monkeypatch.setattr("costlake.operators.merge._MAX_ROWS_PER_TASK", 15_000)
+    monkeypatch.setattr("costlake.operators.placement._MAX_ROWS_PER_TASK", 15_000)
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
     day = F.date_add(F.lit(march(1)), (key % 20).cast("int"))
     return spark.range(60_000, numPartitions=8).withColumns({"key": key, "day": day})

@@ -77,6 +77,7 @@ def test_fetch_health(spark, tmp_path, awkward_dir, replay_badly):
     table = CostTable(spark, str(tmp_path / "table"), pages.HOURLY_HEALTH)
     replay_badly("response_pages", lambda source: pages.start_fetch_health(source, table))
     assert_matches(table.read(), awkward_dir, "stream_fetch_health")
+    assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
 
 
 def test_line_upserts(spark, tmp_path, awkward_dir, replay_badly):
