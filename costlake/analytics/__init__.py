@@ -1,5 +1,8 @@
 """Reports over loaded cost data: functions from DataFrames to DataFrames.
 
+``lines`` are delivered line items and ``days`` the latest reading of each daily cost. To report on
+stored tables, pass their rows through ``as_delivered`` or ``as_readings`` of ``operators.lineage``.
+
 Amounts add exactly at ten decimals, with null as 0. Currencies are never added together, and
 neither are scopes, which may overlap. Null is a group like any other and text compares exactly.
 """

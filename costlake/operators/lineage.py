@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from costlake.functions.dates import utc_day
 from costlake.functions.scopes import scope_name
-from costlake.schema import COST_LINES, LINE_ITEMS, require_schema
+from costlake.schema import ARRIVAL, COST_LINES, LINE_ITEMS, require_schema
 
 
 def add_lineage(
@@ -30,3 +30,26 @@ def as_line_items(lines: DataFrame) -> DataFrame:
     require_schema(lines.schema, COST_LINES, "the delivery")
     stamped = add_lineage(lines, F.col("scope_id"), F.col("usage_date"), F.col("delivered_at"))
     return stamped.select(*LINE_ITEMS.columns)
+
+
+def as_delivered(items: DataFrame) -> DataFrame:
+    """Rows of the line-item table as delivered lines, which is what the reports on lines take."""
+    renamed = items.drop("usage_date").withColumnsRenamed(
+        {
+            "_source_scope": "scope_id",
+            "_ingestion_timestamp": "delivered_at",
+            "_cost_date": "usage_date",
+        }
+    )
+    return renamed.select(*COST_LINES.fieldNames())
+
+
+def as_readings(daily_costs: DataFrame) -> DataFrame:
+    """Rows of the daily cost table as a ``cost`` per scope, day and currency, for its reports."""
+    return daily_costs.select(
+        F.col("_source_scope").alias("scope_id"),
+        F.col("_cost_date").alias("cost_date"),
+        F.col("Currency").alias("currency"),
+        F.col("PreTaxCost").alias("cost"),
+        ARRIVAL,
+    )

@@ -1,6 +1,5 @@
 """Z-order values over text columns, so that a filter on any one of them can skip files."""
 
-from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -33,15 +32,15 @@ def interleave_bits(names: Sequence[str], bits: int) -> Column:
     return F.expr(" | ".join(terms))
 
 
-def _bucket(value: Column, sample: list[str | None], bits: int) -> Column:
+def _bucket(value: Column, counts: dict[str | None, int], bits: int) -> Column:
     """An order-preserving map from text to buckets that hold similar numbers of rows.
 
     Null and every frequent value have a bucket to themselves. Buckets are numbered by the share of
     rows below them, which gives a column of eight values as much say in the high bits as a column
     of millions.
     """
-    counts = Counter(sample)
-    capacity = len(sample) / _BUCKETS
+    sampled = sum(counts.values())
+    capacity = sampled / _BUCKETS
     below = counts.pop(None, 0)
     # The text at which each bucket starts, with the number of sampled rows before it.
     starts, opened_at = {"": below}, below
@@ -54,7 +53,7 @@ def _bucket(value: Column, sample: list[str | None], bits: int) -> Column:
             starts[text + "\0"] = opened_at = below
     room = (1 << bits) - 1 - len(starts)
     numbers = [
-        index + room * before // max(len(sample), 1)
+        index + room * before // max(sampled, 1)
         for index, before in enumerate([0, *starts.values()])
     ]
     return F.get(F.lit(numbers), rank_among(value, list(starts)))
@@ -72,10 +71,11 @@ def z_ordering(
     if not 0 < len(kinds) <= _MAX_COLUMNS or set(kinds) != {STRING}:
         raise ValueError(f"Z-order takes 1 to {_MAX_COLUMNS} text columns, not {list(columns)}")
     fraction = _SAMPLE_ROWS / max(rows.count(), _SAMPLE_ROWS)
-    sample = rows.select(*columns).sample(fraction, seed=1).toArrow()
+    sample = rows.select(*columns).sample(fraction, seed=1)
+    tallies = sample.unpivot([], None, "name", "text").groupBy("name", "text").count().collect()
     bits = min(_BUCKET_BITS, 63 // len(columns))
     buckets = {
-        bucket: _bucket(F.col(name), sample[name].to_pylist(), bits)
+        bucket: _bucket(F.col(name), {text: n for of, text, n in tallies if of == name}, bits)
         for name, bucket in columns.items()
     }
     z_value = interleave_bits(list(buckets), bits)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costlake.operators.keys import keep_last
-from costlake.operators.lineage import add_lineage
+from costlake.operators.lineage import add_lineage, as_readings
 from costlake.operators.skew import SLICE, with_total_before
 from costlake.schema import ARRIVAL, DAILY_COSTS, PAGE_KEY, REPORT_KEY
 from costlake.sources.pages import READABLE_OUTCOMES, decode_chains, each_page
@@ -117,13 +117,7 @@ class Reports:
 
     def readings(self) -> DataFrame:
         """Every ``cost`` that a sound report gave for a scope, day and currency."""
-        return self.daily_costs().select(
-            F.col("_source_scope").alias("scope_id"),
-            F.col("_cost_date").alias("cost_date"),
-            F.col("Currency").alias("currency"),
-            F.col("PreTaxCost").alias("cost"),
-            ARRIVAL,
-        )
+        return as_readings(self.daily_costs())
 
     def latest_readings(self) -> DataFrame:
         """The last reading of each scope, day and currency: what the daily cost table holds."""

@@ -1,6 +1,7 @@
 """Streams give the batch result in any order of arrival, and after a crash at the worst moment."""
 
-from dataclasses import dataclass
+import os
+from dataclasses import dataclass, replace
 from random import Random
 
 import pyarrow.parquet as pq
@@ -107,6 +108,25 @@ def test_exports(spark, tmp_path, awkward_dir, replay_badly):
     assert values(stored, "*") == values(logged, "file_id", "stored_rows")
 
 
+def test_a_running_stream_takes_files_in_batches_however_old_they_are(spark, tmp_path, landing):
+    table = CostTable(spark, str(tmp_path / "table"))
+    for line_id in (1, 2):
+        write_parquet(f"{landing.folder}/{line_id}.parquet", "cost_lines", [line(line_id)])
+    paced = replace(landing, max_files_per_batch=1, interval="100 milliseconds")
+    stream = lines.start_line_upserts(paced, table)
+    try:
+        stream.processAllAvailable()
+        old = tmp_path / "old.parquet"
+        write_parquet(old, "cost_lines", [line(3)])
+        os.utime(old, (1, 1))
+        os.link(old, f"{landing.folder}/3.parquet")
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert sum(progress.numInputRows > 0 for progress in stream.recentProgress) == 3
+    assert values(table.read(), "line_id") == [(3,)]
+
+
 def test_a_report_is_held_back_until_its_last_gap_is_filled(spark, tmp_path, landing):
     table = daily_table(spark, str(tmp_path / "table"))
     held = CostTable(spark, str(tmp_path / "held"), pages.HELD_PAGES)

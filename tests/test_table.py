@@ -6,12 +6,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from costlake.operators.lineage import as_line_items
+from costlake.analytics import spend
+from costlake.operators.lineage import as_delivered, as_line_items, as_readings
 from costlake.operators.merge import Merge
 from costlake.plans.line_items import create_cost_table
 from costlake.schema import COST, COST_DATE, DAILY_COSTS, STRING, SchemaMismatch, struct
 from costlake.session import local_frame, overriding
 from costlake.sinks.table import CostTable, DuplicateKeys
+from costlake.sources.dataset import Dataset
 from tests.helpers import SCOPE, data_files, frame, line, march, values
 
 
@@ -139,6 +141,23 @@ def test_a_window_reads_only_its_own_dates_and_scopes(spark, table, items):
     assert len(window.inputFiles()) == 2
 
 
+def test_reports_give_the_same_on_stored_tables_as_on_what_was_loaded(spark, table, awkward_dir):
+    data = Dataset(spark, awkward_dir)
+    table.upsert(as_line_items(data.cost_lines()))
+    stored, landed = as_delivered(table.read()), data.cost_lines()
+    assert values(spend.cost_rollup(stored), "*") == values(spend.cost_rollup(landed), "*")
+
+    daily, reports = CostTable(spark, f"{table.path}-daily", DAILY_COSTS), data.reports()
+    daily.upsert(reports.daily_costs())
+    assert values(as_readings(daily.read()), "*") == values(reports.latest_readings(), "*")
+
+
+def test_a_charge_type_is_picked_after_restatements(spark):
+    restated = [line(1, 5.0), line(2, -5.0, charge_type="Refund"), line(3, 2.0, meter_id="other")]
+    usage = spend.daily_cost(frame(spark, "cost_lines", restated), charge_types=["Usage"])
+    assert values(usage, "PreTaxCost", "line_count") == [(2.0, 1)]
+
+
 def test_a_missing_table_is_reported_and_not_created(table, caplog):
     assert table.read_window(march(1), march(2)).count() == 0
     assert table.path in caplog.text
