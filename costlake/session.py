@@ -1,7 +1,8 @@
 """Session settings, and small frames built without a Python worker."""
 
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,10 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Per session and overridden setting: its own value, followed by that of each open block.
+_overrides: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_overrides_lock = Lock()
+
 
 def build_session(
     app_name: str = "costlake", settings: Mapping[str, str] | None = None
@@ -40,22 +45,36 @@ def build_session(
 
 
 @contextmanager
-def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block and then put the session back as it was.
-
-    Other threads on the session see them too, so they must not be settings that change a result.
-    """
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
+def _override(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    block = object()
+    with _overrides_lock:
+        values = _overrides.setdefault((spark, name), {None: spark.conf.get(name, None)})
         spark.conf.set(name, value)
+        values[block] = value
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
+        with _overrides_lock:
+            del values[block]
+            if len(values) == 1:
+                del _overrides[spark, name]
+            if (latest := next(reversed(values.values()))) is None:
                 spark.conf.unset(name)
             else:
-                spark.conf.set(name, value)
+                spark.conf.set(name, latest)
+
+
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the length of a block and then put the session back as it was.
+
+    Blocks on several threads, such as streams, may overlap and end in any order. They see each
+    other's settings meanwhile, so these must not be settings that change a result.
+    """
+    with ExitStack() as stack:
+        for name, value in settings.items():
+            stack.enter_context(_override(spark, name, value))
+        yield
 
 
 def write_settings(spark: SparkSession) -> AbstractContextManager[None]:

@@ -9,14 +9,13 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costlake.operators.keys import repeated_keys
 from costlake.operators.merge import Merge
 from costlake.operators.zorder import CLUSTER_COLUMNS, Z_VALUE, z_ordering
 from costlake.schema import DATE, LINE_ITEMS, Grain
-from costlake.session import write_settings
 from costlake.sinks.table import CostTable, Day
 from costlake.storage import list_files
 
@@ -32,6 +31,11 @@ def files_per_date(table: CostTable) -> DataFrame:
     return files.groupBy(partition).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 
+def _tie_breaker(grain: Grain) -> Column:
+    """Splits a sort value that holds more rows than one file should, the same way on a retry."""
+    return F.xxhash64(grain.order) if grain.order else F.xxhash64(*grain.key)
+
+
 def _rewrite(
     table: CostTable,
     file_counts: Mapping[Day, int],
@@ -49,8 +53,7 @@ def _rewrite(
         ordered = arranged.sortWithinPartitions(grain.partition, *sort_by)
         table.replace_dates(ordered.select(*grain.columns), arranged=True)
 
-    # The hash splits a sort value that holds more rows than one file should.
-    ranges = (*sort_by, F.xxhash64(grain.order))
+    ranges = (*sort_by, _tie_breaker(grain))
     jobs = [
         prepare(table.read([day])).repartitionByRange(count, *ranges)
         for day, count in file_counts.items()
@@ -60,8 +63,7 @@ def _rewrite(
         tasks = min(len(small), table.spark.sparkContext.defaultParallelism)
         in_turn = F.zeroifnull(F.unix_date(grain.partition))
         jobs.append(prepare(table.read(small).repartitionById(tasks, in_turn)))
-    # Held around all the jobs, so that one that ends doesn't take the settings from the others.
-    with write_settings(table.spark), ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
+    with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
         list(pool.map(inheritable_thread_target(table.spark)(write), jobs))
     return list(file_counts)
 
@@ -116,7 +118,7 @@ def create_clustered(rows: DataFrame, path: str, grain: Grain = LINE_ITEMS) -> C
     table = CostTable(rows.sparkSession, path, replace(grain, schema=placed.schema))
     if table.exists():
         raise FileExistsError(f"there is already a cost table at {path}")
-    arranged = placed.repartitionByRange(grain.partition, Z_VALUE, F.xxhash64(grain.order))
+    arranged = placed.repartitionByRange(grain.partition, Z_VALUE, _tie_breaker(grain))
     table.replace_dates(arranged.sortWithinPartitions(grain.partition, Z_VALUE), arranged=True)
     return table
 

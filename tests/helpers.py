@@ -2,6 +2,8 @@
 
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date, datetime, timezone
 from pathlib import Path
 
@@ -103,6 +105,28 @@ def run_sql(data_dir, query):
         return connection.sql(query).to_arrow_table()
 
 
+@contextmanager
+def running_jobs(request, spark, data_dir):
+    """Start the ``job`` of each selected test in a module, a few at a time; yields their futures.
+
+    Small jobs spend most of their time being planned on one core, so this is much faster. It also
+    shows that jobs can share a session.
+    """
+    selected = [
+        item.callspec.params["job"]
+        for item in request.session.items
+        if item.module is request.module and "job" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {
+            job: pool.submit(lambda run: run(spark, data_dir).toArrow(), job)
+            for job in dict.fromkeys(selected)
+        }
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def values(rows, *columns):
     """The given columns of a frame as a sorted list of tuples."""
     return sorted((tuple(row) for row in rows.select(*columns).collect()), key=_sort_key)

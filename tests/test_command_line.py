@@ -4,17 +4,18 @@ import pytest
 
 from costlake import RecordedTransport
 from costlake.__main__ import JOBS, main
-from tests.helpers import SCOPE, body, frame, march, page, values, write_dataset
+from tests.helpers import SCOPE, body, frame, march, page, running_jobs, values, write_dataset
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_dataset(tmp_path_factory.mktemp("empty"))
+def results(request, spark, tmp_path_factory):
+    with running_jobs(request, spark, write_dataset(tmp_path_factory.mktemp("empty"))) as futures:
+        yield futures
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == (2 if name == "table_stats" else 0)
+@pytest.mark.parametrize("job", list(JOBS.values()), ids=list(JOBS))
+def test_empty_tables_give_an_empty_result(results, job):
+    assert results[job].result().num_rows == (2 if job is JOBS["table_stats"] else 0)
 
 
 def test_a_job_writes_its_result(spark, awkward_dir, tmp_path):

@@ -4,7 +4,7 @@ import pytest
 
 from costlake.plans import audits, daily_loads, exports, line_items, reports, runs, streams
 from costlake.plans.sql import statement
-from tests.helpers import assert_same_table, run_sql
+from tests.helpers import assert_same_table, run_sql, running_jobs
 
 STATEMENTS = {
     runs.resolve_run_requests: "resolve_run_requests",
@@ -74,11 +74,17 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    with running_jobs(request, spark, data_dir) as futures:
+        yield futures
+
+
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_its_statement(spark, data_dir, job):
+def test_job_matches_its_statement(data_dir, results, job):
     expected = run_sql(data_dir, statement(STATEMENTS[job]))
     assert expected.num_rows > 0
-    assert_same_table(job(spark, data_dir).toArrow(), expected)
+    assert_same_table(results[job].result(), expected)
 
 
 def test_load_log_matches_its_statement_and_explains_every_failure(spark, data_dir):

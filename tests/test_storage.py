@@ -1,5 +1,6 @@
 """Scratch space and session settings."""
 
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
@@ -42,3 +43,14 @@ def test_settings_are_put_back_even_after_a_failure(spark):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
         raise InterruptedError
     assert spark.conf.getAll == before
+
+
+def test_overlapping_blocks_may_end_in_any_order(spark):
+    name = "spark.sql.files.maxRecordsPerFile"
+    first, second = ExitStack(), ExitStack()
+    first.enter_context(overriding(spark, {name: "1"}))
+    second.enter_context(overriding(spark, {name: "2"}))
+    first.close()
+    assert spark.conf.get(name) == "2"
+    second.close()
+    assert spark.conf.get(name, None) is None
