@@ -7,6 +7,7 @@ import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
+from functools import partial
 from typing import NamedTuple
 from urllib.parse import quote, urljoin, urlsplit
 
@@ -32,8 +33,8 @@ def query_body(start: date, end: date) -> dict:
 
 
 @dataclass(frozen=True)
-class HttpTransport:
-    """Asks the service for every work item and lands the pages before anything reads them.
+class HttpSettings:
+    """How to reach the service. This is all that is sent to the tasks.
 
     Attributes:
         url_template: The query address, with ``{scope_id}`` where the scope's path belongs.
@@ -58,25 +59,33 @@ class HttpTransport:
     later_page_timeout: float = 300
     open_pool: Callable[[], object] | None = None
 
+
+class HttpTransport(HttpSettings):
+    """Asks the service for every work item and lands the pages before anything reads them."""
+
     def fetch(self, work: DataFrame) -> DataFrame:
         """Only a task's successful attempt is committed, so a retried task lands no page twice."""
         items = work.select(*REPORT_KEY).repartition(self.max_connections, *REPORT_KEY).distinct()
-        pages = materialize(items.mapInArrow(self._fetch_items, RESPONSE_PAGES), "pages")
+        fetch_items = partial(_fetch_items, HttpSettings(**vars(self)))
+        pages = materialize(items.mapInArrow(fetch_items, RESPONSE_PAGES), "pages")
         if self.archive_path:
             pages.write.mode("append").parquet(self.archive_path)
         return pages
 
-    def _fetch_items(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        client, schema = _Client(self), to_arrow_schema(RESPONSE_PAGES)
-        items = (item for batch in batches for item in batch.to_pylist())
-        pending, pending_bytes = [], 0
-        for page in (page for item in items for page in client.walk(item)):
-            pending.append(page)
-            pending_bytes += _BYTES_PER_ROW + len(page["body"] or "")
-            if pending_bytes >= _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(pending, schema)
-                pending, pending_bytes = [], 0
-        yield pa.RecordBatch.from_pylist(pending, schema)
+
+def _fetch_items(
+    settings: HttpSettings, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    client, schema = _Client(settings), to_arrow_schema(RESPONSE_PAGES)
+    items = (item for batch in batches for item in batch.to_pylist())
+    pending, pending_bytes = [], 0
+    for page in (page for item in items for page in client.walk(item)):
+        pending.append(page)
+        pending_bytes += _BYTES_PER_ROW + len(page["body"] or "")
+        if pending_bytes >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(pending, schema)
+            pending, pending_bytes = [], 0
+    yield pa.RecordBatch.from_pylist(pending, schema)
 
 
 class _Answer(NamedTuple):
@@ -95,7 +104,7 @@ class _Answer(NamedTuple):
 class _Client:
     """One task's connection to the service."""
 
-    def __init__(self, settings: HttpTransport):
+    def __init__(self, settings: HttpSettings):
         import urllib3
 
         self._settings = settings
