@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from costlake.functions.dates import month_start, utc_day
 from costlake.functions.money import amounts_as_doubles, money, total
 from costlake.functions.tags import tag_map
-from costlake.operators.keys import group_by_key
+from costlake.operators.keys import group_by_key, repeated_keys
 from costlake.operators.skew import with_previous, with_slices
 from costlake.schema import CHARGE_KEY, COST, ITEM, LINE_KEY
+from costlake.storage import materialize
 
 # The documented values of the columns that classify a charge.
 KNOWN_KINDS = {
@@ -68,7 +69,11 @@ def duplicate_merge_keys(lines: DataFrame) -> DataFrame:
     """
     key = ("scope_id", "delivered_at", *CHARGE_KEY)
     details = [name for name in ITEM if name not in key]
-    variants = lines.groupBy(*key, *details).agg(
+    # Repeats are rare, so a pass over eight-byte hashes first picks the lines worth comparing.
+    hashed = lines.withColumn("key_hash", F.xxhash64(*key))
+    repeated = materialize(repeated_keys(hashed, ["key_hash"]).select("key_hash"), "repeated-keys")
+    suspects = hashed.join(repeated, "key_hash", "left_semi")
+    variants = suspects.groupBy(*key, *details).agg(
         F.count("*").alias("lines"), F.max("line_id").alias("line_id"), total(COST).alias("cost")
     )
     return amounts_as_doubles(

@@ -126,7 +126,9 @@ def create_clustered(rows: DataFrame, path: str, grain: Grain = LINE_ITEMS) -> C
 def remove_duplicates(table: CostTable) -> list[Day]:
     """Keep only the last row of each key, rewriting just the dates that repeat one."""
     grain = table.grain
-    dates = list(table.count_by_date(repeated_keys(table.read(), grain.key)))
+    # Hashes are enough to find the dates; a collision would only rewrite one needlessly.
+    hashes = table.read().select(grain.partition, F.xxhash64(*grain.key).alias("key_hash"))
+    dates = list(table.count_by_date(repeated_keys(hashes, hashes.columns)))
     if dates:
         rows = table.read(dates)
         table.replace_dates(Merge(rows, grain).onto(rows.limit(0)), arranged=True)

@@ -126,7 +126,7 @@ class CostTable:
         """Append the rows whose ``identity`` columns aren't stored yet, and return their number.
 
         This makes an append safe to repeat, even one that was cut off halfway, without rewriting
-        anything.
+        anything. The rows are read more than once, so cache them if they are costly.
         """
         stored = self.read(self.count_by_date(rows)).select(*identity)
         return self.append(rows.join(stored, list(identity), "left_anti"))
