@@ -10,9 +10,11 @@ from pkgutil import resolve_name
 from pyspark.sql import SparkSession
 
 from costlake import CostTable, HttpTransport, InvalidRun, build_session, run_load
+from costlake.operators.stats import file_stats
 from costlake.plans import audits, daily_loads, exports, line_items, reports, runs, streams
 from costlake.schema import DAILY_COSTS, EXPORT_ITEMS, LINE_ITEMS
 from costlake.sinks import maintenance
+from costlake.sources.csv_files import read_csv_folder
 
 JOBS = {
     name: job
@@ -46,6 +48,11 @@ def _table(spark: SparkSession, action: str, path: str, grain: str) -> int:
     return 0
 
 
+def _files(spark: SparkSession, folder: str, show: int) -> int:
+    file_stats(read_csv_folder(spark, folder)).orderBy("file_name").show(show + 1, truncate=False)
+    return 0
+
+
 def _job(spark: SparkSession, name: str, data_dir: str, result: str | None) -> int:
     rows = JOBS[name](spark, data_dir)
     if result:
@@ -83,6 +90,11 @@ def _parser() -> argparse.ArgumentParser:
     table.add_argument("path")
     table.add_argument("--grain", choices=GRAINS, required=True, help="what its rows are")
 
+    files = commands.add_parser("files", help="count the records and bytes of a folder's CSV files")
+    files.set_defaults(command=_files)
+    files.add_argument("folder")
+    files.add_argument("--show", type=int, default=50, help="files to list after the total")
+
     job = commands.add_parser(
         "job",
         help="run a ready-made job over a folder of landed tables",

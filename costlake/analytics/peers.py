@@ -63,7 +63,7 @@ def cluster_subscriptions(lines: DataFrame, clusters: int = 5) -> DataFrame:
     )
     features = array_to_vector(F.col("profile"))
     points = profiles.groupBy("profile").agg(F.count("*").alias("weight"))
-    clusters = points.limit(clusters).count()
+    clusters = min(clusters, points.count())
     if clusters < 2:
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     else:

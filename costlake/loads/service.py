@@ -35,6 +35,8 @@ from costlake.sources.transport import Transport
 from costlake.storage import materialize
 
 Target = CostTable | CsvStore
+# A date, or one written yyyy-MM-dd.
+DayOrText = date | str
 
 _RUN = struct(run_id=LONG, started_at=TIMESTAMP, problem=STRING)
 
@@ -45,7 +47,7 @@ class InvalidRun(ValueError):
 
 @dataclass(frozen=True)
 class LoadResult:
-    """``rows_written`` in all, before merging; a ``log`` row per report; a ``summary`` per run."""
+    """``rows_written`` before merging, a ``log`` row per work item and a ``summary`` per run."""
 
     rows_written: int
     log: DataFrame
@@ -100,6 +102,13 @@ def _new_run(run_id: int | None) -> dict:
     }
 
 
+def _as_date(day: DayOrText | None) -> date | None:
+    try:
+        return date.fromisoformat(day) if isinstance(day, str) else day
+    except ValueError:
+        raise InvalidRun(f"{day!r} is not a date") from None
+
+
 def load_requests(
     requests: DataFrame,
     transport: Transport,
@@ -177,11 +186,11 @@ def run_load(
     path: str,
     *,
     lifetime: bool = False,
-    start: date | None = None,
-    end: date | None = None,
+    start: DayOrText | None = None,
+    end: DayOrText | None = None,
     backfill_days: int | None = None,
-    days: Sequence[date] = (),
-    as_of: date | None = None,
+    days: Sequence[DayOrText] = (),
+    as_of: DayOrText | None = None,
     sink: Literal["csv", "table"] = "csv",
     merge: bool = True,
     log_path: str | None = None,
@@ -209,12 +218,12 @@ def run_load(
         **_new_run(run_id),
         "scopes": scopes if isinstance(scopes, str) else ",".join(scopes),
         "arg_lifetime": lifetime,
-        "arg_start": start,
-        "arg_end": end,
+        "arg_start": _as_date(start),
+        "arg_end": _as_date(end),
         "arg_days": backfill_days,
     }
-    runs = local_frame(spark, [{**settings, "arg_date": day} for day in days or [None]], LOAD_RUNS)
-    requests = resolve_runs(runs, as_of).distinct()
+    per_day = [{**settings, "arg_date": _as_date(day)} for day in days or [None]]
+    requests = resolve_runs(local_frame(spark, per_day, LOAD_RUNS), _as_date(as_of)).distinct()
     if problem := requests.first().problem:
         raise InvalidRun(PROBLEMS[problem])
     target = targets[sink](spark, path)
@@ -226,8 +235,8 @@ def load_days(
     transport: Transport,
     scopes: str | Sequence[str],
     table_path: str,
-    days: Sequence[date] = (),
-    as_of: date | None = None,
+    days: Sequence[DayOrText] = (),
+    as_of: DayOrText | None = None,
     **options,
 ) -> LoadResult:
     """The standard load: yesterday, or the given days, into the daily cost table."""
@@ -241,7 +250,7 @@ def load_backfill(
     scopes: str | Sequence[str],
     table_path: str,
     days: int,
-    as_of: date | None = None,
+    as_of: DayOrText | None = None,
     **options,
 ) -> LoadResult:
     """Read the last ``days`` days again, filling missed ones and replacing restated ones."""
@@ -254,8 +263,8 @@ def load_range(
     transport: Transport,
     scopes: str | Sequence[str],
     table_path: str,
-    start: date,
-    end: date,
+    start: DayOrText,
+    end: DayOrText,
     **options,
 ) -> LoadResult:
     """Load ``start`` through ``end`` with one report per scope; rows go to their own days."""
@@ -270,7 +279,7 @@ def load_lifetime(
     transport: Transport,
     scopes: str | Sequence[str],
     table_path: str,
-    as_of: date | None = None,
+    as_of: DayOrText | None = None,
     **options,
 ) -> LoadResult:
     """The first fill: all 13 months that the service keeps, through today."""

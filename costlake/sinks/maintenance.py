@@ -130,6 +130,6 @@ def remove_duplicates(table: CostTable) -> list[Day]:
     hashes = table.read().select(grain.partition, F.xxhash64(*grain.key).alias("key_hash"))
     dates = list(table.count_by_date(repeated_keys(hashes, hashes.columns)))
     if dates:
-        rows = table.read(dates)
-        table.replace_dates(Merge(rows, grain).onto(rows.limit(0)), arranged=True)
+        last_rows = Merge(table.read(dates), grain).onto(table.read(dates=[]))
+        table.replace_dates(last_rows, arranged=True)
     return dates

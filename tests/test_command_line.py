@@ -25,6 +25,13 @@ def test_a_job_writes_its_result(spark, awkward_dir, tmp_path):
     assert values(spark.read.parquet(result), "*") == values(expected, "*")
 
 
+def test_a_folder_is_listed_with_its_total_first(spark, tmp_path, capsys):
+    (tmp_path / "a.csv").write_text("h\n1\n2\n")
+    assert main(["files", str(tmp_path)]) == 0
+    total, file = capsys.readouterr().out.replace(" ", "").splitlines()[3:5]
+    assert total.startswith("|NULL|1|2|") and file.startswith("|a.csv|1|2|")
+
+
 def test_the_exit_code_of_a_load_tells_how_it_went(spark, tmp_path, monkeypatch, capsys):
     pages = frame(spark, "response_pages", [page(body([[1.0, 20250301, "USD"]]))])
     monkeypatch.setattr("costlake.__main__.HttpTransport", lambda *_: RecordedTransport(pages))

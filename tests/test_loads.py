@@ -53,7 +53,7 @@ def test_a_failed_scope_gives_no_rows_and_stops_no_other(spark, recorded, path,
     )
     scopes, log_path = [SCOPE, "broken", "idle", "unknown"], str(tmp_path / "log")
     result = costlake.load_days(
-        spark, transport, scopes, path, [march(1), march(1)], run_id=1, log_path=log_path
+        spark, transport, scopes, path, [march(1), "2025-03-01"], run_id=1, log_path=log_path
     )
     assert stored(spark, path) == [(march(1), 1.0)]
     assert values(spark.read.parquet(log_path), "scope_id", "status", "message") == [
@@ -121,6 +121,7 @@ def test_without_merging_a_day_read_twice_is_stored_twice(spark, recorded, path)
         (SCOPE, {"backfill_days": 0}),
         (SCOPE, {"start": march(1)}),
         (SCOPE, {"start": march(2), "end": march(1)}),
+        (SCOPE, {"days": ["2025-02-30"]}),
         (SCOPE, {"sink": "paper"}),
     ],
 )
