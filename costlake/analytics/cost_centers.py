@@ -91,7 +91,9 @@ def predict_cost_center(lines: DataFrame, new_since: date) -> DataFrame:
     trains = F.col("known_center").isNotNull() & (F.col("first_used") < new_since)
     training, unseen = resources.where(trains), resources.where(~trains)
 
-    fallback = _commonest(training).select("center", F.col("hits") / F.col("seen")).first()
+    # A resource that no rule applies to gets the commonest center of all.
+    overall = _commonest(training).select("center", F.col("hits") / F.col("seen"))
+    usual_center, its_share = overall.first()
     best = (
         _clues(unseen)
         .join(learn_rules(training), ["kind", "value"])
@@ -101,6 +103,6 @@ def predict_cost_center(lines: DataFrame, new_since: date) -> DataFrame:
     return unseen.join(best, "resource_key", "left").select(
         "resource_key",
         "known_center",
-        F.coalesce("rule.center", F.lit(fallback[0])).alias("predicted_center"),
-        F.coalesce("rule.confidence", F.lit(fallback[1])).alias("confidence"),
+        F.coalesce("rule.center", F.lit(usual_center)).alias("predicted_center"),
+        F.coalesce("rule.confidence", F.lit(its_share)).alias("confidence"),
     )

@@ -1,6 +1,9 @@
 """How line items arrive: their defects, their repeats and how late they are."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costlake.functions.dates import month_start, utc_day
@@ -20,43 +23,39 @@ KNOWN_KINDS = {
 COST_TOLERANCE = 0.01
 
 
+def _any_null(*names: str) -> Column:
+    return reduce(or_, map(F.isnull, names))
+
+
+def _names_of_broken(rules: dict[str, Column]) -> Column:
+    return F.array(*(F.when(is_broken, name) for name, is_broken in rules.items()))
+
+
 def line_quality_checks(lines: DataFrame, meters: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """One row per line and rule that it breaks. A comparison with a null breaks no rule."""
-
-    def any_null(*names: str):
-        return F.greatest(*(F.col(name).isNull() for name in names))
-
-    day = F.col("usage_date")
-    rules = {
-        "missing_key": any_null(*CHARGE_KEY),
-        "missing_amount": any_null(COST, "billing_currency_code"),
-        "cost_mismatch": (
-            F.abs(F.col(COST) - F.col("quantity") * F.col("effective_price")) > COST_TOLERANCE
-        ),
-        "outside_period": (
-            (day < F.col("billing_period_start_date")) | (day > F.col("billing_period_end_date"))
-        ),
-        "unknown_meter": F.expr("meter_id IS NOT NULL AND meter_listed IS NULL"),
-        "unknown_subscription": F.expr("subscription_id IS NOT NULL AND owner_listed IS NULL"),
-        "unknown_kind": F.greatest(*(~F.col(name).isin(*ok) for name, ok in KNOWN_KINDS.items())),
+    day, priced = F.col("usage_date"), F.col("quantity") * F.col("effective_price")
+    period = F.col("billing_period_start_date"), F.col("billing_period_end_date")
+    own_rules = {
+        "missing_key": _any_null(*CHARGE_KEY),
+        "missing_amount": _any_null(COST, "billing_currency_code"),
+        "cost_mismatch": F.abs(F.col(COST) - priced) > COST_TOLERANCE,
+        "outside_period": ~day.between(*period),
+        "unknown_kind": reduce(or_, (~F.col(name).isin(*ok) for name, ok in KNOWN_KINDS.items())),
         "bad_tags": (F.col("tags") != "") & tag_map(F.col("tags")).isNull(),
     }
-    directory_rules = ("unknown_meter", "unknown_subscription")
-
-    def broken(names):
-        return F.array(*(F.when(rules[name], name) for name in names))
-
+    directory_rules = {
+        "unknown_meter": F.isnotnull("meter_id") & F.isnull("meter_listed"),
+        "unknown_subscription": F.isnotnull("subscription_id") & F.isnull("owner_listed"),
+    }
+    known_meters = meters.select("meter_id", F.lit(True).alias("meter_listed"))
+    known_owners = subscriptions.select("subscription_id", F.lit(True).alias("owner_listed"))
     # The line's own rules are settled first, so only ids travel if a directory needs a shuffle.
-    own = broken(name for name in rules if name not in directory_rules).alias("own")
+    own = _names_of_broken(own_rules).alias("own")
     return (
         lines.select("line_id", "scope_id", "meter_id", "subscription_id", own)
-        .join(meters.select("meter_id", F.lit(True).alias("meter_listed")), "meter_id", "left")
-        .join(
-            subscriptions.select("subscription_id", F.lit(True).alias("owner_listed")),
-            "subscription_id",
-            "left",
-        )
-        .withColumn("rule_name", F.explode(F.concat("own", broken(directory_rules))))
+        .join(known_meters, "meter_id", "left")
+        .join(known_owners, "subscription_id", "left")
+        .withColumn("rule_name", F.explode(F.concat("own", _names_of_broken(directory_rules))))
         .where("rule_name IS NOT NULL")
         .select("line_id", "rule_name", "scope_id")
     )

@@ -7,7 +7,8 @@ from costlake.analytics.charges import charges, current_lines
 from costlake.functions.dates import date_to_number, month_start
 from costlake.functions.money import amounts_as_doubles, share, total
 from costlake.functions.text import ascii_lower
-from costlake.schema import ARRIVAL, COST, COST_DATE
+from costlake.operators.keys import keep_last
+from costlake.schema import ARRIVAL, CHARGE_KEY, COST, COST_DATE
 
 
 def daily_cost(lines: DataFrame, charge_types: list[str] | None = None) -> DataFrame:
@@ -41,12 +42,12 @@ def consolidated_cost(lines: DataFrame) -> DataFrame:
     def tagged(rows: DataFrame, represents: bool) -> DataFrame:
         return rows.select(*group, "cost", F.lit(represents).alias("represents"))
 
-    current = current_lines(lines)
-    renamed = current.withColumnsRenamed({"cost": COST, "currency": "billing_currency_code"})
+    current = current_lines(lines).drop("scope_id")
+    representatives = keep_last(current, CHARGE_KEY, "line_id")
     once = F.col("represents")
     return amounts_as_doubles(
         tagged(current, False)
-        .unionByName(tagged(charges(renamed), True))
+        .unionByName(tagged(representatives, True))
         .groupBy(*group)
         .agg(
             F.count_if(once).alias("charge_count"),
