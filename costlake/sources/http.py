@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from costlake.schema import REPORT_KEY, RESPONSE_PAGES
+from costlake.shipping import ship_package
 from costlake.storage import materialize
 
 _BATCH_BYTES = 8 * 1024 * 1024
@@ -65,6 +66,7 @@ class HttpTransport(HttpSettings):
 
     def fetch(self, work: DataFrame) -> DataFrame:
         """Only a task's successful attempt is committed, so a retried task lands no page twice."""
+        ship_package(work.sparkSession)
         items = work.select(*REPORT_KEY).repartition(self.max_connections, *REPORT_KEY).distinct()
         fetch_items = partial(_fetch_items, HttpSettings(**vars(self)))
         pages = materialize(items.mapInArrow(fetch_items, RESPONSE_PAGES), "pages")

@@ -3,18 +3,24 @@
 Paths go through Hadoop's file system layer, so any URI that Spark can read will do.
 """
 
-import tempfile
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructType
 
 from costlake.session import batched_listing, local_frame, write_settings
 
+LOCAL_SCRATCH_VARIABLE = "COSTLAKE_LOCAL_SCRATCH"
+
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
+# The folder that ``materialize`` made for each of its results. Nothing else is ever removed.
+_own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -26,6 +32,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and authority spelled out, so it means the same on every machine."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small, new file."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(bytearray(content))
+    finally:
+        stream.close()
+
+
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """The names of the entries directly in a folder; none if the folder is missing."""
     file_system, location = _resolve(spark, path)
@@ -50,17 +72,21 @@ def _scratch_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="costlake-"))
-    return context.getCheckpointDir()
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    return os.environ.get(LOCAL_SCRATCH_VARIABLE) or f"{warehouse}/costlake-scratch"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application.
+
+    Only a local session may leave that setting out. It then uses the folder that the environment
+    variable ``COSTLAKE_LOCAL_SCRATCH`` names, or else its warehouse.
+    """
     path = f"{_scratch_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
     file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
-    return file_system.makeQualified(location).toString()
+    return qualified(spark, path)
 
 
 def land(rows: DataFrame, path: str) -> DataFrame:
@@ -76,7 +102,29 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     The result survives the loss of any executor, has no lineage behind it, and gives the
     optimizer a true size to choose joins by.
     """
-    return land(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
+    folder = scratch_folder(rows.sparkSession, label)
+    stored = land(rows, f"{folder}/rows")
+    _own_folders[stored] = folder
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Free the scratch space behind results of ``materialize``; other frames are left alone."""
+    for rows in frames:
+        if folder := _own_folders.pop(rows, None):
+            file_system, location = _resolve(rows.sparkSession, folder)
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+
+
+@contextmanager
+def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Materialize rows for the length of a block."""
+    stored = materialize(rows, label)
+    try:
+        yield stored
+    finally:
+        release(stored)
 
 
 @contextmanager

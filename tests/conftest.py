@@ -1,5 +1,4 @@
 import os
-from pathlib import Path
 
 import pytest
 
@@ -8,14 +7,13 @@ from tests.awkward import write_awkward_dataset
 
 
 @pytest.fixture(scope="session")
-def spark():
-    root = str(Path(costlake.__file__).parents[1])
-    os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [root, os.environ.get("PYTHONPATH")]))
+def spark(tmp_path_factory):
     session = costlake.build_session(
         "costlake-tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC and not a whole hour off, to show that no result depends on the zone.
@@ -27,8 +25,15 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def sample_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables")
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(sample_root):
+    return f"{sample_root}/sf0.01"
 
 
 @pytest.fixture(scope="session")

@@ -6,15 +6,21 @@ from types import SimpleNamespace
 import pytest
 
 from costlake.session import overriding
-from costlake.storage import materialize, scratch_folder
+from costlake.shipping import ship_package
+from costlake.storage import (
+    LOCAL_SCRATCH_VARIABLE,
+    exists,
+    land,
+    materialize,
+    release,
+    scratch_folder,
+    staged,
+)
 
 
 def session_like(spark, master, settings):
     """The real session's file systems behind another master and other settings."""
-    folders = [None]
-    context = SimpleNamespace(
-        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
-    )
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
 
 
@@ -29,11 +35,41 @@ def test_scratch_space_lies_under_the_checkpoint_folder(spark, tmp_path):
     assert first != second and first.startswith(f"file:{tmp_path}/numbers-")
 
 
-def test_only_a_local_session_falls_back_to_a_temporary_folder(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
-    assert str(tmp_path) in scratch_folder(session_like(spark, "local[2]", {}), "numbers")
+def test_only_a_local_session_does_without_a_checkpoint_folder(spark, tmp_path, monkeypatch):
+    settings = {"spark.sql.warehouse.dir": f"{tmp_path}/warehouse"}
+    local = session_like(spark, "local[2]", settings)
+    monkeypatch.delenv(LOCAL_SCRATCH_VARIABLE, raising=False)
+    assert f"{tmp_path}/warehouse/" in scratch_folder(local, "numbers")
+    monkeypatch.setenv(LOCAL_SCRATCH_VARIABLE, f"{tmp_path}/chosen")
+    assert f"{tmp_path}/chosen/" in scratch_folder(local, "numbers")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(session_like(spark, "yarn", {}), "numbers")
+        scratch_folder(session_like(spark, "yarn", settings), "numbers")
+
+
+def test_staged_rows_are_freed_even_after_a_failure(spark):
+    with pytest.raises(InterruptedError), staged(spark.range(3), "numbers") as numbers:
+        file = numbers.inputFiles()[0]
+        assert exists(spark, file)
+        raise InterruptedError
+    assert not exists(spark, file)
+
+
+def test_only_the_library_s_own_folders_are_released(spark, tmp_path):
+    theirs = land(spark.range(3), f"{tmp_path}/numbers")
+    release(theirs)
+    assert theirs.count() == 3
+
+
+def test_tasks_import_the_package_that_was_shipped_to_them(spark):
+    def origin(_):
+        import costlake
+
+        return costlake.__file__
+
+    ship_package(spark)
+    ship_package(spark)
+    assert len([file for file in spark.sparkContext.listFiles if "/costlake-" in file]) == 1
+    assert "costlake" in spark.sparkContext.parallelize([0], 1).map(origin).first()
 
 
 def test_settings_are_put_back_even_after_a_failure(spark):
