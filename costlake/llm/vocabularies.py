@@ -56,10 +56,10 @@ class WordCache:
     def encode(self, texts: list[list[str]]) -> list[bytes]:
         """The ids of each list of words, as packed 32-bit integers."""
         known = self._ids
-        new = list(dict.fromkeys(filterfalse(known.__contains__, chain.from_iterable(texts))))
-        if len(known) + len(new) > self._capacity:
+        if len(known) > self._capacity:
             for _ in range(len(known) - self._capacity * 3 // 4):
                 known.popitem()
+        new = list(dict.fromkeys(filterfalse(known.__contains__, chain.from_iterable(texts))))
         known.update(zip(new, self._encode_words(new)))
         encoded = [b"".join(map(known.__getitem__, words)) for words in texts]
         for word in new:

@@ -65,6 +65,12 @@ def test_a_full_word_cache_keeps_its_first_words():
     assert (asked["the"], asked["20"]) == (1, 2)
 
 
+@given(st.lists(st.text("abcdefghijkl")))
+def test_a_full_word_cache_never_forgets_a_word_that_it_is_about_to_use(texts):
+    cache = WordCache(lambda words: [word.encode() for word in words], capacity=4)
+    assert [cache.encode([list(text)]) for text in texts] == [[text.encode()] for text in texts]
+
+
 def test_odd_rows_are_encoded_and_decoded(spark, piece_model, library):
     codec = PieceCodec(spark, piece_model, add_start=True, check_whole_texts=True)
     encoded = codec.encode_documents(documents(spark, odd_rows()))
