@@ -5,7 +5,6 @@ from costlake.loads.service import (
     InvalidRun,
     LoadResult,
     daily_csv_store,
-    daily_table,
     load_backfill,
     load_days,
     load_lifetime,
@@ -15,11 +14,13 @@ from costlake.loads.service import (
 )
 from costlake.session import build_session
 from costlake.sinks.table import CostTable
-from costlake.sources.http import HttpTransport
+from costlake.sinks.widening import daily_table
+from costlake.sources.http import CredentialError, HttpTransport
 from costlake.sources.transport import RecordedTransport
 
 __all__ = [
     "CostTable",
+    "CredentialError",
     "HttpTransport",
     "InvalidRun",
     "LoadResult",

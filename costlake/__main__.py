@@ -5,15 +5,17 @@ import inspect
 import sys
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 from pkgutil import resolve_name
 
 from pyspark.sql import SparkSession
 
-from costlake import CostTable, HttpTransport, InvalidRun, build_session, run_load
+import costlake
+from costlake import CostTable, CredentialError, HttpTransport, InvalidRun
 from costlake.operators.stats import file_stats
 from costlake.plans import audits, daily_loads, exports, line_items, reports, runs, streams
-from costlake.schema import DAILY_COSTS, EXPORT_ITEMS, LINE_ITEMS
-from costlake.sinks import maintenance
+from costlake.schema import EXPORT_ITEMS, LINE_ITEMS
+from costlake.sinks import csv_store, maintenance
 from costlake.sources.csv_files import read_csv_folder
 
 JOBS = {
@@ -22,7 +24,11 @@ JOBS = {
     for name, job in inspect.getmembers(module, inspect.isfunction)
     if job.__module__ == module.__name__ and not name.startswith("_")
 }
-GRAINS = {"daily": DAILY_COSTS, "lines": LINE_ITEMS, "exports": EXPORT_ITEMS}
+TABLES = {
+    "daily": costlake.daily_table,
+    "lines": partial(CostTable, grain=LINE_ITEMS),
+    "exports": partial(CostTable, grain=EXPORT_ITEMS),
+}
 REWRITES = {
     "compact": maintenance.compact,
     "optimize": maintenance.optimize,
@@ -32,29 +38,47 @@ REWRITES = {
 
 def _load(spark: SparkSession, url: str, token_from: str, **options) -> int:
     try:
-        result = run_load(spark, HttpTransport(url, resolve_name(token_from)), **options)
-    except InvalidRun as problem:
+        result = costlake.run_load(spark, HttpTransport(url, resolve_name(token_from)), **options)
+    except (InvalidRun, CredentialError) as problem:
         print(f"nothing was loaded: {problem}", file=sys.stderr)
         return 2
     result.summary.show(truncate=200, vertical=True)
+    for error in result.errors.orderBy("scope_id", "cause").toLocalIterator():
+        days = f"{error.first_day} to {error.last_day}"
+        what = f"{error.scope_id}: {error.error_count} failed, {days}"
+        print(what, error.cause, *error.messages, sep="; ", file=sys.stderr)
     return 0 if result.success else 1
 
 
-def _table(spark: SparkSession, action: str, path: str, grain: str) -> int:
-    table = CostTable(spark, path, GRAINS[grain])
+def _import(spark: SparkSession, **options) -> int:
+    done = costlake.import_csv_reports(spark, **options)
+    print(f"imported {done.rows_imported} rows; {done.rows_rejected} are in {done.quarantine_path}")
+    return 0
+
+
+def _table(spark: SparkSession, action: str, path: str, grain: str, dates: list | None) -> int:
+    table = TABLES[grain](spark, path)
     if action in REWRITES:
-        print(f"dates rewritten: {len(REWRITES[action](table))}")
+        print(f"dates rewritten: {len(REWRITES[action](table, dates=dates))}")
     table.stats().show()
     return 0
 
 
 def _files(spark: SparkSession, folder: str, show: int) -> int:
-    file_stats(read_csv_folder(spark, folder)).orderBy("file_name").show(show + 1, truncate=False)
+    if csv_store.is_store(spark, folder):
+        stats = csv_store.report_stats(spark, folder)
+    else:
+        stats = file_stats(read_csv_folder(spark, folder))
+    stats.orderBy(stats.columns[0]).show(show + 1, truncate=False)
     return 0
 
 
-def _job(spark: SparkSession, name: str, data_dir: str, result: str | None) -> int:
-    rows = JOBS[name](spark, data_dir)
+def _job(spark: SparkSession, name: str, data_dir: str, result: str | None, **options) -> int:
+    given = {option: value for option, value in options.items() if value is not None}
+    if unknown := given.keys() - inspect.signature(JOBS[name]).parameters.keys():
+        print(f"{name} has no setting {', '.join(sorted(unknown))}", file=sys.stderr)
+        return 2
+    rows = JOBS[name](spark, data_dir, **given)
     if result:
         rows.write.parquet(result)
     else:
@@ -83,14 +107,22 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--append", dest="merge", action="store_false", help="skip the key check")
     load.add_argument("--log-path", help="a folder for the outcome of each work item")
     load.add_argument("--run-id", type=int, help="higher is later; by default the current time")
+    load.add_argument("--extra-columns", action="store_true", help="keep all columns returned")
+
+    move = commands.add_parser("import", help="move loose CSV reports into the daily cost table")
+    move.set_defaults(command=_import)
+    move.add_argument("folder")
+    move.add_argument("table_path")
+    move.add_argument("--quarantine-path", help="a folder for the records that are refused")
 
     table = commands.add_parser("table", help="describe or maintain a cost table")
     table.set_defaults(command=_table)
     table.add_argument("action", choices=("stats", *REWRITES))
     table.add_argument("path")
-    table.add_argument("--grain", choices=GRAINS, required=True, help="what its rows are")
+    table.add_argument("--grain", choices=TABLES, required=True, help="what its rows are")
+    table.add_argument("--day", **day, dest="dates", action="append", help="rewrite only these")
 
-    files = commands.add_parser("files", help="count the records and bytes of a folder's CSV files")
+    files = commands.add_parser("files", help="profile a folder of CSV files or a CSV store")
     files.set_defaults(command=_files)
     files.add_argument("folder")
     files.add_argument("--show", type=int, default=50, help="files to list after the total")
@@ -105,12 +137,21 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=JOBS, metavar="name")
     job.add_argument("data_dir")
     job.add_argument("--result", help="a new folder for the result; without it a few rows print")
+    job.add_argument("--out", help="a folder for the job's tables; without it they are not kept")
+    job.add_argument("--as-of", **day, help="plan_catch_up: the day to plan for")
+    job.add_argument("--expected-through", **day, help="scope_freshness: the last day due")
+    job.add_argument("--new-since", **day, help="predict_cost_center: when new resources begin")
+    job.add_argument("--window", **day, nargs=2, help="read_cost_window: its first and last day")
+    job.add_argument("--merge-from", **day, help="upserts and previews: the day the batch begins")
+    job.add_argument("--rerun-from", **day, help="append_cost_lines: the day the rerun begins")
+    job.add_argument("--discount", type=float, help="size_reservations: such as 0.35")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     options = vars(_parser().parse_args(argv))
-    return options.pop("command")(SparkSession.getActiveSession() or build_session(), **options)
+    spark = SparkSession.getActiveSession() or costlake.build_session()
+    return options.pop("command")(spark, **options)
 
 
 if __name__ == "__main__":

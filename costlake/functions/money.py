@@ -13,9 +13,9 @@ MONEY = DecimalType(30, 10)
 
 
 def money(amount: Column | str) -> Column:
-    """An amount at ten decimals, null as 0."""
-    column = F.col(amount) if isinstance(amount, str) else amount
-    return F.coalesce(column.cast(MONEY), F.lit(0).cast(MONEY))
+    """An amount at ten decimals, null as 0. One too large for that is an error in any SQL mode."""
+    too_large = F.raise_error("an amount is not a number with at most 20 digits before the point")
+    return F.coalesce(F.zeroifnull(amount).try_cast(MONEY), too_large)
 
 
 def total(amount: Column | str, where: Column | None = None) -> Column:

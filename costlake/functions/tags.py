@@ -8,7 +8,7 @@ from costlake.functions.text import ascii_lower, parse_json
 
 def tag_map(tags: Column) -> Column:
     """The members of a JSON object; null for any other text."""
-    return parse_json(tags, "map<string,string>")
+    return parse_json(tags)
 
 
 def tag_pairs(tags: Column) -> Column:

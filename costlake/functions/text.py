@@ -1,5 +1,6 @@
 """Strict readings of text: numbers, dates and JSON objects that are null unless well formed."""
 
+import secrets
 import string
 
 from pyspark.sql import Column
@@ -11,6 +12,11 @@ from costlake.schema import DATE, DOUBLE, LONG
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_ISO_TIME = (
+    r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"T(?:[01][0-9]|2[0-3])(?::[0-5][0-9]){2}(?:\.[0-9]{1,6})?\z"
+)
+_MARKER = f"end_{secrets.token_hex(8)}"
 _EDGE_SPACE = r"\A\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -65,19 +71,32 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
 
 
+def parse_utc_time(text: Column) -> Column:
+    """A real time written yyyy-MM-ddTHH:mm:ss with up to six decimals and no zone, as UTC."""
+    return F.when(text.rlike(_ISO_TIME), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+
+
 def parse_as(text: Column, kind: DataType) -> Column:
     """Read text as ``kind``, giving null where it doesn't fit."""
     strict = {DOUBLE: parse_number, LONG: parse_whole_number, DATE: parse_date}
     return strict[kind](text) if kind in strict else text.try_cast(kind)
 
 
-def parse_json(text: Column, kind: str) -> Column:
-    """Read one complete, valid JSON value as the SQL type ``kind``; anything else is null.
+def parse_json(text: Column, fields: str | None = None) -> Column:
+    """Read one complete, valid JSON object; anything else is null.
 
-    Left to itself ``from_json`` keeps the readable part of a broken document and overlooks what
-    follows the first value. As the first of two list entries, the text has to end where it should.
+    The result is a struct with the given ``fields``, or without any a map of text. Left to itself
+    ``from_json`` keeps the readable part of a broken document and overlooks what follows the first
+    value. So the text becomes the first of two list entries, where the list's name and the second
+    entry are a marker that no text can know.
     """
-    listed = F.concat(F.lit('{"entries":['), text, F.lit(",null]}"))
-    parsed = F.from_json(listed, f"entries array<{kind}>, broken string", _STRICT_JSON)
-    intact = F.filter(F.array(parsed), lambda doc: doc.broken.isNull() & (F.size(doc.entries) == 2))
-    return F.get(F.get(intact, 0).entries, 0)
+    kind = f"struct<{fields},{_MARKER}:string>" if fields else "map<string,string>"
+    listed = F.concat(F.lit(f'{{"{_MARKER}":['), text, F.lit(f',{{"{_MARKER}":""}}]}}'))
+    parsed = F.from_json(listed, f"{_MARKER} array<{kind}>, broken string", _STRICT_JSON)
+
+    def is_intact(document: Column) -> Column:
+        entries = document[_MARKER]
+        ends_well = (F.size(entries) == 2) & F.get(entries, 1)[_MARKER].isNotNull()
+        return document["broken"].isNull() & ends_well
+
+    return F.get(F.get(F.filter(F.array(parsed), is_intact), 0)[_MARKER], 0)

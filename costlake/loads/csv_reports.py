@@ -1,37 +1,96 @@
 """Moving daily costs that were kept as loose CSV files into the daily cost table."""
 
+from dataclasses import replace
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlake.functions.dates import number_to_date
-from costlake.functions.text import parse_as, parse_date
+from costlake.functions.text import empty_as_null, parse_date, parse_number, parse_utc_time
+from costlake.operators.keys import keep_last
 from costlake.operators.lineage import add_lineage
-from costlake.schema import ARRIVAL, COST_DATE, DAILY, DAILY_COSTS
-from costlake.sinks.table import CostTable
+from costlake.schema import ARRIVAL, COST_DATE, DAILY_COSTS
+from costlake.sinks.widening import daily_table
 from costlake.sources.csv_files import explode_records, field_named, read_csv_folder
-from costlake.storage import cached
+from costlake.storage import cached, exists
+
+_DIGITS = r"\A([0-9]{1,18})(?:\.0)?\z"
+_REJECT_COLUMNS = ["path", "record_no", "reason", "fields"]
+
 
-_TIME_WITHOUT_ZONE = r"([T ][0-9:.]+)\z"
+class ImportResult(NamedTuple):
+    """The records accepted, counted before merging, and those set aside in ``quarantine_path``."""
 
+    rows_imported: int
+    rows_rejected: int
+    quarantine_path: str
 
-def import_csv_reports(folder: str, table: CostTable) -> int:
-    """Upsert the ``*.csv`` reports in a folder and return the number of rows read.
 
-    The files hold the daily and lineage columns, in any order. The row that was ingested last wins
-    a day, and a time without a zone is UTC. A row's day is its ``UsageDate``, else its
-    ``_cost_date``. Nothing is written if any row lacks its scope, its day or its ingestion time.
+def import_csv_reports(
+    spark: SparkSession, folder: str, table_path: str, quarantine_path: str | None = None
+) -> ImportResult:
+    """Upsert the ``*.csv`` reports in a folder and its subfolders; importing again changes nothing.
+
+    Each file is read under its own header. The row that was ingested last wins its scope, day and
+    currency, whether it is stored already or not; among files, a tie goes to the last path and then
+    the last record. Bad records go to ``quarantine_path``, by default inside the table's folder,
+    with their path, position, fields and reason.
     """
-    values = {name: parse_as(field_named(name), kind) for name, kind in DAILY.items()}
-    stated = F.regexp_replace(field_named("_ingestion_timestamp"), _TIME_WITHOUT_ZONE, "$1Z")
-    day = F.coalesce(number_to_date(F.col("UsageDate")), parse_date(field_named(COST_DATE)))
-    records = explode_records(read_csv_folder(table.spark, folder)).withColumns(values)
-    stamped = add_lineage(records, field_named("_source_scope"), day, stated.try_cast("timestamp"))
+    quarantine_path = quarantine_path or f"{table_path}/_quarantine/reports"
+    table = daily_table(spark, table_path)
+    by_time = replace(table, grain=replace(table.grain, order="_ingestion_timestamp"))
+    with cached(judge_records(read_csv_folder(spark, folder, recursive=True))) as records:
+        total, rejected = records.select(F.count("*"), F.count("reason")).first()
+        if rejected:
+            _set_aside(records.where("reason IS NOT NULL"), quarantine_path)
+        order = F.struct("_ingestion_timestamp", "path", "record_no").alias("_order")
+        accepted = records.where("reason IS NULL").select(*DAILY_COSTS.columns, order)
+        winners = keep_last(accepted, DAILY_COSTS.key, "_order").drop("_order")
+        by_time.upsert(winners, only_newer=True)
+    return ImportResult(total - rejected, rejected, quarantine_path)
+
 
+def judge_records(files: DataFrame) -> DataFrame:
+    """The records of reports as rows of the daily cost table, with a ``reason`` if they are bad.
+
+    A row's day is its ``UsageDate``, else its ``_cost_date`` if that is a single date. Times have
+    no zone and mean UTC. The scope's short name and the ingestion date are worked out afresh.
+    """
+    records = explode_records(files.withColumnRenamed("file_name", "path")).withColumns(
+        {
+            "PreTaxCost": parse_number(field_named("PreTaxCost")),
+            "UsageDate": empty_as_null(F.regexp_extract(field_named("UsageDate"), _DIGITS, 1)),
+            "Currency": field_named("Currency"),
+        }
+    )
+    number = F.col("UsageDate").cast("bigint")
+    day = F.coalesce(number_to_date(number), parse_date(field_named(COST_DATE)))
+    ingested_at = parse_utc_time(field_named("_ingestion_timestamp"))
+    reason = (
+        F.when(F.size("fields") != F.size("header"), "field_count")
+        .when(field_named("PreTaxCost").isNotNull() & F.isnull("PreTaxCost"), "bad_cost")
+        .when(F.isnull("_source_scope"), "no_scope")
+        .when(F.isnull(COST_DATE), "no_cost_date")
+        .when(F.isnull("_ingestion_timestamp"), "no_ingestion_time")
+    )
     # Runs are numbered by the time in microseconds, so later loads go on to replace these rows.
     run_id = F.unix_micros("_ingestion_timestamp")
     arrival = F.struct(run_id, COST_DATE, COST_DATE, F.lit(1), "record_no")
-    ordered = stamped.withColumn(ARRIVAL, arrival.cast(DAILY_COSTS.schema[ARRIVAL].dataType))
-    with cached(ordered.select("file_name", "record_no", *DAILY_COSTS.columns)) as rows:
-        incomplete = "_source_scope IS NULL OR _cost_date IS NULL OR _ingestion_timestamp IS NULL"
-        if bad := rows.where(incomplete).first():
-            raise ValueError(f"record {bad.record_no} of {bad.file_name} has no scope, day or time")
-        return table.upsert(rows.select(*DAILY_COSTS.columns), only_newer=True)
+    judged = add_lineage(records, field_named("_source_scope"), day, ingested_at).withColumns(
+        {
+            "UsageDate": number,
+            ARRIVAL: arrival.cast(DAILY_COSTS.schema[ARRIVAL].dataType),
+            "reason": reason,
+            "fields": F.when(reason.isNotNull(), F.col("fields")),
+        }
+    )
+    return judged.select(*_REJECT_COLUMNS, *DAILY_COSTS.columns)
+
+
+def _set_aside(rejects: DataFrame, path: str) -> None:
+    rejects, spark = rejects.select(*_REJECT_COLUMNS), rejects.sparkSession
+    if exists(spark, path):
+        known = spark.read.schema(rejects.schema).parquet(path)
+        rejects = rejects.join(known, _REJECT_COLUMNS, "left_anti")
+    rejects.hint("rebalance").write.mode("append").parquet(path)

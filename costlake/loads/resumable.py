@@ -9,7 +9,7 @@ from costlake.operators.ranges import between_cuts, cut_points
 from costlake.schema import ARRIVAL, REPORT, REPORT_KEY, struct
 from costlake.sinks.table import CostTable
 from costlake.sources.reports import Reports, is_sound
-from costlake.storage import exists
+from costlake.storage import exists, release
 
 
 def _turn(run_id: Column, scope_id: Column, window_end: Column) -> Column:
@@ -53,4 +53,5 @@ def load_resumably(
         rows_written += table.upsert(reports.daily_costs().where(of_rows), only_newer=True)
         done = pending.where(of_reports).select(*REPORT_KEY, "rows_written")
         done.write.mode("append").parquet(ledger_path)
+    release(reports.pages)
     return rows_written

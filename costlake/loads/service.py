@@ -8,17 +8,26 @@ import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlake.functions.scopes import report_name
-from costlake.operators.runs import PROBLEMS, load_log, resolve_runs, summarize_runs, work_list
+from costlake.operators.runs import (
+    PROBLEMS,
+    list_errors,
+    load_log,
+    resolve_runs,
+    summarize_runs,
+    work_list,
+)
 from costlake.schema import (
     ARRIVAL,
     DAILY,
     DAILY_COSTS,
+    EXTRAS,
     LINEAGE,
     LOAD_RUNS,
     LONG,
@@ -30,9 +39,10 @@ from costlake.schema import (
 from costlake.session import local_frame, write_settings
 from costlake.sinks.csv_store import REPORT_NAME, CsvStore
 from costlake.sinks.table import CostTable
+from costlake.sinks.widening import daily_table, widen
 from costlake.sources.reports import Reports
-from costlake.sources.transport import Transport
-from costlake.storage import materialize
+from costlake.sources.transport import Transport, sieve
+from costlake.storage import materialize, release, staged
 
 Target = CostTable | CsvStore
 # A date, or one written yyyy-MM-dd.
@@ -47,20 +57,19 @@ class InvalidRun(ValueError):
 
 @dataclass(frozen=True)
 class LoadResult:
-    """``rows_written`` before merging, a ``log`` row per work item and a ``summary`` per run."""
+    """``rows_written`` before merging, a ``log`` row per work item and a ``summary`` per run.
+
+    ``errors`` says what failed: the scopes, their days, the cause and the service's messages.
+    """
 
     rows_written: int
     log: DataFrame
     summary: DataFrame
+    errors: DataFrame
 
     @property
     def success(self) -> bool:
-        return self.summary.where("NOT success").isEmpty()
-
-
-def daily_table(spark: SparkSession, path: str) -> CostTable:
-    """The table of cost per scope, day and currency."""
-    return CostTable(spark, path, DAILY_COSTS)
+        return self.errors.isEmpty()
 
 
 def daily_csv_store(spark: SparkSession, path: str) -> CsvStore:
@@ -73,7 +82,10 @@ def _store(rows: DataFrame, target: Target, merge: bool) -> int:
         arrival = F.col(ARRIVAL)
         name = report_name(arrival.window_start, arrival.window_end, F.col("_source_scope_name"))
         return target.upsert(rows.withColumn(REPORT_NAME, name), ARRIVAL)
-    return target.upsert(rows, only_newer=True) if merge else target.append(rows)
+    if EXTRAS in rows.columns:
+        rows = widen(rows, target.path)
+    table = daily_table(target.spark, target.path)
+    return table.upsert(rows, only_newer=True) if merge else table.append(rows)
 
 
 def _load(
@@ -82,16 +94,27 @@ def _load(
     pages: DataFrame,
     store: Callable[[DataFrame], int],
     log_path: str | None,
+    extra_columns: bool = False,
 ) -> LoadResult:
-    reports = Reports.decode(pages)
-    rows_written = store(reports.daily_costs())
-    log = load_log(work, reports.verdicts())
+    """Store the sound reports of ``work``. Only the log stays behind in scratch space."""
+    reports = Reports.decode(pages, work.select(*REPORT_KEY), extra_columns=extra_columns)
+    try:
+        release(pages)
+        rows_written = store(reports.daily_costs())
+        log = materialize(load_log(work, reports.verdicts()), "load-log")
+    finally:
+        release(reports.pages)
     if log_path:
         with write_settings(log.sparkSession):
             log.write.mode("append").parquet(log_path)
     # A run that names several days is one request for each of them.
     runs = requests.select(*_RUN.fieldNames()).distinct()
-    return LoadResult(rows_written, log, summarize_runs(runs, log, pages))
+    return LoadResult(rows_written, log, summarize_runs(runs, log, log), list_errors(runs, log))
+
+
+def _check_target(target: Target, extra_columns: bool) -> None:
+    if extra_columns and isinstance(target, CsvStore):
+        raise InvalidRun("extra columns can be kept only in the table sink")
 
 
 def _new_run(run_id: int | None) -> dict:
@@ -116,16 +139,18 @@ def load_requests(
     *,
     merge: bool = True,
     log_path: str | None = None,
+    extra_columns: bool = False,
 ) -> LoadResult:
     """Fetch what any number of resolved runs ask for and store it in ``target``.
 
     With ``merge`` a table keeps the latest row per scope, day and currency; without it rows are
     appended, so a day read twice is stored twice. CSV reports are always merged. The log is also
-    appended to ``log_path`` if one is given.
+    appended to ``log_path`` if one is given. With ``extra_columns`` the table is widened to every
+    column that the service returns.
     """
-    work = work_list(requests)
-    pages = transport.fetch(work)
-    return _load(requests, work, pages, lambda rows: _store(rows, target, merge), log_path)
+    _check_target(target, extra_columns)
+    work, store = work_list(requests), partial(_store, target=target, merge=merge)
+    return _load(requests, work, transport.fetch(work), store, log_path, extra_columns)
 
 
 def load_windows(
@@ -142,10 +167,10 @@ def load_windows(
     """
     run = _new_run(run_id)
     request = local_frame(windows.sparkSession, [run], _RUN)
-    work = windows.withColumn("run_id", F.lit(run["run_id"]).cast(LONG))
-    work = materialize(work.select(*REPORT_KEY).distinct(), "work")
-    pages = transport.fetch(work)
-    return _load(request, work, pages, lambda rows: _store(rows, target, True), log_path)
+    items = windows.withColumn("run_id", F.lit(run["run_id"]).cast(LONG))
+    with staged(items.select(*REPORT_KEY).distinct(), "work") as work:
+        store = partial(_store, target=target, merge=True)
+        return _load(request, work, transport.fetch(work), store, log_path)
 
 
 def load_landed_pages(
@@ -155,11 +180,19 @@ def load_landed_pages(
     *,
     merge: bool = True,
     log_path: str | None = None,
+    extra_columns: bool = False,
 ) -> LoadResult:
     """Store every report that was landed under the given runs, whatever they had asked for."""
-    own = pages.join(requests, "run_id", "left_semi")
-    work = own.select(*REPORT_KEY).distinct()
-    return _load(requests, work, own, lambda rows: _store(rows, target, merge), log_path)
+    _check_target(target, extra_columns)
+    work = pages.select(*REPORT_KEY).distinct().join(requests, "run_id", "left_semi")
+    store = partial(_store, target=target, merge=merge)
+    return _load(requests, work, sieve(pages, requests, ["run_id"]), store, log_path, extra_columns)
+
+
+def runs_of(pages: DataFrame) -> DataFrame:
+    """Stand-ins for the runs that landed some pages, for when their settings are not at hand."""
+    runs = pages.groupBy("run_id").agg(F.min("fetched_at").alias("started_at"))
+    return runs.withColumn("problem", F.lit(None).cast(STRING))
 
 
 def replay_runs(
@@ -173,7 +206,7 @@ def replay_runs(
 
     def store(rows: DataFrame) -> int:
         flagged = rows.join(appends, F.col(ARRIVAL).run_id == appends.run_id).drop("run_id")
-        return table.apply_history(flagged, "_append")
+        return daily_table(table.spark, table.path).apply_history(flagged, "_append")
 
     work = work_list(requests)
     return _load(requests, work, transport.fetch(work), store, log_path)
@@ -195,6 +228,7 @@ def run_load(
     merge: bool = True,
     log_path: str | None = None,
     run_id: int | None = None,
+    extra_columns: bool = False,
 ) -> LoadResult:
     """Load the costs of ``scopes``, a list or comma-separated text, into ``path``.
 
@@ -207,6 +241,7 @@ def run_load(
         merge: With False, rows are appended to a table without a key check.
         log_path: A folder to which the outcome of each work item is appended.
         run_id: Orders this run among others, higher being later; by default the current time.
+        extra_columns: Keep every column that the service returns, widening the table as needed.
 
     Raises:
         InvalidRun: For no scopes, a half-given or reversed range, or a backfill of under one day.
@@ -227,7 +262,9 @@ def run_load(
     if problem := requests.first().problem:
         raise InvalidRun(PROBLEMS[problem])
     target = targets[sink](spark, path)
-    return load_requests(requests, transport, target, merge=merge, log_path=log_path)
+    return load_requests(
+        requests, transport, target, merge=merge, log_path=log_path, extra_columns=extra_columns
+    )
 
 
 def load_days(

@@ -46,12 +46,14 @@ class Merge:
         self._key = (*grain.key, "_apart")
         self.sizes = measure_dates(batch, grain)
 
-    def onto(self, stored: DataFrame) -> DataFrame:
+    def onto(self, stored: DataFrame | None) -> DataFrame:
         """The rows after the merge, already arranged for a write partitioned by date."""
-        sizes = self.sizes + measure_dates(stored, self._grain)
-        cores = stored.sparkSession.sparkContext.defaultParallelism
+        sizes, events = self.sizes, self._events(self._batch)
+        if stored is not None:
+            sizes += measure_dates(stored, self._grain)
+            events = self._events(stored, is_stored=True).union(events)
+        cores = events.sparkSession.sparkContext.defaultParallelism
         placement = Placement(sizes, self._grain, cores)
-        events = self._events(stored, is_stored=True).union(self._events(self._batch))
         merged = self._in_place(placement.shuffle(events))
         if placement.hot_dates:
             joined = self._by_join(events.where(placement.is_hot()))

@@ -121,6 +121,31 @@ def load_log(work: DataFrame, verdicts: DataFrame) -> DataFrame:
         F.zeroifnull("rows_written").alias("rows_written"),
         "failed_page",
         F.when(fetched, F.col("message")).otherwise("no page was fetched").alias("message"),
+        F.when(fetched, F.col("cause")).otherwise("not_fetched").alias("cause"),
+        "fetch_error",
+        "fetched_at",
+    )
+
+
+def list_errors(requests: DataFrame, log: DataFrame) -> DataFrame:
+    """What failed, per run, scope and ``cause``: how many work items, and the days they span.
+
+    ``messages`` are the distinct fetch errors. An invalid run is one error without a scope.
+    """
+    invalid = requests.where("problem IS NOT NULL").select(
+        "run_id", F.lit("invalid_run").alias("cause")
+    )
+    return (
+        log.where(~is_sound())
+        .unionByName(invalid, allowMissingColumns=True)
+        .groupBy("run_id", "scope_id", "cause")
+        .agg(
+            F.count("*").alias("error_count"),
+            F.min("window_start").alias("first_day"),
+            F.max("window_end").alias("last_day"),
+            # A run has at most one work item per scope and day, so the calendar bounds this set.
+            F.sort_array(F.collect_set("fetch_error")).alias("messages"),
+        )
     )
 
 

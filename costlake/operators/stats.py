@@ -32,19 +32,23 @@ def file_stats(files: DataFrame) -> DataFrame:
     """Records and size of each CSV file, plus a row with a null ``file_name`` for all of them."""
     measured = files.select(
         "file_name",
-        F.lit(1).alias("file_count"),
         count_records(F.col("content")).alias("row_count"),
         F.octet_length("content").alias("bytes"),
     )
-    # Each file counts under its own name and under the null name. The extra row of zeros gives an
-    # empty folder its total.
-    counted = measured.withColumn("file_name", F.explode(F.array("file_name", F.lit(None))))
-    zeros = [{"file_count": 0, "row_count": 0, "bytes": 0}]
+    return profile(measured, "file_name", "file_count")
+
+
+def profile(measured: DataFrame, name: str, count: str) -> DataFrame:
+    """Each thing's ``row_count`` and ``bytes`` as a profile, with a total under a null ``name``."""
+    # Each counts under its own name and under null. The row of zeros gives nothing its total too.
+    counted = measured.withColumn(count, F.lit(1))
+    counted = counted.withColumn(name, F.explode(F.array(name, F.lit(None))))
+    zeros = [{count: 0, "row_count": 0, "bytes": 0}]
     return (
-        counted.unionByName(local_frame(files.sparkSession, zeros, counted.schema.toNullable()))
-        .groupBy("file_name")
+        counted.unionByName(local_frame(measured.sparkSession, zeros, counted.schema.toNullable()))
+        .groupBy(name)
         .agg(
-            F.sum("file_count").alias("file_count"),
+            F.sum(count).alias(count),
             F.sum("row_count").alias("row_count"),
             (F.sum("bytes") / 1024).alias("size_kb"),
         )

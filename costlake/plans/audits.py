@@ -1,10 +1,12 @@
 """Jobs that check how complete, current and consistent the loaded data is."""
 
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from costlake.analytics import coverage, deliveries
+from costlake.functions.dates import utc_day
 from costlake.plans import PERIOD_END
 from costlake.sources.dataset import Dataset
 
@@ -34,11 +36,18 @@ def month_close_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of days that each scope still needs a catch-up load for."""
-    return coverage.missed_days(Dataset(spark, data_dir).reports().verdicts())
+    return coverage.missed_days(Dataset(spark, data_dir).verdicts())
 
 
-def plan_catch_up(spark: SparkSession, data_dir: str, as_of: date = PERIOD_END) -> DataFrame:
-    """The scopes and windows to fetch so that no day the service still has stays missed."""
+def plan_catch_up(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+    """The scopes and windows to fetch so that no day the service still has stays missed.
+
+    The plan is made for the day ``as_of``, by default that of the latest fetch.
+    """
+    if as_of is None:
+        pages = Dataset(spark, data_dir).response_pages()
+        latest = pages.select(utc_day(F.max("fetched_at"))).first()[0]
+        as_of = latest or datetime.now(timezone.utc).date()
     return coverage.catch_up_windows(missed_days(spark, data_dir), as_of)
 
 
@@ -46,7 +55,7 @@ def scope_freshness(
     spark: SparkSession, data_dir: str, expected_through: date = PERIOD_END
 ) -> DataFrame:
     """How far behind each scope is, and which scopes keep failing."""
-    return coverage.scope_freshness(Dataset(spark, data_dir).reports().verdicts(), expected_through)
+    return coverage.scope_freshness(Dataset(spark, data_dir).verdicts(), expected_through)
 
 
 def daily_restatements(spark: SparkSession, data_dir: str) -> DataFrame:

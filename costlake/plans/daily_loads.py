@@ -8,7 +8,9 @@ from costlake.loads.resumable import load_resumably
 from costlake.operators.ranges import split_in_order
 from costlake.operators.runs import resolve_runs
 from costlake.plans import output_folder
-from costlake.schema import ARRIVAL
+from costlake.schema import ARRIVAL, COST_DATE
+from costlake.sinks import csv_store
+from costlake.sinks.widening import daily_table, filled_extras
 from costlake.sources.dataset import Dataset
 from costlake.sources.transport import RecordedTransport
 
@@ -16,7 +18,7 @@ from costlake.sources.transport import RecordedTransport
 def _upsert_runs(spark: SparkSession, data_dir: str, out: str | None, *modes: str) -> DataFrame:
     data, out = Dataset(spark, data_dir), output_folder(spark, out)
     requests = resolve_runs(data.load_runs()).where(F.col("run_mode").isin(*modes))
-    table = service.daily_table(spark, f"{out}/table")
+    table = daily_table(spark, f"{out}/table")
     transport = RecordedTransport(data.response_pages())
     service.load_requests(requests, transport, table, log_path=f"{out}/log")
     return table.read().drop(ARRIVAL)
@@ -43,19 +45,19 @@ def load_lifetime(spark: SparkSession, data_dir: str, out: str | None = None) ->
 
 
 def _load_in_two(
-    data: Dataset, requests: DataFrame, target: service.Target, out: str, merge: bool
+    data: Dataset, requests: DataFrame, target: service.Target, out: str, **options
 ) -> None:
     """Load what the earlier half of the runs landed, then the later half on top of it."""
     for batch in split_in_order(requests, F.col("run_id"), 2):
         service.load_landed_pages(
-            batch, data.response_pages(), target, merge=merge, log_path=f"{out}/log"
+            batch, data.response_pages(), target, log_path=f"{out}/log", **options
         )
 
 
 def load_append(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The table after all runs that appended: fast, but a day read twice is there twice."""
     data, out = Dataset(spark, data_dir), output_folder(spark, out)
-    table = service.daily_table(spark, f"{out}/table")
+    table = daily_table(spark, f"{out}/table")
     requests = resolve_runs(data.load_runs()).where("write_mode = 'append'")
     _load_in_two(data, requests, table, out, merge=False)
     return table.read().drop(ARRIVAL)
@@ -69,10 +71,37 @@ def load_csv_store(spark: SparkSession, data_dir: str, out: str | None = None) -
     return store.read()
 
 
+def report_stats(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Load all runs that used the CSV sink, then count each stored report's records and bytes."""
+    data, path = Dataset(spark, data_dir), f"{output_folder(spark, out)}/reports"
+    requests = resolve_runs(data.load_runs()).where("sink = 'csv'")
+    service.load_landed_pages(requests, data.response_pages(), service.daily_csv_store(spark, path))
+    return csv_store.report_stats(spark, path)
+
+
+def load_extra_columns(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The table after loading all reports with every column they have; extras come as two lists."""
+    data, out = Dataset(spark, data_dir), output_folder(spark, out)
+    requests = service.runs_of(data.response_pages())
+    _load_in_two(data, requests, daily_table(spark, f"{out}/table"), out, extra_columns=True)
+    widened = daily_table(spark, f"{out}/table")
+    extras = filled_extras(widened)
+    return widened.read().select(
+        "_source_scope",
+        COST_DATE,
+        "Currency",
+        "PreTaxCost",
+        "UsageDate",
+        "_ingestion_timestamp",
+        extras["name"].alias("extra_names"),
+        extras["value"].alias("extra_values"),
+    )
+
+
 def load_mixed_runs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The table after all valid runs with the table sink, each merging or appending, in order."""
     data, out = Dataset(spark, data_dir), output_folder(spark, out)
-    table = service.daily_table(spark, f"{out}/table")
+    table = daily_table(spark, f"{out}/table")
     requests = resolve_runs(data.load_runs()).where("sink = 'table'")
     transport = RecordedTransport(data.response_pages())
     service.replay_runs(requests, transport, table, log_path=f"{out}/log")
@@ -82,7 +111,7 @@ def load_mixed_runs(spark: SparkSession, data_dir: str, out: str | None = None)
 def resume_stopped_load(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The table after a load of all reports that stops halfway and restarts from its ledger."""
     data, out = Dataset(spark, data_dir), output_folder(spark, out)
-    table = service.daily_table(spark, f"{out}/table")
+    table = daily_table(spark, f"{out}/table")
     load_resumably(data.response_pages(), table, f"{out}/ledger", batches=2, stop_after=1)
     load_resumably(data.response_pages(), table, f"{out}/ledger", batches=1)
     return table.read().drop(ARRIVAL)

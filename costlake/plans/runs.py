@@ -45,14 +45,23 @@ def decode_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).reports().numbered_rows()
 
 
+def _full_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.load_log(plan_work_list(spark, data_dir), Dataset(spark, data_dir).verdicts())
+
+
 def load_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each work item loaded, was empty or failed, so failures can be fetched again."""
-    reports = Dataset(spark, data_dir).reports()
-    return runs.load_log(plan_work_list(spark, data_dir), reports.verdicts())
+    return _full_log(spark, data_dir).drop("cause", "fetch_error", "fetched_at")
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windows, scopes, rows, errors, duration and success of every run."""
     data = Dataset(spark, data_dir)
     requests = runs.resolve_runs(data.load_runs())
-    return runs.summarize_runs(requests, load_log(spark, data_dir), data.response_pages())
+    return runs.summarize_runs(requests, _full_log(spark, data_dir), data.response_pages())
+
+
+def run_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What failed in each run: the scopes and days, the cause and the service's messages."""
+    requests = runs.resolve_runs(Dataset(spark, data_dir).load_runs())
+    return runs.list_errors(requests, _full_log(spark, data_dir))

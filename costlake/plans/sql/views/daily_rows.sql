@@ -21,6 +21,7 @@ WITH entries AS (
     FROM cells
 )
 SELECT run_id, scope_id, window_start, window_end, page_no, position, fetched_at,
+       names, entry ->> '$[*]' AS texts,
        cost AS PreTaxCost,
        CASE WHEN day = floor(day) THEN try_cast(day AS BIGINT) END AS UsageDate,
        CASE WHEN json_type(code) = 'VARCHAR' THEN code ->> '$' END AS Currency,

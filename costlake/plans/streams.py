@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from costlake.loads.exports import quarantine_table
-from costlake.loads.service import daily_table
 from costlake.operators.ranges import split_in_order
 from costlake.plans import output_folder
 from costlake.schema import ARRIVAL, COST, EXPORT_ITEMS, LINEAGE
 from costlake.sinks.table import CostTable
+from costlake.sinks.widening import daily_table
 from costlake.sources.dataset import Dataset
 from costlake.streaming import exports, lines, pages
 from costlake.streaming.landing import Landing

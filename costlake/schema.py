@@ -87,6 +87,8 @@ LINEAGE = {
 COST = "cost_in_billing_currency"
 COST_DATE = "_cost_date"
 ARRIVAL = "_arrival"
+# A map of the columns that a response has beyond the daily ones.
+EXTRAS = "_extras"
 
 # A charge is what one resource cost on one meter and day. Overlapping scopes each deliver their
 # own line for it.
@@ -124,6 +126,17 @@ EXPORT_FILES = struct(
     landed_at=TIMESTAMP,
     content=STRING,
 )
+REPORT_FILES = struct(
+    file_id=LONG, folder=STRING, file_name=STRING, saved_at=TIMESTAMP, content=STRING
+)
+SCOPE_BUDGETS = struct(
+    budget_id=LONG,
+    scope_id=STRING,
+    budget_month=DATE,
+    currency=STRING,
+    amount=DOUBLE,
+    set_at=TIMESTAMP,
+)
 SUBSCRIPTIONS = struct(subscription_id=STRING, subscription_name=STRING, group_id=STRING)
 MANAGEMENT_GROUPS = struct(group_id=STRING, parent_group_id=STRING, display_name=STRING)
 METER_CATALOG = struct(
@@ -142,13 +155,15 @@ class Grain:
 
     ``key`` identifies a row and includes the date column ``partition``, so a merge never moves a
     row between folders. ``order`` names the column that is higher for the later of two rows with
-    one key; a table that is never upserted needs none.
+    one key; a table that is never upserted needs none. Batches and stored files may lack the
+    ``optional`` columns, which are then null.
     """
 
     schema: T.StructType
     key: tuple[str, ...]
     order: str | None = None
     partition: str = COST_DATE
+    optional: tuple[str, ...] = ()
 
     def __post_init__(self):
         unknown = {*self.key, self.order} - {*self.columns, None}

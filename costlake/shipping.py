@@ -21,13 +21,14 @@ _lock = Lock()
 def ship_package(spark: SparkSession) -> None:
     """Send the package's modules to the executors, once per application.
 
-    A package that was itself imported from an archive came with ``--py-files`` and is there already.
+    A package that was itself imported from an archive came with ``--py-files`` and is there
+    already.
     """
     with _lock:
         if spark.sparkContext in _supplied or not _PACKAGE.is_dir():
             return
         content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
             for module in _PACKAGE.rglob("*.py"):
                 archive.write(module, module.relative_to(_PACKAGE.parent))
         path = f"{scratch_folder(spark, 'package')}/costlake-{uuid.uuid4().hex}.zip"

@@ -3,13 +3,14 @@
 Each returns the dates it rewrote, and does nothing if the table is missing.
 """
 
+import json
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from costlake.operators.keys import repeated_keys
@@ -17,18 +18,29 @@ from costlake.operators.merge import Merge
 from costlake.operators.zorder import CLUSTER_COLUMNS, Z_VALUE, z_ordering
 from costlake.schema import DATE, LINE_ITEMS, Grain
 from costlake.sinks.table import CostTable, Day
-from costlake.storage import list_files
+from costlake.storage import list_files, read_bytes, write_bytes
 
 _SMALLEST_TARGET_BYTES = 16 * 1024 * 1024
 _LARGEST_TARGET_BYTES = 256 * 1024 * 1024
 _JOBS_AT_ONCE = 16
 
 
-def files_per_date(table: CostTable) -> DataFrame:
-    """The number of data ``files`` of each date and their ``bytes``, without opening any."""
+def files_per_date(table: CostTable, stored: Sequence[Day] | None = None) -> DataFrame:
+    """The number of data ``files`` of each date, or of some ``stored`` ones, without opening any.
+
+    ``bytes`` is their size, and ``version`` a hash of their names that any write changes.
+    """
     partition = table.grain.partition
-    files = list_files(table.spark, table.path, partition, DATE)
-    return files.groupBy(partition).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+    folders = [table.folder(day) for day in (table.dates() if stored is None else stored)]
+    return (
+        list_files(table.spark, table.path, partition, DATE, folders)
+        .groupBy(partition)
+        .agg(
+            F.count("*").alias("files"),
+            F.sum("length").alias("bytes"),
+            F.bit_xor(F.xxhash64(F.substring_index("path", "/", -1))).alias("version"),
+        )
+    )
 
 
 def _tie_breaker(grain: Grain) -> Column:
@@ -42,7 +54,7 @@ def _rewrite(
     prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     sort_by: Sequence[str] = (),
 ) -> list[Day]:
-    """Rewrite each date into at most its number of files, which cover disjoint sorted ranges.
+    """Rewrite each date into at most its number of files, in disjoint ranges of ``sort_by``.
 
     All dates that fit one file share a job. Every larger date gets a job of its own, because only
     that fixes its number of files exactly; these run side by side to keep a cluster busy.
@@ -53,63 +65,88 @@ def _rewrite(
         ordered = arranged.sortWithinPartitions(grain.partition, *sort_by)
         table.replace_dates(ordered.select(*grain.columns), arranged=True)
 
-    ranges = (*sort_by, _tie_breaker(grain))
-    jobs = [
-        prepare(table.read([day])).repartitionByRange(count, *ranges)
-        for day, count in file_counts.items()
-        if count > 1
-    ]
+    def split(day: Day, count: int) -> DataFrame:
+        rows = prepare(table.read_stored([day]))
+        deal = rows.repartitionByRange if sort_by else rows.repartition
+        return deal(count, *sort_by, _tie_breaker(grain))
+
+    jobs = [split(day, count) for day, count in file_counts.items() if count > 1]
     if small := [day for day, count in file_counts.items() if count == 1]:
         tasks = min(len(small), table.spark.sparkContext.defaultParallelism)
         in_turn = F.zeroifnull(F.unix_date(grain.partition))
-        jobs.append(prepare(table.read(small).repartitionById(tasks, in_turn)))
+        jobs.append(prepare(table.read_stored(small).repartitionById(tasks, in_turn)))
     with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
         list(pool.map(inheritable_thread_target(table.spark)(write), jobs))
     return list(file_counts)
 
 
-def _measure(table: CostTable, target_bytes: int | None) -> list[tuple[Day, int, float]]:
-    """Each date with its number of files and its size, measured in files of the target size.
+def _stored_among(table: CostTable, dates: Iterable[Day] | None) -> list[Day]:
+    """The dates to look at. This is the only time that a job lists the table's own folder."""
+    stored = table.dates_to_write()
+    return stored if dates is None else list(set(stored).intersection(dates))
+
+
+def _measure(
+    table: CostTable, dates: Iterable[Day] | None, target_bytes: int | None
+) -> list[tuple[Day, Row, float]]:
+    """Each date with its ``files_per_date`` and its size, measured in files of the target size.
 
-    The default target is 256 MB, or less for a table too small to give every core such a file.
+    The default target is 256 MB, or less if there is too little to give every core such a file.
     """
-    dates = files_per_date(table).collect()
+    found = files_per_date(table, _stored_among(table, dates)).collect()
     if target_bytes is None:
-        per_core = sum(row.bytes for row in dates) / table.spark.sparkContext.defaultParallelism
+        per_core = sum(row.bytes for row in found) / table.spark.sparkContext.defaultParallelism
         target_bytes = min(max(per_core, _SMALLEST_TARGET_BYTES), _LARGEST_TARGET_BYTES)
-    return [(day, files, size / target_bytes) for day, files, size in dates]
+    return [(row[0], row, row.bytes / target_bytes) for row in found]
 
 
-def compact(table: CostTable, target_file_bytes: int | None = None) -> list[Day]:
+def compact(
+    table: CostTable, target_file_bytes: int | None = None, dates: Iterable[Day] | None = None
+) -> list[Day]:
     """Merge the files of each date that would fit one, or whose files are on average half empty."""
     wanted = {
         day: math.ceil(size)
-        for day, files, size in _measure(table, target_file_bytes)
-        if files > 1 and (size <= 1 or size < files / 2)
+        for day, found, size in _measure(table, dates, target_file_bytes)
+        if found.files > 1 and (size <= 1 or size < found.files / 2)
     }
     return _rewrite(table, wanted)
 
 
 def optimize(
-    table: CostTable, columns: Sequence[str] | None = None, target_file_bytes: int | None = None
+    table: CostTable,
+    columns: Sequence[str] | None = None,
+    target_file_bytes: int | None = None,
+    dates: Iterable[Day] | None = None,
 ) -> list[Day]:
-    """Compact every date and cluster its rows in Z-order on ``columns``, in a single rewrite.
+    """Compact dates and cluster their rows in Z-order on ``columns``, in a single rewrite.
 
+    Only dates that changed since they were last optimized with these settings are read and
+    rewritten; the table's file ``_optimized.json`` remembers which. ``dates`` narrows that further.
     By default line items are clustered on subscription, resource group and service, and other rows
     on their key. Rows and schema stay as they are, and no date ends with more files than it had.
     """
-    grain = table.grain
+    grain, record_path = table.grain, f"{table.path}/_optimized.json"
     if columns is None:
         has_items = CLUSTER_COLUMNS.keys() <= set(grain.columns)
         columns = CLUSTER_COLUMNS if has_items else [c for c in grain.key if c != grain.partition]
+
+    def state(found: Row) -> list:
+        return [found.version, target_file_bytes, *columns]
+
+    record = json.loads(read_bytes(table.spark, record_path) or b"{}")
     wanted = {
-        day: min(files, math.ceil(size))
-        for day, files, size in _measure(table, target_file_bytes)
+        day: min(found.files, math.ceil(size))
+        for day, found, size in _measure(table, dates, target_file_bytes)
+        if record.get(str(day)) != state(found)
     }
     if not wanted:
         return []
     buckets = {name: f"_{name}_bucket" for name in columns}
-    return _rewrite(table, wanted, z_ordering(table.read(), buckets), [Z_VALUE])
+    place = z_ordering(table.read_stored(list(wanted)), buckets)
+    rewritten = _rewrite(table, wanted, place, [Z_VALUE])
+    record |= {str(found[0]): state(found) for found in files_per_date(table, rewritten).collect()}
+    write_bytes(table.spark, record_path, json.dumps(record).encode())
+    return rewritten
 
 
 def create_clustered(rows: DataFrame, path: str, grain: Grain = LINE_ITEMS) -> CostTable:
@@ -123,13 +160,13 @@ def create_clustered(rows: DataFrame, path: str, grain: Grain = LINE_ITEMS) -> C
     return table
 
 
-def remove_duplicates(table: CostTable) -> list[Day]:
+def remove_duplicates(table: CostTable, dates: Iterable[Day] | None = None) -> list[Day]:
     """Keep only the last row of each key, rewriting just the dates that repeat one."""
     grain = table.grain
     # Hashes are enough to find the dates; a collision would only rewrite one needlessly.
-    hashes = table.read().select(grain.partition, F.xxhash64(*grain.key).alias("key_hash"))
+    rows = table.read_stored(_stored_among(table, dates))
+    hashes = rows.select(grain.partition, F.xxhash64(*grain.key).alias("key_hash"))
     dates = list(table.count_by_date(repeated_keys(hashes, hashes.columns)))
     if dates:
-        last_rows = Merge(table.read(dates), grain).onto(table.read(dates=[]))
-        table.replace_dates(last_rows, arranged=True)
+        table.replace_dates(Merge(table.read_stored(dates), grain).onto(None), arranged=True)
     return dates

@@ -14,6 +14,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from costlake.operators.keys import repeated_keys
 from costlake.operators.merge import Merge
@@ -28,6 +29,12 @@ Day = date | None
 
 # What Spark calls the partition of rows without a value.
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+# Where Spark assembles new dates before it swaps them in.
+_STAGING = ".spark-staging-"
+
+
+class InterruptedWrite(RuntimeError):
+    """An earlier write stopped while it was swapping dates in, so the table may lack one."""
 
 
 class DuplicateKeys(ValueError):
@@ -44,8 +51,25 @@ class CostTable:
 
     def dates(self) -> list[Day]:
         """The stored cost dates, from folder names alone; None stands for rows without a date."""
-        prefix = f"{self.grain.partition}="
+        return self._dates_among(list_folder(self.spark, self.path))
+
+    def dates_to_write(self) -> list[Day]:
+        """The stored dates, for a writer: it must not build on a swap that was cut off.
+
+        Raises:
+            InterruptedWrite: If finished dates were left behind in one of Spark's staging folders.
+        """
         names = list_folder(self.spark, self.path)
+        for staging in (f"{self.path}/{name}" for name in names if name.startswith(_STAGING)):
+            if left := self._dates_among(list_folder(self.spark, staging)):
+                raise InterruptedWrite(
+                    f"{staging} holds the new content of {len(left)} dates, such as {left[0]}; move"
+                    " in any that the table lacks, then remove that folder and load again"
+                )
+        return self._dates_among(names)
+
+    def _dates_among(self, names: list[str]) -> list[Day]:
+        prefix = f"{self.grain.partition}="
         values = sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
         return [None if value == _NO_DATE else date.fromisoformat(value) for value in values]
 
@@ -64,6 +88,10 @@ class CostTable:
         if dates is not None:
             wanted = set(dates)
             stored = [day for day in stored if day in wanted]
+        return self.read_stored(stored)
+
+    def read_stored(self, stored: Sequence[Day]) -> DataFrame:
+        """The rows of dates that are known to be stored, without listing the table again."""
         if not stored:
             return local_frame(self.spark, [], self.grain.schema)
         reader = self.spark.read.schema(self.grain.schema).option("basePath", self.path)
@@ -78,7 +106,7 @@ class CostTable:
         stored = self.dates()
         if not stored:
             logger.warning("There is no cost table at %s", self.path)
-        rows = self.read(day for day in stored if day and start <= day <= end)
+        rows = self.read_stored([day for day in stored if day and start <= day <= end])
         if scopes is None:
             return rows
         wanted = as_lookup(scopes.select(F.col("scope_id").alias("_source_scope")).distinct())
@@ -164,7 +192,7 @@ class CostTable:
 
         Rows whose ``append_flag`` column is true are appended and the others merged.
         """
-        self._checked(rows.drop(append_flag))
+        rows = self._checked(rows, append_flag)
         return self._merge(Merge(rows, self.grain, only_newer=True, append_if=F.col(append_flag)))
 
     def replace_dates(self, rows: DataFrame, *, arranged: bool = False) -> None:
@@ -174,6 +202,12 @@ class CostTable:
         """
         self._write(rows if arranged else self._by_date(rows), "overwrite")
 
+    def empty_dates(self, dates: Iterable[Day]) -> None:
+        """Leave the given dates without rows."""
+        nothing = self.read_stored([]).drop(self.grain.partition).coalesce(1)
+        for day in dates:
+            nothing.write.mode("overwrite").parquet(self.folder(day))
+
     def count_by_date(self, rows: DataFrame) -> dict[Day, int]:
         """The dates that rows belong to. The calendar bounds the result, whatever their number."""
         return dict(rows.groupBy(self.grain.partition).count().collect())
@@ -181,17 +215,27 @@ class CostTable:
     def _merge(self, merge: Merge) -> int:
         incoming = merge.sizes.rows
         if incoming:
-            self.replace_dates(merge.onto(self.read(incoming)), arranged=True)
+            touched = [day for day in self.dates() if day in incoming]
+            stored = self.read_stored(touched) if touched else None
+            self.replace_dates(merge.onto(stored), arranged=True)
         logger.info("Merged %d rows on %d dates of %s", incoming.total(), len(incoming), self.path)
         return incoming.total()
 
-    def _checked(self, rows: DataFrame) -> DataFrame:
-        require_schema(rows.schema, self.grain.schema, "the batch")
-        for day in self.dates()[:1]:
+    def _checked(self, rows: DataFrame, *carried: str) -> DataFrame:
+        """A batch in the table's shape, followed by its ``carried`` columns."""
+        grain = self.grain
+
+        def required(schema: StructType) -> StructType:
+            return StructType([f for f in schema if f.name not in (*grain.optional, *carried)])
+
+        require_schema(required(rows.schema), required(grain.schema), "the batch")
+        for day in self.dates_to_write()[:1]:
             stored = self.spark.read.parquet(self.folder(day)).schema
-            stored.add(self.grain.schema[self.grain.partition])
-            require_schema(stored, self.grain.schema, f"the table at {self.path}")
-        return rows.select(*self.grain.columns)
+            stored.add(grain.schema[grain.partition])
+            require_schema(required(stored), required(grain.schema), f"the table at {self.path}")
+        absent = (grain.schema[name] for name in grain.optional if name not in rows.columns)
+        nulls = {field.name: F.lit(None).cast(field.dataType) for field in absent}
+        return rows.withColumns(nulls).select(*grain.columns, *carried)
 
     def _by_date(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives a small date one file and splits a large one over many tasks.

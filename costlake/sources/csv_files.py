@@ -1,8 +1,6 @@
 """CSV files: reading them from a folder, and splitting each under its own header."""
 
-import posixpath
 from collections.abc import Mapping
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +8,13 @@ from pyspark.sql.types import StructType
 
 from costlake.functions.csv import RFC_4180, header_names, split_fields, split_records
 from costlake.functions.text import evaluated_once
-from costlake.schema import STRING, struct
-from costlake.session import local_frame
+from costlake.sources.files import find_files, read_files
 
-_LARGE_FILE_BYTES = 4 * 1024 * 1024
+_RECORDS_PER_CHUNK = 500
+
+
+def is_csv(file_name: Column) -> Column:
+    return file_name.endswith(".csv")
 
 
 def read_cost_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -26,56 +27,47 @@ def read_cost_csv(spark: SparkSession, path: str, schema: StructType | None = No
     return reader.csv(path, schema=schema, inferSchema=schema is None)
 
 
-def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row of ``file_name`` and ``content`` per ``*.csv`` file directly in a folder.
+def read_csv_folder(spark: SparkSession, folder: str, *, recursive: bool = False) -> DataFrame:
+    """One row of ``file_name`` and ``content`` per ``*.csv`` file in a folder, whatever its name.
 
-    This is the way in for files whose headers differ. Each must fit one value, under 2 GB. As
-    everywhere in Spark, names that start with ``_`` or ``.`` are hidden.
+    This is the way in for files whose headers differ. Each must fit one value, under 2 GB. With
+    ``recursive``, subfolders are read too and the name is the path below ``folder``.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
-    contents = files.select(
-        F.substring_index("path", "/", -1).alias("file_name"), F.col("content").cast(STRING)
-    )
-    # A scan skips files of zero bytes, so the names come from the listing that it is planned on.
-    names = [{"file_name": unquote(posixpath.basename(uri))} for uri in files.inputFiles()]
-    listing = local_frame(spark, names, struct(file_name=STRING))
-    empty = listing.join(contents.select("file_name"), "file_name", "left_anti")
-    return contents.unionByName(empty.withColumn("content", F.lit("")))
+    files = find_files(spark, folder, recursive=recursive)
+    return read_files(files.where(is_csv(F.col("file_name"))), folder)
 
 
 def explode_records(
-    files: DataFrame, *, per_file: Mapping[str, Column] | None = None, spread_large: bool = True
+    files: DataFrame, *, per_file: Mapping[str, Column] | None = None, spread: bool = True
 ) -> DataFrame:
     """Replace each row's ``content`` by its records: ``header``, ``record_no`` and ``fields``.
 
     Records count from 1 after the header. ``per_file`` adds columns that depend on the ``header``
     alone, computed once for a file rather than for each of its records.
 
-    Only finding where records end has to go through a file in one piece. The records of a large
-    file are then spread over many tasks for all further work, while small files need no shuffle.
-    Telling the two apart reads the files twice; turn ``spread_large`` off if none can be large.
+    Only finding where records end has to go through a file in one piece, in a single scan. Its
+    records are then spread over many tasks in chunks; turn ``spread`` off if no file can be large.
     """
-
-    def split(some: DataFrame) -> DataFrame:
-        numbered = F.posexplode(split_records(F.col("content"))).alias("record_no", "record")
-        return (
-            some.withColumn("header", header_names(F.col("content")))
-            .withColumns(per_file or {})
-            .select("*", numbered)
-            .where("record_no > 0")
-            .drop("content")
-        )
-
-    if spread_large:
-        is_large = F.octet_length("content") > _LARGE_FILE_BYTES
-        spread = split(files.where(is_large)).repartition("record_no")
-        records = split(files.where(~is_large)).unionByName(spread)
-    else:
-        records = split(files)
+    size = F.lit(_RECORDS_PER_CHUNK)
+    firsts = F.sequence(F.lit(0), F.greatest(F.size("lines") - 2, F.lit(0)), size)
+
+    def chunk(first: Column) -> Column:
+        return F.struct(first.alias("before"), F.slice("lines", first + 2, size).alias("records"))
+
+    chunks = (
+        files.withColumn("header", header_names(F.col("content")))
+        .withColumns(per_file or {})
+        .withColumn("lines", evaluated_once(split_records(F.col("content"))))
+        .select("*", F.inline(F.transform(firsts, chunk)))
+        .drop("content", "lines")
+    )
+    if spread:
+        chunks = chunks.repartition("before", *files.drop("content").columns)
     return (
-        records.withColumn("record_no", F.col("record_no").cast("bigint"))
+        chunks.select("*", F.posexplode("records").alias("record_no", "record"))
+        .withColumn("record_no", F.col("before") + F.col("record_no").cast("bigint") + 1)
         .withColumn("fields", evaluated_once(split_fields(F.col("record"))))
-        .drop("record")
+        .drop("before", "records", "record")
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from costlake import schema
-from costlake.sources.reports import Reports
+from costlake.sources.reports import Reports, judge_reports
 
 
 @dataclass(frozen=True)
@@ -42,6 +42,18 @@ class Dataset:
         """The recorded pages, followed and decoded."""
         return Reports.decode(self.response_pages())
 
+    def verdicts(self) -> DataFrame:
+        """Whether each recorded report can be loaded, and if not, why."""
+        return judge_reports(self.response_pages())
+
+    def report_files(self) -> DataFrame:
+        """Daily CSV reports, one row per saved file with its whole text."""
+        return self._read("report_files", schema.REPORT_FILES)
+
+    def scope_budgets(self) -> DataFrame:
+        """Monthly budgets as they were set, changed and withdrawn."""
+        return self._read("scope_budgets", schema.SCOPE_BUDGETS)
+
     def export_files(self) -> DataFrame:
         """Line-item exports, one row per file with its whole text."""
         files = self._read("export_files", schema.EXPORT_FILES)

@@ -10,11 +10,7 @@ from costlake.functions.dates import only_day
 from costlake.functions.text import is_integer, parse_as, parse_date, parse_number
 from costlake.operators.lineage import add_lineage
 from costlake.schema import ARRIVAL, EXPORT_ITEMS, ITEM_COLUMNS, STRING
-from costlake.sources.csv_files import explode_records
-
-
-def is_csv(file_name: Column) -> Column:
-    return file_name.endswith(".csv")
+from costlake.sources.csv_files import explode_records, is_csv
 
 
 def full_records(files: DataFrame) -> DataFrame:

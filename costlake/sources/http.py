@@ -4,6 +4,7 @@ Needs ``urllib3``, which is imported only when a fetch runs.
 """
 
 import json
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
@@ -13,16 +14,21 @@ from urllib.parse import quote, urljoin, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from costlake.schema import REPORT_KEY, RESPONSE_PAGES
 from costlake.shipping import ship_package
-from costlake.storage import materialize
+from costlake.storage import materialize_in_turn, staged
 
 _BATCH_BYTES = 8 * 1024 * 1024
 _BYTES_PER_ROW = 256
 
 
+class CredentialError(RuntimeError):
+    """No token could be had before the first request. Nothing was fetched."""
+
+
 def query_body(start: date, end: date) -> dict:
     """The request for daily usage costs from ``start`` through ``end``, as the service wants it."""
     return {
@@ -38,14 +44,18 @@ class HttpSettings:
     """How to reach the service. This is all that is sent to the tasks.
 
     Attributes:
-        url_template: The query address, with ``{scope_id}`` where the scope's path belongs.
-        get_token: Returns a bearer token. It runs in each task, and again when the service refuses
-            the token, so no token appears in a plan or a log.
+        url_template: The query address, with ``{scope_id}`` where the scope's path belongs. It may
+            also hold ``{run_id}``, to trace requests in the service's logs.
+        get_token: Returns a bearer token. It runs once before a fetch, as a check, then in each
+            task, and again when the service refuses the token. No token appears in a plan or a log.
         archive_path: A folder that the raw pages of every fetch are added to, for replays,
-            streams and audits to read. Without it they last as long as the application.
+            streams and audits to read. Without it they last only as long as the load.
         max_connections: How many requests are in flight at most, across the whole cluster.
+        items_per_task: About how many work items a connection fetches before its pages are landed,
+            and so how many a lost executor makes it fetch again.
         attempts: How often a request is tried when throttled, timed out or met by a server error.
-            Waits double up to ``max_backoff_seconds``, unless the service says how long to wait.
+            Waits double from ``backoff_seconds`` up to ``max_backoff_seconds``, unless the service
+            says how long to wait.
         open_pool: Makes the ``urllib3`` pool manager, for proxies or private certificates.
     """
 
@@ -53,6 +63,7 @@ class HttpSettings:
     get_token: Callable[[], str] = field(repr=False)
     archive_path: str | None = None
     max_connections: int = 8
+    items_per_task: int = 500
     attempts: int = 5
     backoff_seconds: float = 2
     max_backoff_seconds: float = 120
@@ -65,14 +76,44 @@ class HttpTransport(HttpSettings):
     """Asks the service for every work item and lands the pages before anything reads them."""
 
     def fetch(self, work: DataFrame) -> DataFrame:
-        """Only a task's successful attempt is committed, so a retried task lands no page twice."""
+        """Fetch in waves, each of which is landed before the next begins.
+
+        Only a task's successful attempt is committed, so a retried task lands no page twice.
+
+        Raises:
+            CredentialError: If ``get_token`` fails at the start. Later, it fails only a work item.
+        """
+        _new_token(self)
         ship_package(work.sparkSession)
-        items = work.select(*REPORT_KEY).repartition(self.max_connections, *REPORT_KEY).distinct()
+        with staged(work.select(*REPORT_KEY).distinct(), "work") as items:
+            return materialize_in_turn(self._waves(items), "pages")
+
+    def _waves(self, items: DataFrame) -> Iterator[DataFrame]:
         fetch_items = partial(_fetch_items, HttpSettings(**vars(self)))
-        pages = materialize(items.mapInArrow(fetch_items, RESPONSE_PAGES), "pages")
-        if self.archive_path:
-            pages.write.mode("append").parquet(self.archive_path)
-        return pages
+        count = max(1, math.ceil(items.count() / (self.max_connections * self.items_per_task)))
+        for number in range(count):
+            pages = (
+                items.where(F.pmod(F.xxhash64(*REPORT_KEY), F.lit(count)) == number)
+                .repartition(self.max_connections, *REPORT_KEY)
+                .sortWithinPartitions(*REPORT_KEY)
+                .mapInArrow(fetch_items, RESPONSE_PAGES)
+            )
+            if not self.archive_path:
+                yield pages
+                continue
+            with staged(pages, "wave") as landed:
+                landed.write.mode("append").parquet(self.archive_path)
+                yield landed
+
+
+def _new_token(settings: HttpSettings) -> str:
+    try:
+        token = settings.get_token()
+    except Exception as problem:
+        raise CredentialError(f"could not get a token: {problem!r}") from problem
+    if not token:
+        raise CredentialError("could not get a token: it is empty")
+    return token
 
 
 def _fetch_items(
@@ -95,12 +136,15 @@ class _Answer(NamedTuple):
     fetch_error: str | None = None
     body: str | None = None
 
-    def next_link(self) -> str | None:
+    def next_link(self, is_first: bool) -> str | None:
+        """Where the report goes on. Without columns on its first page, it isn't worth fetching."""
         try:
-            link = json.loads(self.body)["properties"]["nextLink"]
+            properties = json.loads(self.body)["properties"]
+            link = properties["nextLink"]
         except (ValueError, KeyError, TypeError):
             return None
-        return link if self.fetch_error is None and isinstance(link, str) else None
+        headless = is_first and properties.get("columns") is None
+        return link if self.fetch_error is None and isinstance(link, str) and not headless else None
 
 
 class _Client:
@@ -113,7 +157,14 @@ class _Client:
         self._pool = (settings.open_pool or urllib3.PoolManager)()
         self._failure = urllib3.exceptions.HTTPError
         self._token = None
-        self._retry = urllib3.Retry(
+
+        class WaitingRetry(urllib3.Retry):
+            """The stock policy, but it waits before the first retry as well."""
+
+            def get_backoff_time(self) -> float:
+                return min(self.backoff_factor * 2 ** (len(self.history) - 1), self.backoff_max)
+
+        self._retry = WaitingRetry(
             total=settings.attempts - 1,
             status_forcelist={429, *range(500, 600)},
             allowed_methods=None,
@@ -130,12 +181,13 @@ class _Client:
 
     def _answers(self, item: dict) -> Iterator[_Answer]:
         settings = self._settings
-        first_url = settings.url_template.format(scope_id=quote(item["scope_id"].strip("/")))
+        scope = quote(item["scope_id"].strip("/"))
+        first_url = settings.url_template.format(scope_id=scope, run_id=item["run_id"])
         query = query_body(item["window_start"], item["window_end"])
         answer = self._ask("POST", first_url, settings.first_page_timeout, query)
         yield answer
         followed = set()
-        while link := answer.next_link():
+        while link := answer.next_link(is_first=not followed):
             url = _on_same_service(first_url, link)
             if url is None:
                 answer = _Answer(fetch_error="the link leads away from the service")
@@ -154,8 +206,8 @@ class _Client:
         return answer
 
     def _send(self, method: str, url: str, timeout: float, query: dict | None) -> _Answer:
-        self._token = self._token or self._settings.get_token()
         try:
+            self._token = self._token or _new_token(self._settings)
             response = self._pool.request(
                 method,
                 url,
@@ -165,6 +217,8 @@ class _Client:
                 retries=self._retry,
                 redirect=False,
             )
+        except CredentialError as failure:
+            return _Answer(401, str(failure))
         except self._failure as failure:
             return _Answer(fetch_error=str(failure))
         error = None if 200 <= response.status < 300 else f"HTTP status {response.status}"

@@ -4,8 +4,9 @@ A report's *chain* runs from page 1 to the first page that is missing, failed, u
 without a link to a next one. Pages outside the chain are strays and are ignored. Rows are lists
 of values that take their names, by position, from the columns of page 1.
 
-No step gathers a report in one task. Reports meet only as pre-aggregated numbers, and whatever is
-known about a report is handed back to its pages through a join on the page number.
+Each body is parsed once, where it is read. No step gathers a report in one task. Reports meet only
+as pre-aggregated values, and whatever is known about a report is handed back to its pages through
+a join on the page number.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,56 +14,81 @@ from pyspark.sql import functions as F
 
 from costlake.functions.dates import number_to_date, only_day
 from costlake.functions.text import evaluated_once, parse_json, parse_number, parse_whole_number
-from costlake.schema import DAILY, PAGE_KEY, REPORT_KEY
+from costlake.schema import DAILY, EXTRAS, LINEAGE, PAGE_KEY, REPORT_KEY
 
 _LINK_FIELDS = "nextLink:string,columns:array<struct<name:string>>"
 _ALL_FIELDS = f"{_LINK_FIELDS},rows:array<array<string>>"
 _ROWS_WITH_TYPES = "properties struct<rows:array<array<variant>>>"
-_MAY_NOT_BE_A_STRING = r'\A(?:[-0-9"\[{]|true\z|false\z)'
+_LIKE_ANOTHER_TYPE = r"\A(?:[-0-9\"\[{]|true\z|false\z)"
+_HAS_STRING_LIKE_ANOTHER_TYPE = r'[\[,]\s*+"(?:[-0-9\[{]|[a-z]*+\\|true"|false")'
 
 READABLE_OUTCOMES = ("more", "last")
 
 
 def with_outcome(pages: DataFrame, *, parse_rows: bool = False) -> DataFrame:
-    """Add each page's parsed ``properties`` and its ``outcome``.
+    """Add each page's parsed ``properties``, its ``outcome`` and, on page 1, its column ``names``.
 
-    The outcome is ``missing`` (asked for but never fetched), ``error`` (the fetch failed),
-    ``unreadable`` (not the expected JSON), ``more`` (it links to a next page) or ``last``.
+    The outcome is ``error`` (the fetch failed), ``unreadable`` (not the expected JSON), ``more``
+    (it links to a next page) or ``last``.
     """
     fields = _ALL_FIELDS if parse_rows else _LINK_FIELDS
-    body = parse_json(F.col("body"), f"struct<properties:struct<{fields}>>")
-    properties = F.col("properties")
-    headless = (F.col("page_no") == 1) & properties["columns"].isNull()
-    return pages.withColumn("properties", evaluated_once(body["properties"])).withColumn(
-        "outcome",
-        F.when(F.col("fetched_at").isNull(), "missing")
-        .when(F.col("fetch_error").isNotNull(), "error")
-        .when(properties.isNull() | headless, "unreadable")
+    body = parse_json(F.col("body"), f"properties:struct<{fields}>")
+    properties, is_first = F.col("properties"), F.col("page_no") == 1
+    outcome = (
+        F.when(F.col("fetch_error").isNotNull(), "error")
+        .when(properties.isNull() | (is_first & properties["columns"].isNull()), "unreadable")
         .when(properties["nextLink"] != "", "more")
-        .otherwise("last"),
+        .otherwise("last")
+    )
+    return pages.withColumn("properties", evaluated_once(body["properties"])).withColumns(
+        {"outcome": outcome, "names": F.when(is_first, properties["columns"]["name"])}
+    )
+
+
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Pages with their outcome, and with their rows as ``entries`` of text in place of the body.
+
+    The number 840 is no currency, but as text it looks like the string "840". Keeping types is much
+    slower, so only the rare page with such a string is read again, to say which ``are_strings``.
+    """
+    typed = F.from_json("body", _ROWS_WITH_TYPES).properties.rows
+    are_strings = F.transform(
+        typed, lambda row: F.transform(row, lambda value: F.schema_of_variant(value) == "STRING")
+    )
+    readable = F.col("outcome").isin(*READABLE_OUTCOMES)
+    doubtful = readable & F.col("body").rlike(_HAS_STRING_LIKE_ANOTHER_TYPE)
+    return with_outcome(pages, parse_rows=True).select(
+        *pages.drop("body").columns,
+        "outcome",
+        "names",
+        F.when(readable, F.col("properties.rows")).alias("entries"),
+        F.when(doubtful, are_strings).alias("are_strings"),
     )
 
 
-def _chain_ends(pages: DataFrame) -> DataFrame:
-    """Per report, the chain's ``last_page`` and where page 1 puts each daily column.
+def _chain_ends(judged: DataFrame) -> DataFrame:
+    """Per report, the chain's ``last_page``, its ``last_outcome`` and the ``names`` of page 1.
 
     Every page vouches for itself and calls for page 1 and, if it has a link, for its successor.
     The chain ends at the lowest page that is there or called for and doesn't link on.
     """
-    page_no, links_on = F.col("page_no"), F.col("outcome") == "more"
-    names = F.when(page_no == 1, F.col("properties.columns.name"))
-    mentioned = F.array(page_no, F.lit(1), F.when(links_on, F.try_add(page_no, F.lit(1))))
-    places = {f"{name}_at": F.array_position(names, name).cast("int") - 1 for name in DAILY}
-    from_first_page = [F.max(place).alias(place) for place in places]
+    page_no, outcome = F.col("page_no"), F.col("outcome")
+    mentioned = F.array(page_no, F.lit(1), F.when(outcome == "more", F.try_add(page_no, F.lit(1))))
+    end = F.when(~outcome.eqNullSafe("more"), F.struct("step", "outcome"))
     return (
-        with_outcome(pages)
-        .withColumns(places)
-        .withColumn("step", F.explode(mentioned))
+        judged.withColumn("step", F.explode(F.array_distinct(mentioned)))
         .where("step >= 1")
         .groupBy(*REPORT_KEY, "step")
-        .agg(F.bool_or(links_on & (F.col("step") == page_no)).alias("goes_on"), *from_first_page)
+        .agg(
+            F.max(F.when(F.col("step") == page_no, outcome)).alias("outcome"),
+            F.max("names").alias("names"),
+        )
         .groupBy(*REPORT_KEY)
-        .agg(F.min(F.when(~F.col("goes_on"), F.col("step"))).alias("last_page"), *from_first_page)
+        .agg(
+            F.min(end)["step"].alias("last_page"),
+            F.coalesce(F.min(end)["outcome"], F.lit("missing")).alias("last_outcome"),
+            F.max("names").alias("names"),
+        )
     )
 
 
@@ -71,66 +97,71 @@ def each_page(reports: DataFrame) -> DataFrame:
     return reports.withColumn("page_no", F.explode(F.sequence(F.lit(1), "last_page")))
 
 
-def follow_chains(pages: DataFrame, work: DataFrame | None = None) -> DataFrame:
-    """One row per page of each chain, copies counted once; a missing page has only its key.
+def _along_chains(ends: DataFrame, pages: DataFrame) -> DataFrame:
+    goes_on = F.col("page_no") < F.col("last_page")
+    outcome = F.when(goes_on, "more").otherwise(F.col("last_outcome"))
+    chains = each_page(ends).withColumn("outcome", outcome)
+    return chains.join(pages.dropDuplicates(list(PAGE_KEY)), list(PAGE_KEY), "left")
+
+
+def follow_chains(pages: DataFrame, work: DataFrame) -> DataFrame:
+    """One row per page of each work item's chain, with its ``outcome``; copies count once.
 
-    With a work list, there is exactly one chain per work item, fetched or not.
+    A page that was called for but never fetched has only its key and the outcome ``missing``.
     """
-    ends = _chain_ends(pages)
-    if work is not None:
-        asked = work.select(*REPORT_KEY).join(ends, list(REPORT_KEY), "left")
-        ends = asked.fillna({"last_page": 1})
-    return each_page(ends).join(pages.dropDuplicates(list(PAGE_KEY)), list(PAGE_KEY), "left")
+    ends = _chain_ends(with_outcome(pages))
+    asked = work.select(*REPORT_KEY).join(ends, list(REPORT_KEY), "left")
+    return _along_chains(asked.fillna({"last_page": 1, "last_outcome": "missing"}), pages)
 
 
 def _value(entry: Column, name: str) -> Column:
     return F.get(entry, F.col(f"{name}_at"))
 
 
-def _rows_with_types(entries: Column) -> Column:
-    """A page's rows with their JSON types, or null if reading them as text left no doubt.
-
-    The number 840 is no currency, but as text it looks like the string "840". Keeping types is much
-    slower, so only a page with such a value is parsed a second time.
-    """
-    doubtful = F.exists(entries, lambda row: _value(row, "Currency").rlike(_MAY_NOT_BE_A_STRING))
-    return F.when(doubtful, F.from_json("body", _ROWS_WITH_TYPES).properties.rows)
-
-
 def _daily_row(entry: Column, position: Column) -> Column:
     """An entry under the daily columns. Numbers may come in quotes; what doesn't fit is null."""
-    json_type = F.schema_of_variant(_value(F.get("json_rows", position), "Currency"))
-    currency = F.when(json_type != "STRING", None).otherwise(_value(entry, "Currency"))
+    currency = _value(entry, "Currency")
+    is_string = F.coalesce(
+        _value(F.get("are_strings", position), "Currency"), ~currency.rlike(_LIKE_ANOTHER_TYPE)
+    )
     return F.struct(
         parse_number(_value(entry, "PreTaxCost")).alias("PreTaxCost"),
         parse_whole_number(_value(entry, "UsageDate")).alias("UsageDate"),
-        currency.alias("Currency"),
+        F.when(is_string, currency).alias("Currency"),
     )
 
 
+def _row_with_extras(entry: Column, position: Column) -> Column:
+    names = F.array_except(F.array_compact("names"), F.lit([*DAILY, *LINEAGE]))
+    found = F.transform(names, lambda n: F.get(entry, F.array_position("names", n).cast("int") - 1))
+    return _daily_row(entry, position).withField(EXTRAS, F.map_from_arrays(names, found))
+
+
 def _cost_date(row: Column) -> Column:
     window_day = only_day(F.col("window_start"), F.col("window_end"))
     return F.coalesce(number_to_date(row["UsageDate"]), window_day)
 
 
-def decode_chains(pages: DataFrame) -> DataFrame:
+def decode_chains(parsed: DataFrame, *, extra_columns: bool = False) -> DataFrame:
     """The pages of each chain with their typed ``rows``, and the facts that judge a report.
 
-    ``cost_dates`` has each row's own day if it names a real one, else the day of a one-day window,
-    else null. Rows stay nested in their page, so whatever depends only on the page or its report
-    is done once for all of them.
+    ``parsed`` comes from ``parse_pages`` and is read twice. ``cost_dates`` has each row's own day
+    if it names a real one, else the day of a one-day window, else null. With ``extra_columns`` each
+    row also has a map of all other columns that page 1 names. Rows stay nested in their page, so
+    whatever depends only on the page or its report is done once for all of them.
     """
-    readable = F.col("outcome").isin(*READABLE_OUTCOMES)
-    entries = F.coalesce(F.when(readable, F.col("properties.rows")), F.array())
+    places = {f"{name}_at": F.array_position("names", name).cast("int") - 1 for name in DAILY}
+    ends = _chain_ends(parsed).withColumns(places)
+    decode = _row_with_extras if extra_columns else _daily_row
     return (
-        with_outcome(follow_chains(pages), parse_rows=True)
-        .withColumn("json_rows", evaluated_once(_rows_with_types(entries)))
-        .withColumn("rows", F.transform(entries, _daily_row))
+        _along_chains(ends, parsed.drop("outcome", "names"))
+        .withColumn("rows", F.transform(F.coalesce("entries", F.array()), decode))
         .withColumn("cost_dates", F.transform("rows", _cost_date))
         .select(
             *PAGE_KEY,
             "outcome",
             "fetched_at",
+            "http_status",
             "fetch_error",
             "rows",
             "cost_dates",

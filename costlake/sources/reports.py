@@ -12,21 +12,43 @@ from pyspark.sql import functions as F
 
 from costlake.operators.keys import keep_last
 from costlake.operators.lineage import add_lineage, as_readings
-from costlake.operators.skew import SLICE, with_total_before
-from costlake.schema import ARRIVAL, DAILY_COSTS, PAGE_KEY, REPORT_KEY
-from costlake.sources.pages import READABLE_OUTCOMES, decode_chains, each_page
-from costlake.storage import materialize
+from costlake.operators.skew import SLICE, as_lookup, with_total_before
+from costlake.schema import ARRIVAL, DAILY_COSTS, EXTRAS, PAGE_KEY, REPORT_KEY
+from costlake.sources.pages import READABLE_OUTCOMES, decode_chains, each_page, parse_pages
+from costlake.storage import cached, materialize
 
 DAY_KEY = ("scope_id", "cost_date", "currency")
 
 _PAGES_PER_SLICE = 4096
 
+# What the HTTP status of a failed fetch says about its cause.
+_CAUSES = {400: "bad_request", 401: "credentials", 403: "permission", 429: "throttled"}
+
 
 def is_sound() -> Column:
     """Whether the ``status`` of a verdict or log entry lets the report be loaded."""
     return F.col("status").isin("ok", "empty")
 
 
+def judge_reports(pages: DataFrame) -> DataFrame:
+    """Just the verdicts on a page table, in scratch space; no decoded row is written."""
+    with cached(parse_pages(pages)) as parsed:
+        return materialize(Reports(decode_chains(parsed)).verdicts(), "verdicts")
+
+
+def _cause_of_failure() -> Column:
+    """Why a page ends its chain badly; null if it doesn't."""
+    outcome, status = F.col("outcome"), F.col("http_status")
+    by_status = F.when(status >= 500, "server")
+    for code, cause in _CAUSES.items():
+        by_status = by_status.when(status == code, cause)
+    return (
+        F.when(outcome == "missing", "missing_page")
+        .when(outcome == "error", by_status.otherwise("other"))
+        .when(outcome == "unreadable", "unreadable")
+    )
+
+
 @dataclass(frozen=True)
 class Reports:
     """Views of the result of ``decode_chains``. All but ``verdicts`` read it more than once."""
@@ -34,16 +56,26 @@ class Reports:
     pages: DataFrame
 
     @classmethod
-    def decode(cls, pages: DataFrame) -> "Reports":
-        """Decode a page table once into scratch space, so no view parses JSON again."""
-        return cls(materialize(decode_chains(pages), "decoded-pages"))
+    def decode(
+        cls, pages: DataFrame, only: DataFrame | None = None, *, extra_columns: bool = False
+    ) -> "Reports":
+        """Decode a page table once into scratch space, so no view parses JSON again.
+
+        ``only`` has some or all columns of the report key, and picks the reports that match a row.
+        """
+        parsed = parse_pages(pages)
+        if only is not None:
+            # Spark would push a semi join below the parsing, and then shuffle the bodies for it.
+            parsed = parsed.join(as_lookup(only.distinct()), only.columns)
+        with cached(parsed):
+            return cls(materialize(decode_chains(parsed, extra_columns=extra_columns), "decoded"))
 
     def verdicts(self) -> DataFrame:
         """One row per report with its ``status``: ``failed``, ``undated``, ``empty`` or ``ok``.
 
         ``rows_written`` counts the rows that a load takes from it and ``last_cost_date`` is the
         latest of their days. A failed report names its ``failed_page``, and is ``waiting`` if that
-        page simply isn't there. ``message`` says in words why a report isn't sound.
+        page simply isn't there. ``cause`` names and ``message`` explains why a report isn't sound.
         """
         outcome = F.col("outcome")
         facts = self.pages.groupBy(*REPORT_KEY).agg(
@@ -51,6 +83,8 @@ class Reports:
             F.bool_or(~outcome.isin(*READABLE_OUTCOMES)).alias("failed"),
             F.bool_or(outcome == "missing").alias("waiting"),
             F.max("fetch_error").alias("fetch_error"),
+            F.max("fetched_at").alias("fetched_at"),
+            F.max(_cause_of_failure()).alias("cause"),
             F.sum("row_count").alias("row_count"),
             F.sum("undated_rows").alias("undated_rows"),
             F.max("last_cost_date").alias("last_cost_date"),
@@ -62,12 +96,12 @@ class Reports:
             .when(F.col("row_count") == 0, "empty")
             .otherwise("ok")
         )
-        cause = (
+        fault = (
             F.when(F.col("waiting"), "is missing")
             .when(F.col("fetch_error").isNull(), "is not a readable answer")
             .otherwise(F.format_string("could not be fetched: %s", "fetch_error"))
         )
-        message = F.when(failed, F.format_string("page %s %s", "last_page", cause)).when(
+        message = F.when(failed, F.format_string("page %s %s", "last_page", fault)).when(
             undated, F.format_string("%s of %s rows have no date", "undated_rows", "row_count")
         )
         return facts.select(
@@ -79,6 +113,9 @@ class Reports:
             F.when(failed, F.col("last_page")).alias("failed_page"),
             (F.col("row_count") > 0).alias("has_rows"),
             "waiting",
+            "fetched_at",
+            "fetch_error",
+            F.coalesce("cause", F.when(undated, "undated")).alias("cause"),
             message.alias("message"),
         )
 
@@ -112,7 +149,7 @@ class Reports:
         return (
             add_lineage(rows, F.col("scope_id"), F.col("dated.cost_dates"), F.col("fetched_at"))
             .withColumn(ARRIVAL, arrival)
-            .select(*DAILY_COSTS.columns)
+            .select(*DAILY_COSTS.columns, *{EXTRAS}.intersection(rows.columns))
         )
 
     def readings(self) -> DataFrame:

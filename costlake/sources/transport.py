@@ -1,24 +1,38 @@
 """Transports answer a work list with a table of pages; loads don't care which one they get."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from costlake.schema import PAGE_KEY, REPORT_KEY
-from costlake.sources.pages import follow_chains, with_outcome
-from costlake.storage import land
+from costlake.schema import PAGE_KEY, REPORT, REPORT_KEY
+from costlake.sources.pages import follow_chains
+from costlake.storage import land, release
+
+_SIEVE_CELLS = 1 << 20
 
 
 class Transport(Protocol):
     def fetch(self, work: DataFrame) -> DataFrame:
-        """The pages that answer ``work``, shaped like ``schema.RESPONSE_PAGES``.
+        """The pages that answer ``work``, shaped like ``schema.RESPONSE_PAGES``, and maybe others.
 
         A failed request is a row with a ``fetch_error``, never an exception. The result is read
         more than once, so it must not ask the service again.
         """
 
 
+def sieve(pages: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All pages whose ``key`` is in ``wanted`` and few others, found without shuffling any body.
+
+    Only the hash cells that are wanted are broadcast, and their number is fixed.
+    """
+    cell = F.pmod(F.hash(*(F.col(name).cast(REPORT[name]) for name in key)), F.lit(_SIEVE_CELLS))
+    cells = F.broadcast(wanted.select(cell.alias("_cell")).distinct())
+    return pages.join(cells, cell == F.col("_cell"), "left_semi")
+
+
 @dataclass(frozen=True)
 class RecordedTransport:
     """Answers from pages that were landed earlier, to rebuild a table without the service."""
@@ -26,7 +40,7 @@ class RecordedTransport:
     pages: DataFrame
 
     def fetch(self, work: DataFrame) -> DataFrame:
-        return self.pages.join(work, list(REPORT_KEY), "left_semi")
+        return sieve(self.pages, work, REPORT_KEY)
 
 
 def scan_pages(work: DataFrame, transport: Transport, path: str) -> DataFrame:
@@ -35,6 +49,8 @@ def scan_pages(work: DataFrame, transport: Transport, path: str) -> DataFrame:
     There is one row per page asked for. Each work item ends in exactly one row whose ``outcome``
     isn't ``more``, so a failure shows as data and stops no other item.
     """
-    walked = with_outcome(follow_chains(transport.fetch(work), work))
+    pages = transport.fetch(work)
     columns = ("outcome", "fetched_at", "http_status", "fetch_error", "body")
-    return land(walked.select(*PAGE_KEY, *columns), path)
+    landed = land(follow_chains(pages, work).select(*PAGE_KEY, *columns), path)
+    release(pages)
+    return landed

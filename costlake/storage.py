@@ -5,8 +5,10 @@ Paths go through Hadoop's file system layer, so any URI that Spark can read will
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import chain
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,8 @@ from costlake.session import batched_listing, local_frame, write_settings
 LOCAL_SCRATCH_VARIABLE = "COSTLAKE_LOCAL_SCRATCH"
 
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+_NAMES_PER_PROBE = 500
+_PROBES_AT_ONCE = 16
 
 # The folder that ``materialize`` made for each of its results. Nothing else is ever removed.
 _own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -39,30 +43,73 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write a small, new file."""
+    """Write a small file."""
     file_system, location = _resolve(spark, path)
-    stream = file_system.create(location, False)
+    stream = file_system.create(location)
     try:
         stream.write(bytearray(content))
     finally:
         stream.close()
 
 
-def list_folder(spark: SparkSession, path: str) -> list[str]:
-    """The names of the entries directly in a folder; none if the folder is missing."""
+def read_bytes(spark: SparkSession, path: str) -> bytes | None:
+    """The content of a small file; None if it is missing."""
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def _names(spark: SparkSession, entries) -> list[str]:
+    """The names in a Hadoop listing, fetched from the JVM all at once."""
+    if not entries:
         return []
-    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return [path.rpartition("/")[2] for path in joined.split("\0")]
+
+
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """The names of the entries directly in a folder; none if the folder is missing."""
+    file_system, location = _resolve(spark, path)
+    return _names(spark, file_system.listStatus(location)) if file_system.exists(location) else []
+
+
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    file_system, location = _resolve(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
+def existing_folders(spark: SparkSession, path: str, names: Sequence[str]) -> list[str]:
+    """Those of the given plain names that exist in a folder, found without listing it."""
+
+    def probe(start: int) -> list[str]:
+        # Hadoop looks alternatives up one by one, instead of listing, if they contain a slash.
+        choices = ",".join(f"{name}/" for name in names[start : start + _NAMES_PER_PROBE])
+        file_system, pattern = _resolve(spark, f"{path}/{{{choices}}}")
+        return _names(spark, file_system.globStatus(pattern))
 
+    with ThreadPoolExecutor(_PROBES_AT_ONCE) as pool:
+        return list(chain.from_iterable(pool.map(probe, range(0, len(names), _NAMES_PER_PROBE))))
 
-def list_files(spark: SparkSession, path: str, partition: str, kind: DataType) -> DataFrame:
-    """The ``length`` and partition value of each data file in a folder, without opening any."""
+
+def list_files(
+    spark: SparkSession, path: str, partition: str, kind: DataType, folders: Sequence[str]
+) -> DataFrame:
+    """Each data file in some ``folders`` of the table at ``path``, without opening any.
+
+    The columns are the file's partition value, its ``length`` and its own ``path``.
+    """
     listing = StructType.fromDDL(_FILE_COLUMNS).add(partition, kind)
-    if not exists(spark, path):
-        return local_frame(spark, [], listing).select(partition, "length")
+    if not folders:
+        return local_frame(spark, [], listing).select(partition, "length", "path")
     with batched_listing(spark):
-        return spark.read.load(path, "binaryFile", listing).select(partition, "length")
+        files = spark.read.load(list(folders), "binaryFile", listing, basePath=path)
+    return files.select(partition, "length", "path")
 
 
 def _scratch_root(spark: SparkSession) -> str:
@@ -102,8 +149,17 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     The result survives the loss of any executor, has no lineage behind it, and gives the
     optimizer a true size to choose joins by.
     """
-    folder = scratch_folder(rows.sparkSession, label)
-    stored = land(rows, f"{folder}/rows")
+    return materialize_in_turn([rows], label)
+
+
+def materialize_in_turn(parts: Iterable[DataFrame], label: str) -> DataFrame:
+    """Materialize one or more frames of one schema as a single result, with a job for each."""
+    folder = None
+    for rows in parts:
+        folder = folder or scratch_folder(rows.sparkSession, label)
+        with write_settings(rows.sparkSession):
+            rows.write.mode("append").parquet(f"{folder}/rows")
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
     _own_folders[stored] = folder
     return stored
 

@@ -1,5 +1,7 @@
 """Streams of the cost service's pages."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +13,7 @@ from costlake.schema import (
     DOUBLE,
     LONG,
     PAGE_KEY,
+    REPORT,
     REPORT_KEY,
     RESPONSE_PAGES,
     TIMESTAMP,
@@ -18,13 +21,14 @@ from costlake.schema import (
     struct,
 )
 from costlake.session import overriding
-from costlake.sinks.table import CostTable
-from costlake.sources.pages import decode_chains, with_outcome
+from costlake.sinks.table import CostTable, Day
+from costlake.sources.pages import decode_chains, parse_pages, with_outcome
 from costlake.sources.reports import Reports
-from costlake.storage import cached
+from costlake.storage import cached, staged
 from costlake.streaming.landing import Landing
 
 HELD_PAGES = Grain(RESPONSE_PAGES, key=PAGE_KEY, partition="window_end")
+FINISHED_REPORTS = Grain(struct(**REPORT), key=REPORT_KEY, partition="window_end")
 
 HOURLY_HEALTH = Grain(
     struct(
@@ -54,16 +58,35 @@ _STATE_ON_DISK = {
 def store_pages(batch: DataFrame, table: CostTable, held: CostTable) -> None:
     """Upsert the reports that a batch of pages makes sound, and hold back those still waiting.
 
-    Only held pages of the reports in the batch are read again. Copies of a page count once, so
-    holding one twice after a restart does no harm.
+    Only held pages of the batch's dates are read again, and a report's pages are let go once it is
+    finished. Of a finished report with several pages just the key is kept, so that a late copy of
+    one of them isn't held for ever. Every step can be repeated after a restart without harm.
     """
     key = list(REPORT_KEY)
-    touched = as_lookup(batch.select(*key).distinct())
-    earlier = held.read(held.count_by_date(batch)).join(touched, key, "left_semi")
-    with cached(decode_chains(earlier.unionByName(batch))) as decoded:
-        reports = Reports(decoded)
-        table.upsert(reports.daily_costs(), only_newer=True)
-        held.append(batch.join(as_lookup(reports.verdicts().where("waiting")), key, "left_semi"))
+    finished = CostTable(held.spark, f"{held.path}/_finished/reports", FINISHED_REPORTS)
+    dates = held.count_by_date(batch)
+    fresh = batch.join(finished.read(dates), key, "left_anti")
+    earlier = held.read(dates).join(as_lookup(fresh.select(*key).distinct()), key, "left_semi")
+    with (
+        cached(parse_pages(earlier.unionByName(fresh))) as parsed,
+        staged(decode_chains(parsed), "decoded") as decoded,
+        staged(Reports(decoded).verdicts().where("waiting OR last_page > 1"), "paged") as verdicts,
+    ):
+        table.upsert(Reports(decoded).daily_costs(), only_newer=True)
+        with cached(batch.join(verdicts.where("waiting"), key, "left_semi")) as waiting:
+            held.append_missing(waiting, PAGE_KEY)
+        finished.append(verdicts.where("NOT waiting").select(*key))
+    _let_go(held, dates, finished.read(dates))
+
+
+def _let_go(held: CostTable, dates: Iterable[Day], finished: DataFrame) -> None:
+    """Rewrite those of the dates that still hold pages of finished reports."""
+    key = list(REPORT_KEY)
+    if stale := held.count_by_date(held.read(dates).join(finished, key, "left_semi")):
+        remaining = held.read(stale).join(finished, key, "left_anti").select(*held.grain.columns)
+        emptied = stale.keys() - held.count_by_date(remaining).keys()
+        held.replace_dates(remaining)
+        held.empty_dates(emptied)
 
 
 def start_report_loads(landing: Landing, table: CostTable, held: CostTable) -> StreamingQuery:

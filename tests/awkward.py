@@ -214,6 +214,17 @@ def _export(random, file_id):
     }
 
 
+def _budget(random, budget_id):
+    return {
+        "budget_id": budget_id,
+        "scope_id": random.choice([*SCOPES, "unknown"]),
+        "budget_month": random.choice([None, date(2025, 1, 1), date(2025, 6, 30), _day(random)]),
+        "currency": random.choice([None, "USD", "USD", "usd", ""]),
+        "amount": random.choice(AMOUNTS),
+        "set_at": _instant(random),
+    }
+
+
 def write_awkward_dataset(folder, seed=1):
     random = Random(seed)
     runs = [_run(random, run_id) for run_id in random.sample(range(1000), 120)]
@@ -237,6 +248,7 @@ def write_awkward_dataset(folder, seed=1):
         export_files=[_export(random, file_id) for file_id in random.sample(range(1000), 90)],
         cloud_subscriptions=[{"subscription_id": s, "group_id": g} for s, g in homes.items()],
         management_groups=[{"group_id": g, "parent_group_id": p} for g, p in parents.items()],
+        scope_budgets=[_budget(random, budget_id) for budget_id in random.sample(range(999), 400)],
         meter_catalog=[
             {"meter_id": "m1", "meter_name": "Prompt", "unit_of_measure": "100K Tokens"},
             {"meter_id": "m2", "meter_sub_category": "Small model"},

@@ -2,6 +2,9 @@
 
 import json
 import math
+import os
+import re
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime, timezone
@@ -23,6 +26,8 @@ TABLES = {
     "cloud_subscriptions": schema.SUBSCRIPTIONS,
     "management_groups": schema.MANAGEMENT_GROUPS,
     "meter_catalog": schema.METER_CATALOG,
+    "report_files": schema.REPORT_FILES,
+    "scope_budgets": schema.SCOPE_BUDGETS,
 }
 SCOPE = "subscriptions/aaaaaaaa-1"
 NOON = datetime(2025, 3, 10, 12, tzinfo=timezone.utc)
@@ -136,6 +141,35 @@ def data_files(path):
     return sorted(str(file.relative_to(path)) for file in Path(path).rglob("part-*"))
 
 
+def scratch_entries(spark):
+    """The kinds of intermediate result that lie in scratch space, with how many of each."""
+    names = os.listdir(spark.conf.get("spark.checkpoint.dir"))
+    return Counter(name.rpartition("-")[0] for name in names if not name.startswith("package"))
+
+
+@contextmanager
+def executed_plans(spark):
+    """Yields a list that, after the block, holds the plan of every query that ran in it."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList()
+
+    spark.range(1).collect()
+    last_id = executions().last().executionId()
+    yield plans
+    latest_first = executions().reverseIterator()
+    while (execution := latest_first.next()).executionId() > last_id:
+        plans.append(execution.physicalPlanDescription())
+
+
+def shuffled_columns(plans):
+    """For each shuffle that ran in some plans, the names of the columns it moved."""
+    stages = re.findall(r"\) ShuffleQueryStage\nOutput \[\d+\]: \[(.*)\]", "\n".join(plans))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in stages]
+
+
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 

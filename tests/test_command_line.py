@@ -4,7 +4,20 @@ import pytest
 
 from costlake import RecordedTransport
 from costlake.__main__ import JOBS, main
-from tests.helpers import SCOPE, body, frame, march, page, running_jobs, values, write_dataset
+from tests.helpers import (
+    SCOPE,
+    body,
+    data_files,
+    frame,
+    line,
+    march,
+    page,
+    running_jobs,
+    values,
+    write_dataset,
+)
+
+TOTAL_ROWS = {"table_stats": 2, "report_stats": 1}
 
 
 @pytest.fixture(scope="module")
@@ -15,7 +28,7 @@ def results(request, spark, tmp_path_factory):
 
 @pytest.mark.parametrize("job", list(JOBS.values()), ids=list(JOBS))
 def test_empty_tables_give_an_empty_result(results, job):
-    assert results[job].result().num_rows == (2 if job is JOBS["table_stats"] else 0)
+    assert results[job].result().num_rows == TOTAL_ROWS.get(job.__name__, 0)
 
 
 def test_a_job_writes_its_result(spark, awkward_dir, tmp_path):
@@ -25,6 +38,28 @@ def test_a_job_writes_its_result(spark, awkward_dir, tmp_path):
     assert values(spark.read.parquet(result), "*") == values(expected, "*")
 
 
+def test_a_job_keeps_its_tables_where_it_is_told_and_takes_dates(spark, tmp_path, capsys):
+    runs = [{"run_id": 1, "scopes": SCOPE}]
+    data_dir = write_dataset(tmp_path, cost_lines=[line(777, day=march(20))], load_runs=runs)
+    options = ["--out", f"{tmp_path}/kept", "--window", "2025-03-20", "2025-03-21"]
+    assert main(["job", "read_cost_window", data_dir, *options]) == 0
+    assert "777" in capsys.readouterr().out and data_files(tmp_path / "kept" / "table")
+    assert main(["job", "daily_cost", data_dir, *options]) == 2
+
+
+def test_a_store_is_listed_by_report(spark, tmp_path, capsys):
+    for file in ("report=a.csv/part-0.csv", "report=a.csv/part-1.csv", "report=b.csv/part-0.txt"):
+        (tmp_path / file).parent.mkdir(exist_ok=True)
+        (tmp_path / file).write_text("h,i\n1,2\n")
+    assert main(["files", str(tmp_path)]) == 0
+    rows = capsys.readouterr().out.replace(" ", "").splitlines()[3:6]
+    assert [row.split("|")[1:4] for row in rows] == [
+        ["NULL", "2", "3"],
+        ["a.csv", "1", "2"],
+        ["b.csv", "1", "1"],
+    ]
+
+
 def test_a_folder_is_listed_with_its_total_first(spark, tmp_path, capsys):
     (tmp_path / "a.csv").write_text("h\n1\n2\n")
     assert main(["files", str(tmp_path)]) == 0
@@ -42,6 +77,7 @@ def test_the_exit_code_of_a_load_tells_how_it_went(spark, tmp_path, monkeypatch,
 
     assert main([*load, "--day", str(march(1))]) == 0
     assert main([*load, "--backfill-days", "2", "--as-of", str(march(2))]) == 1
+    assert f"{SCOPE}: 1 failed, 2025-02-28 to 2025-02-28; not_fetched" in capsys.readouterr().err
     assert main([*load, "--start", str(march(1))]) == 2
     assert main(["table", "optimize", path, "--grain", "daily"]) == 0
     assert "dates rewritten: 1" in capsys.readouterr().out

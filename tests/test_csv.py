@@ -13,7 +13,7 @@ from costlake.session import local_frame, overriding
 from costlake.sinks.csv_store import CsvStore, WideningCsvStore, report_stats
 from costlake.sinks.table import CostTable
 from costlake.sources.csv_files import read_cost_csv, read_csv_folder
-from tests.helpers import data_files, export, frame, march, values
+from tests.helpers import data_files, executed_plans, export, frame, march, values
 
 ROW = struct(report_name=STRING, id=LONG, text=STRING, seq=LONG)
 
@@ -47,9 +47,7 @@ def test_any_text_survives_a_report_for_any_reader(spark, store):
     assert {int(index): text for text, index in records} == dict(enumerate(texts))
 
 
-@pytest.mark.parametrize("max_reports_by_name", [0, 1000])
-def test_a_rerun_is_merged_into_its_report_only(spark, store, monkeypatch, max_reports_by_name):
-    monkeypatch.setattr("costlake.sinks.csv_store._MAX_REPORTS_BY_NAME", max_reports_by_name)
+def test_a_rerun_is_merged_into_its_report_only(spark, store):
     store.upsert(rows_of(spark, ("a", 1, "old", 5), ("a", 2, "kept", 6), ("b", 1, "b", 7)), "seq")
     other = data_files(f"{store.path}/report=b")
     rerun = rows_of(spark, ("a", 1, "new", 2), ("a", 1, "newer", 3), ("a", 3, "", 1))
@@ -63,16 +61,52 @@ def test_a_rerun_is_merged_into_its_report_only(spark, store, monkeypatch, max_r
     assert data_files(f"{store.path}/report=b") == other
 
 
+def test_merging_very_many_reports_opens_no_other(spark, store):
+    for name, content in {"0": '"text","id"\n"old","7"\n', "corrupt": "made,up\0damage"}.items():
+        Path(store.path, f"report={name}").mkdir(parents=True)
+        Path(store.path, f"report={name}", "part-0.csv").write_text(content)
+    batch = rows_of(spark, *((str(number), 1, "new", 1) for number in range(1500)))
+    assert len(store.read(batch).inputFiles()) == 1
+    assert store.upsert(batch, "seq") == 1500
+    assert values(store.read(rows_of(spark, ("0",), ("1499",))), "id") == [(1,), (1,), (7,)]
+
+
+def test_long_names_beyond_ascii_survive_and_overlong_ones_are_shortened(spark, store):
+    fits = f"cost_data_2025-03-01_to_2025-03-31_mg-{'費' * 60} +~*.csv"
+    names = [fits, f"{'用' * 90}a", f"{'用' * 90}b"]
+    for text in ("old", "new"):
+        store.upsert(rows_of(spark, *((name, n, text, 1) for n, name in enumerate(names))), "seq")
+    (_, kept, _), *shortened = stored = values(store.read(), "id", "report_name", "text")
+    assert kept == fits and [text for _, _, text in stored] == ["new"] * 3
+    assert len({name for _, name, _ in shortened if name.startswith("用" * 50)}) == 2
+
+
+def test_a_large_report_is_merged_by_many_tasks_and_its_hot_key_reduced(spark, store, monkeypatch):
+    monkeypatch.setattr("costlake.sinks.csv_store._ROWS_PER_FILE", 100)
+    plain = [("plain", n // 2, str(n), n) for n in range(1000)]
+    hot = [("hot", n * (n % 2), str(n), n) for n in range(1000)]
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with overriding(spark, unmerged), executed_plans(spark) as plans:
+        assert store.replace(rows_of(spark, *plain, *hot), "seq") == 500 + 501
+    assert "partial_max_by" in plans[0] and len(data_files(f"{store.path}/report=plain")) > 3
+    assert values(store.read().where("id = 0"), "text") == [("1",), ("998",)]
+
+
 def test_no_rows_make_no_report(spark, store):
     assert store.upsert(rows_of(spark), "seq") == store.replace(rows_of(spark)) == 0
     assert not Path(store.path).exists()
-    assert store.read().count() == report_stats(store).count() == 0
+    assert store.read().count() == 0
+    assert values(report_stats(spark, store.path), "*") == [(None, 0, 0, 0.0)]
 
 
 def test_report_statistics(spark, store):
     store.replace(rows_of(spark, ("a é", 1, "x\ny"), ("a é", 2, None), ("b", 3, "z")))
     sizes = [Path(store.path, name).stat().st_size / 1024 for name in data_files(store.path)]
-    assert values(report_stats(store), "*") == [("a é", 1, 2, sizes[0]), ("b", 1, 1, sizes[1])]
+    assert values(report_stats(spark, store.path), "*") == [
+        (None, 2, 3, sum(sizes)),
+        ("a é", 1, 2, sizes[0]),
+        ("b", 1, 1, sizes[1]),
+    ]
 
 
 def test_a_report_widens_to_its_own_columns_only(spark, tmp_path):
@@ -104,6 +138,7 @@ def test_a_large_report_is_split_into_files_that_each_have_one_header(spark, tmp
     assert {header[0] for header, *_ in written} == {"ResourceId"}
     assert sorted(record[0] for _, *records in written for record in records) == sorted(ids)
     assert store.read().count() == len(ids)
+    assert values(report_stats(spark, store.path), "report_count", "row_count") == [(1, 500)] * 2
 
 
 def test_exports_load_once_and_bad_records_are_kept_with_their_reason(spark, tmp_path):
@@ -124,10 +159,14 @@ def test_exports_load_once_and_bad_records_are_kept_with_their_reason(spark, tmp
 def test_a_folder_profile_counts_records_of_csv_files_only(spark, tmp_path):
     assert values(file_stats(read_csv_folder(spark, str(tmp_path))), "*") == [(None, 0, 0, 0.0)]
     contents = {"a b%+.csv": 'h\n"1\n2"\n\né', "empty.csv": "", "head.csv": "h\n", "x.CSV": "h\n1"}
+    contents |= {"_b.csv": "h\n1", ".c:é.csv": "h\n1", "sub.csv/deeper.csv": "h\n1"}
+    (tmp_path / "sub.csv").mkdir()
     for name, content in contents.items():
         (tmp_path / name).write_text(content, encoding="utf-8")
     assert values(file_stats(read_csv_folder(spark, str(tmp_path))), "*") == [
-        (None, 3, 2, 13 / 1024),
+        (None, 5, 4, 19 / 1024),
+        (".c:é.csv", 1, 1, 3 / 1024),
+        ("_b.csv", 1, 1, 3 / 1024),
         ("a b%+.csv", 1, 2, 11 / 1024),
         ("empty.csv", 1, 0, 0.0),
         ("head.csv", 1, 0, 2 / 1024),

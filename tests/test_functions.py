@@ -4,8 +4,10 @@ import csv
 import io
 from datetime import date, datetime, timezone
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -13,7 +15,7 @@ from costlake.functions import dates, scopes, tags, text
 from costlake.functions.csv import count_records, join_fields, split_fields, split_records
 from costlake.functions.money import total
 from costlake.schema import DATE, DOUBLE, LONG, STRING, TIMESTAMP, struct
-from costlake.session import local_frame
+from costlake.session import local_frame, overriding
 
 
 def evaluate(spark, expression, inputs, kind=STRING):
@@ -138,3 +140,17 @@ def test_a_huge_field_is_read_whole(spark):
     field = 'x"\n,' * 300_000
     content = 'a,"' + field.replace('"', '""') + '"'
     assert evaluate(spark, parse_csv, [content]) == [[["a", field]]]
+
+
+def test_text_cannot_close_the_json_around_it(spark):
+    # Malformed tags, made up for the test.
+    texts = ['{"a":"b"},null]}', '{"a":"b"},{}]}', '{"a":"b"},null],"more":[0', '0],"entries":[{}']
+    rows = local_frame(spark, [{"tags": each} for each in texts], struct(tags=STRING))
+    assert rows.select(F.count(tags.tag_map(F.col("tags")))).first()[0] == 0
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_an_amount_that_does_not_fit_is_an_error(spark, ansi):
+    with overriding(spark, {"spark.sql.ansi.enabled": ansi}):
+        with pytest.raises(PySparkException, match="20 digits"):
+            spark.range(1, 2).select(total(F.col("id") * 1e20)).collect()

@@ -11,7 +11,7 @@ import pytest
 
 import costlake
 from costlake.sources.transport import scan_pages
-from tests.helpers import SCOPE, body, frame, march, page, physical_plan, values
+from tests.helpers import SCOPE, body, frame, march, page, physical_plan, scratch_entries, values
 
 urllib3 = pytest.importorskip("urllib3")
 
@@ -21,8 +21,8 @@ FIRST = f"/{SCOPE}/query?v=1"
 class ScriptedService:
     """Gives each path its answers in turn, then the last one for ever, and records the requests."""
 
-    def __init__(self, tmp_path, script):
-        self.journal, self.script = tmp_path / "requests.jsonl", script
+    def __init__(self, tmp_path, script, fails_at=()):
+        self.journal, self.script, self.fails_at = tmp_path / "requests.jsonl", script, fails_at
 
     def requests(self):
         return [json.loads(line) for line in self.journal.read_text().splitlines()]
@@ -57,13 +57,14 @@ class ScriptedService:
         return costlake.HttpTransport(
             "http://costs.invalid/{scope_id}/query?v=1",
             self.next_token,
-            backoff_seconds=0,
             open_pool=self.open_pool,
-            **options,
+            **{"backoff_seconds": 0, **options},
         )
 
     def next_token(self):
         self.issued += 1
+        if self.issued in self.fails_at:
+            raise ConnectionError("the sign-in service is down")
         return f"made-up-{self.issued}"
 
 
@@ -78,8 +79,10 @@ def test_a_load_follows_links_and_asks_for_each_page_once(spark, tmp_path):
         "/third": [(200, body([[2.5, 20250302, "USD"]], ""))],
     }
     service, path = ScriptedService(tmp_path, script), str(tmp_path / "table")
+    scratch = scratch_entries(spark)
     result = costlake.load_range(spark, service.transport(), f"/{SCOPE}", path, march(1), march(2))
 
+    assert scratch_entries(spark) - scratch == {"load-log": 1}
     assert result.success
     assert values(costlake.daily_table(spark, path).read(), "PreTaxCost") == [(1.5,), (2.5,)]
     first, *later = service.requests()
@@ -114,12 +117,46 @@ def test_throttling_is_waited_out_and_passing_failures_are_retried(spark, tmp_pa
 def test_a_refused_token_is_renewed(spark, tmp_path):
     service = ScriptedService(tmp_path, {FIRST: [(401, ""), (200, body())]})
     assert values(fetch(spark, service), "http_status") == [(200,)]
+    # The first token went to the check before the fetch.
     assert [request["token"] for request in service.requests()] == [
-        "Bearer made-up-1",
         "Bearer made-up-2",
+        "Bearer made-up-3",
     ]
 
 
+def test_even_the_first_retry_waits(spark, tmp_path):
+    service = ScriptedService(tmp_path, {FIRST: [(429, ""), (429, ""), (200, body())]})
+    fetch(spark, service, backoff_seconds=0.3)
+    first, second, third = (request["at"] for request in service.requests())
+    assert second - first >= 0.3 and third - second >= 0.6
+
+
+def test_bad_credentials_end_a_load_before_any_request(spark, tmp_path):
+    service = ScriptedService(tmp_path, {}, fails_at=[1])
+    with pytest.raises(costlake.CredentialError, match="sign-in service is down"):
+        fetch(spark, service)
+    assert not service.journal.exists()
+
+
+def test_a_later_token_error_fails_one_work_item_only(spark, tmp_path):
+    script = {f"/{scope}/query?v=1": [(200, body())] for scope in "ab"}
+    work = frame(spark, "response_pages", [page(None, scope_id=scope) for scope in "ab"])
+    service = ScriptedService(tmp_path, script, fails_at=[2, 3])
+    pages = service.transport(max_connections=1).fetch(work)
+    (_, status, error), good = values(pages, "scope_id", "http_status", "fetch_error")
+    assert status == 401 and "sign-in service is down" in error and good == ("b", 200, None)
+
+
+def test_each_wave_is_landed_before_the_next_is_fetched(spark, tmp_path):
+    service, archive = ScriptedService(tmp_path, {FIRST: [(200, body())]}), tmp_path / "archive"
+    work = frame(spark, "response_pages", [page(None, run_id=run_id) for run_id in range(20)])
+    options = {"max_connections": 1, "items_per_task": 10, "archive_path": str(archive)}
+    assert values(service.transport(**options).fetch(work), "run_id") == values(work, "run_id")
+    landed_at = min(file.stat().st_mtime for file in archive.glob("part-*"))
+    assert 0 < sum(request["at"] > landed_at for request in service.requests()) < 20
+    assert len(service.requests()) == 20
+
+
 def test_lasting_failures_become_rows_and_stop_no_other_item(spark, tmp_path):
     lasting = {
         "busy": (500, ""),

@@ -9,7 +9,9 @@ from costlake.loads.csv_reports import import_csv_reports
 from costlake.loads.resumable import load_resumably
 from costlake.loads.service import load_windows, replay_runs
 from costlake.operators.runs import resolve_runs
+from costlake.schema import DAILY
 from costlake.sinks.table import CostTable
+from costlake.sinks.widening import filled_extras
 from tests.helpers import NOON, SCOPE, body, data_files, frame, march, page, values
 
 
@@ -63,6 +65,10 @@ def test_a_failed_scope_gives_no_rows_and_stops_no_other(spark, recorded, path,
         ("unknown", "not_fetched", "no page was fetched"),
     ]
     assert not result.success
+    assert values(result.errors, "scope_id", "cause", "first_day", "messages") == [
+        ("broken", "server", march(1), ["busy"]),
+        ("unknown", "not_fetched", march(1), []),
+    ]
     assert values(result.summary, "scopes_processed", "total_rows", "error_count") == [
         (["idle", "subscription-aaaaaaaa"], 1, 2)
     ]
@@ -123,6 +129,7 @@ def test_without_merging_a_day_read_twice_is_stored_twice(spark, recorded, path)
         (SCOPE, {"start": march(2), "end": march(1)}),
         (SCOPE, {"days": ["2025-02-30"]}),
         (SCOPE, {"sink": "paper"}),
+        (SCOPE, {"extra_columns": True}),
     ],
 )
 def test_an_invalid_run_is_refused_before_anything_is_fetched(spark, path, scopes, arguments):
@@ -148,24 +155,56 @@ def test_a_history_can_be_replayed_onto_an_existing_table(spark, recorded, path)
     assert stored(spark, path) == [(march(1), 3.0), (march(1), 3.0), (march(1), 4.0)]
 
 
-def test_loose_csv_reports_are_imported_with_the_latest_read_winning(spark, path, tmp_path):
-    folder, table = tmp_path / "reports", costlake.daily_table(spark, path)
-    folder.mkdir()
+def test_loose_csv_reports_are_imported_and_the_latest_read_wins(spark, recorded, path, tmp_path):
+    folder = tmp_path / "reports"
+    (folder / "_team").mkdir(parents=True)
     (folder / "range.csv").write_text(
         "PreTaxCost,UsageDate,Currency,_source_scope,_ingestion_timestamp,_cost_date\n"
-        "1.0,20250301,USD,s,2025-03-05T06:00:00.123456,2025-03-01_to_2025-03-02\n"
-        "2.0,20250302.0,USD,s,2025-03-05T06:00:00.123456,2025-03-01_to_2025-03-02\n"
+        "1.0,20250301,USD,s,2025-03-05T06:00:00.123456,2025-03-01_to_2025-03-03\n"
+        "2.0,20250302.0,USD,s,2025-03-05T06:00:00.123456,2025-03-01_to_2025-03-03\n"
+        "3.0,20250303,USD,s,2025-03-05T06:00:00.123456,2025-03-01_to_2025-03-03\n"
+        "4.0,20250230,USD,s,2025-03-05T06:00:00.123456,2025-03-01_to_2025-03-03\n"
     )
-    (folder / "day.csv").write_text(
+    (folder / "_team" / ".day.csv").write_text(
         "_cost_date,_ingestion_timestamp,_source_scope,Currency,PreTaxCost\n"
-        "2025-03-02,2025-03-05T08:00:00+01:00,s,USD,2.5\n"
+        "2025-03-01,2025-03-05T06:00:00.123456,s,USD,1.5\n"
+        "2025-03-02,2025-03-05T07:00:00,s,USD,2.5\n"
+        "2025-03-02,2025-03-06T07:00:00,s,USD,n/a\n"
+        "2025-03-02,3/6/2025 7:00,s,USD,9\n"
+        "2025-03-02,2025-03-06T07:00:00,,USD,9\n"
+        "2025-03-02\n"
     )
-    assert import_csv_reports(str(folder), table) == 3
-    assert stored(spark, path) == [(march(1), 1.0), (march(2), 2.5)]
+    later = recorded(day_page(3, 3.5, scope_id="s"))
+    costlake.load_days(spark, later, "s", path, [march(3)], run_id=1)
+    for _ in range(2):
+        imported, rejected, quarantine = import_csv_reports(spark, str(folder), path)
+        assert (imported, rejected) == (5, 5)
+        assert stored(spark, path) == [(march(1), 1.0), (march(2), 2.5), (march(3), 3.5)]
+    assert values(spark.read.parquet(quarantine), "path", "record_no", "reason") == [
+        ("_team/.day.csv", 3, "bad_cost"),
+        ("_team/.day.csv", 4, "no_ingestion_time"),
+        ("_team/.day.csv", 5, "no_scope"),
+        ("_team/.day.csv", 6, "field_count"),
+        ("range.csv", 4, "no_cost_date"),
+    ]
 
-    (folder / "other.csv").write_text("PreTaxCost\n7\n")
-    with pytest.raises(ValueError, match="record 1 of other.csv"):
-        import_csv_reports(str(folder), table)
+
+def test_extra_columns_widen_the_table_and_outlive_plain_loads(spark, recorded, path):
+    def load(scope, extras, **options):
+        text = body([[*cost(1, 1.0), *extras.values()]], columns=[*DAILY, *extras])
+        transport = recorded(page(text, scope_id=scope))
+        costlake.load_days(spark, transport, scope, path, [march(1)], run_id=1, **options)
+
+    load("a", {"Cost Status": "final", "_cost_date": "x"}, extra_columns=True)
+    load("b", {"currency": True, "a.b": 2.5}, extra_columns=True)
+    load("c", {"Cost Status": "ignored"})
+    table = costlake.daily_table(spark, path)
+    assert table.grain.optional == ("Cost Status", "extra1_a_b", "extra1_currency")
+    assert values(table.read(), "_source_scope", "Currency", filled_extras(table)) == [
+        ("a", "USD", [("Cost Status", "final")]),
+        ("b", "USD", [("a.b", "2.5"), ("currency", "true")]),
+        ("c", "USD", []),
+    ]
 
 
 def test_a_restart_skips_finished_reports_and_repeats_an_unrecorded_batch(

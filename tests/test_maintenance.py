@@ -14,7 +14,8 @@ from costlake.operators.zorder import CLUSTER_COLUMNS, z_ordering
 from costlake.plans import line_items
 from costlake.plans.sql import statement
 from costlake.sinks import maintenance
-from costlake.sinks.table import CostTable
+from costlake.sinks.table import CostTable, InterruptedWrite
+from costlake.storage import list_folder
 from tests.helpers import assert_same_table, data_files, frame, line, march, run_sql, values
 
 
@@ -84,6 +85,40 @@ def test_after_optimizing_a_filter_on_any_cluster_column_skips_files(fragmented)
     assert_same_table(fragmented.read().toArrow(), before)
 
 
+def test_only_changed_or_chosen_dates_are_optimized(spark, tmp_path, monkeypatch):
+    lines = [line(n, day=day) for n, day in enumerate([march(1), march(2), None])]
+    table = table_of(spark, tmp_path, lines, lines)
+    chosen = [march(1), march(9)]
+    assert maintenance.optimize(table, target_file_bytes=1, dates=chosen) == [march(1)]
+    done, listed = files_of(table, march(1)), []
+
+    def counting(spark, path):
+        listed.append(path)
+        return list_folder(spark, path)
+
+    with monkeypatch.context() as patch:
+        patch.setattr("costlake.sinks.table.list_folder", counting)
+        assert set(maintenance.optimize(table, target_file_bytes=1)) == {march(2), None}
+    assert listed == [table.path]
+    assert maintenance.optimize(table, target_file_bytes=1) == []
+    table.upsert(as_line_items(frame(spark, "cost_lines", [line(7, day=march(2))])))
+    assert maintenance.optimize(table, target_file_bytes=1) == [march(2)]
+    assert files_of(table, march(1)) == done
+
+
+def test_a_swap_that_was_cut_off_stops_writers_but_not_readers(spark, tmp_path):
+    table = table_of(spark, tmp_path, [line(1)])
+    rows = as_line_items(frame(spark, "cost_lines", [line(2)]))
+    staging = Path(table.path, ".spark-staging-1")
+    (staging / "_temporary").mkdir(parents=True)
+    assert table.append(rows) == 1
+    (staging / "_cost_date=2025-03-02").mkdir()
+    for write in (table.upsert, table.append, lambda _: maintenance.compact(table)):
+        with pytest.raises(InterruptedWrite, match="2025-03-02"):
+            write(rows)
+    assert table.read().count() == 2
+
+
 def test_repair_rewrites_only_dates_with_duplicates(spark, tmp_path):
     first = [line(1, day=None), line(2, day=march(2))]
     table = table_of(spark, tmp_path, first, [line(3, day=None, tags="kept")] * 2)

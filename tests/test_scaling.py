@@ -9,14 +9,25 @@ from pyspark.sql import functions as F
 from costlake.operators.keys import keep_last
 from costlake.operators.merge import Merge
 from costlake.operators.skew import as_lookup
-from costlake.plans import audits, reports
+from costlake.plans import audits, daily_loads, exports, reports
 from costlake.schema import DATE, LONG, Grain, struct
 from costlake.session import overriding
 from costlake.sinks.table import CostTable
 from costlake.sources.exports import conform_records
-from costlake.sources.pages import decode_chains
+from costlake.sources.pages import decode_chains, parse_pages
 from costlake.sources.reports import Reports
-from tests.helpers import body, data_files, export, frame, march, page, physical_plan, write_dataset
+from tests.helpers import (
+    body,
+    data_files,
+    executed_plans,
+    export,
+    frame,
+    march,
+    page,
+    physical_plan,
+    shuffled_columns,
+    write_dataset,
+)
 
 GRAIN = Grain(struct(id=LONG, key=LONG, day=DATE), ("day", "key"), "id", "day")
 
@@ -71,6 +82,25 @@ def test_two_uses_of_the_lines_share_one_scan(spark, sample_dir, job):
     assert final_plan(job(spark, sample_dir)).count("FileScan") == 1
 
 
+def test_a_load_shuffles_no_page_bodies(spark, awkward_dir):
+    no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with overriding(spark, no_broadcasts), executed_plans(spark) as plans:
+        daily_loads.load_daily(spark, awkward_dir)
+    moved = set().union(*shuffled_columns(plans))
+    assert "entries" in moved and "body" not in moved
+
+
+def test_exports_are_scanned_once(spark, awkward_dir):
+    assert physical_plan(exports.conform_export_schema(spark, awkward_dir)).count("FileScan") == 1
+
+
+def test_an_export_shuffles_whole_rows_once(spark, awkward_dir):
+    with executed_plans(spark) as plans:
+        exports.export_csv_reports(spark, awkward_dir)
+    assert [len(columns) > 41 for columns in shuffled_columns(plans[:1])] == [True]
+    assert all(len(columns) <= 3 for columns in shuffled_columns(plans[1:]))
+
+
 def test_a_hot_key_is_reduced_before_it_is_shuffled(skewed):
     _, before_shuffle = physical_plan(keep_last(skewed, ["key"], "id")).split("Exchange")
     assert "partial_max_by" in before_shuffle
@@ -122,7 +152,7 @@ def test_one_long_report_is_decoded_in_parallel_and_numbered_through(spark, as_i
     count = 9000
     chain = [page(body([[n]] * (n % 3), "next" * (n < count)), n) for n in range(1, count + 1)]
     pages = frame(spark, "response_pages", chain)
-    assert largest_share(decode_chains(pages)) < 1 / 8
+    assert largest_share(decode_chains(parse_pages(pages))) < 1 / 8
 
     rows = Reports.decode(pages).numbered_rows().select("row_no", "PreTaxCost").collect()
     expected = [n for n in range(1, count + 1) for _ in range(n % 3)]

@@ -9,20 +9,22 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from costlake.loads.exports import quarantine_table
-from costlake.loads.service import daily_table
 from costlake.plans.sql import statement
 from costlake.schema import ARRIVAL, EXPORT_ITEMS
 from costlake.sinks.table import CostTable
+from costlake.sinks.widening import daily_table
 from costlake.streaming import exports, lines, pages
 from costlake.streaming.landing import Landing
 from tests.helpers import (
     assert_same_table,
     body,
     data_files,
+    frame,
     line,
     march,
     page,
     run_sql,
+    scratch_entries,
     values,
     write_parquet,
 )
@@ -137,6 +139,21 @@ def test_a_report_is_held_back_until_its_last_gap_is_filled(spark, tmp_path, lan
         write_parquet(file, "response_pages", [page(text, page_no)])
         pages.start_report_loads(landing, table, held).awaitTermination()
     assert table.dates() == [march(1), march(2), march(3)]
+    assert held.read().isEmpty()
+
+
+def test_only_waiting_reports_stay_held_and_a_repeated_batch_changes_nothing(spark, tmp_path):
+    table = daily_table(spark, str(tmp_path / "table"))
+    held = CostTable(spark, str(tmp_path / "held"), pages.HELD_PAGES)
+    first = [page(body([[1.0]], "next"), scope_id=scope) for scope in ("ends", "waits")]
+    second = [page(body([[2.0]]), 2, scope_id="ends"), page(body(), 3, scope_id="waits")]
+    scratch = scratch_entries(spark)
+    for batch in (first, second, second + first):
+        pages.store_pages(frame(spark, "response_pages", batch), table, held)
+        if batch is not first:
+            assert values(held.read(), "scope_id", "page_no") == [("waits", 1), ("waits", 3)]
+            assert values(table.read(), "_source_scope", "PreTaxCost") == [("ends", 2.0)]
+    assert scratch_entries(spark) == scratch
 
 
 def test_a_total_disappears_with_its_last_line_and_other_dates_stay(spark, tmp_path, landing):
