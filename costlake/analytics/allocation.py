@@ -6,12 +6,14 @@ from operator import and_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from costlake.analytics.charges import charges
+from costlake.analytics.charges import charges, reservation_charges
 from costlake.functions.money import amounts_as_doubles, share, total
 from costlake.functions.tags import tag_pairs, tag_value
 from costlake.functions.text import ascii_lower, empty_as_null, evaluated_once
 from costlake.operators.hierarchy import enclosing_places, group_ancestors, locate_scopes
-from costlake.operators.keys import keep_last
+from costlake.operators.keys import group_by_key, keep_last
+from costlake.operators.skew import as_lookup
+from costlake.schema import CHARGE_KEY, COST
 from costlake.storage import materialize
 
 REQUIRED_TAGS = ("project", "environment", "team")
@@ -114,25 +116,49 @@ def management_group_costs(
 def contained_daily_cost(
     lines: DataFrame, scopes: DataFrame, subscriptions: DataFrame, groups: DataFrame
 ) -> DataFrame:
-    """The daily cost of all charges inside each ``scope_id``, whichever scope delivered them.
+    """The daily cost of all charges inside each ``scope_id``, each counted once per scope.
 
-    This is what the cost service would answer for the scope, worked out from line items, so it
-    also covers a scope that was never loaded itself. Each charge counts once per scope it is in.
+    A charge is inside its own resource group and subscription, inside every scope that delivered
+    it, and inside all that lies above these. So this also covers a scope that was never loaded
+    itself, and a charge whose subscription is unknown. Resource groups match whatever the case of
+    A to Z. Charges without a date count under a null one.
     """
     day = ("usage_date", "currency")
-    placed = lines.where("usage_date IS NOT NULL AND subscription_id IS NOT NULL")
-    owners = (
-        charges(placed, "resource_group")
-        .groupBy("subscription_id", "resource_group", *day)
-        .agg(total("cost").alias("cost"), F.count("*").alias("charges"))
-        .withColumn("group_id", F.lit(None).cast("string"))
+    latest = F.struct(
+        F.col(COST).alias("cost"),
+        F.col("billing_currency_code").alias("currency"),
+        ascii_lower("resource_group").alias("resource_group"),
+    )
+    origin = F.struct("subscription_id", "latest.resource_group", "delivered_by").alias("origin")
+    totals = materialize(
+        group_by_key(lines, CHARGE_KEY)
+        .agg(
+            F.max_by(latest, "line_id").alias("latest"),
+            F.sort_array(F.collect_set("scope_id")).alias("delivered_by"),
+        )
+        .groupBy(origin, "usage_date", "latest.currency")
+        .agg(total("latest.cost").alias("cost"), F.count("*").alias("charges")),
+        "origin-costs",
+    )
+
+    def located(rows: DataFrame) -> DataFrame:
+        return locate_scopes(rows, fold_case=True, keep_others=True)
+
+    origins = totals.select("origin").distinct()
+    senders = located(origins.withColumn("scope_id", F.explode("origin.delivered_by")))
+    owners = origins.select("origin", "origin.subscription_id", "origin.resource_group")
+    starts = senders.drop("scope_id").unionByName(owners, allowMissingColumns=True)
+    inside = (
+        enclosing_places(starts, subscriptions, groups)
+        .select("origin", "place")
+        .union(senders.select("origin", "place"))
+        .distinct()
+        .join(as_lookup(located(scopes.select("scope_id").distinct())), "place")
     )
     return amounts_as_doubles(
-        enclosing_places(owners, subscriptions, groups)
-        .groupBy("place", *day)
+        totals.join(inside.select("origin", "scope_id"), "origin")
+        .groupBy("scope_id", *day)
         .agg(total("cost").alias("total_cost"), F.sum("charges").alias("charge_count"))
-        .join(locate_scopes(scopes.select("scope_id").distinct()), "place")
-        .select("scope_id", *day, "total_cost", "charge_count")
     )
 
 
@@ -140,28 +166,34 @@ def amortized_reservation_cost(lines: DataFrame) -> DataFrame:
     """Move each reservation's monthly fees from its buyer to the resource groups that used it.
 
     ``billed_fees`` are purchases net of refunds, where they were billed. ``amortized_fees`` are the
-    same fees in proportion to positive ``usage_cost``. In a month without such usage the
-    reservation ``is_unused`` and its fees stay put, so both columns always have the same total.
+    same fees in proportion to use. Usage weighs what it cost; usage billed at 0 weighs its
+    quantity, at the mean price of the reservation's other usage if there is any. In a month without
+    usage the reservation ``is_unused`` and its fees stay put, so both columns always have the same
+    total.
     """
     pool = ("reservation_id", "usage_month", "currency")
-    kind, usage = F.col("charge_type"), F.col("usage_cost")
+    kind, cost = F.col("charge_type"), F.zeroifnull("cost")
+    consumed = (kind == "Usage") & (F.col("quantity") > 0)
     users = (
-        charges(lines, "reservation_id", "resource_group", "charge_type")
+        reservation_charges(lines, "resource_group", "charge_type", "quantity")
         .where(F.col("reservation_id").isNotNull() & kind.isin("Usage", "Purchase", "Refund"))
         .groupBy(*pool, "subscription_id", "resource_group")
         .agg(
             total("cost", kind == "Usage").alias("usage_cost"),
             total("cost", kind != "Usage").alias("billed_fees"),
+            total("cost", (kind == "Usage") & (cost > 0)).alias("paid"),
+            total("quantity", consumed & (cost > 0)).alias("paid_units"),
+            total("quantity", consumed & (cost <= 0)).alias("free_units"),
         )
     )
     in_pool = Window.partitionBy(*pool)
-    weight = F.greatest(usage, F.lit(0))
-    used = F.sum(weight).over(in_pool)
-    spread = F.sum("billed_fees").over(in_pool) * share(weight, used)
+    price = F.coalesce(share(*(F.sum(n).over(in_pool) for n in ("paid", "paid_units"))), F.lit(1.0))
+    used = F.sum("weight").over(in_pool)
+    spread = F.sum("billed_fees").over(in_pool) * share(F.col("weight"), used)
     return amounts_as_doubles(
-        users.withColumns(
-            {"amortized_fees": F.coalesce(spread, "billed_fees"), "is_unused": used == 0}
-        )
+        users.withColumn("weight", F.col("paid") + F.col("free_units") * price)
+        .withColumns({"amortized_fees": F.coalesce(spread, "billed_fees"), "is_unused": used == 0})
+        .drop("paid", "paid_units", "free_units", "weight")
     )
 
 

@@ -11,7 +11,7 @@ from costlake.analytics.charges import charges
 from costlake.functions.money import amounts_as_doubles, total
 from costlake.functions.tags import tag_pairs, tag_value
 from costlake.operators.keys import join_on, keep_last
-from costlake.storage import materialize
+from costlake.storage import materialize, release
 
 DIMENSIONS = ("subscription_id", "service_name", "resource_location", "meter_id", "tag_value")
 # Stands for a missing value, since null in a segment means "any".
@@ -102,9 +102,14 @@ def explain_cost_change(
     for segment_no in range(1, max_segments + 1):
         picked = materialize(_best_segments(left, max_dimensions), "change-segments")
         picks.append(picked.withColumn("segment_no", F.lit(segment_no)))
-        left = _without(left, picked).where(F.col("explained") < enough)
-        if segment_no == max_segments or left.isEmpty():
+        if segment_no == max_segments:
             break
+        unexplained = _without(left, picked).where(F.col("explained") < enough)
+        left, searched = materialize(unexplained, "change-cells"), left
+        release(searched)
+        if left.isEmpty():
+            break
+    release(cells, left)
 
     segments = reduce(DataFrame.unionByName, picks)
     taken = segments.withColumns({name: -F.col(name) for name in ("previous_cost", "current_cost")})

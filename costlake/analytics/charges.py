@@ -30,6 +30,16 @@ def current_lines(lines: DataFrame, *columns: str) -> DataFrame:
     return _latest(lines, LINE_KEY, columns)
 
 
+def reservation_charges(lines: DataFrame, *columns: str) -> DataFrame:
+    """Like ``charges``, with ``reservation_id``, which also tells fees apart.
+
+    A fee has no resource, so two reservations bought on one day would otherwise be one charge.
+    """
+    is_fee = F.isnull("resource_id") | F.col("charge_type").isin("Purchase", "Refund")
+    marked = lines.withColumn("fee_of", F.when(is_fee, F.col("reservation_id")))
+    return _latest(marked, (*CHARGE_KEY, "fee_of"), ("reservation_id", *columns))
+
+
 def charges(lines: DataFrame, *columns: str) -> DataFrame:
     """Like ``current_lines``, but each charge once, however many scopes delivered it."""
     return _latest(lines, CHARGE_KEY, columns)

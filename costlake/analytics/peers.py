@@ -1,32 +1,24 @@
-"""Peer groups: subscriptions that spend on a similar mix of services."""
+"""Peer groups: subscriptions that spend on a similar mix of services.
+
+Profiles are sparse, so the work follows the services that each subscription uses, however many
+services there are in all.
+"""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costlake.analytics.charges import charges
 from costlake.functions.money import share, total
-from costlake.storage import materialize
-
-# Cluster centers have one number per service and are sent to every task.
-MAX_SERVICES = 20_000
+from costlake.operators.skew import SLICE, as_lookup, with_total_before
+from costlake.schema import struct
+from costlake.storage import materialize, release
 
 _OWNER = ("subscription_id", "currency")
 _ATTEMPTS = 10
 
 
-def _fit(points: DataFrame, clusters: int) -> KMeansModel:
-    """Weighted k-means without an empty cluster, which an unlucky start can leave."""
-    search = KMeans(k=clusters, weightCol="weight", predictionCol="cluster_id", maxIter=200)
-    for attempt in range(1, _ATTEMPTS + 1):
-        model = search.setSeed(attempt).setInitSteps(1 + attempt).fit(points)
-        if all(model.summary.clusterSizes):
-            return model
-    raise RuntimeError(f"k-means left one of {clusters} clusters empty from every start")
-
-
 def cluster_subscriptions(lines: DataFrame, clusters: int = 5) -> DataFrame:
     """Put each subscription and currency in one of ``clusters`` groups by its usage profile.
 
@@ -34,6 +26,20 @@ def cluster_subscriptions(lines: DataFrame, clusters: int = 5) -> DataFrame:
     Euclidean distance to the group's mean profile, so a large one marks a subscription without
     close peers. There are fewer groups only if there are fewer distinct profiles.
     """
+    profiles, width = _profiles(lines)
+    points = profiles.groupBy("profile").agg(F.count("*").alias("weight"))
+    clusters = min(clusters, points.count())
+    if clusters < 2:
+        assigned = profiles.withColumn("cluster_id", F.lit(0))
+    else:
+        features = _sparse_vector(F.col("profile"), width)
+        model = _fit(points.withColumn("features", features), clusters)
+        assigned = model.transform(profiles.withColumn("features", features)).drop("features")
+    return _with_center_distance(materialize(assigned, "peer-groups"))
+
+
+def _profiles(lines: DataFrame) -> tuple[DataFrame, int]:
+    """Each owner's ``profile``, a sorted list of service numbers and shares; and their number."""
     usage = materialize(
         charges(lines.where("subscription_id IS NOT NULL"), "service_name", "charge_type")
         .where("charge_type = 'Usage' AND cost > 0")
@@ -42,42 +48,77 @@ def cluster_subscriptions(lines: DataFrame, clusters: int = 5) -> DataFrame:
         .agg(total("cost").alias("cost")),
         "service-mix",
     )
-    names = usage.select("service_name").distinct().take(MAX_SERVICES + 1)
-    if len(names) > MAX_SERVICES:
-        raise ValueError(f"cannot profile over {MAX_SERVICES} different services")
-    services = F.lit(sorted(name for (name,) in names)).cast("array<string>")
+    names = usage.select("service_name", F.shiftright(F.hash("service_name"), 22).alias(SLICE))
+    names = names.distinct()
+    services = with_total_before(names, [], "service_name", F.lit(1)).select(
+        "service_name", F.col("total_before").cast("int").alias("service")
+    )
 
-    def service_share(service):
+    def entry(used: Column) -> Column:
         # Twelve digits make profiles that are equal as fractions equal as numbers too.
-        fraction = share(F.try_element_at("costs", service), F.col("total_cost"))
-        return F.round(F.zeroifnull(fraction), 12)
+        fraction = F.round(share(used["cost"], F.col("total_cost")), 12)
+        return F.struct(used["service"].alias("service"), fraction.alias("share"))
 
+    profile = F.filter(F.transform("costs", entry), lambda part: part["share"] > 0)
     profiles = materialize(
-        usage.groupBy(*_OWNER)
+        usage.join(as_lookup(services), "service_name")
+        .groupBy(*_OWNER)
         .agg(
             total("cost").cast("double").alias("total_cost"),
-            F.map_from_entries(F.collect_list(F.struct("service_name", "cost"))).alias("costs"),
+            F.sort_array(F.collect_list(F.struct("service", "cost"))).alias("costs"),
         )
-        .select(*_OWNER, "total_cost", F.transform(services, service_share).alias("profile")),
+        .select(*_OWNER, "total_cost", profile.alias("profile")),
         "profiles",
     )
-    features = array_to_vector(F.col("profile"))
-    points = profiles.groupBy("profile").agg(F.count("*").alias("weight"))
-    clusters = min(clusters, points.count())
-    if clusters < 2:
-        assigned = profiles.withColumn("cluster_id", F.lit(0))
-    else:
-        model = _fit(points.withColumn("features", features), clusters)
-        assigned = model.transform(profiles.withColumn("features", features))
-    return _with_center_distance(assigned).select(
-        *_OWNER, "total_cost", "cluster_id", "center_distance"
-    )
+    width = names.count()
+    release(usage)
+    return profiles, width
+
+
+def _sparse_vector(profile: Column, width: int) -> Column:
+    """Spark has no function that builds a sparse vector, but it reads one from JSON."""
+    parts = {"type": 0, "size": width, "indices": profile["service"], "values": profile["share"]}
+    vector = F.struct(*(F.lit(value).alias(name) for name, value in parts.items()))
+    return F.from_json(F.to_json(F.struct(vector.alias("v"))), struct(v=VectorUDT()))["v"]
+
+
+def _fit(points: DataFrame, clusters: int) -> KMeansModel:
+    """Weighted k-means without an empty cluster, which an unlucky start can leave."""
+    search = KMeans(k=clusters, weightCol="weight", predictionCol="cluster_id", maxIter=200)
+    for attempt in range(1, _ATTEMPTS + 1):
+        model = search.setSeed(attempt).setInitSteps(1 + attempt).fit(points)
+        if all(model.summary.clusterSizes):
+            return model
+    raise RuntimeError(f"k-means left one of {clusters} clusters empty from every start")
 
 
 def _with_center_distance(assigned: DataFrame) -> DataFrame:
-    mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("profile"))))
-    # One row per cluster, of at most MAX_SERVICES numbers.
-    centers = F.broadcast(assigned.groupBy("cluster_id").agg(mean.alias("center")))
-    squares = F.zip_with("profile", "center", lambda own, typical: (own - typical) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda summed, square: summed + square))
-    return assigned.join(centers, "cluster_id").withColumn("center_distance", distance)
+    """Distances from the services an owner uses; the center's other services count as a whole."""
+    shares = assigned.select("*", F.inline_outer("profile")).drop("profile")
+    members = as_lookup(assigned.groupBy("cluster_id").count())
+    centers = materialize(
+        shares.where("service IS NOT NULL")
+        .groupBy("cluster_id", "service")
+        .agg(F.sum("share").alias("summed"))
+        .join(members, "cluster_id")
+        .select("cluster_id", "service", (F.col("summed") / F.col("count")).alias("mean")),
+        "centers",
+    )
+    mean = F.col("mean")
+    wholes = centers.groupBy("cluster_id").agg(
+        F.sum(mean**2).alias("all_squares"), F.count("*").alias("all_services")
+    )
+    lacks_some = F.col("services") < F.col("all_services")
+    unused = F.when(lacks_some, F.col("all_squares") - F.col("squares"))
+    distance = F.sqrt(F.zeroifnull("gaps") + F.greatest(unused, F.lit(0.0)))
+    return (
+        shares.join(centers, ["cluster_id", "service"], "left")
+        .groupBy(*_OWNER, "total_cost", "cluster_id")
+        .agg(
+            F.sum((F.col("share") - mean) ** 2).alias("gaps"),
+            F.zeroifnull(F.sum(mean**2)).alias("squares"),
+            F.count(mean).alias("services"),
+        )
+        .join(as_lookup(wholes), "cluster_id", "left")
+        .select(*_OWNER, "total_cost", "cluster_id", distance.alias("center_distance"))
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costlake.functions.text import empty_as_null
+from costlake.functions.text import ascii_lower, empty_as_null
 from costlake.operators.skew import as_lookup
 from costlake.storage import materialize
 
@@ -50,10 +50,13 @@ def _resource_group_place() -> Column:
     return F.concat(F.lit("resource-group/"), "subscription_id", F.lit("/"), "resource_group")
 
 
-def locate_scopes(scopes: DataFrame) -> DataFrame:
+def locate_scopes(
+    scopes: DataFrame, *, fold_case: bool = False, keep_others: bool = False
+) -> DataFrame:
     """The rows whose ``scope_id`` is in the hierarchy, with its parts and its ``place``.
 
-    A place is the same text for all spellings of one scope.
+    A place is the same text for all spellings of one scope; with ``fold_case``, that includes the
+    case of a resource group. With ``keep_others``, any other scope is a place of its own.
     """
 
     def segment(pattern: str, index: int) -> Column:
@@ -64,7 +67,11 @@ def locate_scopes(scopes: DataFrame) -> DataFrame:
         "subscription_id": segment(_SUBSCRIPTION_SCOPE, 1),
         "resource_group": segment(_SUBSCRIPTION_SCOPE, 2),
     }
+    if fold_case:
+        parts["resource_group"] = ascii_lower(parts["resource_group"])
     place = F.coalesce(_resource_group_place(), _subscription_place(), _group_place("group_id"))
+    if keep_others:
+        place = F.coalesce(place, F.concat(F.lit("other/"), "scope_id"))
     return scopes.withColumns(parts).withColumn("place", place).where("place IS NOT NULL")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from costlake.analytics import (
     allocation,
+    budgets,
     change,
     cost_centers,
     meters,
@@ -15,7 +16,8 @@ from costlake.analytics import (
     trends,
 )
 from costlake.operators.runs import listed_scopes
-from costlake.plans import PERIOD_START
+from costlake.plans import PERIOD_START, output_folder
+from costlake.sinks.mart import CostMart
 from costlake.sources.dataset import Dataset
 
 
@@ -122,6 +124,24 @@ def forecast_daily_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.forecast_daily_cost(Dataset(spark, data_dir).reports().latest_readings())
 
 
+def budget_burn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each monthly budget against the cost so far and expected, and the day it runs out."""
+    data = Dataset(spark, data_dir)
+    return budgets.budget_burn(data.scope_budgets(), data.reports().latest_readings())
+
+
+def size_reservations(spark: SparkSession, data_dir: str, discount: float = 0.35) -> DataFrame:
+    """The daily commitment per subscription and meter that would have saved the most."""
+    return budgets.size_reservations(Dataset(spark, data_dir).cost_lines(), discount)
+
+
+def publish_cost_mart(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Publish monthly facts and their dimensions for dashboards, and read them back joined."""
+    data, mart = Dataset(spark, data_dir), CostMart(spark, f"{output_folder(spark, out)}/mart")
+    mart.publish(data.cost_lines(), data.subscriptions(), data.meter_catalog())
+    return mart.read()
+
+
 def approx_active_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of billed resources and subscriptions per service and month."""
     return sketches.approx_active_resources(Dataset(spark, data_dir).cost_lines())

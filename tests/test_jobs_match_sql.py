@@ -1,5 +1,7 @@
 """Every job whose result can be stated exactly returns what its SQL statement returns."""
 
+from collections import Counter
+
 import pytest
 
 from costlake.plans import audits, daily_loads, exports, line_items, reports, runs, streams
@@ -14,6 +16,8 @@ STATEMENTS = {
     runs.scan_report_pages: "scan_report_pages",
     runs.decode_pages: "decode_pages",
     runs.run_summary: "run_summary",
+    runs.run_errors: "run_errors",
+    daily_loads.load_extra_columns: "load_extra_columns",
     daily_loads.load_daily: "load_daily",
     daily_loads.load_backfill: "load_backfill",
     daily_loads.load_range: "load_range",
@@ -66,6 +70,9 @@ STATEMENTS = {
     reports.monthly_cost_trend: "monthly_cost_trend",
     reports.cost_spikes: "cost_spikes",
     reports.rolling_daily_cost: "rolling_daily_cost",
+    reports.budget_burn: "budget_burn",
+    reports.size_reservations: "size_reservations",
+    reports.publish_cost_mart: "publish_cost_mart",
     streams.stream_load_reports: "daily_cost_table",
     streams.stream_fetch_health: "stream_fetch_health",
     streams.stream_upsert_lines: "stream_upsert_lines",
@@ -93,3 +100,10 @@ def test_load_log_matches_its_statement_and_explains_every_failure(spark, data_d
     assert_same_table(log.drop_columns("message"), expected)
     for row in log.to_pylist():
         assert bool(row["message"]) == (row["status"] not in ("ok", "empty"))
+
+
+def test_report_statistics_count_what_the_csv_load_stores(spark, awkward_dir):
+    counts = Counter(run_sql(awkward_dir, statement("load_csv_store"))["report_name"].to_pylist())
+    expected = {(name, 1, count) for name, count in counts.items()}
+    found = daily_loads.report_stats(spark, awkward_dir).collect()
+    assert {row[:3] for row in found} == expected | {(None, len(counts), counts.total())}

@@ -21,6 +21,7 @@ from costlake.session import local_frame
 from tests.helpers import frame, line, march, run_sql, values
 
 FEBRUARY = date(2025, 2, 10)
+SAME_FOR_ALL = ("usage_date", "meter_id", "charge_type", "billing_currency_code")
 
 
 def grouped(data_dir, name, width):
@@ -142,6 +143,23 @@ def test_up_to_five_distinct_profiles_get_a_cluster_each(spark, mixes, clusters)
     assert set(values(found, "cluster_id", "center_distance")) == {(n, 0) for n in range(clusters)}
 
 
+def test_any_number_of_services_can_be_clustered(spark):
+    # Ten subscriptions in five pairs. A pair shares its main service; each has 2,500 of its own.
+    number, owner = F.col("id"), F.col("id") % 10
+    lines = spark.range(25_010).select(
+        number.alias("line_id"),
+        owner.cast("string").alias("subscription_id"),
+        number.cast("string").alias("resource_id"),
+        F.when(number < 10, owner % 5).otherwise(number).cast("string").alias("service_name"),
+        F.when(number < 10, 2500.0).otherwise(1.0).alias("cost_in_billing_currency"),
+        *(F.lit(line(0)[name]).alias(name) for name in SAME_FOR_ALL),
+    )
+    rows = cluster_subscriptions(lines).collect()
+    assert len({(int(row.subscription_id) % 5, row.cluster_id) for row in rows}) == 5
+    assert {row.cluster_id for row in rows} == set(range(5))
+    assert [row.center_distance for row in rows] == pytest.approx([5000**0.5 / 10_000] * 10)
+
+
 def test_suggested_centers_beat_the_resource_group_on_held_out_resources(spark, sample_dir):
     resources = grouped(sample_dir, "resource_centers", 1)
     by_group = defaultdict(Counter)
