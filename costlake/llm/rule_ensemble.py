@@ -1,12 +1,13 @@
 """Sparse rule ensembles (RuleFit; Friedman and Popescu, 2008).
 
-Shallow boosted trees propose rules: the path to each node is a conjunction of thresholds. A logistic
-regression with a lasso penalty then keeps the few that matter. The model is short enough to read,
-and compiles into a plain Spark expression.
+Shallow boosted trees propose rules: the path to each node is a conjunction of thresholds. A
+logistic regression with a lasso penalty then keeps the few that matter. The model is short enough
+to read, and compiles into a plain Spark expression.
 """
 
 import json
 import operator
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -16,6 +17,8 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_NOISE = 0.25
+_NOISY_ROWS = 5000
 _NEWTON_STEPS = 50
 _SWEEPS = 200
 _TOLERANCE = 1e-6
@@ -57,8 +60,9 @@ class RuleEnsemble:
 
     def probability(self, features: Column) -> Column:
         """The model as an expression over a struct of features."""
-        terms = [F.when(_fires(rule, features), weight).otherwise(0.0) for rule, weight in self.rules]
-        terms.append(F.lit(self.intercept))
+        terms = [F.lit(self.intercept)]
+        for rule, weight in self.rules:
+            terms.append(F.when(_fires(rule, features), weight).otherwise(0.0))
         # Adding in pairs keeps the expression shallow, however many rules there are.
         while len(terms) > 1:
             terms = [reduce(operator.add, terms[at : at + 2]) for at in range(0, len(terms), 2)]
@@ -108,17 +112,34 @@ class RuleLearner:
         if labels.all() or not labels.any():
             return RuleEnsemble(float(np.log(99) if labels.all() else -np.log(99)), ())
         features = dict(zip(names, np.ascontiguousarray(values.T)))
-        by_coverage: dict[bytes, Rule] = {}
-        for rule in sorted(dict.fromkeys(self._boosted_paths(features, labels)), key=len):
-            fired = _fires(rule, features)
-            # A rule and its opposite say the same beside an intercept.
-            by_coverage.setdefault(np.packbits(fired ^ fired[0]).tobytes(), rule)
-        rules = list(by_coverage.values())
-        columns = [np.ones(len(labels), bool), *(_fires(rule, features) for rule in rules)]
-        intercept, *weights = lasso_logistic(np.column_stack(columns), labels, self.penalty).tolist()
+        rules = self._distinct(self._boosted_paths(features, labels), features)
+        fired = [_fires(rule, features) for rule in rules]
+        design = np.column_stack([np.ones(len(labels), bool), *fired])
+        intercept, *weights = lasso_logistic(design, labels, self.penalty).tolist()
         kept = [(rule, weight) for rule, weight in zip(rules, weights) if weight]
         return RuleEnsemble(intercept, tuple(sorted(kept, key=lambda pair: -abs(pair[1]))))
 
+    def _distinct(self, rules: Iterator[Rule], features: dict) -> list[Rule]:
+        """Of rules that divide the sample alike, the one that noise in the features upsets least.
+
+        A small sample cannot tell such rules apart, and the one with the widest margins does best
+        on new data.
+        """
+        random = np.random.default_rng(self.seed)
+        size = len(next(iter(features.values())))
+        rows = np.arange(max(size, _NOISY_ROWS)) % size
+        noisy = {
+            name: random.normal(values[rows], _NOISE * values.std())
+            for name, values in features.items()
+        }
+        alike = defaultdict(list)
+        for rule in dict.fromkeys(rules):
+            fired = _fires(rule, features)
+            upsets = np.count_nonzero(_fires(rule, noisy) != fired[rows])
+            # A rule and its opposite say the same beside an intercept.
+            alike[np.packbits(fired ^ fired[0]).tobytes()].append((upsets, len(rule), rule))
+        return [min(candidates)[-1] for candidates in alike.values()]
+
     def _boosted_paths(self, features: dict, labels: np.ndarray) -> Iterator[Rule]:
         random = np.random.default_rng(self.seed)
         logits = np.full(len(labels), np.log(labels.mean() / (1 - labels.mean())))
