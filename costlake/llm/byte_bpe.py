@@ -1,12 +1,12 @@
 """Encoding with the ``tokenizers`` library, asking it about each distinct word only once.
 
-A byte-level BPE tokenizer never merges across the point where white space follows other text. Texts
-are cut there, and only the words not seen before go to the library, strung together in one call.
-Any other kind of tokenizer gets whole texts.
+A byte-level BPE tokenizer always splits before the last white space ahead of other text, and
+between a letter and punctuation. Texts are cut there, and only the words not seen before go to the
+library, strung together in few calls. Any other kind of tokenizer gets whole texts.
 """
 
 import json
-import re
+import string
 from array import array
 from dataclasses import dataclass
 from functools import cached_property
@@ -15,12 +15,16 @@ from pathlib import Path
 import numpy as np
 from tokenizers import Tokenizer
 
-from costlake.llm.vocabularies import ID_BYTES, WordCache
+from costlake.llm.documents import as_text
+from costlake.llm.vocabularies import ID_BYTES, WordEncoder, byte_pairs
 
-# The Unicode White_Space characters, which is what the library's pattern means by a space.
-_SPACES = r"\t-\r \x85\xa0  -     　"
-_WORD = re.compile(f"[{_SPACES}]*[^{_SPACES}]+|[{_SPACES}]+")
-_SPACED_WORD = re.compile(f"[{_SPACES}]+[^{_SPACES}]")
+_SPACES = string.whitespace.encode()
+# The bytes that all other white space of Unicode begins with.
+_WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+
+
+def _among(members: bytes) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
 
 
 @dataclass
@@ -45,11 +49,9 @@ class TextTokenizer:
         """One more than the highest id."""
         return max(self._library.get_vocab().values()) + 1
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, as packed 32-bit integers."""
-        if not self._splits_before_spaces:
-            return [self._ask_library(text) for text in texts]
-        return self._words.encode([_WORD.findall(text) for text in texts])
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        """The ids of each UTF-8 text."""
+        return self._words.encode([as_text(text).encode() for text in texts])
 
     def decode(self, ids: list[int]) -> str:
         return self._library.decode(ids, skip_special_tokens=False)
@@ -62,47 +64,70 @@ class TextTokenizer:
         return library
 
     @cached_property
-    def _splits_before_spaces(self) -> bool:
-        parts = json.loads(self.definition)
-        splitter = parts["pre_tokenizer"] or {}
-        return (
-            parts["normalizer"] is None
-            and splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not splitter["add_prefix_space"]
-            and not any(
-                parts["model"].get(option)
-                for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
-            )
-            and sum(len(token) == 1 for token in parts["model"]["vocab"]) == 256
-            and not any(
-                token["lstrip"] or token["rstrip"] or re.search(f"[{_SPACES}]", token["content"])
-                for token in parts["added_tokens"]
-            )
-        )
+    def _words(self) -> WordEncoder:
+        if _is_plain_byte_level(json.loads(self.definition)):
+            return WordEncoder(self._may_cut, self._encode_together)
+        return WordEncoder(lambda _: np.False_, lambda texts: list(map(self._ask_library, texts)))
+
+    @cached_property
+    def _special_tokens(self) -> dict[int, bytes]:
+        tokens = self._library.get_added_tokens_decoder()
+        return {index: token.content.encode() for index, token in tokens.items()}
+
+    @cached_property
+    def _opens_word(self) -> np.ndarray:
+        """The byte pairs that are white space followed by surely ordinary text."""
+        special = bytes(token[0] for token in self._special_tokens.values())
+        return np.outer(_among(_SPACES), ~_among(_SPACES + _WIDE_SPACE_LEADS + special)).ravel()
+
+    @cached_property
+    def _closes_word(self) -> np.ndarray:
+        """The byte pairs that are a letter followed by punctuation, and in no special token."""
+        letters, marks = _among(string.ascii_letters.encode()), _among(string.punctuation.encode())
+        return np.outer(letters, marks & ~_among(b"".join(self._special_tokens.values()))).ravel()
 
     @cached_property
     def _token_bytes(self) -> np.ndarray:
         """How many bytes of text each id stands for."""
         lengths = np.zeros(self.size, np.int64)
         for token, index in self._library.get_vocab().items():
-            lengths[index] = len(token)
-        for index, token in self._library.get_added_tokens_decoder().items():
-            lengths[index] = len(token.content.encode())
+            lengths[index] = len(self._special_tokens.get(index, token))
         return lengths
 
-    @cached_property
-    def _words(self) -> WordCache:
-        return WordCache(self._encode_new_words)
-
-    def _ask_library(self, text: str) -> bytes:
-        return array("i", self._library.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def _encode_new_words(self, words: list[str]) -> list[bytes]:
-        spaced = list(filter(_SPACED_WORD.match, words))
-        packed = self._ask_library("".join(spaced))
+    def _may_cut(self, data: np.ndarray) -> np.ndarray:
+        pairs = byte_pairs(data)
+        cuts = self._closes_word[pairs]
+        cuts[:-1] |= self._opens_word[pairs[1:]]
+        return cuts
+
+    def _ask_library(self, text: bytes) -> bytes:
+        (encoding,) = self._library.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return array("i", encoding.ids).tobytes()
+
+    def _encode_together(self, words: list[bytes]) -> list[bytes]:
+        """Words that open with a cut of their own can follow any other, and share one call."""
+        opens = self._opens_word.tobytes()
+        spaced = [word for word in words if len(word) > 1 and opens[word[0] << 8 | word[1]]]
+        packed = self._ask_library(b"".join(spaced))
         token_ends = np.cumsum(self._token_bytes[np.frombuffer(packed, np.int32)])
-        word_ends = np.cumsum([0, *map(len, map(str.encode, spaced))])
+        word_ends = np.cumsum([0, *map(len, spaced)])
         cuts = (token_ends.searchsorted(word_ends, "right") * ID_BYTES).tolist()
         found = {word: packed[start:end] for word, start, end in zip(spaced, cuts, cuts[1:])}
         return [found.get(word) or self._ask_library(word) for word in words]
+
+
+def _is_plain_byte_level(parts: dict) -> bool:
+    splitter, model = parts["pre_tokenizer"] or {}, parts["model"]
+    return (
+        parts["normalizer"] is None
+        and splitter.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and not splitter["add_prefix_space"]
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and sum(len(token) == 1 for token in model["vocab"]) == 256
+        and not any(
+            any(map(token.get, ("lstrip", "rstrip", "single_word")))
+            or any(map(str.isspace, token["content"]))
+            for token in parts["added_tokens"]
+        )
+    )

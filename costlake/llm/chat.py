@@ -150,7 +150,7 @@ class ChatFormatter:
         """Each turn's ids and loss mask. Texts are encoded apart, so no token straddles the mask."""
         tokenizer = self._tokenizer.value
         parts = [part for role, text in turns for part in (f"{_escape_role(role)}\n", escape(text))]
-        line_feed, *ids = (np.frombuffer(ids, np.int32) for ids in tokenizer.encode(["\n", *parts]))
+        line_feed, *ids = tokenizer.encode([part.encode() for part in ("\n", *parts)])
         start, end = np.int32([[tokenizer.size], [tokenizer.size + 1]])
         encoded = []
         for (role, _), header, body in zip(turns, ids[::2], ids[1::2]):

@@ -7,11 +7,12 @@ alone and remembered. Every batch is checked against the ``sentencepiece`` libra
 reads the model, normalises and decodes.
 """
 
-import re
 from array import array
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,9 +21,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from costlake.llm.documents import batch_function, text_bytes
-from costlake.llm.vocabularies import WordCache, id_lists, text_groups
-
+from costlake.llm.documents import as_text, batch_function, text_bytes
+from costlake.llm.vocabularies import (
+    CutRule,
+    WordEncoder,
+    byte_pairs,
+    id_lists,
+    split_words,
+    text_groups,
+)
+
+# How a space is written in pieces and normalised text.
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 
 
@@ -118,7 +127,7 @@ class PieceModel:
         start = array("i", [self._library.bos_id()] * self.add_start).tobytes()
         end = array("i", [self._library.eos_id()] * self.add_end).tobytes()
         groups = map(self._encode_texts, text_groups(texts))
-        return id_lists(start + ids + end for group in groups for ids in group)
+        return id_lists(start + ids.tobytes() + end for group in groups for ids in group)
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """Texts for an array of id lists; null lists and null ids stand for nothing."""
@@ -134,7 +143,7 @@ class PieceModel:
         library = self._library
         reserved = (library.is_control, library.is_unknown, library.is_byte, library.is_unused)
         plain = (i for i in range(library.piece_size()) if not any(test(i) for test in reserved))
-        return {library.id_to_piece(i): i for i in plain}
+        return {library.id_to_piece(i).replace(SPACE, " "): i for i in plain}
 
     @cached_property
     def _priorities(self) -> dict[str, float]:
@@ -146,72 +155,59 @@ class PieceModel:
         return [self._library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
 
     @cached_property
-    def _word_pattern(self) -> re.Pattern:
-        return word_pattern(self._piece_ids)
+    def _may_cut(self) -> CutRule:
+        return unspanned_cuts(self._piece_ids)
 
     @cached_property
-    def _words(self) -> WordCache:
-        return WordCache(self._encode_new_words)
+    def _words(self) -> WordEncoder:
+        return WordEncoder(self._may_cut, self._encode_new_words)
 
-    def _split(self, text: str) -> list[str]:
-        return self._word_pattern.findall(self._library.normalize(text))
+    def _normalize(self, text: bytes) -> bytes:
+        return self._library.normalize(as_text(text)).replace(SPACE, " ").encode()
 
-    def _encode_texts(self, texts: list[str]) -> list[bytes]:
-        encoded = self._words.encode([self._split(text) for text in texts])
+    def _encode_texts(self, texts: list[bytes]) -> list[np.ndarray]:
+        encoded = self._words.encode([self._normalize(text) for text in texts])
         encoded = [self._fuse_unknown(ids) for ids in encoded]
         if self.check_whole_texts:
             for text, ids in zip(texts, encoded):
                 self._check(text, ids)
         return encoded
 
-    def _encode_word(self, word: str) -> bytes:
+    def _encode_word(self, word: bytes) -> bytes:
         ids, piece_ids = array("i"), self._piece_ids
-        for piece in merge_by_score(word, self._priorities):
+        for piece in merge_by_score(word.decode(), self._priorities):
             if piece in piece_ids:
                 ids.append(piece_ids[piece])
             else:
-                ids.extend(self._byte_ids[byte] for byte in piece.encode())
+                ids.extend(self._byte_ids[byte] for byte in piece.replace(" ", SPACE).encode())
         return ids.tobytes()
 
-    def _encode_new_words(self, words: list[str]) -> list[bytes]:
+    def _encode_new_words(self, words: list[bytes]) -> list[bytes]:
         """Merge words, and have the library encode a text that consists of just these."""
-        merged = {word: self._encode_word(word) for word in words}
-        probe = "\n".join(words).replace(SPACE, " ")
-        probe_words = self._split(probe)
-        merged |= {word: self._encode_word(word) for word in set(probe_words) - merged.keys()}
-        self._check(probe, self._fuse_unknown(b"".join(map(merged.__getitem__, probe_words))))
+        probe = b"\n".join(words)
+        in_probe = split_words([self._normalize(probe)], self._may_cut)[0].to_pylist()
+        merged = {word: self._encode_word(word) for word in {*words, *in_probe}}
+        ids = np.frombuffer(b"".join(map(merged.__getitem__, in_probe)), np.int32)
+        self._check(probe, self._fuse_unknown(ids))
         return [merged[word] for word in words]
 
-    def _fuse_unknown(self, packed: bytes) -> bytes:
+    def _fuse_unknown(self, ids: np.ndarray) -> np.ndarray:
         """Without byte fallback, a run of unknown characters is a single unknown id."""
         if self._byte_ids[0] != self._library.unk_id():
-            return packed
-        ids = np.frombuffer(packed, np.int32)
+            return ids
         unknown = ids == self._library.unk_id()
-        return np.delete(ids, np.flatnonzero(unknown[1:] & unknown[:-1])).tobytes()
+        return np.delete(ids, np.flatnonzero(unknown[1:] & unknown[:-1]))
 
-    def _check(self, text: str, ids: bytes) -> None:
-        if array("i", self._library.encode(text)).tobytes() != ids:
+    def _check(self, text: bytes, ids: np.ndarray) -> None:
+        if self._library.encode(as_text(text)) != ids.tolist():
             raise EncodingMismatch(f"sentencepiece gives other ids for {text[:80]!r}")
 
 
-def word_pattern(pieces) -> re.Pattern:
-    """Matches the stretches of normalised text between cuts that none of the pieces spans.
-
-    Characters are in one family if pieces tie them together, directly or through others. Words
-    end where the family changes from or to the largest one, which is usually the letters, or at
-    a line feed or space that no piece holds on to. Spaces go with the word that follows.
-    """
-    family_of: dict[str, set[str]] = {}
-    for body in (piece.lstrip(SPACE) for piece in pieces):
-        for pair in zip(body, body[1:]):
-            larger, smaller = sorted((family_of.setdefault(c, {c}) for c in pair), key=len)[::-1]
-            if larger is not smaller:
-                larger |= smaller
-                family_of.update(dict.fromkeys(smaller, larger))
-    if SPACE in family_of or not family_of:
-        return re.compile(".+", re.DOTALL)
-    letters = re.escape("".join(sorted(max(family_of.values(), key=len))))
-    line_feed = "" if "\n" in family_of else "\n"
-    others = f"[^{SPACE}{line_feed}{letters}]"
-    return re.compile(f"{SPACE}*(?:[{letters}]+|{others}+|\n)|{SPACE}+")
+def unspanned_cuts(pieces: Iterable[str]) -> CutRule:
+    """Allows a cut between two characters unless the bytes that meet there also do in a piece."""
+    allowed = np.ones((256, 256), bool)
+    allowed[:, 0x80:0xC0] = False
+    for piece in pieces:
+        for left, right in pairwise(piece.encode()):
+            allowed[left, right] = False
+    return lambda data: allowed.ravel()[byte_pairs(data)]

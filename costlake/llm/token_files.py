@@ -10,17 +10,14 @@ store that both Spark and PyArrow can reach. A file gets its name only when it i
 task that runs again writes the same bytes under the same names. The manifest is written last.
 """
 
-import re
 import uuid
 from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,6 +27,7 @@ from costlake.llm.documents import IDENTITY, Batches, identity, map_batches, sto
 from costlake.llm.seekable import SeekableReader, SeekableWriter
 from costlake.llm.vocabularies import text_groups
 from costlake.session import shuffle_partitions
+from costlake.sources.files import locate
 from costlake.storage import list_folder, qualified, release
 
 _FILES = """
@@ -96,7 +94,7 @@ class TokenFiles:
         def read_files(batches: Batches) -> Batches:
             for entry in (entry for batch in batches for entry in batch.to_pylist()):
                 if wanted is None or _may_hold(entry, wanted):
-                    file_system, path = _locate(f"{folder}/{entry['file']}")
+                    file_system, path = locate(f"{folder}/{entry['file']}")
                     with file_system.open_input_file(path) as stream:
                         yield from read_token_file(stream, wanted, entry["start"])
 
@@ -135,11 +133,6 @@ def _may_hold(entry: dict, wanted: np.ndarray) -> bool:
     return low < wanted.searchsorted(entry["max_doc_id"], "right")
 
 
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    """PyArrow's way to a file that Hadoop names ``uri``."""
-    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="/:@"))
-
-
 @dataclass(frozen=True)
 class _Writer:
     folder: str
@@ -163,10 +156,10 @@ class _Writer:
         for batch in batches:
             groups = map(self.tokenizer.value.encode, text_groups(batch["bytes"]))
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), chain.from_iterable(groups)):
-                yield doc_id, np.frombuffer(ids, np.int32).astype(f"<u{width}").tobytes() + end
+                yield doc_id, ids.astype(f"<u{width}").tobytes() + end
 
     def _write_file(self, name: str, frames: Iterable[tuple[int | None, bytes]], width: int) -> dict:
-        file_system, folder = _locate(self.folder)
+        file_system, folder = locate(self.folder)
         file_system.create_dir(folder)
         unfinished = f"{folder}/.{name}.{uuid.uuid4().hex}"
         doc_ids, content_bytes = [], 0

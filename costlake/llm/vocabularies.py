@@ -1,18 +1,20 @@
-"""What the tokenizers share: finding vocabulary files and remembering encoded words."""
+"""What the tokenizers share: finding vocabulary files and encoding each distinct word once."""
 
 import os
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain, filterfalse
+from itertools import filterfalse
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 
-from costlake.llm.documents import as_text
-
 ID_BYTES = 4
 
-_GROUP_BYTES = 1 << 16
+# Says for each two neighbouring bytes of UTF-8 whether a text may be cut between them.
+CutRule = Callable[[np.ndarray], np.ndarray]
+
+_GROUP_BYTES = 1 << 21
+_WORDS_PER_CALL = 2000
 _LONGEST_KEPT_WORD = 64
 
 
@@ -21,11 +23,11 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def text_groups(texts: pa.Array) -> Iterator[list[str]]:
-    """The texts of an Arrow batch of UTF-8, a few at a time, to keep word lists small."""
+def text_groups(texts: pa.Array) -> Iterator[list[bytes]]:
+    """The texts of an Arrow batch, a few megabytes at a time."""
     group, size = [], 0
     for text in texts:
-        group.append(as_text(text.as_py()))
+        group.append(text.as_py())
         size += len(group[-1])
         if size >= _GROUP_BYTES:
             yield group
@@ -35,34 +37,69 @@ def text_groups(texts: pa.Array) -> Iterator[list[str]]:
 
 def id_lists(encoded: Iterable[bytes]) -> pa.Array:
     """An Arrow column of id lists from packed 32-bit integers."""
-    values, offsets = bytearray(), [0]
-    for ids in encoded:
-        values += ids
-        offsets.append(len(values) // ID_BYTES)
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), np.frombuffer(values, np.int32))
+    encoded = list(encoded)
+    offsets = np.cumsum([0, *map(len, encoded)]) // ID_BYTES
+    values = np.frombuffer(b"".join(encoded), np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def byte_pairs(data: np.ndarray) -> np.ndarray:
+    """Each two neighbouring bytes as an index into a flattened 256 by 256 table."""
+    return data[:-1].astype(np.uint16) << 8 | data[1:]
 
 
-class WordCache:
+def split_words(texts: list[bytes], may_cut: CutRule) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, and where in these each text begins and the last one ends."""
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    bounds = np.cumsum([0, *map(len, texts)])
+    is_edge = np.zeros(len(data) + 1, bool)
+    is_edge[1:-1] = may_cut(data)
+    # A rule may look one byte ahead, which before a text's last byte would be into the next text.
+    is_edge[bounds - 1] = False
+    is_edge[bounds] = True
+    edges = np.flatnonzero(is_edge)
+    buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
+    words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+    return words, edges.searchsorted(bounds)
+
+
+class WordEncoder:
     """Encodes texts word by word, working out each distinct word only once while it has room.
 
-    When full it forgets the words it learnt last, since the frequent ones turn up first.
+    Arrow finds the distinct words of a group of texts and puts their ids back in order. When the
+    encoder is full it forgets the words it learnt last, since the frequent ones turn up first.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], capacity: int = 340_000):
+    def __init__(
+        self,
+        may_cut: CutRule,
+        encode_words: Callable[[list[bytes]], list[bytes]],
+        capacity: int = 600_000,
+    ):
+        self._may_cut = may_cut
         self._encode_words = encode_words
         self._capacity = capacity
-        self._ids: dict[str, bytes] = {}
-
-    def encode(self, texts: list[list[str]]) -> list[bytes]:
-        """The ids of each list of words, as packed 32-bit integers."""
-        known = self._ids
-        if len(known) > self._capacity:
-            for _ in range(len(known) - self._capacity * 3 // 4):
-                known.popitem()
-        new = list(dict.fromkeys(filterfalse(known.__contains__, chain.from_iterable(texts))))
-        known.update(zip(new, self._encode_words(new)))
-        encoded = [b"".join(map(known.__getitem__, words)) for words in texts]
+        self._known: dict[bytes, bytes] = {}
+
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        """The ids of each text of valid UTF-8."""
+        words, bounds = split_words(texts, self._may_cut)
+        numbered = words.dictionary_encode()
+        in_order = id_lists(self._look_up(numbered.dictionary.to_pylist())).take(numbered.indices)
+        ends = in_order.offsets.to_numpy()[bounds[1:]]
+        return np.split(in_order.values.to_numpy(), ends)[:-1]
+
+    def _look_up(self, words: list[bytes]) -> list[bytes]:
+        known = self._known
+        new = list(filterfalse(known.__contains__, words))
+        for start in range(0, len(new), _WORDS_PER_CALL):
+            some = new[start : start + _WORDS_PER_CALL]
+            known.update(zip(some, self._encode_words(some)))
+        found = list(map(known.__getitem__, words))
         for word in new:
             if len(word) > _LONGEST_KEPT_WORD:
                 del known[word]
-        return encoded
+        if len(known) > self._capacity:
+            for _ in range(len(known) - self._capacity * 3 // 4):
+                known.popitem()
+        return found

@@ -1,6 +1,7 @@
 """SentencePiece encoding and decoding, against the library on whole texts."""
 
 import hashlib
+from array import array
 from collections import Counter
 
 import pyarrow as pa
@@ -10,8 +11,15 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from costlake.llm import jobs, pieces
-from costlake.llm.pieces import SPACE, EncodingMismatch, PieceCodec, PieceModel, merge_by_score
-from costlake.llm.vocabularies import WordCache
+from costlake.llm.pieces import (
+    SPACE,
+    EncodingMismatch,
+    PieceCodec,
+    PieceModel,
+    merge_by_score,
+    unspanned_cuts,
+)
+from costlake.llm.vocabularies import WordEncoder, split_words
 from tests.llm.corpus import bag, documents, odd_rows, sample_rows, table
 
 tricky_text = st.lists(
@@ -38,10 +46,9 @@ def test_the_best_pair_merges_first_and_the_leftmost_on_a_tie():
 
 
 def test_texts_are_cut_only_where_no_piece_spans_the_cut():
-    text = f"{SPACE}ab,{SPACE}{SPACE}c"
-    assert pieces.word_pattern(["ab", "bc"]).findall(text) == [text[:3], ",", text[4:]]
-    assert pieces.word_pattern(["ab", "b,"]).findall(text) == [text[:4], text[4:]]
-    assert pieces.word_pattern([f",{SPACE}"]).findall(text) == [text]
+    words, bounds = split_words([b" abc, ab", b"", "éé".encode()], unspanned_cuts([" a", "abc"]))
+    assert [word.decode() for word in words.to_pylist()] == [" abc", ",", " ab", "é", "é"]
+    assert bounds.tolist() == [0, 3, 3, 5]
 
 
 @settings(max_examples=300, deadline=None)
@@ -57,18 +64,18 @@ def test_a_difference_from_the_library_is_an_error(piece_model, monkeypatch):
         PieceModel(piece_model.read_bytes()).encode(pa.array([b"the"]))
 
 
-def test_a_full_word_cache_keeps_its_first_words():
+@given(st.lists(st.binary()))
+def test_a_full_encoder_keeps_its_first_words_and_those_it_is_about_to_use(texts):
     asked = Counter()
-    cache = WordCache(lambda words: asked.update(words) or [w.encode() for w in words], capacity=8)
-    for number in [*range(30), 20]:
-        assert cache.encode([["the", str(number)], []]) == [f"the{number}".encode(), b""]
-    assert (asked["the"], asked["20"]) == (1, 2)
 
+    def spell(words):
+        asked.update(words)
+        return [array("i", list(word)).tobytes() for word in words]
 
-@given(st.lists(st.text("abcdefghijkl")))
-def test_a_full_word_cache_never_forgets_a_word_that_it_is_about_to_use(texts):
-    cache = WordCache(lambda words: [word.encode() for word in words], capacity=4)
-    assert [cache.encode([list(text)]) for text in texts] == [[text.encode()] for text in texts]
+    encoder = WordEncoder(lambda _: True, spell, capacity=4)
+    for text in (b"a%s.." % text for text in texts):
+        assert [ids.tolist() for ids in encoder.encode([text, b""])] == [list(text), []]
+        assert asked[b"a"] == 1
 
 
 def test_odd_rows_are_encoded_and_decoded(spark, piece_model, library):

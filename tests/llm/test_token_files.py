@@ -19,7 +19,7 @@ from tests.llm.corpus import bag, documents, odd_rows, prose, sample_rows
 
 SPACE_LIKE = [chr(code) for code in range(0x3001) if chr(code).isspace() or code == 0x180E]
 tricky_text = st.lists(
-    st.sampled_from([*SPACE_LIKE, *" " * 9, "'s", "'", "!", "the", "12", "<|endoftext|>"])
+    st.sampled_from([*SPACE_LIKE, *" \n" * 9, "'s", "'", "!", "the", "12", "<|endoftext|>"])
     | st.text(max_size=3)
 ).map("".join)
 
@@ -38,18 +38,18 @@ def ids_of(library, text):
     return library.encode(text or "", add_special_tokens=False).ids
 
 
-@settings(max_examples=500, deadline=None)
+@settings(max_examples=1500, deadline=None)
 @given(st.lists(tricky_text, max_size=4))
 def test_encoding_by_words_equals_encoding_whole_texts(tokenizer, library, texts):
-    encoded = [np.frombuffer(ids, np.int32).tolist() for ids in tokenizer.encode(texts)]
+    encoded = [ids.tolist() for ids in tokenizer.encode([text.encode() for text in texts])]
     assert encoded == [ids_of(library, text) for text in texts]
 
 
 def test_other_kinds_of_tokenizer_get_whole_texts(byte_tokenizer):
     other = byte_tokenizer.with_name("word_bpe_49k.json")
-    (encoded,) = TextTokenizer.from_file(other).encode([prose(1)])
+    (encoded,) = TextTokenizer.from_file(other).encode([prose(1).encode()])
     expected = ids_of(Tokenizer.from_file(str(other)), prose(1))
-    assert np.frombuffer(encoded, np.int32).tolist() == expected
+    assert encoded.tolist() == expected
 
 
 def test_damage_is_noticed_and_spoils_only_its_own_frame():
