@@ -18,7 +18,7 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Runs(NamedTuple):
-    """Windows ``start`` up to ``end`` of a ``text``, whose anchor is ``lead`` bytes into the run."""
+    """Windows ``start`` up to ``end`` of a ``text``, with their anchor ``lead`` bytes in."""
 
     text: np.ndarray
     start: np.ndarray
@@ -39,7 +39,7 @@ class Anchoring:
         return 1 << max(0, (2 * self.window // 3).bit_length() - 1)
 
     def runs(self, texts: list[bytes]) -> Iterator[Runs]:
-        """Runs that cover each window of each text once, in order, a cache-sized block at a time."""
+        """Runs that cover each window of each text once, in order and in cache-sized blocks."""
         data = np.frombuffer(b"".join(texts), np.uint8)
         bounds = np.cumsum([0, *map(len, texts)])
         firsts = bounds[:-1]
@@ -58,8 +58,8 @@ class Anchoring:
             inside = np.flatnonzero(base + edges[:-1] < stops[text])
             text, start, end = text[inside], edges[inside], edges[inside + 1]
             place = (chosen[start] & _POSITION_MASK).astype(np.intp)
-            shift = base - firsts[text]
-            yield Runs(text, start + shift, end + shift, hashes[place].view(np.int64), place - start)
+            shift, anchor = base - firsts[text], hashes[place].view(np.int64)
+            yield Runs(text, start + shift, end + shift, anchor, place - start)
 
     def _hashes(self, data: np.ndarray) -> np.ndarray:
         """A hash of every substring of anchor length, built up by doubling."""

@@ -81,7 +81,7 @@ class ChatFormatter:
     conversation is one training example and must fit in a task's memory; it is never cut.
 
     Args:
-        tokenizer_file: A local ``tokenizer.json`` that decodes losslessly, such as a byte-level one.
+        tokenizer_file: A local ``tokenizer.json`` that decodes losslessly, as byte-level ones do.
         max_tree_tokens: A conversation that would grow a tree beyond this starts the next one.
         max_tree_conversations: The same for their number, which copies raise without any tokens.
         trained_role: The role whose texts, and nothing else, are under the loss mask.
@@ -147,7 +147,7 @@ class ChatFormatter:
         yield from tree.as_rows()
 
     def _encode(self, turns: list[Turn]) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Each turn's ids and loss mask. Texts are encoded apart, so no token straddles the mask."""
+        """Each turn's ids and loss mask. Texts are encoded apart, so the mask cuts no token."""
         tokenizer = self._tokenizer.value
         parts = [part for role, text in turns for part in (f"{_escape_role(role)}\n", escape(text))]
         line_feed, *ids = tokenizer.encode([part.encode() for part in ("\n", *parts)])
@@ -166,8 +166,8 @@ class ChatFormatter:
             nodes = tree["nodes"].as_py()
             for conversation in tree["conversations"].as_py():
                 node = nodes[conversation["last_node"]]
-                spans = [np.arange(span["start"], span["end"]) for span in (*node["ancestors"], node)]
-                visible = np.concatenate(spans)
+                spans = (*node["ancestors"], node)
+                visible = np.concatenate([np.arange(span["start"], span["end"]) for span in spans])
                 names = {"conv_id": conversation["conv_id"], "tree_id": tree["tree_id"].as_py()}
                 yield names | self._decode(tokens[visible], mask[visible])
 
@@ -211,9 +211,9 @@ class _Tree:
             positions = np.arange(position, position + len(tokens), dtype=np.int32)
             for column, values in zip(self._columns.values(), (tokens, positions, mask)):
                 column.append(values)
-            span = {"start": self.size, "end": self.size + len(tokens)}
+            node = {"parent": parent, "start": self.size, "end": self.size + len(tokens)}
             self._branch.append((turn, len(self._nodes)))
-            self._nodes.append(span | {"parent": parent, "ancestors": ancestors, "n_conversations": 0})
+            self._nodes.append(node | {"ancestors": ancestors, "n_conversations": 0})
             self.size += len(tokens)
         for _, node in self._branch:
             self._nodes[node]["n_conversations"] += 1

@@ -27,16 +27,14 @@ def connected_components(links: DataFrame, block_links: int = 1 << 19) -> DataFr
         contract = partial(_contract, block_links, len(levels))
         blocks = links.select("left", "right").hint("rebalance", "left")
         hubs.append(store_step(map_batches(blocks, contract, "node long, hub long"), "hubs"))
-        parents = store_step(
-            hubs[-1].groupBy("node").agg(F.min("hub").alias("component"), F.max("hub").alias("top")),
-            "parents",
-        )
+        extremes = F.min("hub").alias("component"), F.max("hub").alias("top")
+        parents = store_step(hubs[-1].groupBy("node").agg(*extremes), "parents")
         levels.append(parents)
         torn = parents.where("component != top")
         if torn.isEmpty():
             break
         ties = hubs[-1].join(torn, "node").where("hub != component")
-        links = ties.select(F.col("component").alias("left"), F.col("hub").alias("right")).distinct()
+        links = ties.select("component", "hub").toDF("left", "right").distinct()
 
     labels = levels[-1].select("node", "component")
     for level in reversed(levels[:-1]):

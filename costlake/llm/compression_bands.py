@@ -13,7 +13,6 @@ from typing import NamedTuple
 
 import zstandard
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from costlake.llm.documents import row_function, text_bytes
 
@@ -76,7 +75,7 @@ class CompressionRules:
             raise ValueError("bands must ascend from 0 bytes, and chunk_bytes must be positive")
 
     def report(self, docs: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, its counts and ratio, whether it is ``kept``, and else the reason."""
+        """Per row: ``doc_id``, its counts and ratio, whether it is ``kept``, and else why not."""
         return docs.select("doc_id", self.measures().alias("found")).select("doc_id", "found.*")
 
     def keep(self, docs: DataFrame) -> DataFrame:

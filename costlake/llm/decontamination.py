@@ -66,12 +66,9 @@ class Decontaminator:
 
     def report(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """Per row: whether it is ``contaminated``, by how many items, and the closest of them."""
-        found = (
-            self._matches(docs, benchmark)
-            .distinct()
-            .groupBy(*IDENTITY)
-            .agg(F.count("*").alias("n_items"), F.min(F.struct("distance", "item_id")).alias("best"))
-        )
+        best = F.min(F.struct("distance", "item_id")).alias("best")
+        matches = self._matches(docs, benchmark).distinct()
+        found = matches.groupBy(*IDENTITY).agg(F.count("*").alias("n_items"), best)
         return (
             docs.select("doc_id", *identity())
             .join(found, IDENTITY, "left")
@@ -143,10 +140,13 @@ class PieceIndex:
         for last_word, pieces in automaton.iter(words):
             for item, last_in_item in pieces:
                 starts_by_item[item].add(last_word - last_in_item)
-        found = []
+        found, present = [], set(words) if starts_by_item else set()
         for item, starts in starts_by_item.items():
             item_id, pattern = patterns[item]
             budget = self._budget(pattern)
+            # A stock phrase is a piece of many items; each word that the text lacks is an edit.
+            if len(pattern) - sum(map(present.__contains__, pattern)) > budget:
+                continue
             stretches = _stretches(starts, budget, len(pattern) + budget)
             distance = min(fewest_edits(pattern, words[start:end]) for start, end in stretches)
             if distance <= budget:

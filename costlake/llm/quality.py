@@ -109,9 +109,9 @@ class QualityClassifier:
     ) -> "QualityClassifier":
         """Learn from at most ``max_examples`` labelled documents, chosen by a hash of their id.
 
-        ``labels`` has ``doc_id`` and the column ``label``. Labels other than 0 and 1, labels without
-        a document and ids with both labels are ignored; repeated rows count once. If no label is
-        left, every document is accepted.
+        ``labels`` has ``doc_id`` and the column ``label``. Labels other than 0 and 1, labels
+        without a document and ids with both labels are ignored; repeated rows count once. If no
+        label is left, every document is accepted.
         """
         agreed = (
             labels.select("doc_id", F.col(label).cast("int").alias("label"))

@@ -107,7 +107,7 @@ class RepeatRemover:
         )
 
     def _repeated_windows(self, docs: DataFrame) -> DataFrame:
-        """For documents with repeats, the sorted ``edges`` where repeated windows start and stop."""
+        """Per document with repeats, the sorted ``edges`` where repeated windows start and stop."""
         texts = docs.select(*identity(), text_bytes().alias("bytes"))
         candidates = store_step(self._candidates(texts), "repeat-candidates")
         cut_out = _map_in_order(texts.join(candidates, IDENTITY), self._cut_segments, _SEGMENTS)
@@ -190,7 +190,8 @@ class RepeatRemover:
                 return reduce(DataFrame.unionByName, settled, distinct), steps
             settled.append(distinct.join(crowded, "anchor", "left_anti"))
             choices = max(1, choices // _SPLIT_WAYS)
-            segments = self._lengthen_anchors(distinct.join(crowded, "anchor", "left_semi"), choices)
+            unsettled = distinct.join(crowded, "anchor", "left_semi")
+            segments = self._lengthen_anchors(unsettled, choices)
 
     def _lengthen_anchors(self, segments: DataFrame, choices: int) -> DataFrame:
         """Cut segments into parts whose windows hold the anchor within ``choices`` offsets.

@@ -59,7 +59,7 @@ class ShardedCorpus:
         return corpus._publish(corpus._write_files(spread))
 
     def manifest(self) -> DataFrame:
-        """Per ``file``: its shard, rows and bytes, and the rows and bytes before it in the shard."""
+        """Per ``file``: its shard, its rows and bytes, and those before it in the shard."""
         return self.spark.read.parquet(f"{self.path}/manifest")
 
     def sizes(self) -> list[int]:
@@ -123,7 +123,10 @@ class ShardedCorpus:
         return self.spark.read.parquet(f"{self.path}/schema").schema
 
     def _rows_of(self, files: DataFrame) -> DataFrame:
-        """The rows of some files of the manifest, each beside its file's entry."""
+        """The rows of some files of the manifest, each beside its file's entry.
+
+        Only the paths are gathered, as Spark does to plan any scan.
+        """
         paths = [entry.file for entry in files.select("file").collect()]
         with batched_listing(self.spark):
             reader = self.spark.read.schema(self._row_schema()).option("recursiveFileLookup", True)

@@ -89,7 +89,7 @@ class SimHash:
         return once.join(later, IDENTITY, "left_anti").select("row.*")
 
     def components(self, fingerprints: DataFrame) -> DataFrame:
-        """The ``component`` of each ``node``: those distinct ``bits`` that have a near neighbour."""
+        """The ``component`` of each ``node``: those distinct ``bits`` with a near neighbour."""
         keys = F.array_distinct(batch_function(self._keys, "array<long>")("bits"))
         keyed = fingerprints.select("bits", F.explode(keys).alias("key"))
         varying = F.bit_or("bits").bitwiseXOR(F.bit_and("bits"))

@@ -44,9 +44,9 @@ def test_every_token_sees_what_it_would_in_its_own_conversation(spark, formatter
             tokens += [(token, False) for token in (50258, *library.encode("\n").ids)]
         return [(token, position, trained) for position, (token, trained) in enumerate(tokens)]
 
-    chance = random.Random(0)
+    chance, roles = random.Random(0), ["user", "assistant"] * 3
     conversations = [
-        [(("user", "assistant")[turn % 2], chance.choice(["yes", "not now"])) for turn in range(size)]
+        [(role, chance.choice(["yes", "not now"])) for role in roles[:size]]
         for size in chance.choices(range(1, 6), k=60)
     ]
     trees = formatter.trees(table(spark, TURNS, rows_of(conversations))).collect()
@@ -60,7 +60,8 @@ def test_every_token_sees_what_it_would_in_its_own_conversation(spark, formatter
         for turns, (_, index) in zip(members, tree.conversations):
             for length in range(len(turns), 0, -1):
                 node = tree.nodes[index]
-                seen = [t for span in (*node.ancestors, node) for t in tokens[span.start : span.end]]
+                spans = (*node.ancestors, node)
+                seen = [token for span in spans for token in tokens[span.start : span.end]]
                 assert seen == alone(turns[:length])
                 index = node.parent
             assert index is None

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from costlake.llm import jobs
+from costlake.llm.__main__ import main
 from costlake.llm.compression_bands import Band, CompressionRules
 from tests.llm.corpus import assert_only_filtered, bag, documents, odd_rows, prose, sample_rows
 
@@ -68,8 +69,9 @@ def test_limits_depend_on_length(spark):
         CompressionRules(bands=(Band(100, 0.1, 0.9),))
 
 
-def test_the_job_counts_exactly_and_keeps_good_documents(spark, sample_dir):
-    report = jobs.judge_by_compression(spark, sample_dir)
+def test_the_job_counts_exactly_and_keeps_good_documents(spark, sample_dir, tmp_path):
+    main(["judge_by_compression", sample_dir, f"{tmp_path}/report"])
+    report = spark.read.parquet(f"{tmp_path}/report")
     expected = Counter((doc_id, *counts(text)) for doc_id, text in sample_rows(sample_dir))
     assert bag(report, "doc_id", *COUNTS) == expected
     good = report.join(jobs.read_table(spark, sample_dir, "labels"), "doc_id").where("quality = 1")

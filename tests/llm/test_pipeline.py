@@ -38,7 +38,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, piec
     planted = texts.keys() | junk.keys()
     for (name, stage), goes in zip(corpus_pipeline.STAGES, [set(junk), {301}, set(), {304}, set()]):
         assert docs.dtypes == source.dtypes
-        assert all(row.n_chars == (row.text and len(row.text)) or not row.text for row in docs.collect())
+        assert docs.where("NOT n_chars <=> length(text)").isEmpty()
         docs = store_step(stage(spark, docs, folder), name)
         planted -= goes
         assert {row.doc_id for row in docs.where("doc_id >= 100").collect()} == planted

@@ -22,7 +22,8 @@ def test_statistics_of_a_small_text():
     found = measure_text(b"Go go go 42 #now!\nend.\nend.")
     assert (found.words, found.mean_word_length, found.top_word_share) == (7, 3, 2 / 7)
     assert (found.repeated_pair_share, found.repeated_line_share) == (1 / 6, 1 / 3)
-    assert (found.upper_case_share, found.digit_share, found.symbol_share) == (1 / 15, 2 / 21, 1 / 21)
+    assert (found.digit_share, found.symbol_share) == (2 / 21, 1 / 21)
+    assert found.upper_case_share == 1 / 15
     assert set(measure_text(b"")) == {0}
 
 
@@ -47,7 +48,7 @@ def test_a_conjunction_is_learnt_and_compiled(spark):
     assert RuleEnsemble.from_json(model.to_json()) == model
 
     held_out = table(spark, "a double, b double, c double, d double", values[2000:].tolist())
-    scores = np.array([row[0] for row in held_out.select(model.probability(F.struct("*"))).collect()])
+    scores = held_out.select(model.probability(F.struct("*"))).toArrow()[0].to_numpy()
     assert ((scores > 0.5) == truth[2000:]).mean() > 0.99
 
 
