@@ -1,8 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate and encode.
 
-Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the tables
-``documents``, ``labels`` and ``benchmark``. All but the last return the columns they were given.
-The operators say what becomes of nulls, empty texts and repeated rows; an empty table passes
+Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the
+tables ``documents``, ``labels`` and ``benchmark``. All but the last return the columns they were
+given. The operators say what becomes of nulls, empty texts and repeated rows; an empty table passes
 through every stage as an empty table.
 """
 
