@@ -129,7 +129,7 @@ def contained_daily_cost(
         F.col("billing_currency_code").alias("currency"),
         ascii_lower("resource_group").alias("resource_group"),
     )
-    origin = F.struct("subscription_id", "latest.resource_group", "delivered_by").alias("origin")
+    origin = F.struct("subscription_id", "latest.resource_group", "delivered_by").alias("parts")
     totals = materialize(
         group_by_key(lines, CHARGE_KEY)
         .agg(
@@ -137,16 +137,17 @@ def contained_daily_cost(
             F.sort_array(F.collect_set("scope_id")).alias("delivered_by"),
         )
         .groupBy(origin, "usage_date", "latest.currency")
-        .agg(total("latest.cost").alias("cost"), F.count("*").alias("charges")),
+        .agg(total("latest.cost").alias("cost"), F.count("*").alias("charges"))
+        .withColumn("origin", F.sha2(F.to_json("parts"), 256)),
         "origin-costs",
     )
 
     def located(rows: DataFrame) -> DataFrame:
         return locate_scopes(rows, fold_case=True, keep_others=True)
 
-    origins = totals.select("origin").distinct()
-    senders = located(origins.withColumn("scope_id", F.explode("origin.delivered_by")))
-    owners = origins.select("origin", "origin.subscription_id", "origin.resource_group")
+    origins = totals.select("origin", "parts.*").distinct()
+    senders = located(origins.select("origin", F.explode("delivered_by").alias("scope_id")))
+    owners = origins.drop("delivered_by")
     starts = senders.drop("scope_id").unionByName(owners, allowMissingColumns=True)
     inside = (
         enclosing_places(starts, subscriptions, groups)

@@ -7,6 +7,7 @@ import json
 import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import replace
 
 from pyspark import inheritable_thread_target
@@ -133,7 +134,10 @@ def optimize(
     def state(found: Row) -> list:
         return [found.version, target_file_bytes, *columns]
 
-    record = json.loads(read_bytes(table.spark, record_path) or b"{}")
+    # Without a readable record, every date is simply optimized again.
+    record = {}
+    with suppress(ValueError):
+        record = json.loads(read_bytes(table.spark, record_path) or b"{}")
     wanted = {
         day: min(found.files, math.ceil(size))
         for day, found, size in _measure(table, dates, target_file_bytes)

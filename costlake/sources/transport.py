@@ -19,7 +19,8 @@ class Transport(Protocol):
         """The pages that answer ``work``, shaped like ``schema.RESPONSE_PAGES``, and maybe others.
 
         A failed request is a row with a ``fetch_error``, never an exception. The result is read
-        more than once, so it must not ask the service again.
+        more than once, so it must not ask the service again. If it comes from ``materialize``, the
+        load frees it afterwards.
         """
 
 
