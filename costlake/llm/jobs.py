@@ -1,8 +1,8 @@
 """Ready-made corpus jobs with production settings; each is a function of ``(spark, data_dir)``.
 
-``data_dir`` holds the tables ``documents``, ``labels`` and ``benchmark`` as ``<name>.parquet``. A job
-runs one operator over all documents and returns one row for each. Where the operator's output is
-bulky, the row has counts and digests of it, by which two runs can be compared.
+``data_dir`` holds the tables ``documents``, ``labels`` and ``benchmark`` as ``<name>.parquet``. A
+job runs one operator over all documents and returns one row for each. Where the operator's output
+is bulky, the row has counts and digests of it, by which two runs can be compared.
 """
 
 import zlib
@@ -65,16 +65,17 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return SimHash().report(read_table(spark, data_dir, "documents"))
 
 
-def encode_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def encode_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The number of SentencePiece ids of each text, and digests of them and of their decoding."""
     codec = PieceCodec(spark, vocabulary_file(PIECE_MODEL, tokenizer_dir))
-    docs = read_table(spark, data_dir, "documents")
-    spelled = F.array_join(F.col("both.ids").cast("array<string>"), " ")
-    return docs.select("doc_id", codec.encode_and_decode().alias("both")).select(
+    spelled = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return codec.encode_documents(read_table(spark, data_dir, "documents"), decode=True).select(
         "doc_id",
-        F.size("both.ids").cast("long").alias("n_tokens"),
+        "n_tokens",
         F.sha2(spelled, 256).alias("ids_sha256"),
-        F.sha2("both.decoded", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

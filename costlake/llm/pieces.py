@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from costlake.llm.documents import as_text, batch_function, text_bytes
+from costlake.llm.documents import Batches, as_text, batch_function, map_batches, text_bytes
 from costlake.llm.vocabularies import (
     CutRule,
     WordEncoder,
@@ -74,19 +74,25 @@ class PieceCodec:
         """The text that ids stand for."""
         return batch_function(lambda lists: self._model.value.decode(lists), "string")(ids)
 
-    def encode_and_decode(self, text: str = "text") -> Column:
-        """A struct of a text's ``ids`` and of what these are ``decoded`` to, in a single pass."""
-
-        def both(texts: pa.Array) -> pa.Array:
-            ids = self._model.value.encode(texts)
-            decoded = self._model.value.decode(ids)
-            return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
-
-        return batch_function(both, "ids array<int>, decoded string")(text_bytes(text))
-
-    def encode_documents(self, docs: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, ``ids`` and ``n_tokens``."""
-        encoded = docs.select("doc_id", self.encode().alias("ids"))
+    def encode_documents(self, docs: DataFrame, *, decode: bool = False) -> DataFrame:
+        """Per row: ``doc_id``, ``ids``, ``n_tokens`` and, if asked for, the ``decoded`` text.
+
+        Results leave a task a few megabytes at a time, so this needs less memory than ``encode``.
+        """
+
+        def encode_batches(batches: Batches) -> Batches:
+            model = self._model.value
+            for batch in batches:
+                doc_ids = batch["doc_id"]
+                for texts in text_groups(batch["bytes"]):
+                    ids = model.encode(pa.array(texts, pa.binary()))
+                    own, doc_ids = doc_ids[: len(ids)], doc_ids[len(ids) :]
+                    decoded = {"decoded": model.decode(ids)} if decode else {}
+                    yield pa.record_batch({"doc_id": own, "ids": ids, **decoded})
+
+        texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("bytes"))
+        schema = "doc_id long, ids array<int>" + (", decoded string" if decode else "")
+        encoded = map_batches(texts, encode_batches, schema)
         return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
