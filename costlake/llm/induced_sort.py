@@ -26,9 +26,24 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
         return order
     ranked = order[is_leftmost[order]]
     names = _name_substrings(text, leftmost, ranked)
-    if names.max() + 1 < len(names):
-        ranked = leftmost[suffix_array(names)]
-    return buckets.induce(ranked)
+    return buckets.induce(leftmost[_sort_recursively(names)])
+
+
+def _sort_recursively(names: np.ndarray) -> np.ndarray:
+    """The suffix array of the substrings' names.
+
+    A name that occurs once places its own suffix and ends every comparison that reaches it. So the
+    recursion needs only the tied names, and the one that follows each run of them.
+    """
+    counts = np.bincount(names)
+    order = np.empty(len(names), np.intp)
+    order[(np.cumsum(counts) - 1)[names]] = np.arange(len(names))
+    tied = counts[names] > 1
+    needed = np.flatnonzero(tied | np.roll(tied, 1))
+    renumbered = np.cumsum(np.bincount(names[needed]) > 0)[names[needed]]
+    by_suffix = needed[suffix_array(renumbered)]
+    order[np.repeat(counts > 1, counts)] = by_suffix[tied[by_suffix]]
+    return order
 
 
 def _classify(text: np.ndarray) -> np.ndarray:
