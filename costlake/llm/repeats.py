@@ -45,6 +45,7 @@ from costlake.session import shuffle_partitions
 from costlake.storage import release
 
 _RUNS = "doc long, variant int, start int, end int"
+_REGIONS = "doc long, variant int, start int, bytes binary"
 _SEGMENTS = "doc long, variant int, start int, anchor long, lead int, bytes binary"
 _CUT = "spans array<struct<start: int, end: int>>, kept binary"
 _SPLIT_WAYS = 4
@@ -110,8 +111,11 @@ class RepeatRemover:
         """Per document with repeats, the sorted ``edges`` where repeated windows start and stop."""
         texts = docs.select(*identity(), text_bytes().alias("bytes"))
         candidates = store_step(self._candidates(texts), "repeat-candidates")
-        cut_out = _map_in_order(texts.join(candidates, IDENTITY), self._cut_segments, _SEGMENTS)
-        segments, steps = self._small_groups(cut_out)
+        # Storing the regions frees the shuffled texts before the segments take up their own space.
+        cut_out = map_batches(texts.join(candidates, IDENTITY), self._cut_regions, _REGIONS)
+        regions = store_step(cut_out, "repeat-regions")
+        segments, steps = self._small_groups(_map_in_order(regions, self._cut_segments, _SEGMENTS))
+        release(regions)
         shards = segments.repartition(shuffle_partitions(docs.sparkSession), "anchor")
         firsts = map_batches(shards.sortWithinPartitions("anchor"), self._first_windows, _RUNS)
         edges = _either_not_both(F.col("edges"), F.coalesce("firsts", F.array()))
@@ -148,17 +152,24 @@ class RepeatRemover:
             places = {"start": runs.start.astype(np.int32), "end": runs.end.astype(np.int32)}
             yield _rows_of(batch, runs.text, **places, anchor=anchor, known=known)
 
-    def _cut_segments(self, batches: Batches) -> Batches:
-        overhang = self.min_bytes - 1
+    def _cut_regions(self, batches: Batches) -> Batches:
+        """The bytes under each stretch of candidates."""
         for batch in batches:
-            rows, offsets, regions = [], [], []
+            rows, starts, regions = [], [], []
             for row, (text, edges) in enumerate(zip(batch["bytes"], batch["edges"].to_pylist())):
                 data = text.as_py()
                 for start, end in _pairs(edges):
                     rows.append(row)
-                    offsets.append(start)
-                    regions.append(data[start : end + overhang])
-            rows, offsets = np.array(rows), np.array(offsets)
+                    starts.append(start)
+                    regions.append(data[start : end + self.min_bytes - 1])
+            places = {"start": np.int32(starts), "bytes": pa.array(regions, pa.binary())}
+            yield _rows_of(batch, np.intp(rows), **places)
+
+    def _cut_segments(self, batches: Batches) -> Batches:
+        """The segments of regions, each only once per block."""
+        overhang = self.min_bytes - 1
+        for batch in batches:
+            regions, offsets = batch["bytes"].to_pylist(), batch["start"].to_numpy()
             for runs in Anchoring(self.min_bytes).runs(regions):
                 earliest: dict[bytes, int] = {}
                 places = zip(runs.text.tolist(), runs.start.tolist(), runs.end.tolist())
@@ -167,7 +178,7 @@ class RepeatRemover:
                 chosen = np.fromiter(earliest.values(), np.intp)
                 yield _rows_of(
                     batch,
-                    rows[runs.text[chosen]],
+                    runs.text[chosen],
                     start=(offsets[runs.text] + runs.start)[chosen].astype(np.int32),
                     anchor=runs.anchor[chosen],
                     lead=runs.lead[chosen].astype(np.int32),
@@ -280,7 +291,7 @@ class RepeatRemover:
 
 def _map_in_order(texts: DataFrame, function, schema: str) -> DataFrame:
     """Map sorted batches, so that a task that is run again sends the same rows the same way."""
-    return map_batches(texts.sortWithinPartitions(*IDENTITY), function, schema)
+    return map_batches(texts.sortWithinPartitions(*texts.drop("bytes").columns), function, schema)
 
 
 def _rows_of(batch: pa.RecordBatch, rows: np.ndarray, **columns) -> pa.RecordBatch:
