@@ -5,15 +5,11 @@ job runs one operator over all documents and returns one row for each. Where the
 is bulky, the row has counts and digests of it, by which two runs can be compared.
 """
 
-import zlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlake.llm.compression_bands import CompressionRules
 from costlake.llm.decontamination import Decontaminator
-from costlake.llm.documents import Batches, map_batches
 from costlake.llm.licenses import scan_licenses
 from costlake.llm.pieces import PieceCodec
 from costlake.llm.quality import QualityClassifier
@@ -103,11 +99,5 @@ def export_token_ids(
     """Write all texts as seekable token files, and list each document as it is read back."""
     files = TokenFiles(spark, output_folder(spark, out))
     docs = read_table(spark, data_dir, "documents")
-    stored = files.write(docs, vocabulary_file(BYTE_TOKENIZER, tokenizer_dir)).read()
-    return map_batches(stored, _checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
-
-
-def _checksums(batches: Batches) -> Batches:
-    for batch in batches:
-        sums = [zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in batch["ids"]]
-        yield batch.drop_columns(["ids"]).append_column("ids_crc32", pa.array(sums, pa.int64()))
+    stored = files.write(docs, vocabulary_file(BYTE_TOKENIZER, tokenizer_dir)).read(packed=True)
+    return stored.withColumn("ids_crc32", F.crc32("ids")).drop("ids")

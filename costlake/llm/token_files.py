@@ -1,8 +1,8 @@
 """Token ids as seekable zstandard files, from which single documents can be read.
 
-A file holds one frame per document, in ascending ``doc_id`` order. A frame is the document's ids and
-an end id, as little-endian unsigned integers of 16 bits if the vocabulary fits and else of 32. A
-last, skippable frame has that width and the documents' ids, and then comes the seek table (see
+A file holds one frame per document, in ascending ``doc_id`` order. A frame is the document's ids
+and an end id, as little-endian unsigned integers of 16 bits if the vocabulary fits and else of 32.
+A last, skippable frame has that width and the documents' ids, and then comes the seek table (see
 ``seekable``). The Parquet table ``manifest`` lists the files in order.
 
 Tasks write files through PyArrow, so the folder must be on a shared mount, HDFS, S3 or another
@@ -15,6 +15,7 @@ from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -33,12 +34,15 @@ from costlake.storage import list_folder, qualified, release
 _FILES = """
     file string, n_docs long, n_tokens long, n_bytes long, min_doc_id long, max_doc_id long
 """
-_DOCUMENTS = "doc_id long, start long, n_tokens long, ids array<int>"
+_DOCUMENTS = "doc_id long, start long, n_tokens long"
 _DOCUMENT_ID = np.dtype([("doc_id", "<i8"), ("is_null", "?")])
 _MAX_DOCS_PER_FILE = 1 << 20
 _READ_BYTES = 4 << 20
 _WRITE_BUFFER_BYTES = 1 << 20
 
+# A document's id and the content of its frame.
+_Frame = tuple[int | None, bytes]
+
 
 @dataclass(frozen=True)
 class TokenFiles:
@@ -82,11 +86,12 @@ class TokenFiles:
         """One row per file, with its sizes, its range of ids and the tokens before it."""
         return self.spark.read.parquet(f"{self.path}/manifest")
 
-    def read(self, doc_ids: Collection[int] | None = None) -> DataFrame:
+    def read(self, doc_ids: Collection[int] | None = None, *, packed: bool = False) -> DataFrame:
         """Per document: ``doc_id``, the number of tokens before its ``start``, and its ``ids``.
 
         Given ``doc_ids``, only files whose range holds one are opened, and only those documents'
-        frames are fetched and decompressed. A damaged frame raises ``CorruptFile``.
+        frames are fetched and decompressed. A damaged frame raises ``CorruptFile``. With
+        ``packed``, ``ids`` is not a list but the bytes of little-endian unsigned 32-bit integers.
         """
         wanted = None if doc_ids is None else np.unique(np.fromiter(doc_ids, np.int64))
         folder = qualified(self.spark, self.path)
@@ -96,13 +101,16 @@ class TokenFiles:
                 if wanted is None or _may_hold(entry, wanted):
                     file_system, path = locate(f"{folder}/{entry['file']}")
                     with file_system.open_input_file(path) as stream:
-                        yield from read_token_file(stream, wanted, entry["start"])
+                        yield from read_token_file(stream, wanted, entry["start"], packed)
 
         files = self.manifest().repartition(shuffle_partitions(self.spark))
-        return map_batches(files, read_files, _DOCUMENTS)
+        ids = "binary" if packed else "array<int>"
+        return map_batches(files, read_files, f"{_DOCUMENTS}, ids {ids}")
 
 
-def read_token_file(stream, doc_ids: Collection[int] | None = None, start: int = 0) -> Batches:
+def read_token_file(
+    stream: BinaryIO, doc_ids: Collection[int] | None = None, start: int = 0, packed: bool = False
+) -> Batches:
     """Batches of all documents in one file, or of those asked for; usable in a data loader."""
     reader = SeekableReader(stream)
     note = reader.note(-1)
@@ -115,17 +123,24 @@ def read_token_file(stream, doc_ids: Collection[int] | None = None, start: int =
     apart = (np.diff(chosen) > 1) | (np.diff(starts[chosen] * width // _READ_BYTES) > 0)
     for run in filter(len, np.split(chosen, np.flatnonzero(apart) + 1)):
         ids = np.frombuffer(b"".join(reader.frames(run[0], run[-1] + 1)), f"<u{width}")
-        offsets = np.append(0, np.cumsum(counts[run])).astype(np.int32)
         yield pa.record_batch(
             {
                 "doc_id": pa.array(listed["doc_id"][run], mask=listed["is_null"][run]),
                 "start": start + starts[run],
                 "n_tokens": counts[run],
-                "ids": pa.ListArray.from_arrays(offsets, ids.astype(np.int32)),
+                "ids": _id_column(ids.astype("<i4"), counts[run], packed),
             }
         )
 
 
+def _id_column(ids: np.ndarray, counts: np.ndarray, packed: bool) -> pa.Array:
+    offsets = np.append(0, np.cumsum(counts)).astype(np.int32)
+    if not packed:
+        return pa.ListArray.from_arrays(offsets, ids)
+    buffers = [None, pa.py_buffer(offsets * ids.itemsize), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.binary(), len(counts), buffers)
+
+
 def _may_hold(entry: dict, wanted: np.ndarray) -> bool:
     if entry["min_doc_id"] is None:
         return False
@@ -151,14 +166,14 @@ class _Writer:
             kinds = [(column, pa.string() if column == "file" else pa.int64()) for column in entry]
             yield pa.RecordBatch.from_pylist([entry], pa.schema(kinds))
 
-    def _frames(self, batches: Batches, width: int) -> Iterator[tuple[int | None, bytes]]:
+    def _frames(self, batches: Batches, width: int) -> Iterator[_Frame]:
         end = self.end_id.to_bytes(width, "little")
         for batch in batches:
             groups = map(self.tokenizer.value.encode, text_groups(batch["bytes"]))
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), chain.from_iterable(groups)):
                 yield doc_id, ids.astype(f"<u{width}").tobytes() + end
 
-    def _write_file(self, name: str, frames: Iterable[tuple[int | None, bytes]], width: int) -> dict:
+    def _write_file(self, name: str, frames: Iterable[_Frame], width: int) -> dict:
         file_system, folder = locate(self.folder)
         file_system.create_dir(folder)
         unfinished = f"{folder}/.{name}.{uuid.uuid4().hex}"
