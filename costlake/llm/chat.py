@@ -52,6 +52,7 @@ _MARKER_OPENING = re.compile(r"<(\\*\|)")
 _ESCAPED_OPENING = re.compile(r"<\\(\\*\|)")
 _TURN = re.compile(f"{re.escape(TURN_START)}(.*?)\n(.*?){re.escape(TURN_END)}\n", re.DOTALL)
 _ROWS_PER_BATCH = 64
+_CONVERSATIONS_PER_CALL = 512
 
 Turn = tuple[str, str]
 
@@ -131,21 +132,30 @@ class ChatFormatter:
         """Each conversation, shaped like ``CONVERSATIONS``, from what its last turn attends to."""
         return _map_rows(trees, self._read_trees, CONVERSATIONS)
 
-    def _grow_trees(self, conversations: Iterable[dict]) -> Iterator[dict]:
+    def _grow_trees(self, conversations: Iterator[dict]) -> Iterator[dict]:
         tree = _Tree()
-        for conversation in conversations:
-            roles, texts = (map(as_text, conversation[part].as_py()) for part in ("role", "text"))
-            turns = list(zip(roles, texts))
+        for conv_id, turns, encoded in self._encoded(conversations):
             shared = tree.shared_turns(turns)
-            encoded = self._encode(turns[shared:])
-            added = sum(len(ids) for ids, _ in encoded)
+            added = sum(len(ids) for ids, _ in encoded[shared:])
             overflows = added > 0 and tree.size + added > self._max_tokens
             if not shared or overflows or len(tree.conversations) >= self._max_conversations:
                 yield from tree.as_rows()
-                tree, encoded = _Tree(), self._encode(turns[:shared]) + encoded
-            tree.add(conversation["conv_id"].as_py(), turns, encoded)
+                tree = _Tree()
+            tree.add(conv_id, turns, encoded)
         yield from tree.as_rows()
 
+    def _encoded(self, conversations: Iterator[dict]) -> Iterator[tuple[int | None, list, list]]:
+        """Each conversation's id, turns and encoded turns. Neighbours share a tokenizer call."""
+        while group := list(islice(conversations, _CONVERSATIONS_PER_CALL)):
+            spelled = [
+                list(zip(map(as_text, row["role"].as_py()), map(as_text, row["text"].as_py())))
+                for row in group
+            ]
+            distinct = list(dict.fromkeys(turn for turns in spelled for turn in turns))
+            encoded = dict(zip(distinct, self._encode(distinct)))
+            for row, turns in zip(group, spelled):
+                yield row["conv_id"].as_py(), turns, [encoded[turn] for turn in turns]
+
     def _encode(self, turns: list[Turn]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Each turn's ids and loss mask. Texts are encoded apart, so the mask cuts no token."""
         tokenizer = self._tokenizer.value
@@ -201,10 +211,10 @@ class _Tree:
         return count
 
     def add(self, conv_id: int | None, turns: list[Turn], encoded: list[tuple]) -> None:
-        """Add a conversation whose last turns, those that the tree lacks, are ``encoded``."""
-        shared = len(turns) - len(encoded)
+        """Add a conversation, with a node for each turn from the first that the tree lacks."""
+        shared = self.shared_turns(turns)
         del self._branch[shared:]
-        for turn, (tokens, mask) in zip(turns[shared:], encoded):
+        for turn, (tokens, mask) in zip(turns[shared:], encoded[shared:]):
             parent = self._branch[-1][1] if self._branch else None
             ancestors = [] if parent is None else _visible_from(self._nodes[parent])
             position = sum(end - start for start, end in ancestors)
