@@ -14,9 +14,12 @@ streaming pass. A very common beginning is spread over tasks and repeated once p
 """
 
 import re
-from collections.abc import Iterable, Iterator
-from itertools import islice
+from collections.abc import Iterable, Iterator, Sized
+from hashlib import sha256
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +29,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from costlake.llm.byte_bpe import TextTokenizer
-from costlake.llm.documents import Batches, as_text, map_batches, text_bytes
+from costlake.llm.conversations import TURN_OVERHEAD_BYTES, gather_turns
+from costlake.llm.documents import Batches, as_text, map_batches
+from costlake.llm.vocabularies import bounded_groups
 from costlake.session import shuffle_partitions
 
 TURN_START = "<|im_start|>"
@@ -34,6 +39,7 @@ TURN_END = "<|im_end|>"
 
 TREES = """
     tree_id long,
+    part long,
     token_ids array<int>,
     position_ids array<int>,
     loss_mask array<boolean>,
@@ -44,15 +50,18 @@ TREES = """
     conversations array<struct<conv_id: long, last_node: int>>
 """
 CONVERSATIONS = """
-    conv_id long, tree_id long, turns array<struct<role: string, text: string>>,
+    conv_id long, part long, tree_id long, turns array<struct<role: string, text: string>>,
     formatted string, loss_text string
 """
+DIGESTS = """
+    conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
+    formatted_chars long
+"""
 
 _MARKER_OPENING = re.compile(r"<(\\*\|)")
 _ESCAPED_OPENING = re.compile(r"<\\(\\*\|)")
 _TURN = re.compile(f"{re.escape(TURN_START)}(.*?)\n(.*?){re.escape(TURN_END)}\n", re.DOTALL)
-_ROWS_PER_BATCH = 64
-_CONVERSATIONS_PER_CALL = 512
+_BYTES_PER_ELEMENT = 4
 
 Turn = tuple[str, str]
 
@@ -74,17 +83,33 @@ def _unescape_role(role: str) -> str:
     return unescape(role).replace("%0A", "\n").replace("%25", "%")
 
 
+class _Conversation(NamedTuple):
+    conv_id: int | None
+    part: int | None
+    turns: list[Turn]
+
+    @classmethod
+    def from_row(cls, row: dict) -> "_Conversation":
+        roles, texts = (map(as_text, row[name].as_py()) for name in ("role", "text"))
+        return cls(row["conv_id"].as_py(), row["part"].as_py(), list(zip(roles, texts)))
+
+    def size(self) -> int:
+        return sum(len(role) + len(text) + TURN_OVERHEAD_BYTES for role, text in self.turns)
+
+
 class ChatFormatter:
     """Turns rows of ``conv_id``, ``turn``, ``role`` and ``text`` into trees, and reads them back.
 
     A null role or text is empty. Rows are ordered by turn, null last, then by role and text, and
-    repeated rows are repeated turns. A row without a ``conv_id`` is a conversation of its own. A
-    conversation is one training example and must fit in a task's memory; it is never cut.
+    repeated rows are repeated turns. A row without a ``conv_id`` is a conversation of its own. No
+    turn is ever cut or dropped.
 
     Args:
         tokenizer_file: A local ``tokenizer.json`` that decodes losslessly, as byte-level ones do.
         max_tree_tokens: A conversation that would grow a tree beyond this starts the next one.
         max_tree_conversations: The same for their number, which copies raise without any tokens.
+        max_conversation_bytes: A longer conversation is cut between turns into parts of about this
+            size. Each part is a tree of its own, with its own positions and attention.
         trained_role: The role whose texts, and nothing else, are under the loss mask.
     """
 
@@ -95,66 +120,78 @@ class ChatFormatter:
         *,
         max_tree_tokens: int = 16_384,
         max_tree_conversations: int = 1024,
+        max_conversation_bytes: int = 2 << 20,
         trained_role: str = "assistant",
     ):
+        if max_conversation_bytes < 1:
+            raise ValueError("max_conversation_bytes must be positive")
         self._tokenizer = spark.sparkContext.broadcast(TextTokenizer.from_file(tokenizer_file))
         self._max_tokens = max_tree_tokens
         self._max_conversations = max_tree_conversations
+        self._max_bytes = max_conversation_bytes
         self._trained_role = trained_role
 
     def trees(self, turns: DataFrame) -> DataFrame:
         """One row per tree, shaped like ``TREES`` and named after its first conversation.
 
         Ranges are half-open. A node's ``n_conversations`` is the weight that makes its loss equal
-        to that of separate conversations.
+        to that of separate conversations. ``part`` orders the trees of a conversation that was
+        cut, and is null for all others.
         """
-        turn = F.struct(
-            F.col("turn").isNull().alias("unnumbered"),
-            "turn",
-            text_bytes("role").alias("role"),
-            text_bytes().alias("text"),
-        )
-        rows = turns.select(F.col("conv_id").cast("long"), turn.alias("turn"))
-        named = rows.where("conv_id IS NOT NULL").groupBy("conv_id")
-        gathered = named.agg(F.sort_array(F.collect_list("turn")).alias("turns")).union(
-            rows.where("conv_id IS NULL").select("conv_id", F.array("turn"))
-        )
-        path = F.transform("turns", lambda each: F.xxhash64(each["role"], each["text"]))
+        hashes = F.transform("turns", lambda each: F.xxhash64(each["role"], each["text"]))
+        scattered = F.array(F.xxhash64("conv_id", "part"))
         depth_first = (
-            gathered.withColumn("path", path)
+            gather_turns(turns, self._max_bytes)
+            .withColumn("path", F.when(F.col("part").isNull(), hashes).otherwise(scattered))
             .repartitionByRange(shuffle_partitions(turns.sparkSession), "path", "conv_id")
             .sortWithinPartitions("path", "conv_id")
-            .select("conv_id", "turns.role", "turns.text")
+            .select("conv_id", "part", "turns.role", "turns.text")
         )
         return _map_rows(depth_first, self._grow_trees, TREES)
 
     def read_back(self, trees: DataFrame) -> DataFrame:
-        """Each conversation, shaped like ``CONVERSATIONS``, from what its last turn attends to."""
+        """Each conversation or part, shaped like ``CONVERSATIONS``, as its last turn sees it."""
         return _map_rows(trees, self._read_trees, CONVERSATIONS)
 
+    def digests(self, trees: DataFrame) -> DataFrame:
+        """Each conversation in stored trees, shaped like ``DIGESTS``, to compare with its source.
+
+        ``turns_sha256`` covers each turn's role and text, both followed by a line feed, and
+        ``loss_sha256`` the unescaped text under the loss mask. SHA-256 cannot be split, so the
+        parts of a cut conversation pass through one task, which holds only a few at a time.
+        """
+
+        def of_whole(rows: Iterable[dict]) -> Iterator[dict]:
+            return (_digest(each["conv_id"], [each]) for each in self._read_trees(rows))
+
+        def of_parts(rows: Iterable[dict]) -> Iterator[dict]:
+            conversations = groupby(self._read_trees(rows), itemgetter("conv_id"))
+            return (_digest(conv_id, parts) for conv_id, parts in conversations)
+
+        cut = trees.where("part IS NOT NULL").repartition("tree_id")
+        return _map_rows(trees.where("part IS NULL"), of_whole, DIGESTS).union(
+            _map_rows(cut.sortWithinPartitions("tree_id", "part"), of_parts, DIGESTS)
+        )
+
     def _grow_trees(self, conversations: Iterator[dict]) -> Iterator[dict]:
         tree = _Tree()
-        for conv_id, turns, encoded in self._encoded(conversations):
-            shared = tree.shared_turns(turns)
+        for (conv_id, part, turns), encoded in self._encoded(conversations):
+            shared = tree.shared_turns(turns) if part is None and tree.part is None else 0
             added = sum(len(ids) for ids, _ in encoded[shared:])
             overflows = added > 0 and tree.size + added > self._max_tokens
             if not shared or overflows or len(tree.conversations) >= self._max_conversations:
                 yield from tree.as_rows()
-                tree = _Tree()
+                tree = _Tree(part)
             tree.add(conv_id, turns, encoded)
         yield from tree.as_rows()
 
-    def _encoded(self, conversations: Iterator[dict]) -> Iterator[tuple[int | None, list, list]]:
-        """Each conversation's id, turns and encoded turns. Neighbours share a tokenizer call."""
-        while group := list(islice(conversations, _CONVERSATIONS_PER_CALL)):
-            spelled = [
-                list(zip(map(as_text, row["role"].as_py()), map(as_text, row["text"].as_py())))
-                for row in group
-            ]
-            distinct = list(dict.fromkeys(turn for turns in spelled for turn in turns))
+    def _encoded(self, rows: Iterator[dict]) -> Iterator[tuple[_Conversation, list]]:
+        """Each conversation with its encoded turns. Neighbours share a tokenizer call."""
+        for group in bounded_groups(map(_Conversation.from_row, rows), _Conversation.size):
+            distinct = list(dict.fromkeys(turn for each in group for turn in each.turns))
             encoded = dict(zip(distinct, self._encode(distinct)))
-            for row, turns in zip(group, spelled):
-                yield row["conv_id"].as_py(), turns, [encoded[turn] for turn in turns]
+            for each in group:
+                yield each, [encoded[turn] for turn in each.turns]
 
     def _encode(self, turns: list[Turn]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Each turn's ids and loss mask. Texts are encoded apart, so the mask cuts no token."""
@@ -174,11 +211,12 @@ class ChatFormatter:
         for tree in trees:
             tokens, mask = (np.asarray(tree[name].values) for name in ("token_ids", "loss_mask"))
             nodes = tree["nodes"].as_py()
+            place = {name: tree[name].as_py() for name in ("tree_id", "part")}
             for conversation in tree["conversations"].as_py():
                 node = nodes[conversation["last_node"]]
                 spans = (*node["ancestors"], node)
                 visible = np.concatenate([np.arange(span["start"], span["end"]) for span in spans])
-                names = {"conv_id": conversation["conv_id"], "tree_id": tree["tree_id"].as_py()}
+                names = place | {"conv_id": conversation["conv_id"]}
                 yield names | self._decode(tokens[visible], mask[visible])
 
     def _decode(self, tokens: np.ndarray, mask: np.ndarray) -> dict:
@@ -197,7 +235,8 @@ class ChatFormatter:
 class _Tree:
     """A tree that grows in depth-first order, so only its latest branch can be continued."""
 
-    def __init__(self):
+    def __init__(self, part: int | None = None):
+        self.part = part
         self.size = 0
         self.conversations: list[tuple[int | None, int]] = []
         self._nodes: list[dict] = []
@@ -234,6 +273,7 @@ class _Tree:
         if self.conversations:
             yield {name: np.concatenate(parts) for name, parts in self._columns.items()} | {
                 "tree_id": self.conversations[0][0],
+                "part": self.part,
                 "nodes": self._nodes,
                 "conversations": self.conversations,
             }
@@ -247,6 +287,23 @@ def _visible_from(node: dict) -> list[tuple[int, int]]:
     return [*earlier, (start, end), (node["start"], node["end"])]
 
 
+def _digest(conv_id: int | None, parts: Iterable[dict]) -> dict:
+    """A row of ``DIGESTS`` from a conversation's rows of ``CONVERSATIONS``, in order."""
+    turns, loss = sha256(), sha256()
+    row = {"conv_id": conv_id, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
+    for part in parts:
+        turns.update("".join(f"{role}\n{text}\n" for role, text in part["turns"]).encode())
+        loss.update(part["loss_text"].encode())
+        row["n_turns"] += len(part["turns"])
+        row["loss_chars"] += len(part["loss_text"])
+        row["formatted_chars"] += len(part["formatted"])
+    return row | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
+
+
+def _rough_bytes(row: dict) -> int:
+    return _BYTES_PER_ELEMENT * sum(len(each) for each in row.values() if isinstance(each, Sized))
+
+
 def _map_rows(rows: DataFrame, function, returns: str) -> DataFrame:
     """Stream each partition through a generator, from rows of Arrow scalars to plain rows."""
     schema = to_arrow_schema(StructType.fromDDL(returns))
@@ -255,7 +312,7 @@ def _map_rows(rows: DataFrame, function, returns: str) -> DataFrame:
         results = function(
             dict(zip(batch.column_names, row)) for batch in batches for row in zip(*batch.columns)
         )
-        while some := list(islice(results, _ROWS_PER_BATCH)):
+        for some in bounded_groups(results, _rough_bytes):
             yield pa.RecordBatch.from_pylist(some, schema)
 
     return map_batches(rows, run, returns)

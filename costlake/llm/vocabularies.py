@@ -23,16 +23,22 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def text_groups(texts: pa.Array) -> Iterator[list[bytes]]:
-    """The texts of an Arrow batch, a few megabytes at a time."""
+def bounded_groups(items: Iterable, bytes_of: Callable[..., int]) -> Iterator[list]:
+    """Consecutive items, a few megabytes at a time."""
     group, size = [], 0
-    for text in texts:
-        group.append(text.as_py())
-        size += len(group[-1])
+    for item in items:
+        group.append(item)
+        size += bytes_of(item)
         if size >= _GROUP_BYTES:
             yield group
             group, size = [], 0
-    yield group
+    if group:
+        yield group
+
+
+def text_groups(texts: pa.Array) -> Iterator[list[bytes]]:
+    """The texts of an Arrow batch, a few megabytes at a time."""
+    return bounded_groups((text.as_py() for text in texts), len)
 
 
 def id_lists(encoded: Iterable[bytes]) -> pa.Array:

@@ -1,7 +1,8 @@
 """Chat formatting into prefix trees. All conversations are made up."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from hashlib import sha256
 
 import pytest
 from hypothesis import given
@@ -9,7 +10,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from costlake.llm.chat import TURN_END, TURN_START, ChatFormatter, escape, unescape
-from tests.llm.corpus import ODD_TEXTS, prose, table, with_clashes
+from costlake.llm.documents import store_step
+from tests.llm.corpus import ODD_TEXTS, bag, prose, table, with_clashes
 
 TURNS = "conv_id long, turn int, role string, text string"
 
@@ -22,6 +24,18 @@ def rows_of(conversations):
     ]
 
 
+def rendered(role, text):
+    return f"{TURN_START}{role}\n{text}{TURN_END}\n"
+
+
+def digest_of(conv_id, turns):
+    spelled = "".join(f"{role}\n{text}\n" for role, text in turns)
+    loss = "".join(text for role, text in turns if role == "assistant")
+    of_turns, of_loss = (sha256(text.encode()).hexdigest() for text in (spelled, loss))
+    length = sum(len(rendered(*turn)) for turn in turns)
+    return conv_id, len(turns), of_turns, len(loss), of_loss, length
+
+
 @pytest.fixture(scope="module")
 def formatter(spark, byte_tokenizer):
     return ChatFormatter(spark, byte_tokenizer)
@@ -105,5 +119,37 @@ def test_odd_rows_and_injected_markers_read_back(spark, formatter):
     assert {r.formatted for r in back if r.conv_id is None} == {"<|im_start|>user\nhi<|im_end|>\n"}
 
 
+def test_long_conversations_are_cut_into_bounded_parts_and_lose_no_turn(spark, byte_tokenizer):
+    limit = 500
+    in_order = [
+        *((1, n, ("user", "assistant")[n % 2], prose(n, n % 9)) for n in range(200)),
+        *[(1, 200, "assistant", prose("longer than a part", 300))] * 2,
+        *((1, None, "user", f"{'x' * 300}{n}") for n in range(10)),
+        *[(2, 0, "assistant", "again")] * 300,
+        *[(2, None, None, None)] * 50,
+        (3, 0, "assistant", "again"),
+        (4, 0, "user", "y" * (limit - len(rendered("user", "")))),
+        (None, 0, "assistant", prose("no id", 300)),
+    ]
+    whole, parts, filled = defaultdict(list), defaultdict(list), Counter()
+    for conv_id, _, role, text in in_order:
+        turn = (role or "", text or "")
+        whole[conv_id].append(turn)
+        parts[conv_id, filled[conv_id] // limit if conv_id in (1, 2) else None].append(turn)
+        filled[conv_id] += len(rendered(*turn).encode())
+
+    cutting = ChatFormatter(spark, byte_tokenizer, max_conversation_bytes=limit)
+    rows = with_clashes(table(spark, TURNS, random.Random(0).sample(in_order, len(in_order))))
+    trees = store_step(cutting.trees(rows), "trees")
+    back = cutting.read_back(trees).collect()
+    assert len(back) == len(parts)
+    assert {(row.conv_id, row.part): list(map(tuple, row.turns)) for row in back} == parts
+    for tree in trees.where("part IS NOT NULL").collect():
+        assert len(tree.conversations) == 1
+        assert tree.position_ids == list(range(len(tree.token_ids)))
+    assert bag(cutting.digests(trees), "*") == Counter(digest_of(*each) for each in whole.items())
+
+
 def test_an_empty_table_gives_no_trees(spark, formatter):
-    assert formatter.read_back(formatter.trees(table(spark, TURNS, []))).count() == 0
+    trees = formatter.trees(table(spark, TURNS, []))
+    assert formatter.read_back(trees).count() == formatter.digests(trees).count() == 0
