@@ -2,7 +2,8 @@
 
 A byte-level BPE tokenizer always splits before the last white space ahead of other text, and
 between a letter and punctuation. Texts are cut there, and only the words not seen before go to the
-library, strung together in few calls. Any other kind of tokenizer gets whole texts.
+library, strung together in few calls. Its ids stand for fixed bytes, so decoding is a look-up in
+a table. Any other kind of tokenizer gets whole texts, and decodes for itself.
 """
 
 import json
@@ -10,9 +11,11 @@ import string
 from array import array
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from costlake.llm.documents import as_text
@@ -21,6 +24,9 @@ from costlake.llm.vocabularies import ID_BYTES, WordEncoder, byte_pairs
 _SPACES = string.whitespace.encode()
 # The bytes that all other white space of Unicode begins with.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+# A byte-level vocabulary writes these bytes as themselves, and the others as U+0100 onwards.
+_VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+_HIDDEN_BYTES = dict(enumerate(sorted(set(range(256)).difference(_VISIBLE_BYTES)), start=0x100))
 
 
 def _among(members: bytes) -> np.ndarray:
@@ -53,8 +59,16 @@ class TextTokenizer:
         """The ids of each UTF-8 text."""
         return self._words.encode([as_text(text).encode() for text in texts])
 
-    def decode(self, ids: list[int]) -> str:
-        return self._library.decode(ids, skip_special_tokens=False)
+    def decode_runs(self, ids: np.ndarray, starts: list[int]) -> list[str]:
+        """The text of each run of ids, from one of ``starts`` up to the next or to the end."""
+        edges = [*starts, len(ids)]
+        if self._spellings is None:
+            runs = (ids[start:end].tolist() for start, end in pairwise(edges))
+            return [self._library.decode(run, skip_special_tokens=False) for run in runs]
+        _, offsets, data = self._spellings.take(ids).buffers()
+        cuts = np.frombuffer(offsets, np.int64, len(ids) + 1)[edges].tolist()
+        spelled = data.to_pybytes()
+        return [as_text(spelled[start:end]) for start, end in pairwise(cuts)]
 
     @cached_property
     def _library(self) -> Tokenizer:
@@ -94,6 +108,19 @@ class TextTokenizer:
             lengths[index] = len(self._special_tokens.get(index, token))
         return lengths
 
+    @cached_property
+    def _spellings(self) -> pa.Array | None:
+        """The bytes that each id stands for, if the tokenizer decodes at the byte level."""
+        parts = json.loads(self.definition)
+        if not _is_plain_byte_level(parts) or (parts["decoder"] or {}).get("type") != "ByteLevel":
+            return None
+        spelled = {
+            index: token.translate(_HIDDEN_BYTES).encode("latin-1")
+            for token, index in parts["model"]["vocab"].items()
+            if index not in self._special_tokens
+        } | self._special_tokens
+        return pa.array([spelled.get(index, b"") for index in range(self.size)], pa.large_binary())
+
     def _may_cut(self, data: np.ndarray) -> np.ndarray:
         pairs = byte_pairs(data)
         cuts = self._closes_word[pairs]

@@ -222,10 +222,10 @@ class ChatFormatter:
     def _decode(self, tokens: np.ndarray, mask: np.ndarray) -> dict:
         tokenizer = self._tokenizer.value
         markers = {tokenizer.size: TURN_START, tokenizer.size + 1: TURN_END}
-        kinds = np.where(tokens >= tokenizer.size, tokens, mask)
-        starts = np.flatnonzero(np.diff(kinds, prepend=-1))
-        runs = [run.tolist() for run in np.split(tokens, starts[1:])]
-        texts = [markers.get(run[0]) or tokenizer.decode(run) for run in runs]
+        is_marker = tokens >= tokenizer.size
+        starts = np.flatnonzero(np.diff(np.where(is_marker, tokens, mask), prepend=-1)).tolist()
+        decoded = tokenizer.decode_runs(np.where(is_marker, 0, tokens), starts)
+        texts = list(map(markers.get, tokens[starts].tolist(), decoded))
         formatted = "".join(texts)
         turns = [(_unescape_role(role), unescape(text)) for role, text in _TURN.findall(formatted)]
         trained = (unescape(text) for text, start in zip(texts, starts) if mask[start])

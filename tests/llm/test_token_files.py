@@ -45,11 +45,22 @@ def test_encoding_by_words_equals_encoding_whole_texts(tokenizer, library, texts
     assert encoded == [ids_of(library, text) for text in texts]
 
 
+def test_decoding_by_table_equals_the_library_on_every_id(tokenizer, library):
+    ids = np.random.default_rng(0).permutation(tokenizer.size)
+    for length in (1, 7):
+        starts = list(range(0, len(ids), length))
+        runs = (ids[start : start + length].tolist() for start in starts)
+        expected = [library.decode(run, skip_special_tokens=False) for run in runs]
+        assert tokenizer.decode_runs(ids, starts) == expected
+
+
 def test_other_kinds_of_tokenizer_get_whole_texts(byte_tokenizer):
     other = byte_tokenizer.with_name("word_bpe_49k.json")
-    (encoded,) = TextTokenizer.from_file(other).encode([prose(1).encode()])
-    expected = ids_of(Tokenizer.from_file(str(other)), prose(1))
+    tokenizer, library = TextTokenizer.from_file(other), Tokenizer.from_file(str(other))
+    (encoded,) = tokenizer.encode([prose(1).encode()])
+    expected = ids_of(library, prose(1))
     assert encoded.tolist() == expected
+    assert tokenizer.decode_runs(encoded, [0]) == [library.decode(expected)]
 
 
 def test_damage_is_noticed_and_spoils_only_its_own_frame():
