@@ -60,7 +60,6 @@ DIGESTS = """
 
 _MARKER_OPENING = re.compile(r"<(\\*\|)")
 _ESCAPED_OPENING = re.compile(r"<\\(\\*\|)")
-_TURN = re.compile(f"{re.escape(TURN_START)}(.*?)\n(.*?){re.escape(TURN_END)}\n", re.DOTALL)
 _BYTES_PER_ELEMENT = 4
 
 Turn = tuple[str, str]
@@ -83,6 +82,11 @@ def _unescape_role(role: str) -> str:
     return unescape(role).replace("%0A", "\n").replace("%25", "%")
 
 
+def _parse_turn(after_start: str) -> Turn:
+    role, text = after_start.removesuffix(f"{TURN_END}\n").split("\n", 1)
+    return _unescape_role(role), unescape(text)
+
+
 class _Conversation(NamedTuple):
     conv_id: int | None
     part: int | None
@@ -151,7 +155,7 @@ class ChatFormatter:
 
     def read_back(self, trees: DataFrame) -> DataFrame:
         """Each conversation or part, shaped like ``CONVERSATIONS``, as its last turn sees it."""
-        return _map_rows(trees, self._read_trees, CONVERSATIONS)
+        return _map_rows(trees.drop("position_ids"), self._read_trees, CONVERSATIONS)
 
     def digests(self, trees: DataFrame) -> DataFrame:
         """Each conversation in stored trees, shaped like ``DIGESTS``, to compare with its source.
@@ -168,6 +172,7 @@ class ChatFormatter:
             conversations = groupby(self._read_trees(rows), itemgetter("conv_id"))
             return (_digest(conv_id, parts) for conv_id, parts in conversations)
 
+        trees = trees.drop("position_ids")
         cut = trees.where("part IS NOT NULL").repartition("tree_id")
         return _map_rows(trees.where("part IS NULL"), of_whole, DIGESTS).union(
             _map_rows(cut.sortWithinPartitions("tree_id", "part"), of_parts, DIGESTS)
@@ -210,24 +215,22 @@ class ChatFormatter:
     def _read_trees(self, trees: Iterable[dict]) -> Iterator[dict]:
         for tree in trees:
             tokens, mask = (np.asarray(tree[name].values) for name in ("token_ids", "loss_mask"))
-            nodes = tree["nodes"].as_py()
             place = {name: tree[name].as_py() for name in ("tree_id", "part")}
             for conversation in tree["conversations"].as_py():
-                node = nodes[conversation["last_node"]]
-                spans = (*node["ancestors"], node)
-                visible = np.concatenate([np.arange(span["start"], span["end"]) for span in spans])
-                names = place | {"conv_id": conversation["conv_id"]}
-                yield names | self._decode(tokens[visible], mask[visible])
+                spans = _visible_from(_read_node(tree["nodes"][conversation["last_node"]]))
+                seen = (np.concatenate([each[a:b] for a, b in spans]) for each in (tokens, mask))
+                yield place | {"conv_id": conversation["conv_id"]} | self._decode(*seen)
 
     def _decode(self, tokens: np.ndarray, mask: np.ndarray) -> dict:
         tokenizer = self._tokenizer.value
         markers = {tokenizer.size: TURN_START, tokenizer.size + 1: TURN_END}
         is_marker = tokens >= tokenizer.size
-        starts = np.flatnonzero(np.diff(np.where(is_marker, tokens, mask), prepend=-1)).tolist()
+        kinds = np.where(is_marker, tokens, mask)
+        starts = [0, *((kinds[1:] != kinds[:-1]).nonzero()[0] + 1).tolist()]
         decoded = tokenizer.decode_runs(np.where(is_marker, 0, tokens), starts)
         texts = list(map(markers.get, tokens[starts].tolist(), decoded))
         formatted = "".join(texts)
-        turns = [(_unescape_role(role), unescape(text)) for role, text in _TURN.findall(formatted)]
+        turns = [_parse_turn(turn) for turn in formatted.split(TURN_START)[1:]]
         trained = (unescape(text) for text, start in zip(texts, starts) if mask[start])
         return {"turns": turns, "formatted": formatted, "loss_text": "".join(trained)}
 
@@ -279,6 +282,12 @@ class _Tree:
             }
 
 
+def _read_node(node: pa.StructScalar) -> dict:
+    """A stored node's own range and those of its ancestors."""
+    ancestors = [(span["start"].as_py(), span["end"].as_py()) for span in node["ancestors"]]
+    return {"start": node["start"].as_py(), "end": node["end"].as_py(), "ancestors": ancestors}
+
+
 def _visible_from(node: dict) -> list[tuple[int, int]]:
     """The ranges of a node and its ancestors, merged where they touch."""
     *earlier, (start, end) = node["ancestors"] or [(node["start"], node["start"])]
