@@ -58,7 +58,7 @@ def _whole(rows: DataFrame) -> DataFrame:
 
 
 def _parts(rows: DataFrame, max_bytes: int) -> DataFrame:
-    """The parts of long conversations. Copies of a row travel as a count until they reach theirs."""
+    """The parts of long conversations. Copies of a row are shuffled as a count."""
 
     def copies_before(part: str) -> Column:
         begun = F.expr(f"(({part}) * {max_bytes} - start + size - 1) div size")
