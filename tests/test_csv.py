@@ -5,6 +5,7 @@ from itertools import product
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from costlake.loads.exports import load_exports, merge_exports_into_reports, quarantine_table
 from costlake.operators.stats import file_stats
@@ -178,3 +179,30 @@ def test_reading_csv_files_with_declared_or_inferred_types(spark, tmp_path):
     declared = read_cost_csv(spark, str(tmp_path), struct(CostCenter=STRING, Tags=STRING))
     assert values(declared, "*") == [("007", 'say "hi"\nagain')]
     assert values(read_cost_csv(spark, str(tmp_path)), "*") == [(7, 'say "hi"\nagain')]
+
+
+def test_small_reports_are_written_merged_and_read_by_tasks(spark, store, monkeypatch):
+    monkeypatch.setattr("costlake.sinks.csv_store.existing_folders", None)
+    names = [str(number) for number in range(2100)]
+    store.upsert(rows_of(spark, *((name, n, "old", 1) for name in names for n in (1, 2))), "seq")
+    store.upsert(rows_of(spark, *((name, 2, f'"{name}\n', 1) for name in names)), "seq")
+    expected = [row for name in names for row in ((name, 1, "old"), (name, 2, f'"{name}\n'))]
+    assert values(store.read(), "report_name", "id", "text") == sorted(expected)
+    assert store.read().inputFiles() == []
+    assert len(list(Path(store.path).glob("report=*/*"))) == len(names)
+
+
+def test_a_report_that_grows_and_shrinks_keeps_no_old_file(spark, store, monkeypatch):
+    monkeypatch.setattr("costlake.sinks.csv_store._ROWS_PER_FILE", 100)
+    for count in (2, 500, 1):
+        assert store.replace(rows_of(spark, *(("a", n, "x") for n in range(count)))) == count
+        assert values(store.read(), "id") == [(n,) for n in range(count)]
+
+
+# The damaged reports are made up for the test.
+@pytest.mark.parametrize("content", ["id,text\n1,2\n", "text,id\na,b\n", "text,id\na,1,2\n"])
+def test_a_damaged_report_is_refused(store, content):
+    Path(store.path, "report=a").mkdir(parents=True)
+    Path(store.path, "report=a", "part-0.csv").write_text(content)
+    with pytest.raises(PySparkException):
+        store.read().collect()
