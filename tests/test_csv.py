@@ -206,3 +206,12 @@ def test_a_damaged_report_is_refused(store, content):
     Path(store.path, "report=a", "part-0.csv").write_text(content)
     with pytest.raises(PySparkException):
         store.read().collect()
+
+
+def test_a_store_is_profiled_by_tasks_however_long_its_files(spark, store, monkeypatch):
+    monkeypatch.setattr("costlake.sinks.csv_store.list_files", None)
+    texts = [f'{number}"\n' * 100_000 for number in range(30)]
+    store.replace(rows_of(spark, *(("a", n, text) for n, text in enumerate(texts))))
+    (size,) = [Path(store.path, name).stat().st_size / 1024 for name in data_files(store.path)]
+    assert values(report_stats(spark, store.path), "*") == [(None, 1, 30, size), ("a", 1, 30, size)]
+    assert values(store.read(), "id", "text") == list(enumerate(texts))
