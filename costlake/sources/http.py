@@ -4,7 +4,8 @@ Needs ``urllib3``, which is imported only when a fetch runs.
 """
 
 import json
-import math
+import time
+from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
@@ -23,6 +24,7 @@ from costlake.storage import materialize_in_turn, staged
 
 _BATCH_BYTES = 8 * 1024 * 1024
 _BYTES_PER_ROW = 256
+_MAX_WAVE_GROWTH = 4
 
 
 class CredentialError(RuntimeError):
@@ -53,6 +55,8 @@ class HttpSettings:
         max_connections: How many requests are in flight at most, across the whole cluster.
         items_per_task: About how many work items a connection fetches before its pages are landed,
             and so how many a lost executor makes it fetch again.
+        wave_seconds: A service that answers those sooner gets more items at a time, as many as it
+            answers in about this long. With 0 their number stays fixed.
         attempts: How often a request is tried when throttled, timed out or met by a server error.
             Waits double from ``backoff_seconds`` up to ``max_backoff_seconds``, unless the service
             says how long to wait.
@@ -70,6 +74,7 @@ class HttpSettings:
     first_page_timeout: float = 60
     later_page_timeout: float = 300
     open_pool: Callable[[], object] | None = None
+    wave_seconds: float = 60
 
 
 class HttpTransport(HttpSettings):
@@ -85,25 +90,63 @@ class HttpTransport(HttpSettings):
         """
         _new_token(self)
         ship_package(work.sparkSession)
-        with staged(work.select(*REPORT_KEY).distinct(), "work") as items:
+        in_order = work.select(*REPORT_KEY).distinct().orderBy(*REPORT_KEY)
+        places = {"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+        with staged(in_order.withColumns(places), "work") as items:
             return materialize_in_turn(self._waves(items), "pages")
 
     def _waves(self, items: DataFrame) -> Iterator[DataFrame]:
         fetch_items = partial(_fetch_items, HttpSettings(**vars(self)))
-        count = max(1, math.ceil(items.count() / (self.max_connections * self.items_per_task)))
-        for number in range(count):
-            pages = (
-                items.where(F.pmod(F.xxhash64(*REPORT_KEY), F.lit(count)) == number)
-                .repartition(self.max_connections, *REPORT_KEY)
-                .sortWithinPartitions(*REPORT_KEY)
-                .mapInArrow(fetch_items, RESPONSE_PAGES)
-            )
-            if not self.archive_path:
+        queue = _Queue(items)
+        size = smallest = self.max_connections * self.items_per_task
+        while True:
+            began = time.monotonic()
+            pages = queue.take(size, self.max_connections).mapInArrow(fetch_items, RESPONSE_PAGES)
+            if self.archive_path:
+                with staged(pages, "wave") as landed:
+                    landed.write.mode("append").parquet(self.archive_path)
+                    yield landed
+            else:
                 yield pages
-                continue
-            with staged(pages, "wave") as landed:
-                landed.write.mode("append").parquet(self.archive_path)
-                yield landed
+            if not queue:
+                return
+            growth = min(self.wave_seconds / (time.monotonic() - began), _MAX_WAVE_GROWTH)
+            size = max(smallest, int(size * growth))
+
+
+class _Queue:
+    """A stored work list, handed out in order. ``_id`` rises, without gaps within a ``_part``."""
+
+    def __init__(self, items: DataFrame):
+        self._items = items
+        parts = items.groupBy("_part").agg(F.min("_id"), F.max("_id")).collect()
+        self._left = deque(range(first, last + 1) for _, first, last in sorted(parts))
+
+    def __bool__(self) -> bool:
+        return bool(self._left)
+
+    def take(self, size: int, tasks: int) -> DataFrame:
+        """The next ``size`` items, an equal stretch per task. Only their own files are read."""
+        stretches, taken = [], 0
+        while self._left and taken < size:
+            part = self._left.popleft()
+            ids = part[: size - taken]
+            if rest := part[len(ids) :]:
+                self._left.appendleft(rest)
+            stretches.append((ids, taken))
+            taken += len(ids)
+        if not taken:
+            return self._items.select(*REPORT_KEY).limit(0)
+        number = F.col("_id")
+        place = F.coalesce(
+            *(F.when(number < ids.stop, number - ids.start + before) for ids, before in stretches)
+        )
+        return (
+            self._items.where(number.between(stretches[0][0].start, ids[-1]))
+            .repartitionById(tasks, (place * tasks / taken).cast("int"))
+            .sortWithinPartitions("_id")
+            .select(*REPORT_KEY)
+        )
 
 
 def _new_token(settings: HttpSettings) -> str:

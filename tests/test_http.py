@@ -7,9 +7,11 @@ import io
 import json
 import time
 
+import pyarrow.parquet as pq
 import pytest
 
 import costlake
+from costlake.session import overriding
 from costlake.sources.transport import scan_pages
 from tests.helpers import SCOPE, body, frame, march, page, physical_plan, scratch_entries, values
 
@@ -157,6 +159,19 @@ def test_each_wave_is_landed_before_the_next_is_fetched(spark, tmp_path):
     assert len(service.requests()) == 20
 
 
+@pytest.mark.parametrize(("seconds", "sizes"), [(0, [1, 4, 4, 4, 4]), (3600, [4, 13])])
+def test_waves_are_stretches_of_the_work_that_grow_if_it_is_quick(spark, tmp_path, seconds, sizes):
+    service, archive = ScriptedService(tmp_path, {FIRST: [(200, body())]}), tmp_path / "archive"
+    work = frame(spark, "response_pages", [page(None, run_id=run_id) for run_id in range(17)])
+    options = {"max_connections": 1, "items_per_task": 4, "archive_path": str(archive)}
+    with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        service.transport(**options, wave_seconds=seconds).fetch(work)
+    waves = sorted(pq.read_table(file)["run_id"].to_pylist() for file in archive.glob("part-*"))
+    assert [run_id for wave in waves for run_id in wave] == list(range(17))
+    assert sorted(map(len, waves)) == sizes
+    assert service.transport().fetch(work.limit(0)).isEmpty()
+
+
 def test_lasting_failures_become_rows_and_stop_no_other_item(spark, tmp_path):
     lasting = {
         "busy": (500, ""),
