@@ -215,3 +215,14 @@ def test_a_store_is_profiled_by_tasks_however_long_its_files(spark, store, monke
     (size,) = [Path(store.path, name).stat().st_size / 1024 for name in data_files(store.path)]
     assert values(report_stats(spark, store.path), "*") == [(None, 1, 30, size), ("a", 1, 30, size)]
     assert values(store.read(), "id", "text") == list(enumerate(texts))
+
+
+def test_many_reports_are_widened_by_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("costlake.sinks.csv_store.existing_folders", None)
+    store, count = WideningCsvStore(spark, str(tmp_path / "store")), 2100
+    for content in ("ResourceId,Old\na,1\nb,2\n", 'New,ResourceId\n"x\n",b\n'):
+        files = [export(number, content, scope_id=f"scope-{number}") for number in range(count)]
+        merge_exports_into_reports(frame(spark, "export_files", files), store)
+    stored = store.read().groupBy("fields").count().orderBy("fields")
+    assert stored.collect() == [(["a", "1", None], count), (["b", None, "x\n"], count)]
+    assert len(list(Path(store.path).glob("report=*/*"))) == count
