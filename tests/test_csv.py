@@ -226,3 +226,12 @@ def test_many_reports_are_widened_by_tasks(spark, tmp_path, monkeypatch):
     stored = store.read().groupBy("fields").count().orderBy("fields")
     assert stored.collect() == [(["a", "1", None], count), (["b", None, "x\n"], count)]
     assert len(list(Path(store.path).glob("report=*/*"))) == count
+
+
+def test_the_tasks_of_an_export_grow_with_its_rows(spark, store, monkeypatch):
+    monkeypatch.setattr("costlake.sinks.csv_store._FIELDS_PER_TASK", 2)
+    count = spark.sparkContext.defaultParallelism + 13
+    with executed_plans(spark) as plans:
+        store.replace(rows_of(spark, *((str(n), n, "x", n) for n in range(count))), "seq")
+    assert f", {count}), REPARTITION_BY_NUM" in plans[0]
+    assert store.read().count() == count
