@@ -7,6 +7,9 @@ Rows are wide, so the aim is to move them once. A pass over the key columns meas
 Rows then go to the task that will write their date, and since the date is part of the key, they
 can be merged right there. That would put a hot key in one task, so a date that has one takes a
 longer way, which pre-aggregates the batch and joins it to the stored rows.
+
+In a large merge of wide rows most have nothing to be merged with. Those that also lie among others
+of their date are written from where they are read, and don't move at all.
 """
 
 from collections.abc import Sequence
@@ -14,10 +17,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from costlake.operators import bypass
+from costlake.operators.bypass import IN_PLACE, SHARED
 from costlake.operators.keys import group_by_key, join_on
-from costlake.operators.placement import KEY_HASH, TASK, Placement, measure_dates
+from costlake.operators.placement import KEY_HASH, TASK, DateSizes, Placement, measure_dates
 from costlake.schema import Grain
 
+# Rows with this many times the columns of their key repay further passes over the key.
+_WIDE = 6
+
 
 class Merge:
     """A batch of rows of one grain, measured and ready to be merged ``onto`` stored rows.
@@ -45,20 +53,41 @@ class Merge:
         self._append_if = F.lit(False) if append_if is None else append_if
         self._key = (*grain.key, "_apart")
         self.sizes = measure_dates(batch, grain)
+        self.leaves_rows_in_place = False
 
     def onto(self, stored: DataFrame | None) -> DataFrame:
-        """The rows after the merge, already arranged for a write partitioned by date."""
+        """The rows after the merge, already arranged for a write partitioned by date.
+
+        Afterwards ``leaves_rows_in_place`` says whether some of them come unsorted, as they lay.
+        """
         sizes, events = self.sizes, self._events(self._batch)
         if stored is not None:
             sizes += measure_dates(stored, self._grain)
             events = self._events(stored, is_stored=True).union(events)
         cores = events.sparkSession.sparkContext.defaultParallelism
         placement = Placement(sizes, self._grain, cores)
+        lone, events = self._set_lone_rows_aside(events, sizes, placement)
+        self.leaves_rows_in_place = lone is not None
         merged = self._in_place(placement.shuffle(events))
         if placement.hot_dates:
             joined = self._by_join(events.where(placement.is_hot()))
             merged = merged.union(joined.hint("rebalance", self._grain.partition))
-        return merged
+        return merged if lone is None else lone.union(merged)
+
+    def _set_lone_rows_aside(
+        self, events: DataFrame, sizes: DateSizes, placement: Placement
+    ) -> tuple[DataFrame | None, DataFrame]:
+        """The finished rows that need not move, if any, and the events that are left to merge."""
+        grain = self._grain
+        is_wide = len(grain.columns) >= _WIDE * len(grain.key)
+        if not is_wide or max(sizes.rows.values(), default=0) < bypass.MIN_ROWS_IN_PLACE:
+            return None, events
+        marked = bypass.with_in_place(bypass.with_shared_key(events, grain.key), grain, "_order")
+        if marked is None:
+            return None, events
+        is_lone = F.col(IN_PLACE) & ~F.col(SHARED) & placement.is_measured()
+        lone = marked.where(is_lone).select(*grain.key, "_values.*").select(*grain.columns)
+        return lone, marked.where(~is_lone).drop(IN_PLACE, SHARED)
 
     def _events(self, rows: DataFrame, is_stored: bool = False) -> DataFrame:
         """Both sides in one shape. A stored or appended row ``_stays``; its values may not."""

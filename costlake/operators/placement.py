@@ -19,6 +19,8 @@ KEY_HASH = "_key_hash"
 
 _MIN_ROWS_PER_TASK = 10_000
 _MAX_ROWS_PER_TASK = 1_000_000
+# A task sorts this many, about 200 MB, in memory.
+_MAX_FIELDS_PER_TASK = 6_000_000
 # Starting a file takes about as long as writing this many rows.
 _ROWS_PER_FILE_OPENED = 1_000
 _HASH_CELLS = 128
@@ -66,7 +68,8 @@ class Placement:
 
     def __init__(self, sizes: DateSizes, grain: Grain, cores: int):
         work = {day: count + _ROWS_PER_FILE_OPENED for day, count in sizes.rows.items()}
-        per_task = min(max(sum(work.values()) / cores, _MIN_ROWS_PER_TASK), _MAX_ROWS_PER_TASK)
+        most = min(_MAX_ROWS_PER_TASK, _MAX_FIELDS_PER_TASK / len(grain.columns))
+        per_task = min(max(sum(work.values()) / cores, _MIN_ROWS_PER_TASK), most)
         self.hot_dates = {day for day, count in sizes.largest_key.items() if count > per_task / 2}
         self._key = grain.key
         self._day = F.coalesce(F.unix_date(grain.partition), F.lit(_NO_DAY_NUMBER))
@@ -81,6 +84,9 @@ class Placement:
     def is_hot(self) -> Column:
         return self._day.isin([_day_number(day) for day in self.hot_dates])
 
+    def is_measured(self) -> Column:
+        return self._day.isin(list(self._tasks)) | self.is_hot()
+
     def shuffle(self, rows: DataFrame) -> DataFrame:
         """Move the rows of all but the hot dates to their tasks, adding ``TASK`` and ``KEY_HASH``.
 

@@ -82,6 +82,11 @@ def write_settings(spark: SparkSession) -> AbstractContextManager[None]:
     return overriding(spark, _WRITE_SETTINGS)
 
 
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings that let a task keep a file open per partition, instead of sorting all its rows."""
+    return overriding(spark, {"spark.sql.maxConcurrentOutputFileWriters": "40"})
+
+
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """Settings that list partition folders with one task per core instead of one per folder."""
     tasks = str(spark.sparkContext.defaultParallelism)

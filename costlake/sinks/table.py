@@ -8,6 +8,7 @@ dates: use one writer per table at a time, and read the table again after each w
 
 import logging
 from collections.abc import Iterable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
 from typing import Literal
@@ -20,7 +21,7 @@ from costlake.operators.keys import repeated_keys
 from costlake.operators.merge import Merge
 from costlake.operators.skew import as_lookup
 from costlake.schema import LINE_ITEMS, Grain, require_schema
-from costlake.session import batched_listing, local_frame, write_settings
+from costlake.session import batched_listing, local_frame, unsorted_writes, write_settings
 from costlake.storage import list_folder
 
 logger = logging.getLogger(__name__)
@@ -202,6 +203,12 @@ class CostTable:
         """
         self._write(rows if arranged else self._by_date(rows), "overwrite")
 
+    def write_merged(self, merge: Merge, stored: DataFrame | None) -> None:
+        """Make the outcome of a merge onto ``stored`` the whole content of the dates it holds."""
+        rows = merge.onto(stored)
+        with unsorted_writes(rows.sparkSession) if merge.leaves_rows_in_place else nullcontext():
+            self.replace_dates(rows, arranged=True)
+
     def empty_dates(self, dates: Iterable[Day]) -> None:
         """Leave the given dates without rows."""
         nothing = self.read_stored([]).drop(self.grain.partition).coalesce(1)
@@ -217,7 +224,7 @@ class CostTable:
         if incoming:
             touched = [day for day in self.dates() if day in incoming]
             stored = self.read_stored(touched) if touched else None
-            self.replace_dates(merge.onto(stored), arranged=True)
+            self.write_merged(merge, stored)
         logger.info("Merged %d rows on %d dates of %s", incoming.total(), len(incoming), self.path)
         return incoming.total()
 
