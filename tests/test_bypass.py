@@ -1,11 +1,14 @@
 """Rows that need no shuffle skip it, and results stay what they would be without that."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from costlake.operators import bypass
 from costlake.operators.lineage import as_line_items
-from costlake.operators.placement import Placement
+from costlake.operators.placement import DateSizes, Placement
+from costlake.schema import LINE_ITEMS
 from costlake.sinks.table import CostTable
 from costlake.streaming.landing import Landing
 from costlake.streaming.lines import start_line_upserts
@@ -56,3 +59,18 @@ def test_a_stream_moves_only_restated_and_late_lines(spark, tmp_path, table, mov
     start_line_upserts(landing, table).awaitTermination()
     assert values(table.read(), "line_id") == [(n,) for n in (10, *range(12, 100), 200, 201)]
     assert moved == [5]
+
+
+def test_an_upsert_moves_only_rows_that_share_a_key(spark, table, moved):
+    table.append(items(spark, charges([0, *range(50)])))
+    batch = items(spark, [*charges(range(50, 100)), line(100, None, resource_id="0")])
+    expected = [*((n, 1.0) for n in range(1, 100)), (100, None), (100, None)]
+    for _ in range(2):
+        assert table.upsert(batch) == 51
+        assert values(table.read(), "line_id", "cost_in_billing_currency") == expected
+    assert moved == [3, 103]
+
+
+def test_a_task_gets_no_more_wide_rows_than_it_can_sort_in_memory(spark):
+    placement = Placement(DateSizes(Counter({march(1): 10**7}), Counter()), LINE_ITEMS, cores=4)
+    assert placement.shuffle(items(spark, charges([1]))).rdd.getNumPartitions() > 50
