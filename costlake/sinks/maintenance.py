@@ -23,6 +23,8 @@ from costlake.storage import list_files, read_bytes, write_bytes
 
 _SMALLEST_TARGET_BYTES = 16 * 1024 * 1024
 _LARGEST_TARGET_BYTES = 256 * 1024 * 1024
+# Of Parquet; in a task's memory the rows are ten times that or more.
+_BYTES_PER_TASK = 12 * 1024 * 1024
 _JOBS_AT_ONCE = 16
 
 
@@ -49,9 +51,25 @@ def _tie_breaker(grain: Grain) -> Column:
     return F.xxhash64(grain.order) if grain.order else F.xxhash64(*grain.key)
 
 
+def _whole_dates(table: CostTable, sizes: Mapping[Day, int]) -> DataFrame:
+    """The rows of dates of some ``sizes`` in bytes. Dates share a task only while it has room."""
+    cores = table.spark.sparkContext.defaultParallelism
+    room = min(sum(sizes.values()) / cores, _BYTES_PER_TASK)
+    tasks, task, filled = {}, 0, 0
+    for day, size in sizes.items():
+        if filled and filled + size / 2 > room:
+            task, filled = task + 1, 0
+        tasks[str(day)] = task
+        filled += size
+    lookup = F.expr(f"map({', '.join(f'{day!r}, {task}' for day, task in tasks.items())})")
+    name = F.coalesce(F.col(table.grain.partition).cast("string"), F.lit(str(None)))
+    return table.read_stored(list(sizes)).repartitionById(task + 1, F.element_at(lookup, name))
+
+
 def _rewrite(
     table: CostTable,
     file_counts: Mapping[Day, int],
+    sizes: Mapping[Day, int],
     prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     sort_by: Sequence[str] = (),
 ) -> list[Day]:
@@ -73,9 +91,7 @@ def _rewrite(
 
     jobs = [split(day, count) for day, count in file_counts.items() if count > 1]
     if small := [day for day, count in file_counts.items() if count == 1]:
-        tasks = min(len(small), table.spark.sparkContext.defaultParallelism)
-        in_turn = F.zeroifnull(F.unix_date(grain.partition))
-        jobs.append(prepare(table.read_stored(small).repartitionById(tasks, in_turn)))
+        jobs.append(prepare(_whole_dates(table, {day: sizes[day] for day in small})))
     with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
         list(pool.map(inheritable_thread_target(table.spark)(write), jobs))
     return list(file_counts)
@@ -105,12 +121,13 @@ def compact(
     table: CostTable, target_file_bytes: int | None = None, dates: Iterable[Day] | None = None
 ) -> list[Day]:
     """Merge the files of each date that would fit one, or whose files are on average half empty."""
+    measured = _measure(table, dates, target_file_bytes)
     wanted = {
         day: math.ceil(size)
-        for day, found, size in _measure(table, dates, target_file_bytes)
+        for day, found, size in measured
         if found.files > 1 and (size <= 1 or size < found.files / 2)
     }
-    return _rewrite(table, wanted)
+    return _rewrite(table, wanted, {day: found.bytes for day, found, _ in measured})
 
 
 def optimize(
@@ -138,16 +155,18 @@ def optimize(
     record = {}
     with suppress(ValueError):
         record = json.loads(read_bytes(table.spark, record_path) or b"{}")
+    measured = _measure(table, dates, target_file_bytes)
     wanted = {
         day: min(found.files, math.ceil(size))
-        for day, found, size in _measure(table, dates, target_file_bytes)
+        for day, found, size in measured
         if record.get(str(day)) != state(found)
     }
     if not wanted:
         return []
     buckets = {name: f"_{name}_bucket" for name in columns}
     place = z_ordering(table.read_stored(list(wanted)), buckets)
-    rewritten = _rewrite(table, wanted, place, [Z_VALUE])
+    sizes = {day: found.bytes for day, found, _ in measured}
+    rewritten = _rewrite(table, wanted, sizes, place, [Z_VALUE])
     record |= {str(found[0]): state(found) for found in files_per_date(table, rewritten).collect()}
     write_bytes(table.spark, record_path, json.dumps(record).encode())
     return rewritten

@@ -1,6 +1,7 @@
 """Compaction, clustering and repair change a table's files and, at most, its duplicates."""
 
 from collections import Counter, defaultdict
+from datetime import timedelta
 from itertools import chain, pairwise
 from pathlib import Path
 from random import Random
@@ -176,3 +177,18 @@ def test_z_order_buckets_keep_order_and_files_cover_disjoint_ranges(spark, data_
     for files in by_date.values():
         in_a_row = list(chain(*sorted(files, key=lambda file: (file[0], file[-1]))))
         assert in_a_row == sorted(in_a_row)
+
+
+def tasks_that_rewrite(job, spark, tmp_path, monkeypatch):
+    """How many tasks write forty dates, one of them null, that each fill a task."""
+    monkeypatch.setattr(maintenance, "_BYTES_PER_TASK", 1)
+    days = [None, *(march(1) + timedelta(number) for number in range(39))]
+    lines = [line(number, day=day) for number, day in enumerate(days)]
+    table = table_of(spark, tmp_path, lines, lines)
+    assert set(job(table)) == set(days)
+    assert table.read().count() == 80 and len(data_files(table.path)) == 40
+    return len({Path(name).name.split("-")[1] for name in data_files(table.path)})
+
+
+def test_compaction_takes_more_tasks_for_more_data(spark, tmp_path, monkeypatch):
+    assert tasks_that_rewrite(maintenance.compact, spark, tmp_path, monkeypatch) == 40
