@@ -191,5 +191,5 @@ def remove_duplicates(table: CostTable, dates: Iterable[Day] | None = None) -> l
     hashes = rows.select(grain.partition, F.xxhash64(*grain.key).alias("key_hash"))
     dates = list(table.count_by_date(repeated_keys(hashes, hashes.columns)))
     if dates:
-        table.replace_dates(Merge(table.read_stored(dates), grain).onto(None), arranged=True)
+        table.write_merged(Merge(table.read_stored(dates), grain), None)
     return dates

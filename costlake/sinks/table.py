@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from costlake.operators.bypass import IN_PLACE, with_in_place
 from costlake.operators.keys import repeated_keys
 from costlake.operators.merge import Merge
 from costlake.operators.skew import as_lookup
@@ -139,15 +140,23 @@ class CostTable:
     def append(self, rows: DataFrame) -> int:
         """Add rows without a key check and return their number; a rerun stores them twice.
 
-        The first write creates the table, unless it has no rows.
+        The first write creates the table, unless it has no rows. The batch is read more than once,
+        so a costly or changing source should be cached or landed first.
         """
         rows = self._checked(rows)
         if rows.isEmpty():
             return 0
+        if (marked := with_in_place(rows, self.grain)) is None:
+            arranged, settings = self._by_date(rows), nullcontext()
+        else:
+            stragglers = self._by_date(marked.where(~F.col(IN_PLACE)))
+            arranged = marked.where(IN_PLACE).union(stragglers).drop(IN_PLACE)
+            settings = unsorted_writes(rows.sparkSession)
         written = Observation()
         # Counting after the shuffle counts each row once, even if a map task had to be repeated.
-        counted = self._by_date(rows).observe(written, F.count("*").alias("rows"))
-        self._write(counted, "append")
+        counted = arranged.observe(written, F.count("*").alias("rows"))
+        with settings:
+            self._write(counted, "append")
         logger.info("Appended %d rows to %s", written.get["rows"], self.path)
         return written.get["rows"]
 

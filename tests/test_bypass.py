@@ -9,6 +9,7 @@ from costlake.operators import bypass
 from costlake.operators.lineage import as_line_items
 from costlake.operators.placement import DateSizes, Placement
 from costlake.schema import LINE_ITEMS
+from costlake.sinks import maintenance
 from costlake.sinks.table import CostTable
 from costlake.streaming.landing import Landing
 from costlake.streaming.lines import start_line_upserts
@@ -74,3 +75,10 @@ def test_an_upsert_moves_only_rows_that_share_a_key(spark, table, moved):
 def test_a_task_gets_no_more_wide_rows_than_it_can_sort_in_memory(spark):
     placement = Placement(DateSizes(Counter({march(1): 10**7}), Counter()), LINE_ITEMS, cores=4)
     assert placement.shuffle(items(spark, charges([1]))).rdd.getNumPartitions() > 50
+
+
+def test_a_repair_moves_only_the_duplicates(spark, table, moved):
+    table.create(items(spark, [*charges(range(50)), line(50, resource_id="0")]))
+    assert maintenance.remove_duplicates(table) == [march(1)]
+    assert values(table.read(), "line_id") == [(n,) for n in range(1, 51)]
+    assert moved == [2]
