@@ -192,3 +192,7 @@ def tasks_that_rewrite(job, spark, tmp_path, monkeypatch):
 
 def test_compaction_takes_more_tasks_for_more_data(spark, tmp_path, monkeypatch):
     assert tasks_that_rewrite(maintenance.compact, spark, tmp_path, monkeypatch) == 40
+
+
+def test_optimizing_takes_more_tasks_for_more_data(spark, tmp_path, monkeypatch):
+    assert tasks_that_rewrite(maintenance.optimize, spark, tmp_path, monkeypatch) == 40
