@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from costlake.loads.exports import HISTORY, consolidate_history
 from costlake.operators import bypass
 from costlake.operators.lineage import as_line_items
 from costlake.operators.placement import DateSizes, Placement
@@ -13,7 +14,7 @@ from costlake.sinks import maintenance
 from costlake.sinks.table import CostTable
 from costlake.streaming.landing import Landing
 from costlake.streaming.lines import start_line_upserts
-from tests.helpers import frame, line, march, values, write_parquet
+from tests.helpers import export, frame, line, march, values, write_parquet
 
 
 @pytest.fixture
@@ -82,3 +83,13 @@ def test_a_repair_moves_only_the_duplicates(spark, table, moved):
     assert maintenance.remove_duplicates(table) == [march(1)]
     assert values(table.read(), "line_id") == [(n,) for n in range(1, 51)]
     assert moved == [2]
+
+
+def test_a_history_moves_only_the_charges_that_both_sources_have(spark, table, moved):
+    history = CostTable(spark, table.path, HISTORY)
+    content = "ResourceId,MeterId,SubscriptionId\n" + "".join(f"{n},m,s\n" for n in range(49, 99))
+    lines = frame(spark, "cost_lines", charges(range(50))).coalesce(1)
+    consolidate_history(lines, frame(spark, "export_files", [export(1, content)]), history)
+    expected = sorted((str(n), n < 50) for n in range(99))
+    assert values(history.read(), "resource_id", "_arrival.from_feed") == expected
+    assert moved == [2]
