@@ -159,24 +159,42 @@ def preview_merge(
     ``merge_action`` is ``update``, ``insert`` or ``untouched``. ``stored_<order>`` and
     ``incoming_<order>`` identify the two rows, and for updates ``changed_columns`` counts the
     ``compared`` columns in which they differ.
+
+    Only rows that share their key are shuffled, with their values only if both sides have the key.
     """
     compared = [name for name in compared if name not in key]
-    row = F.struct(order, *compared).alias("_row")
-    sides = stored.select(*key, row, F.lit(False).alias("_incoming")).unionByName(
-        incoming.select(*key, row, F.lit(True).alias("_incoming"))
+    carried = F.col(order).alias("_order"), F.struct(*compared).alias("_values")
+    sides = stored.select(*key, *carried, F.lit(False).alias("_incoming")).unionByName(
+        incoming.select(*key, *carried, F.lit(True).alias("_incoming"))
+    )
+    is_incoming, position, key_hash = F.col("_incoming"), F.col("_order"), F.xxhash64(*key)
+    on_both_sides = (
+        sides.groupBy(key_hash.alias("hash"))
+        .agg((F.bool_or(is_incoming) & F.bool_or(~is_incoming)).alias("matched"))
+        .where("matched")
+        .select("hash")
+    )
+    marked = bypass.with_shared_key(sides, key)
+    shared = bypass.with_maybe_among(marked.where(SHARED), "_matched", key_hash, on_both_sides)
+    row = F.struct("_order", F.when(F.col("_matched"), F.col("_values")).alias("_values"))
+    ranks = {"old": F.when(~is_incoming, position), "new": F.when(is_incoming, position)}
+    met = group_by_key(shared.withColumn("_row", row), key).agg(
+        *(F.max_by("_row", rank).alias(side) for side, rank in ranks.items())
     )
-    is_incoming, position = F.col("_incoming"), F.col(f"_row.{order}")
-    paired = group_by_key(sides, key).agg(
-        F.max_by("_row", F.when(~is_incoming, position)).alias("old"),
-        F.max_by("_row", F.when(is_incoming, position)).alias("new"),
+    lone = (
+        marked.where(~F.col(SHARED))
+        .withColumn("_matched", F.lit(False))
+        .select(*key, *(F.when(rank.isNotNull(), row).alias(side) for side, rank in ranks.items()))
     )
+    paired = lone.union(met.select(*lone.columns))
     old, new = F.col("old"), F.col("new")
     action = F.when(old.isNull(), "insert").when(new.isNull(), "untouched").otherwise("update")
-    changes = ((~old[name].eqNullSafe(new[name])).cast("int") for name in compared)
+    before, after = old["_values"], new["_values"]
+    changes = ((~before[name].eqNullSafe(after[name])).cast("int") for name in compared)
     return paired.select(
         *key,
         action.alias("merge_action"),
-        old[order].alias(f"stored_{order}"),
-        new[order].alias(f"incoming_{order}"),
+        old["_order"].alias(f"stored_{order}"),
+        new["_order"].alias(f"incoming_{order}"),
         F.when(action == "update", sum(changes)).alias("changed_columns"),
     )

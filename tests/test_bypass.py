@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from costlake.loads.exports import HISTORY, consolidate_history
-from costlake.operators import bypass
+from costlake.operators import bypass, merge
 from costlake.operators.lineage import as_line_items
 from costlake.operators.placement import DateSizes, Placement
 from costlake.schema import LINE_ITEMS
@@ -93,3 +93,23 @@ def test_a_history_moves_only_the_charges_that_both_sources_have(spark, table, m
     expected = sorted((str(n), n < 50) for n in range(99))
     assert values(history.read(), "resource_id", "_arrival.from_feed") == expected
     assert moved == [2]
+
+
+def test_a_preview_moves_values_only_for_keys_on_both_sides(spark, monkeypatch):
+    grouped, group_by_key = [], merge.group_by_key
+
+    def recording(rows, key):
+        grouped.extend(values(rows, "_order", F.isnotnull("_row._values")))
+        return group_by_key(rows, key)
+
+    monkeypatch.setattr(merge, "group_by_key", recording)
+    stored = items(spark, [*charges([1, 2]), line(3, resource_id="2"), line(4, resource_id=None)])
+    incoming = items(spark, [line(5, resource_id=None, tags="new"), *charges([6])])
+    preview = merge.preview_merge(stored, incoming, ["resource_id"], "line_id", ["tags"])
+    assert values(preview, "*") == [
+        (None, "update", 4, 5, 1),
+        ("1", "untouched", 1, None, None),
+        ("2", "untouched", 3, None, None),
+        ("6", "insert", None, 6, None),
+    ]
+    assert grouped == [(2, False), (3, False), (4, True), (5, True)]
