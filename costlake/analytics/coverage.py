@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from costlake.analytics.charges import current_lines
 from costlake.functions.dates import days_between, lifetime_start, month_start, window_label
 from costlake.functions.money import amounts_as_doubles, money, total
+from costlake.operators.bypass import with_maybe_among
 from costlake.operators.keys import keep_last
 from costlake.operators.skew import salted_join, with_previous, with_slices, with_total_before
 from costlake.schema import ARRIVAL
@@ -109,13 +110,24 @@ def scope_freshness(verdicts: DataFrame, expected_through: date) -> DataFrame:
     )
 
 
+def _of_unsteady_days(readings: DataFrame) -> DataFrame:
+    """All readings of the keys whose cost ever differed, and few others. Only hashes are moved."""
+    key_hash, cost = F.xxhash64(*DAY_KEY), F.col("cost")
+    differs = (F.min(cost) != F.max(cost)) | (F.bool_or(cost.isNull()) & F.max(cost).isNotNull())
+    costs = readings.select(key_hash.alias("hash"), cost).repartition("hash")
+    hashes = costs.groupBy("hash").agg(differs.alias("differs")).where("differs").select("hash")
+    marked = with_maybe_among(readings, "_unsteady", key_hash, hashes)
+    return marked.where("_unsteady").drop("_unsteady")
+
+
 def daily_restatements(reports: Reports) -> DataFrame:
     """Every change of a day's cost from one report to the next, which upserts overwrite."""
     arrival = F.col(ARRIVAL)
     report = F.struct(arrival.run_id, arrival.window_start, arrival.window_end)
-    readings = keep_last(
-        reports.readings().withColumn("report", report), (*DAY_KEY, "report"), ARRIVAL
-    ).select(*DAY_KEY, "report", arrival.run_id.alias("run_id"), "cost")
+    unsteady = _of_unsteady_days(reports.readings()).withColumn("report", report)
+    readings = keep_last(unsteady, (*DAY_KEY, "report"), ARRIVAL).select(
+        *DAY_KEY, "report", arrival.run_id.alias("run_id"), "cost"
+    )
     sliced = with_slices(readings, "run_id", like=reports.pages)
     changes = with_previous(sliced, DAY_KEY, "report", ["run_id", "cost"]).where(
         "previous IS NOT NULL AND NOT (previous.cost <=> cost)"

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from costlake.analytics import coverage
 from costlake.loads.exports import HISTORY, consolidate_history
 from costlake.operators import bypass, merge
 from costlake.operators.lineage import as_line_items
@@ -12,9 +13,10 @@ from costlake.operators.placement import DateSizes, Placement
 from costlake.schema import LINE_ITEMS
 from costlake.sinks import maintenance
 from costlake.sinks.table import CostTable
+from costlake.sources.reports import Reports
 from costlake.streaming.landing import Landing
 from costlake.streaming.lines import start_line_upserts
-from tests.helpers import export, frame, line, march, values, write_parquet
+from tests.helpers import body, export, frame, line, march, page, values, write_parquet
 
 
 @pytest.fixture
@@ -113,3 +115,21 @@ def test_a_preview_moves_values_only_for_keys_on_both_sides(spark, monkeypatch):
         ("6", "insert", None, 6, None),
     ]
     assert grouped == [(2, False), (3, False), (4, True), (5, True)]
+
+
+def test_restatements_are_traced_only_for_days_whose_cost_differed(spark, monkeypatch):
+    traced, keep_last = set(), coverage.keep_last
+
+    def recording(rows, key, order):
+        traced.update(currency for (currency,) in values(rows, "currency"))
+        return keep_last(rows, key, order)
+
+    monkeypatch.setattr(coverage, "keep_last", recording)
+    costs = {"USD": (1.0, 1.0), "EUR": (1.0, 2.0), None: (None, 3.0), "JPY": (None, None)}
+    reads = [
+        page(body([[cost[run], 20250301, name] for name, cost in costs.items()]), run_id=run)
+        for run in (0, 1)
+    ]
+    changes = coverage.daily_restatements(Reports.decode(frame(spark, "response_pages", reads)))
+    assert values(changes, "currency", "old_cost", "new_cost") == [(None, None, 3), ("EUR", 1, 2)]
+    assert traced == {"EUR", None}
