@@ -1,12 +1,10 @@
 """A long load in batches that can be stopped and started again."""
 
-from itertools import islice
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costlake.operators.ranges import between_cuts, cut_points
-from costlake.schema import ARRIVAL, REPORT, REPORT_KEY, struct
+from costlake.schema import REPORT, REPORT_KEY, struct
 from costlake.sinks.table import CostTable
 from costlake.sources.reports import Reports, is_sound
 from costlake.storage import exists, release
@@ -31,27 +29,25 @@ def load_resumably(
     recorded in the ledger second, and an upsert is harmless to repeat, so a crash between the two
     loses and doubles nothing. ``stop_after`` ends the call after that many batches, for loads that
     have to fit a time slot. Reports that aren't sound are not recorded and get another chance on
-    every start.
+    every start, so a batch of only such reports doesn't count. A page is decoded when its batch has
+    its turn, so none is decoded in vain before a stop.
     """
     spark = pages.sparkSession
     if exists(spark, ledger_path):
         finished = spark.read.schema(struct(**REPORT)).parquet(ledger_path)
         pages = pages.join(finished, list(REPORT_KEY), "left_anti")
-    reports = Reports.decode(pages)
-    pending = (
-        reports.verdicts()
-        .where(is_sound())
-        .withColumn("turn", _turn(F.col("run_id"), F.col("scope_id"), F.col("window_end")))
-    )
-    cuts = cut_points(pending, F.col("turn"), batches)
-
-    arrival = F.col(ARRIVAL)
-    row_turn = _turn(arrival.run_id, F.col("_source_scope"), arrival.window_end)
-    parts = zip(between_cuts(row_turn, cuts), between_cuts(F.col("turn"), cuts))
-    rows_written = 0
-    for of_rows, of_reports in islice(parts, stop_after):
-        rows_written += table.upsert(reports.daily_costs().where(of_rows), only_newer=True)
-        done = pending.where(of_reports).select(*REPORT_KEY, "rows_written")
-        done.write.mode("append").parquet(ledger_path)
-    release(reports.pages)
+    turn = _turn(F.col("run_id"), F.col("scope_id"), F.col("window_end"))
+    rows_written = stored = 0
+    for batch in between_cuts(turn, cut_points(pages, turn, batches) if batches > 1 else []):
+        if stored == stop_after:
+            break
+        reports = Reports.decode(pages.where(batch))
+        try:
+            count = table.upsert(reports.daily_costs(), only_newer=True)
+            done = reports.verdicts().where(is_sound()).select(*REPORT_KEY, "rows_written")
+            done.write.mode("append").parquet(ledger_path)
+            stored += count > 0 or not done.isEmpty()
+        finally:
+            release(reports.pages)
+        rows_written += count
     return rows_written

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from costlake.analytics import coverage
 from costlake.loads.exports import HISTORY, consolidate_history
+from costlake.loads.resumable import load_resumably
 from costlake.operators import bypass, merge
 from costlake.operators.lineage import as_line_items
 from costlake.operators.placement import DateSizes, Placement
-from costlake.schema import LINE_ITEMS
+from costlake.schema import DAILY_COSTS, LINE_ITEMS
 from costlake.sinks import maintenance
 from costlake.sinks.table import CostTable
 from costlake.sources.reports import Reports
@@ -162,3 +163,21 @@ def test_a_load_gathers_no_plainly_sound_report(plain_unfinished_and_undated, ju
     reports = Reports.decode(plain_unfinished_and_undated, extra_columns=True)
     assert values(reports.daily_costs(), "PreTaxCost") == [(1.0,)]
     assert judged == {2, 3}
+
+
+def test_a_stopped_load_decodes_no_later_batch_and_gets_past_failures(spark, tmp_path, monkeypatch):
+    decoded, decode = [], Reports.decode
+
+    def recording(pages):
+        decoded.extend(day for (day,) in values(pages, "window_end"))
+        return decode(pages)
+
+    monkeypatch.setattr(Reports, "decode", recording)
+    texts = {1: None, 2: body([[2.0]]), 3: body([[3.0]])}
+    pages = frame(spark, "response_pages", [page(texts[day], start=march(day)) for day in texts])
+    daily = CostTable(spark, str(tmp_path / "daily"), DAILY_COSTS)
+    pages = pages.union(pages.where(F.col("window_end") > march(1))).union(
+        pages.where(F.col("window_end") > march(2))
+    )
+    assert load_resumably(pages, daily, str(tmp_path / "ledger"), batches=3, stop_after=1) == 1
+    assert set(decoded) == {march(1), march(2)}
