@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from costlake.operators.keys import keep_last
 from costlake.operators.lineage import add_lineage, as_readings
 from costlake.operators.skew import SLICE, as_lookup, with_total_before
-from costlake.schema import ARRIVAL, DAILY_COSTS, EXTRAS, PAGE_KEY, REPORT_KEY
+from costlake.schema import ARRIVAL, COST_DATE, DAILY_COSTS, EXTRAS, LINEAGE, PAGE_KEY, REPORT_KEY
 from costlake.sources.pages import READABLE_OUTCOMES, decode_chains, each_page, parse_pages
 from costlake.storage import cached, materialize
 
@@ -144,14 +144,13 @@ class Reports:
     def daily_costs(self) -> DataFrame:
         """The rows of sound reports, with lineage, in the shape of the daily cost table."""
         dated_rows = F.posexplode(F.arrays_zip("rows", "cost_dates")).alias("position", "dated")
-        rows = (
-            self._pages_except(~is_sound())
-            .select(*PAGE_KEY, "fetched_at", dated_rows)
-            .select("*", "dated.rows.*")
-        )
+        # All lineage but the cost date is worked out once for a page.
+        sound = self._pages_except(~is_sound())
+        pages = add_lineage(sound, F.col("scope_id"), F.lit(None), F.col("fetched_at"))
+        rows = pages.select(*PAGE_KEY, *LINEAGE, dated_rows).select("*", "dated.rows.*")
         arrival = F.struct("run_id", "window_start", "window_end", "page_no", "position")
         return (
-            add_lineage(rows, F.col("scope_id"), F.col("dated.cost_dates"), F.col("fetched_at"))
+            rows.withColumn(COST_DATE, F.col("dated.cost_dates"))
             .withColumn(ARRIVAL, arrival)
             .select(*DAILY_COSTS.columns, *{EXTRAS}.intersection(rows.columns))
         )

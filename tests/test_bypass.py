@@ -17,6 +17,7 @@ from costlake.sinks.table import CostTable
 from costlake.sources.reports import Reports
 from costlake.streaming.landing import Landing
 from costlake.streaming.lines import start_line_upserts
+from costlake.streaming.pages import HELD_PAGES, store_pages
 from tests.helpers import body, export, frame, line, march, page, values, write_parquet
 
 
@@ -181,3 +182,13 @@ def test_a_stopped_load_decodes_no_later_batch_and_gets_past_failures(spark, tmp
     )
     assert load_resumably(pages, daily, str(tmp_path / "ledger"), batches=3, stop_after=1) == 1
     assert set(decoded) == {march(1), march(2)}
+
+
+def test_a_stream_gathers_no_plainly_sound_report(tmp_path, plain_unfinished_and_undated, judged):
+    spark = plain_unfinished_and_undated.sparkSession
+    daily = CostTable(spark, str(tmp_path / "daily"), DAILY_COSTS)
+    held = CostTable(spark, str(tmp_path / "held"), HELD_PAGES)
+    store_pages(plain_unfinished_and_undated, daily, held)
+    assert values(daily.read(), "PreTaxCost", "_cost_date") == [(1.0, march(1))]
+    assert values(held.read(), "run_id") == [(2,)]
+    assert judged == {2, 3}
