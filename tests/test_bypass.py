@@ -192,3 +192,20 @@ def test_a_stream_gathers_no_plainly_sound_report(tmp_path, plain_unfinished_and
     assert values(daily.read(), "PreTaxCost", "_cost_date") == [(1.0, march(1))]
     assert values(held.read(), "run_id") == [(2,)]
     assert judged == {2, 3}
+
+
+def test_an_append_moves_only_stragglers(spark, tmp_path, table, monkeypatch):
+    rebalanced, by_date = [], CostTable._by_date
+
+    def recording(self, rows):
+        rebalanced.extend(values(rows, "line_id"))
+        return by_date(self, rows)
+
+    monkeypatch.setattr(CostTable, "_by_date", recording)
+    write_parquet(tmp_path / "a", "cost_lines", charges(range(30)))
+    write_parquet(tmp_path / "b", "cost_lines", charges(range(30, 60), None) + charges([60, None]))
+    first, second = (as_line_items(spark.read.parquet(str(tmp_path / name))) for name in "ab")
+    assert table.append(first.union(second)) == 62
+    assert values(table.read(), "*") == values(first.union(second), "*")
+    assert rebalanced == [(None,), (60,)]
+    assert table.append(first) == 30
