@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from costlake.operators.keys import repeated_keys
 from costlake.schema import Grain
+from costlake.session import MAX_OPEN_FILES, small_reads
 
 IN_PLACE = "_in_place"
 SHARED = "_shared"
 
 # Fewer rows of one date in a task aren't worth a file of their own.
 MIN_ROWS_IN_PLACE = 5_000
+# The other open files are left for dates whose span reaches in from another task.
+_MAX_RUNS_PER_TASK = MAX_OPEN_FILES - 4
 
 # A set of hashes is kept in this many of Spark's bitmaps: at most 16 MB, whatever its size.
 _BITMAPS = 4096
@@ -28,7 +31,8 @@ def with_in_place(rows: DataFrame, grain: Grain, order: str | None = None) -> Da
     """Add ``IN_PLACE``: whether the task that reads a row can as well write it. None if none can.
 
     That holds, per date, for the span of the ``order`` in which its rows come in large runs. Late
-    stragglers fall outside of it. The calendar bounds the spans.
+    stragglers fall outside of it, however many there are: a run must also be a fair share of its
+    task, which can keep only so many files open. The calendar bounds the spans.
     """
     day, order = grain.partition, order or grain.order
     if order is None:
@@ -37,8 +41,10 @@ def with_in_place(rows: DataFrame, grain: Grain, order: str | None = None) -> Da
         rows.select(F.col(day).alias("_day"), order, F.spark_partition_id().alias("_task"))
         .groupBy("_day", "_task")
         .agg(F.count("*").alias("rows"), F.min(order).alias("low"), F.max(order).alias("high"))
+        .withColumn("share", F.sum("rows").over(Window.partitionBy("_task")) / _MAX_RUNS_PER_TASK)
     )
-    is_large, by_day = F.col("rows") >= MIN_ROWS_IN_PLACE, Window.partitionBy("_day")
+    is_large = F.col("rows") >= F.greatest("share", F.lit(MIN_ROWS_IN_PLACE))
+    by_day = Window.partitionBy("_day")
     ends = {
         "_first": F.min(F.when(is_large, F.col("low"))).over(by_day),
         "_last": F.max(F.when(is_large, F.col("high"))).over(by_day),
@@ -51,7 +57,9 @@ def with_in_place(rows: DataFrame, grain: Grain, order: str | None = None) -> Da
         .where(F.col("rows") >= MIN_ROWS_IN_PLACE / 2)
         .drop("rows")
     )
-    if not (found := spans.toArrow()):
+    with small_reads(rows.sparkSession):
+        found = spans.toArrow()
+    if not found:
         return None
     lookup = F.broadcast(rows.sparkSession.createDataFrame(found, spans.schema))
     inside = F.col(order).between(F.col("_first"), F.col("_last")).eqNullSafe(True)

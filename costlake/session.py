@@ -20,6 +20,16 @@ _WRITE_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+# A task that opens this many files sorts the rest of its rows, on disk if they are many.
+MAX_OPEN_FILES = 40
+
+# Rows take up to thirty times as much memory as Parquet, so Spark's 128 MB would not fit a task.
+# The cost of opening a file shrinks alike, which leaves a task as many small files as before.
+_READ_LIMITS = {
+    "spark.sql.files.maxPartitionBytes": 16 * 1024 * 1024,
+    "spark.sql.files.openCostInBytes": 512 * 1024,
+}
+
 # Results never depend on these; they only make jobs faster and their output easier to read.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -82,9 +92,19 @@ def write_settings(spark: SparkSession) -> AbstractContextManager[None]:
     return overriding(spark, _WRITE_SETTINGS)
 
 
-def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
-    """Settings that let a task keep a file open per partition, instead of sorting all its rows."""
-    return overriding(spark, {"spark.sql.maxConcurrentOutputFileWriters": "40"})
+def small_reads(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings under which more input makes more tasks, not larger ones. Lower limits are kept."""
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    own = {name: as_bytes(spark.conf.get(name)) for name in _READ_LIMITS}
+    return overriding(spark, {name: str(min(own[name], _READ_LIMITS[name])) for name in own})
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let small tasks keep a file open per partition, instead of sorting all their rows."""
+    open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_FILES)}
+    with small_reads(spark), overriding(spark, open_files):
+        yield
 
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:

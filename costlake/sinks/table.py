@@ -33,6 +33,8 @@ Day = date | None
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 # Where Spark assembles new dates before it swaps them in.
 _STAGING = ".spark-staging-"
+# Most of a file is paths and ids, which Snappy, Spark's default, hardly shrinks.
+_DEFAULT_CODEC = "zstd"
 
 
 class InterruptedWrite(RuntimeError):
@@ -259,5 +261,6 @@ class CostTable:
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.mode(mode).partitionBy(self.grain.partition)
+        codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", _DEFAULT_CODEC)
         with write_settings(rows.sparkSession):
-            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, compression=codec)
