@@ -25,6 +25,8 @@ _SMALLEST_TARGET_BYTES = 16 * 1024 * 1024
 _LARGEST_TARGET_BYTES = 256 * 1024 * 1024
 # Of Parquet; in a task's memory the rows are ten times that or more.
 _BYTES_PER_TASK = 12 * 1024 * 1024
+# One task writes a file, and sorts this many, about 450 MB, in memory.
+_MAX_FIELDS_PER_FILE = 16_000_000
 _JOBS_AT_ONCE = 16
 
 
@@ -104,28 +106,38 @@ def _stored_among(table: CostTable, dates: Iterable[Day] | None) -> list[Day]:
 
 
 def _measure(
-    table: CostTable, dates: Iterable[Day] | None, target_bytes: int | None
+    table: CostTable,
+    dates: Iterable[Day] | None,
+    target_bytes: int | None,
+    is_due: Callable[[Row], bool],
 ) -> list[tuple[Day, Row, float]]:
-    """Each date with its ``files_per_date`` and its size, measured in files of the target size.
+    """Each due date with its ``files_per_date`` and its size, in files of the target size.
 
     The default target is 256 MB, or less if there is too little to give every core such a file.
+    Bytes say little about what rows take once unpacked, so by default a date of over 16 MB also
+    gets no more rows to a file than a task can sort in memory.
     """
     found = files_per_date(table, _stored_among(table, dates)).collect()
+    due, counts = [row for row in found if is_due(row)], {}
     if target_bytes is None:
         per_core = sum(row.bytes for row in found) / table.spark.sparkContext.defaultParallelism
         target_bytes = min(max(per_core, _SMALLEST_TARGET_BYTES), _LARGEST_TARGET_BYTES)
-    return [(row[0], row, row.bytes / target_bytes) for row in found]
+        if large := [row[0] for row in due if row.bytes > _SMALLEST_TARGET_BYTES]:
+            counts = table.count_by_date(table.read_stored(large))
+    target_rows = _MAX_FIELDS_PER_FILE / len(table.grain.columns)
+    return [
+        (row[0], row, max(row.bytes / target_bytes, counts.get(row[0], 0) / target_rows))
+        for row in due
+    ]
 
 
 def compact(
     table: CostTable, target_file_bytes: int | None = None, dates: Iterable[Day] | None = None
 ) -> list[Day]:
     """Merge the files of each date that would fit one, or whose files are on average half empty."""
-    measured = _measure(table, dates, target_file_bytes)
+    measured = _measure(table, dates, target_file_bytes, lambda found: found.files > 1)
     wanted = {
-        day: math.ceil(size)
-        for day, found, size in measured
-        if found.files > 1 and (size <= 1 or size < found.files / 2)
+        day: math.ceil(size) for day, found, size in measured if size <= 1 or size < found.files / 2
     }
     return _rewrite(table, wanted, {day: found.bytes for day, found, _ in measured})
 
@@ -155,12 +167,10 @@ def optimize(
     record = {}
     with suppress(ValueError):
         record = json.loads(read_bytes(table.spark, record_path) or b"{}")
-    measured = _measure(table, dates, target_file_bytes)
-    wanted = {
-        day: min(found.files, math.ceil(size))
-        for day, found, size in measured
-        if record.get(str(day)) != state(found)
-    }
+    measured = _measure(
+        table, dates, target_file_bytes, lambda found: record.get(str(found[0])) != state(found)
+    )
+    wanted = {day: min(found.files, math.ceil(size)) for day, found, size in measured}
     if not wanted:
         return []
     buckets = {name: f"_{name}_bucket" for name in columns}

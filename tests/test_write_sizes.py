@@ -10,6 +10,7 @@ import pytest
 from costlake import session
 from costlake.operators import bypass
 from costlake.operators.lineage import as_line_items
+from costlake.sinks import maintenance
 from costlake.sinks.table import CostTable
 from tests.helpers import frame, line, march, values, write_parquet
 
@@ -62,3 +63,19 @@ def test_files_are_compressed_well_unless_the_session_names_a_codec(spark, table
     with session.overriding(spark, settings):
         table.upsert(items(spark, [line(1)]))
     assert [footer.row_group(0).column(0).compression for footer in footers(table.path)] == [codec]
+
+
+@pytest.mark.parametrize("job", [maintenance.optimize, maintenance.compact])
+def test_a_date_of_few_bytes_but_many_rows_is_split(spark, table, monkeypatch, job):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    monkeypatch.setattr(maintenance, "_SMALLEST_TARGET_BYTES", 1)
+    monkeypatch.setattr(
+        maintenance, "_MAX_FIELDS_PER_FILE", 100 * len(table.grain.columns), raising=False
+    )
+    with session.overriding(spark, {"spark.sql.files.maxRecordsPerFile": "30"}):
+        table.append(items(spark, [line(n, day=None) for n in range(300)]))
+    assert job(table) == [None]
+    sizes = [footer.num_rows for footer in footers(table.path)]
+    assert len(sizes) == 3 and max(sizes) < 130
+    assert values(table.read(), "line_id") == [(n,) for n in range(300)]
+    assert job(table) == []
