@@ -8,6 +8,9 @@ from costlake.functions.money import amounts_as_doubles, total
 from costlake.schema import COST, COST_DATE
 from costlake.session import local_frame
 
+# A block of line ids differs in this many low bits, which bounds the set that holds them.
+_BLOCK_BITS = 16
+
 
 def scope_inventory(rows: DataFrame) -> DataFrame:
     """Each short scope name in stored rows, with the number of scopes that hide behind it."""
@@ -28,6 +31,23 @@ def control_totals(rows: DataFrame) -> DataFrame:
     return amounts_as_doubles(rows.groupBy(COST_DATE).agg(*figures))
 
 
+def line_totals(rows: DataFrame) -> DataFrame:
+    """``row_count``, ``distinct_lines`` and ``total_cost`` of line items per scope and date.
+
+    Lines are counted in blocks of neighbouring ids. No id is in two blocks, so the counts add up
+    exactly, and lines that arrived together share a row in the shuffle instead of one each.
+    """
+    key = "_source_scope", COST_DATE
+    blocks = rows.groupBy(F.shiftright("line_id", _BLOCK_BITS), *key).agg(
+        F.count("*").alias("row_count"),
+        F.size(F.collect_set("line_id")).alias("distinct_lines"),
+        total(COST).alias("total_cost"),
+    )
+    counts = (F.zeroifnull(F.sum(name)).alias(name) for name in ("row_count", "distinct_lines"))
+    totals = blocks.groupBy(*key).agg(*counts, total("total_cost").alias("total_cost"))
+    return amounts_as_doubles(totals)
+
+
 def file_stats(files: DataFrame) -> DataFrame:
     """Records and size of each CSV file, plus a row with a null ``file_name`` for all of them."""
     measured = files.select(

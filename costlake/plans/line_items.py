@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlake.functions.dates import utc_midnight
-from costlake.functions.money import amounts_as_doubles, total
 from costlake.operators import stats
 from costlake.operators.keys import join_on
 from costlake.operators.lineage import as_line_items
@@ -64,15 +63,7 @@ def append_cost_lines(
     earlier, later = _split_at(Dataset(spark, data_dir).cost_lines(), rerun_from)
     for batch in (earlier, later, later):
         table.append(as_line_items(batch))
-    return amounts_as_doubles(
-        table.read()
-        .groupBy("_source_scope", COST_DATE)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("line_id").alias("distinct_lines"),
-            total(COST).alias("total_cost"),
-        )
-    )
+    return stats.line_totals(table.read())
 
 
 def upsert_cost_lines(

@@ -1,5 +1,6 @@
 """What a write holds in one task, and puts on disk, stays small as its input grows."""
 
+import re
 from collections import Counter
 from datetime import timedelta
 from pathlib import Path
@@ -10,9 +11,10 @@ import pytest
 from costlake import session
 from costlake.operators import bypass
 from costlake.operators.lineage import as_line_items
+from costlake.plans import line_items
 from costlake.sinks import maintenance
 from costlake.sinks.table import CostTable
-from tests.helpers import frame, line, march, values, write_parquet
+from tests.helpers import frame, line, march, values, write_dataset, write_parquet
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
 
@@ -79,3 +81,14 @@ def test_a_date_of_few_bytes_but_many_rows_is_split(spark, table, monkeypatch, j
     assert len(sizes) == 3 and max(sizes) < 130
     assert values(table.read(), "line_id") == [(n,) for n in range(300)]
     assert job(table) == []
+
+
+def test_appended_lines_are_counted_without_a_shuffled_row_for_each(spark, tmp_path, capsys):
+    ids = [*range(-150, 150), 2**40, 2**40, None]
+    lines = [*(line(n, 0.1) for n in ids), line(1, None, day=None)]
+    data_dir = write_dataset(tmp_path, cost_lines=lines)
+    totals = line_items.append_cost_lines(spark, data_dir, rerun_from=march(1) - timedelta(365))
+    assert {row[1:] for row in totals.collect()} == {(march(1), 606, 301, 60.6), (None, 2, 1, 0.0)}
+    totals.explain("formatted")
+    moved = re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)", capsys.readouterr().out)
+    assert moved and max(map(float, moved)) <= 10
